@@ -9,7 +9,7 @@ from tomelens import storage
 from tomelens.defaults import CHUNK_BYTES
 from tomelens.operators import chunking, pages
 from tomelens.sources import records
-from tomelens.sources.chunk_files import FILE_NAME, FILE_NUMBER, write_chunk_files
+from tomelens.sources.chunk_files import FILE_NAME, FILE_NUMBER, list_files, read_pieces, write_chunk_files
 from tomelens.sources.schemas import TITLE_SCHEMA
 from tomelens.sources.units import read_units
 
@@ -40,6 +40,26 @@ def audit_dump(spark: SparkSession, dump: str) -> DataFrame:
     return pages.audit(*records.inspect_files(spark, dump), key="file")
 
 
+def audit_archive(chunks: DataFrame) -> DataFrame:
+    """:func:`audit_dump` for a table of archived chunks."""
+    return pages.audit(records.archived_files(chunks), records.archived_records(chunks), key="chunk_no")
+
+
 def first_titles(spark: SparkSession, dump: str, count: int = 10) -> DataFrame:
-    """The titles of the first sound records in file order."""
-    return pages.first_titles(records.sound(records.read_records(spark, dump, TITLE_SCHEMA)), count)
+    """The titles of the first sound records in file order. Later files aren't opened."""
+    files = list_files(spark, dump) or [dump]
+
+    def records_of_first(opened: int) -> DataFrame:
+        return records.sound(records.parse_pieces(spark, read_pieces(spark, *files[:opened]), TITLE_SCHEMA))
+
+    return pages.first_titles(records_of_first, len(files), count)
+
+
+def first_archived_titles(chunks: DataFrame, count: int = 10) -> DataFrame:
+    """:func:`first_titles` for a table of archived chunks."""
+
+    def records_of_first(opened: int) -> DataFrame:
+        last = chunks.select("chunk_no").orderBy("chunk_no").limit(opened).agg(F.max("chunk_no")).first()[0]
+        return records.sound(records.archived_records(chunks.where(F.col("chunk_no") <= last)))
+
+    return pages.first_titles(records_of_first, chunks.count(), count)

@@ -2,8 +2,9 @@
 
 import logging
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens import storage
@@ -22,7 +23,7 @@ _ADDRESS = ["project", "request"]
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed try. The analyses take this table wherever they take ``api_responses``."""
-    return spark.read.schema(LANDING_SCHEMA).parquet(storage.literal_path(landing))
+    return storage.read_parquet(spark, LANDING_SCHEMA, landing)
 
 
 def _due(requests: DataFrame, landed: DataFrame, max_tries: int) -> DataFrame:
@@ -38,14 +39,13 @@ def _due(requests: DataFrame, landed: DataFrame, max_tries: int) -> DataFrame:
 
 def _land(answers: DataFrame, landing: str, last_id: int) -> int:
     """Append answers under ids above ``last_id`` and return the new last id."""
-    observation = Observation()
     numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
-    numbered.observe(observation, F.max("response_id").alias("last_id")).write.mode("append").parquet(landing)
-    return observation.get["last_id"] or last_id
+    _, newest = storage.save_and_measure(numbered, partial(storage.append_parquet, folder=landing), F.max("response_id"))
+    return newest or last_id
 
 
 def fetch(requests: DataFrame, transport: Transport, landing: str, max_tries: int = MAX_TRIES) -> DataFrame:
-    """Send ``requests``, append every answer and failure to the table at ``landing`` and return that table.
+    """Send ``requests``, append every answer and failure to the table at ``landing`` and return their tries.
 
     What is still due is read from the table itself, so a stopped run resumes where it was and a
     finished one sends nothing. No answer, throttling and server errors are tried again.
@@ -63,4 +63,4 @@ def fetch(requests: DataFrame, transport: Transport, landing: str, max_tries: in
         for batch in range(batches):
             share = due.where(F.pmod(F.xxhash64(*_ADDRESS), F.lit(batches)) == batch)
             last_id = _land(transport.send(share), landing, last_id)
-    return read_landed(spark, landing)
+    return read_landed(spark, landing).join(requests, _ADDRESS, "left_semi")

@@ -64,13 +64,18 @@ def trending_titles(spark: SparkSession, dump: str, top_responses: DataFrame, sc
 
 
 def half_year_views(spark: SparkSession, dump: str, landed: DataFrame, as_of: date, output: Output) -> DataFrame:
-    """Views in the 180 days up to ``as_of`` for the records that have data.
+    """:func:`total_half_year` for all records of the dump."""
+    return total_half_year(read_dump(spark, dump, output), landed, as_of, output)
 
-    The others are written to ``half_year_views/skipped=true`` with the outcome of their request.
+
+def total_half_year(titles: DataFrame, landed: DataFrame, as_of: date, output: Output) -> DataFrame:
+    """``title`` and ``views`` in the 180 days up to ``as_of``, for the rows that have data.
+
+    The others are reported in ``half_year_views/skipped=true`` with the outcome of their request.
     """
-    totals = title_views(spark, dump, landed, DateRange.trailing(as_of, HALF_YEAR_DAYS), output)
-    written = output.save("half_year_views", totals.withColumn("skipped", F.col("views").isNull()), "skipped")
-    return written.where(~F.col("skipped")).select("title", "views")
+    known = responses.view_totals(landed, DateRange.trailing(as_of, HALF_YEAR_DAYS))
+    totals = responses.enrich(titles.select("title"), known).withColumn("skipped", F.col("views").isNull())
+    return output.save("half_year_views", totals, "skipped").where("not skipped").select("title", "views")
 
 
 def _export(titles: DataFrame, output: Output) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tomelens.functions.dates import DateRange
 from tomelens.operators import estimates, views
-from tomelens.storage import literal_path, make_folder
+from tomelens.storage import make_folder, read_parquet
 
 
 def _of_month(view_log: DataFrame, month: date | None) -> DataFrame:
@@ -18,7 +18,7 @@ def _replace_months(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the months that ``rows`` has, leave the others alone, and return the whole table."""
     make_folder(rows.sparkSession, folder)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder)).select(*rows.columns)
+    return read_parquet(rows.sparkSession, rows.schema, folder).select(*rows.columns)
 
 
 def update_monthly_views(view_log: DataFrame, folder: str, month: date | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.operators.views import monthly_totals
+from tomelens.session import parallelism
 from tomelens.storage import stage
 
 HISTORY_MONTHS = 6
@@ -49,6 +50,7 @@ def _best_blend(series: DataFrame, months_logged: int) -> list[int]:
         series.select(F.inline(F.array(*backtests)))
         .groupBy(*SIGNALS, "actual")
         .count()
+        .repartition(parallelism(series.sparkSession), *SIGNALS, "actual")
         .select("*", F.posexplode(blends).alias("preference", "blend"))
         .groupBy("preference", "blend")
         .agg(F.sum(hundredths.cast("decimal(19,0)") * F.col("count").cast("decimal(15,0)")).alias("error"))

@@ -15,6 +15,7 @@ from tomelens.learning.arrays import is_present, softmax, to_lists, to_matrix
 from tomelens.learning.encoder import WordEncoder
 from tomelens.operators.pages import distinct_titles
 from tomelens.operators.relational import lookup
+from tomelens.session import parallelism
 from tomelens.storage import stage
 
 MAX_TOPICS = 1_000
@@ -113,7 +114,6 @@ class PretrainedTopicModel:
                     scores = _classify_safely(classifier, part["title"].to_pylist(), labels)
                     yield part.append_column("topics", _best_topics(scores, labels, count))
 
-        # Titles are small and scoring is slow, so tasks are sized by the cores, not by the bytes.
-        spread_out = distinct_titles(titles).repartition(titles.sparkSession.sparkContext.defaultParallelism, "title")
+        spread_out = distinct_titles(titles).repartition(parallelism(titles.sparkSession), "title")
         scored = stage(spread_out.mapInArrow(score, f"title string, topics {_TOPICS_TYPE}"))
         return lookup(titles, scored, "title").select(*titles.columns, "topics")

@@ -8,10 +8,6 @@ from tomelens.functions.markup import category_tags
 from tomelens.operators.pages import distinct_titles, unique_pages
 from tomelens.operators.relational import lookup, top_per_key
 from tomelens.operators.responses import category_lists, view_totals
-from tomelens.storage import stage
-
-# A long category list is paired up by several tasks, each taking this many first members.
-_BAND = 64
 
 
 def category_sets(responses: DataFrame) -> DataFrame:
@@ -41,40 +37,6 @@ def top_titles(members: DataFrame, count: int = 5) -> DataFrame:
     return top.select("category", "rank", "title", "views")
 
 
-def cooccurrence(responses: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Pairs of categories that share at least ``min_shared`` titles, with their Jaccard overlap.
-
-    Titles are never paired, so a category's size doesn't matter. Titles with equal lists are
-    counted as one weighted list, and categories too small to qualify are removed beforehand.
-    """
-    lists = category_sets(responses).groupBy("categories").agg(F.min("title").alias("list"), F.count("*").alias("weight"))
-    members = stage(lists).select("list", "weight", F.explode("categories").alias("category"))
-    sizes = members.groupBy("category").agg(F.sum("weight").alias("titles")).where(F.col("titles") >= min_shared)
-    bands = (
-        lookup(members, sizes, "category", "inner")
-        .groupBy("list", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("category", "titles"))).alias("members"))  # part of one response
-        .where(F.array_size("members") > 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.array_size("members") - 1, F.lit(_BAND))))
-        .withColumn("members", F.slice("members", F.col("start"), F.array_size("members")))
-        .repartition("list", "start")
-    )
-    later_members = F.slice("members", F.col("index") + 2, F.array_size("members"))
-    shared = F.col("shared_titles")
-    return (
-        bands.select("weight", "members", F.posexplode(F.slice("members", 1, _BAND)).alias("index", "a"))
-        .select("weight", "a", F.explode(later_members).alias("b"))
-        .groupBy(
-            F.col("a.category").alias("category_a"),
-            F.col("b.category").alias("category_b"),
-            (F.col("a.titles") + F.col("b.titles")).alias("memberships"),
-        )
-        .agg(F.sum("weight").alias("shared_titles"))
-        .where(shared >= min_shared)
-        .select("category_a", "category_b", shared, (shared / (F.col("memberships") - shared)).alias("jaccard"))
-    )
-
-
 def source_gaps(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Categories that only a page's own text or only the service names, for titles that the service categorizes."""
     tagged = unique_pages(pages, "title", F.coalesce(category_tags("revision.text"), F.array()).alias("tags"))

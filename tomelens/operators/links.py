@@ -1,13 +1,13 @@
 """The graph of links between pages. A title that several pages share stands for the one with the smallest id."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.functions.markup import link_targets
 from tomelens.operators.pages import unique_pages
 from tomelens.operators.relational import first_per_key, lookup, or_zero
 from tomelens.operators.traversal import spread
-from tomelens.storage import checkpoint, stage, stage_and_count
+from tomelens.storage import checkpoint, save_and_measure, stage, stage_and_count
 
 
 def _with_targets(pages: DataFrame) -> DataFrame:
@@ -39,15 +39,15 @@ def pagerank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     try:
         for _ in range(iterations):
             share = (common + damping * F.coalesce("inflow", F.lit(0.0))) / F.array_size("targets")
-            observation = Observation()
-            inflows = checkpoint(
-                outgoing.join(inflows, "id", "left")
-                .select(F.explode("targets").alias("id"), share.alias("share"))
+            passed_on = (
+                outgoing.join(inflows.hint("merge"), "id", "left")
+                .select("targets", share.alias("share"))
+                .select(F.explode("targets").alias("id"), "share")
                 .groupBy("id")
                 .agg(F.sum("share").alias("inflow"))
-                .observe(observation, F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("total"))
             )
-            common = (1 - damping * observation.get["total"]) / page_count
+            inflows, total = save_and_measure(passed_on, checkpoint, F.sum("inflow"))
+            common = (1 - damping * (total or 0.0)) / page_count
     finally:
         outgoing.unpersist()
 

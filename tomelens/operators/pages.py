@@ -1,5 +1,7 @@
 """Projections, checks and profiles of pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tomelens.functions.text import byte_size, sha1_base36, shorten
 from tomelens.functions.titles import namespace, title_key
 from tomelens.operators.relational import first_per_key, or_zero, top_overall
 from tomelens.sources.schemas import RECORD_ORDER
+from tomelens.storage import stage_and_count
 
 
 def unique_pages(pages: DataFrame, *columns: Column | str) -> DataFrame:
@@ -40,10 +43,18 @@ def preview(pages: DataFrame, count: int = 10, width: int = 20) -> DataFrame:
     return first_pages(core(pages), count, *(shorten(F.col(name), width).alias(name) for name in ("title", "timestamp")))
 
 
-def first_titles(records: DataFrame, count: int = 10) -> DataFrame:
-    """The titles of the first records in file order, with their ``position``."""
-    first = top_overall(records.select(*RECORD_ORDER, "title"), RECORD_ORDER, count)
-    return first.select(F.col("rank").alias("position"), "title")
+def first_titles(records_of_first: Callable[[int], DataFrame], files: int, count: int = 10) -> DataFrame:
+    """The titles of the first ``count`` records of a dump of so many ``files``, with their ``position``.
+
+    ``records_of_first(n)`` gives the records of the first n files; n grows only until they suffice.
+    """
+    opened = count
+    while True:
+        first = top_overall(records_of_first(opened).select(*RECORD_ORDER, "title"), RECORD_ORDER, count)
+        titles, found = stage_and_count(first.select(F.col("rank").alias("position"), "title"))
+        if found == count or opened >= files:
+            return titles
+        opened *= 8
 
 
 def audit(files: DataFrame, records: DataFrame, key: str) -> DataFrame:

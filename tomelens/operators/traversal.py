@@ -4,16 +4,15 @@ Every step is staged in the shared folder: plans stay short, a lost executor cos
 most, and small intermediate tables are broadcast by their true size.
 """
 
-from functools import reduce
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tomelens.operators.relational import first_per_key, lookup
-from tomelens.storage import stage, stage_and_count
-
-_WAVES_PER_TABLE = 16
+from tomelens.operators.relational import lookup
+from tomelens.storage import Output, read_parquet, save_and_measure, stage_and_count
 
 
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,20 +21,24 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     ``seeds`` (``node``, ``label``) are wave 0. A node takes the label most frequent among the edges
     that first reach it, the smallest among equals. Only the newest wave is joined to the edges.
     """
-    frontier, size = stage_and_count(seeds.select("node", "label", F.lit(0).alias("wave")))
-    waves = [frontier]
-    while size:
-        if len(waves) > _WAVES_PER_TABLE:
-            waves = [stage(reduce(DataFrame.union, waves))]
-        votes = (
+    spark = seeds.sparkSession
+    waves = Output.scratch(spark)
+    newcomers = seeds.select("node", "label")
+    schema = StructType(list(newcomers.schema)).add("wave", "integer")
+    for wave in count():
+        frontier, size = save_and_measure(newcomers, partial(waves.save, f"wave={wave}"), F.count("*"))
+        reached = read_parquet(spark, schema, waves.folder)
+        if not size:
+            return reached
+        newcomers = (
             edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"), "label", (F.col("wave") + 1).alias("wave"))
-            .count()
+            .select(F.col("target").alias("node"), "label")
+            .unionByName(reached.drop("label"), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.mode("label", deterministic=True).alias("label"), F.count("wave").alias("visits"))
+            .where("visits = 0")
+            .drop("visits")
         )
-        chosen = first_per_key(votes, ["node"], [-F.col("count"), "label"]).drop("count")
-        frontier, size = stage_and_count(chosen.join(reduce(DataFrame.union, waves), "node", "left_anti"))
-        waves.append(frontier)
-    return reduce(DataFrame.union, waves)
 
 
 def reachable(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tomelens.defaults import REPORT_PERIOD
 from tomelens.learning.suggestions import suggest_categories
 from tomelens.operators import categories
+from tomelens.operators.overlap import overlapping_categories
 from tomelens.plans.inputs import word_encoder
 from tomelens.plans.sql_fragments import ANSWERS, TARGETS
 from tomelens.sources.tables import read_table, table_reader
@@ -38,7 +39,7 @@ where views is not null qualify rank <= 5"""
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of categories that share two or more titles, and how strongly they overlap."""
-    return categories.cooccurrence(read_table(spark, data_dir, "api_responses"))
+    return overlapping_categories(categories.category_sets(read_table(spark, data_dir, "api_responses")))
 
 
 CATEGORY_COOCCURRENCE_SQL = f"""with {ANSWERS}, sized as (

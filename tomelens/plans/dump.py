@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomelens.defaults import MIN_CHUNKS, REPORT_PERIOD
 from tomelens.jobs import dump_files, insights, page_store
-from tomelens.operators import pages
 from tomelens.operators.service_requests import Scope
 from tomelens.plans.inputs import chunk_folder
 from tomelens.plans.sql_fragments import ANSWERS, ENTRIES, PAGES, RECORDS, element
-from tomelens.sources import records
 from tomelens.sources.tables import read_table
 from tomelens.storage import Output, scratch_folder
 
@@ -161,8 +159,7 @@ where (rev_id is null) = ({element("revision", "id")} is null)
 
 def dump_chunk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived chunk: its records, the broken and the untitled ones, whether it breaks off, and its size."""
-    chunks = read_table(spark, data_dir, "dump_chunks")
-    return pages.audit(records.archived_files(chunks), records.archived_records(chunks), "chunk_no")
+    return dump_files.audit_archive(read_table(spark, data_dir, "dump_chunks"))
 
 
 DUMP_CHUNK_AUDIT_SQL = f"""with {RECORDS}
@@ -178,7 +175,7 @@ group by all"""
 
 def dump_first_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles of the dump's first ten sound records, as an input for trial runs."""
-    return pages.first_titles(records.sound(records.archived_records(read_table(spark, data_dir, "dump_chunks"))))
+    return dump_files.first_archived_titles(read_table(spark, data_dir, "dump_chunks"))
 
 
 DUMP_FIRST_TITLES_SQL = f"""with {RECORDS}

@@ -1,15 +1,18 @@
 """Dump files as text: scanning them in parallel, and writing them byte for byte."""
 
 import bz2
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomelens.session import parallelism
 from tomelens.storage import literal_path, make_folder, open_in_task, qualified, require
 
 OPENING_TAG = "<page>"
@@ -28,19 +31,30 @@ def _with_origin(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
+def _scan(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
     literal = [literal_path(path) for path in paths]
     return _with_origin(spark.read.text(literal, lineSep=separator, pathGlobFilter=FILE_PATTERN))
 
 
-def read_pieces(spark: SparkSession, dump: str) -> DataFrame:
-    """The text of a dump file, or of a folder of them, cut at every ``</page>``, which is removed.
+def read_pieces(spark: SparkSession, *dumps: str) -> DataFrame:
+    """The text of dump files, or of folders of them, cut at every ``</page>``, which is removed.
 
     Unlike Spark's XML source, this scan splits large compressed files among tasks and loses
     nothing in files without a root element.
     """
-    require(spark, dump, "dump")
-    return _scan(spark, [dump], CLOSING_TAG)
+    for dump in dumps:
+        require(spark, dump, "dump")
+    return _scan(spark, dumps, CLOSING_TAG)
+
+
+def list_files(spark: SparkSession, dump: str) -> list[str]:
+    """The dump's files in order: by chunk number, and by name where there is none."""
+
+    def place(path: str) -> tuple[list[int], str]:
+        name = path.rpartition("/")[2]
+        return [int(number) for number in re.findall(FILE_NUMBER, name)], name
+
+    return [unquote(path) for path in sorted(read_pieces(spark, dump).inputFiles(), key=place)]
 
 
 def stream_pieces(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -68,7 +82,7 @@ def summarize_files(pieces: DataFrame, *last_columns: str) -> DataFrame:
     )
 
 
-def with_endings(files: DataFrame, paths: list[str]) -> DataFrame:
+def with_endings(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     """Add ``ends_with_tag`` and ``size_bytes`` to the summaries of the files under ``paths``.
 
     A scan doesn't tell whether a file's last piece was followed by the separator. A second scan
@@ -92,8 +106,9 @@ def write_chunk_files(texts: DataFrame, folder: str) -> None:
     their rows into the files themselves. A file gets its name only once it is complete, which
     makes repeated tasks harmless and lets a stream watch the folder.
     """
-    make_folder(texts.sparkSession, folder)
-    target = qualified(texts.sparkSession, folder)
+    spark = texts.sparkSession
+    make_folder(spark, folder)
+    target = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_in_task(target)
@@ -105,7 +120,7 @@ def write_chunk_files(texts: DataFrame, folder: str) -> None:
             system.move(unfinished, f"{root}/{FILE_NAME % chunk_no}")
             yield pa.record_batch({"chunk_no": pa.array([chunk_no], pa.int64())})
 
-    ordered = texts.repartition("chunk_no").sortWithinPartitions("chunk_no", "offset")
+    ordered = texts.repartition(parallelism(spark), "chunk_no").sortWithinPartitions("chunk_no", "offset")
     written = ordered.select("chunk_no", F.col("text").cast("binary")).mapInArrow(write, "chunk_no bigint")
     written.write.format("noop").mode("append").save()
 

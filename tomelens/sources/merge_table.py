@@ -121,10 +121,9 @@ class MergeTable:
         return live
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        folders = [storage.literal_path(f"{self._folder}/{part.name}") for part in parts]
-        if not folders:
+        if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return storage.read_parquet(self._spark, self._schema, *(f"{self._folder}/{part.name}" for part in parts))
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         name = f"loads-{first:08d}-{last:08d}-{uuid.uuid4().hex}"

@@ -98,7 +98,9 @@ def _remainders(parsed: DataFrame) -> list[int]:
     return [row.serial for row in endings.where("not ends_with_tag").select("serial").collect()]
 
 
-def parse_pieces(spark: SparkSession, pieces: DataFrame, schema: StructType, rule: IdRule) -> DataFrame:
+def parse_pieces(
+    spark: SparkSession, pieces: DataFrame, schema: StructType, rule: IdRule = IdRule.PAGE_ID_IF_PRESENT
+) -> DataFrame:
     """Records of the scanned files. They are parsed once and staged, however many results use them."""
     parsed = stage(_parse(chunk_files.number_pieces(pieces), schema, rule), spark)
     remainders = _remainders(parsed)

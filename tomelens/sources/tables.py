@@ -6,13 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tomelens.sources.schemas import TABLE_SCHEMAS
-from tomelens.storage import literal_path
+from tomelens.storage import literal_path, read_parquet, require
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    return read_parquet(spark, TABLE_SCHEMAS[name], f"{data_dir}/{name}.parquet")
 
 
 def table_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
     """A function that reads the folder's tables by name."""
     return partial(read_table, spark, data_dir)
+
+
+def stream_table(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
+    """Rows of the named table as Parquet files arrive in ``inbox``. ``options`` go to the file source."""
+    require(spark, inbox, "inbox")
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(literal_path(inbox))

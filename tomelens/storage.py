@@ -7,14 +7,16 @@ any executor. Paths may name any file system or object store that Spark can writ
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from typing import Any
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -108,6 +110,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Read with a declared schema, which saves a pass over the footers and allows for empty tables."""
+    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
+def append_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.mode("append").parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -123,15 +134,19 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return read_parquet(spark, rows.schema, folder)
 
 
-def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Stage ``rows`` and, in the same pass, count them or those that meet ``condition``."""
+def save_and_measure(rows: DataFrame, save: Callable[[DataFrame], Any], measure: Column) -> tuple[Any, Any]:
+    """What ``save`` returns for ``rows``, and the aggregate ``measure`` of them, taken in the same pass."""
     observation = Observation()
-    counter = F.count("*") if condition is None else F.count_if(condition)
-    staged = stage(rows.observe(observation, counter.alias("rows")))
-    return staged, observation.get["rows"]
+    saved = save(rows.observe(observation, measure.alias("value")))
+    return saved, observation.get["value"]
+
+
+def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Stage ``rows`` and count them, or those that meet ``condition``."""
+    return save_and_measure(rows, stage, F.count("*") if condition is None else F.count_if(condition))
 
 
 @dataclass(frozen=True)
@@ -153,5 +168,7 @@ class Output:
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
         """Write ``rows`` as Parquet and return the written table."""
+        if self.mode == "errorifexists" and exists(rows.sparkSession, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} holds the result of an earlier run")
         rows.write.options(**options).save(self.path(name), "parquet", self.mode, partition_by)
-        return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(self.path(name)))
+        return read_parquet(rows.sparkSession, rows.schema, self.path(name))

@@ -7,14 +7,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomelens.storage import literal_path, make_folder, scratch_folder
+from tomelens.storage import append_parquet, literal_path, make_folder, scratch_folder
 from tomelens.streaming.job import StreamJob
 
 
-def append_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").parquet(folder)
-
-
 @dataclass(frozen=True)
 class Feed:
     """Stored ``rows``, a number that gives their order of ``arrival``, and how to ``deliver`` them to an ``inbox``."""

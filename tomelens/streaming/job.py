@@ -1,38 +1,25 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tomelens.session import fallback_settings, parallelism
 from tomelens.sources.merge_table import MergeTable, Resolve
 from tomelens.storage import scratch_scope
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state on disk rather than on the heap, in one partition per core, unless the session says otherwise.
-
-    A query copies the settings when it starts, so they needn't outlast that moment.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Size state and file listing by the cores, not at 200 partitions and one task per file; skip empty batches."""
+    settings = {
+        "spark.sql.shuffle.partitions": parallelism(spark),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return fallback_settings(spark, settings)
 
 
 class StreamJob(ABC):
@@ -62,12 +49,22 @@ class StreamJob(ABC):
         """Start or resume the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._apply_and_clean_up)
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        with _state_defaults(self.spark):
+        with _stream_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        """Process all that has arrived, then stop. Rows lost to a watermark are an error."""
+        with _stream_settings(self.spark):
+            query = self.start(stream, availableNow=True)
+            query.awaitTermination()
+        lost = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+        if lost:
+            raise RuntimeError(f"{lost} row(s) were further out of order than {type(self).__name__} allows for")
+
+    def follow(self, stream: DataFrame, every: str) -> None:
+        """Process what arrives at intervals such as ``5 minutes``, until the query is stopped."""
+        with _stream_settings(self.spark):
+            self.start(stream, processingTime=every).awaitTermination()
 
     def table(self, name: str, schema: StructType | str, resolve: Resolve | None = None) -> MergeTable:
         return MergeTable(self.spark, f"{self.folder}/{name}", schema, resolve)
