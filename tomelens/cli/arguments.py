@@ -18,23 +18,20 @@ def _output(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="folder for the results")
 
 
-def _overwrite(parser: ArgumentParser) -> None:
-    parser.add_argument("--overwrite", action="store_true", help="replace the results of an earlier run")
-
-
 def _tables(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", help="folder of the stored tables")
 
 
 def _service(parser: ArgumentParser) -> None:
-    group = parser.add_argument_group("responses", "Taken from --tables, or else fetched into OUTPUT/landing.")
+    group = parser.add_argument_group("responses", "Taken from --tables, or else fetched into --landing.")
+    group.add_argument("--landing", help="table of fetched responses; name it again to resume or reuse a run")
     group.add_argument("--limit", type=int, help="a trial run with the first LIMIT titles only")
     group.add_argument("--metrics-url", help="address that page-view and top-list paths are appended to")
     group.add_argument("--query-url", help="address for category and revision queries; may hold {project}")
     group.add_argument("--agent", help="the User-Agent header, with a way to contact you")
     group.add_argument("--timeout", type=float, default=HttpTransport.timeout, help="seconds to wait for an answer")
-    group.add_argument("--max-parallel", type=int, default=HttpTransport.max_parallel, help="requests under way at once")
-    group.add_argument("--views-project", default=defaults.DUMP_PROJECT, help="edition asked for page views")
+    group.add_argument("--max-parallel", type=int, default=HttpTransport.max_parallel, help="requests at a time")
+    group.add_argument("--views-project", default=defaults.DUMP_PROJECT, help="edition for page views")
     group.add_argument("--access", default=defaults.ALL_ACCESS, help="access method for page views and top lists")
 
 
@@ -46,8 +43,8 @@ def _analyses(parser: ArgumentParser) -> None:
     group.add_argument("--first-day", type=date.fromisoformat, default=defaults.REPORT_PERIOD.first)
     group.add_argument("--last-day", type=date.fromisoformat, default=defaults.REPORT_PERIOD.last)
     group.add_argument("--trend-date", type=date.fromisoformat, default=defaults.TREND_DATE)
-    group.add_argument("--lookup-project", default=defaults.LOOKUP_PROJECT, help="edition asked for categories and edits")
-    group.add_argument("--trend-project", default=defaults.LOOKUP_PROJECT, help="edition asked for the top list")
+    group.add_argument("--lookup-project", default=defaults.LOOKUP_PROJECT, help="edition for categories and edits")
+    group.add_argument("--trend-project", default=defaults.LOOKUP_PROJECT, help="edition for the top list")
 
 
 def _as_of(parser: ArgumentParser) -> None:
@@ -87,17 +84,17 @@ def _query(parser: ArgumentParser) -> None:
 
 
 _COMMANDS: dict[Callable, tuple[Callable[[ArgumentParser], None], ...]] = {
-    commands.pages: (_dump, _output, _overwrite),
-    commands.insights: (_dump, _output, _overwrite, _tables, _service, _analyses),
-    commands.half_year: (_dump, _output, _overwrite, _tables, _service, _as_of),
+    commands.pages: (_dump, _output),
+    commands.insights: (_dump, _output, _tables, _service, _analyses),
+    commands.half_year: (_dump, _output, _tables, _service, _as_of),
     commands.split: (_dump, _output, _chunk_size),
     commands.audit: (_dump,),
     commands.land: (_dump, _output),
     commands.merge: (_dump, _output, _start_from),
     commands.categorize: (_titles, _output, _tables, _model),
-    commands.train: (_output, _overwrite, _tables),
+    commands.train: (_output, _tables),
     commands.watch: (_stream, _output, _tables, _model),
-    commands.query: (_query, _overwrite),
+    commands.query: (_query,),
 }
 
 

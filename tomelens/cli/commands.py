@@ -17,7 +17,8 @@ from tomelens.learning.topic_models import PretrainedTopicModel, TopicModel
 from tomelens.operators.service_requests import Scope, build_requests, top_list_responses
 from tomelens.plans.catalog import QUERIES
 from tomelens.plans.inputs import word_encoder, zero_shot_model
-from tomelens.sources.chunk_files import stream_pieces
+from tomelens.sources.pieces import stream_pieces
+from tomelens.sources.records import audit_files
 from tomelens.sources.schemas import PAGE_SCHEMA
 from tomelens.sources.tables import read_table, stream_table
 from tomelens.sources.text_files import stream_titles
@@ -44,13 +45,13 @@ class UsageError(Exception):
 def pages(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read a dump and write id, title and timestamp of its pages."""
     print(PAGE_SCHEMA.treeString())
-    output = _output(options)
+    output = Output(spark, options.output)
     return output.save("pages", core_table(spark, options.dump, output))
 
 
 def insights(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the title file, views, categories, edits and trends of a dump's titles, and a summary."""
-    output = _output(options)
+    output = Output(spark, options.output)
     chosen = [name for name in SWITCHES if getattr(options, name)] or list(SWITCHES)
     scope = Scope(
         views_project=options.views_project,
@@ -72,7 +73,7 @@ def half_year(spark: SparkSession, options: Namespace) -> DataFrame:
     scope = Scope(views_project=options.views_project, access=options.access, period=period)
     titles = _titles(spark, options)
     landed, _ = _responses(titles, options, scope, [PAGEVIEWS])
-    return total_half_year(titles, landed, options.as_of, _output(options))
+    return total_half_year(titles, landed, options.as_of, Output(spark, options.output))
 
 
 def split(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -82,7 +83,7 @@ def split(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """List a dump's files with their broken records and cut-off ends, the worst first."""
-    return dump_files.audit_dump(spark, options.dump).orderBy("cut_off", "broken", "untitled", ascending=False)
+    return audit_files(spark, options.dump).orderBy("cut_off", "broken", "untitled", ascending=False)
 
 
 def land(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -109,7 +110,7 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train a topic classifier on the hand-labeled titles and report its held-out accuracy."""
     tables = _needed(options, "tables")
     examples = read_table(spark, tables, "labeled_titles")
-    _, accuracy = labeling.train_classifier(examples, word_encoder(spark, tables), _output(options))
+    _, accuracy = labeling.train_classifier(examples, word_encoder(spark, tables), Output(spark, options.output))
     return spark.createDataFrame([(accuracy,)], "held_out_accuracy double")
 
 
@@ -126,7 +127,7 @@ def watch(spark: SparkSession, options: Namespace) -> DataFrame:
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on the stored tables."""
     result = QUERIES[options.name](spark, options.tables)
-    return _output(options).save(options.name, result) if options.output else result
+    return Output(spark, options.output).save(options.name, result) if options.output else result
 
 
 def _needed(options: Namespace, name: str) -> str:
@@ -135,14 +136,10 @@ def _needed(options: Namespace, name: str) -> str:
     return getattr(options, name)
 
 
-def _output(options: Namespace) -> Output:
-    return Output(options.output, "overwrite") if options.overwrite else Output(options.output)
-
-
 def _titles(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.limit:
         return dump_files.first_titles(spark, options.dump, options.limit)
-    return read_dump(spark, options.dump, _output(options))
+    return read_dump(spark, options.dump, Output(spark, options.output))
 
 
 def _responses(
@@ -159,7 +156,7 @@ def _responses(
         timeout=options.timeout,
         max_parallel=options.max_parallel,
     )
-    landed = fetch(build_requests(titles, scope, endpoints), transport, _output(options).path("landing"))
+    landed = fetch(build_requests(titles, scope, endpoints), transport, _needed(options, "landing"))
     return landed, top_list_responses(landed)
 
 

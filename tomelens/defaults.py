@@ -25,6 +25,9 @@ MIN_CHUNKS = 20
 # The service lists at most this many revisions in one response.
 SERVICE_LIST_LIMIT = 500
 
+# A view report that takes longer than this to arrive is too late for the live totals.
+LATE_HOURS = 48
+
 TOP_CATEGORY = "Category:Everything"
 
 # The candidate topics offered to a zero-shot model.

@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM and ignore the session time zone."""
+"""Column expressions. None of them depends on the session time zone."""

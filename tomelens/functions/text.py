@@ -1,15 +1,14 @@
 """Sizes, checksums and display forms of text."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from tomelens.functions.structs import bind
+from pyspark.sql.types import StringType
 
 UNCATEGORIZED = "uncategorized"
 
 _SCORED_LABEL = r"(?s)\A(.*) \((-?\d+\.\d\d)\)\z"
-_CHECKSUM_DIGITS = 31
-_LIMB_DIGITS = 12
+_CHECKSUM = r"\A[0-9a-z]{31}\z"
 
 
 def byte_size(text: Column | str) -> Column:
@@ -21,33 +20,18 @@ def shorten(text: Column, width: int) -> Column:
     return F.when(F.length(text) > width, F.concat(F.substring(text, 1, width - 3), F.lit("..."))).otherwise(text)
 
 
-def sha1_base36(text: Column | str) -> Column:
-    """The checksum that dumps carry: SHA-1 as 31 lower-case digits in base 36.
+@F.arrow_udf(StringType())
+def _base36_to_hex(checksums: pa.Array) -> pa.Array:
+    return pa.array([digits and f"{int(digits, 36):040x}" for digits in checksums.to_pylist()], pa.string())
+
+
+def fits_checksum(text: Column, checksum: Column) -> Column:
+    """Whether ``checksum`` is the text's SHA-1 as dumps write it: 31 lower-case digits in base 36.
 
-    160 bits fit no Spark number, so the digest is cut into 100 and 60 bits and divided longhand
-    into three limbs of 12 digits, each small enough for ``conv``.
+    160 bits fit no Spark number, so the checksum is converted in Python. The text stays in the JVM.
     """
-    limb = F.lit(36**_LIMB_DIGITS)
-
-    def joined(high: Column, low: Column) -> Column:
-        return high.cast("decimal(19,0)") * F.lit(2**60) + low
-
-    def quotient(number: Column) -> Column:
-        return F.call_function("div", number, limb)
-
-    def digits(digest: Column) -> Column:
-        top, middle, bottom = (
-            F.conv(F.substring(digest, start, length), 16, 10).cast("bigint")
-            for start, length in ((1, 10), (11, 15), (26, 15))
-        )
-        upper = joined(top, middle)
-        lower = joined(upper % limb, bottom)
-        rest = joined(quotient(upper), quotient(lower))
-        limbs = (quotient(rest), rest % limb, lower % limb)
-        written = F.concat(*(F.lpad(F.conv(value.cast("string"), 10, 36), _LIMB_DIGITS, "0") for value in limbs))
-        return F.lower(F.right(written, F.lit(_CHECKSUM_DIGITS)))
-
-    return bind(F.sha1(text), digits)
+    digest = _base36_to_hex(F.when(checksum.rlike(_CHECKSUM), checksum))
+    return F.coalesce(digest == F.sha1(text), F.lit(False))
 
 
 def render_list(names: Column | str) -> Column:

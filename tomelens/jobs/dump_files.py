@@ -1,4 +1,4 @@
-"""Jobs on dump files themselves: splitting, auditing and sampling them."""
+"""Jobs on dump files themselves: splitting and sampling them."""
 
 import re
 
@@ -9,12 +9,15 @@ from tomelens import storage
 from tomelens.defaults import CHUNK_BYTES
 from tomelens.operators import chunking, pages
 from tomelens.sources import records
-from tomelens.sources.chunk_files import FILE_NAME, FILE_NUMBER, list_files, read_pieces, write_chunk_files
+from tomelens.sources.chunk_files import FILE_NAME, FILE_NUMBER, write_chunk_files
+from tomelens.sources.pieces import list_files, read_pieces
 from tomelens.sources.schemas import TITLE_SCHEMA
 from tomelens.sources.units import read_units
 
 
-def split_dump(spark: SparkSession, dump: str, folder: str, max_bytes: int = CHUNK_BYTES, min_chunks: int = 1) -> DataFrame:
+def split_dump(
+    spark: SparkSession, dump: str, folder: str, max_bytes: int = CHUNK_BYTES, min_chunks: int = 1
+) -> DataFrame:
     """Split a ``*.xml.bz2`` file, or a folder of them, into ``chunk-<n>.xml.bz2`` files and describe those.
 
     Order is kept and no page is cut. A chunk closes with the page that takes it to ``max_bytes``
@@ -35,22 +38,12 @@ def split_dump(spark: SparkSession, dump: str, folder: str, max_bytes: int = CHU
     )
 
 
-def audit_dump(spark: SparkSession, dump: str) -> DataFrame:
-    """Per file: its records, the broken and the untitled ones, whether it breaks off, and its size."""
-    return pages.audit(*records.inspect_files(spark, dump), key="file")
-
-
-def audit_archive(chunks: DataFrame) -> DataFrame:
-    """:func:`audit_dump` for a table of archived chunks."""
-    return pages.audit(records.archived_files(chunks), records.archived_records(chunks), key="chunk_no")
-
-
 def first_titles(spark: SparkSession, dump: str, count: int = 10) -> DataFrame:
     """The titles of the first sound records in file order. Later files aren't opened."""
     files = list_files(spark, dump) or [dump]
 
     def records_of_first(opened: int) -> DataFrame:
-        return records.sound(records.parse_pieces(spark, read_pieces(spark, *files[:opened]), TITLE_SCHEMA))
+        return records.sound(records.parse_records(spark, read_pieces(spark, *files[:opened]), TITLE_SCHEMA))
 
     return pages.first_titles(records_of_first, len(files), count)
 

@@ -28,7 +28,9 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
 
 def _due(requests: DataFrame, landed: DataFrame, max_tries: int) -> DataFrame:
     """The requests that were never tried or deserve another try, with its ``try_no``."""
-    tried = landed.groupBy(*_ADDRESS).agg(F.max("try_no").alias("tries"), F.max_by("http_status", "try_no").alias("status"))
+    tried = landed.groupBy(*_ADDRESS).agg(
+        F.max("try_no").alias("tries"), F.max_by("http_status", "try_no").alias("status")
+    )
     return (
         requests.join(tried, _ADDRESS, "left")
         .fillna(0, "tries")
@@ -40,7 +42,8 @@ def _due(requests: DataFrame, landed: DataFrame, max_tries: int) -> DataFrame:
 def _land(answers: DataFrame, landing: str, last_id: int) -> int:
     """Append answers under ids above ``last_id`` and return the new last id."""
     numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
-    _, newest = storage.save_and_measure(numbered, partial(storage.append_parquet, folder=landing), F.max("response_id"))
+    append = partial(storage.append_parquet, folder=landing)
+    _, newest = storage.save_and_measure(numbered, append, F.max("response_id"))
     return newest or last_id
 
 

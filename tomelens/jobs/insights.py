@@ -18,6 +18,7 @@ from tomelens.functions.answers import NO_RESPONSE
 from tomelens.functions.dates import DateRange
 from tomelens.operators import pages, responses, trends
 from tomelens.operators.service_requests import Scope
+from tomelens.session import side_by_side
 from tomelens.sources import records
 from tomelens.sources.schemas import CORE_SCHEMA, TITLE_SCHEMA
 from tomelens.sources.text_files import read_titles, write_titles
@@ -58,7 +59,9 @@ def title_edits(spark: SparkSession, dump: str, landed: DataFrame, output: Outpu
     return responses.enrich(read_dump(spark, dump, output).select("title"), responses.edit_counts(landed))
 
 
-def trending_titles(spark: SparkSession, dump: str, top_responses: DataFrame, scope: Scope, output: Output) -> DataFrame:
+def trending_titles(
+    spark: SparkSession, dump: str, top_responses: DataFrame, scope: Scope, output: Output
+) -> DataFrame:
     """``rank``, ``title`` and ``views`` of the entries of one day's top list that are titles of the dump."""
     return _trending(read_dump(spark, dump, output), top_responses, scope, output, normalize=False)
 
@@ -79,8 +82,9 @@ def total_half_year(titles: DataFrame, landed: DataFrame, as_of: date, output: O
 
 
 def _export(titles: DataFrame, output: Output) -> DataFrame:
-    write_titles(titles, output.path("titles"), output.mode)
-    return read_titles(titles.sparkSession, output.path("titles"))
+    folder = output.new_path("titles")
+    write_titles(titles, folder)
+    return read_titles(titles.sparkSession, folder)
 
 
 def _trending(titles: DataFrame, top_responses: DataFrame, scope: Scope, output: Output, normalize: bool) -> DataFrame:
@@ -115,17 +119,21 @@ def analyze_titles(
 ) -> dict[str, DataFrame]:
     """Write each analysis that is switched on as a result of its own, and a ``summary`` with one row per title."""
     titles = titles.select("title")
-    results = {}
-    if analyses.title_file:
-        results["titles"] = _export(titles, output)
-    if analyses.views:
-        results["views"] = output.save("views", responses.enrich(titles, responses.view_totals(landed, scope.period)))
-    if analyses.categories:
-        results["categories"] = output.save("categories", responses.enrich(titles, responses.category_lists(landed)))
-    if analyses.edits:
-        results["edits"] = output.save("edits", responses.enrich(titles, responses.edit_counts(landed)))
-    if analyses.trends:
-        results["trends"] = output.save("trends", _trending(titles, top_responses, scope, output, analyses.normalize_trends))
+
+    def save_facts(name: str, facts: DataFrame) -> DataFrame:
+        return output.save(name, responses.enrich(titles, facts))
+
+    def save_trends() -> DataFrame:
+        return output.save("trends", _trending(titles, top_responses, scope, output, analyses.normalize_trends))
+
+    steps = {
+        "title_file": lambda: _export(titles, output),
+        "views": lambda: save_facts("views", responses.view_totals(landed, scope.period)),
+        "categories": lambda: save_facts("categories", responses.category_lists(landed)),
+        "edits": lambda: save_facts("edits", responses.edit_counts(landed)),
+        "trends": save_trends,
+    }
+    results = side_by_side(output.spark, {name: step for name, step in steps.items() if getattr(analyses, name)})
     results["summary"] = output.save("summary", _summarize(titles, results))
     return results
 
@@ -151,9 +159,8 @@ def _summarize(titles: DataFrame, results: dict[str, DataFrame]) -> DataFrame:
         "edits": F.col("edits"),
         "trends": F.col("rank").alias("trending_rank"),
     }
-    blank = titles.selectExpr(
-        "title", "bigint(null) as views", "bigint(null) as category_count", "bigint(null) as edits", "int(null) as trending_rank"
-    )
+    types = {"views": "bigint", "category_count": "bigint", "edits": "bigint", "trending_rank": "int"}
+    blank = titles.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
     parts = (results[name].select("title", measure) for name, measure in measures.items() if name in results)
     stacked = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts, blank)
-    return stacked.dropna(subset="title").groupBy("title").agg(*(F.min(name).alias(name) for name in blank.columns[1:]))
+    return stacked.dropna(subset="title").groupBy("title").agg(*(F.min(name).alias(name) for name in types))

@@ -26,7 +26,9 @@ def load_classifier(spark: SparkSession, folder: str, encoder: WordEncoder) -> T
     return TrainedTopicModel(encoder, spark.read.parquet(literal_path(f"{folder}/model")))
 
 
-def train_classifier(labeled_titles: DataFrame, encoder: WordEncoder, output: Output) -> tuple[TrainedTopicModel, float | None]:
+def train_classifier(
+    labeled_titles: DataFrame, encoder: WordEncoder, output: Output
+) -> tuple[TrainedTopicModel, float | None]:
     """Train on the rows not held out and save the ``model``; return it reloaded, with its held-out accuracy.
 
     Precision and recall per topic go to ``evaluation``. The accuracy is None if no labels are held out.

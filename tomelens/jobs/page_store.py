@@ -41,7 +41,8 @@ class PageStore:
 
     def reset(self, full_dump: DataFrame) -> None:
         """Start from a table in the page schema."""
-        self._pages.replace(full_dump.dropDuplicates(["id"]).withColumns({"outcome": F.lit("kept"), "renamed": F.lit(False)}))
+        unchanged = {"outcome": F.lit("kept"), "renamed": F.lit(False)}
+        self._pages.replace(full_dump.dropDuplicates(["id"]).withColumns(unchanged))
 
     def merge(self, dump: str) -> None:
         """Upsert the chunk files in ``dump``. Until the last step commits, readers see the table as it was."""

@@ -69,7 +69,8 @@ class WordEncoder:
 
     def _encode_by_join(self, rows: DataFrame, column: str) -> DataFrame:
         keyed = rows.withColumn("_text_key", F.unhex(F.sha2(column, 256)))
-        text_words = keyed.select("_text_key", column).distinct().select("_text_key", F.explode(words(column)).alias("word"))
+        texts = keyed.select("_text_key", column).distinct()
+        text_words = texts.select("_text_key", F.explode(words(column)).alias("word"))
         vectors = (
             lookup(text_words, self._word_vectors, "word", "inner")
             .groupBy("_text_key")

@@ -8,19 +8,20 @@ before them, so they adapt to how spiky or how steady the traffic is.
 from datetime import date
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.operators.views import monthly_totals
-from tomelens.session import parallelism
-from tomelens.storage import stage
+from tomelens.storage import save_and_measure, stage
 
 HISTORY_MONTHS = 6
 BACKTEST_MONTHS = 2
 
 SIGNALS = ("median", "mean", "last")
-# Weights in tenths for each of the signals. The first blend is used if there is nothing to learn from.
-_BLENDS = [(10, 0, 0), *(blend for blend in product(range(13), repeat=len(SIGNALS)) if 6 <= sum(blend) <= 12)]
+# The weights to choose from. The first are used if there is nothing to learn from.
+_BLENDS = np.array([(10, 0, 0), *(tenths for tenths in product(range(13), repeat=3) if 6 <= sum(tenths) <= 12)]) / 10
+_PROPORTION_STEPS = 40
 
 
 def _signals(lag: int, months_logged: int) -> Column:
@@ -35,46 +36,47 @@ def _signals(lag: int, months_logged: int) -> Column:
     return F.struct(*(value.alias(name) for name, value in zip(SIGNALS, values)), F.col(f"lag_{lag}").alias("actual"))
 
 
-def _blend(tenths: Column | list[int]) -> Column:
-    return F.greatest(F.lit(0.0), sum(F.col(name) * tenths[index] for index, name in enumerate(SIGNALS)) / 10)
+def _best_blend(series: DataFrame, months_logged: int) -> list[float]:
+    """The weights with the least absolute error in the backtests.
 
-
-def _best_blend(series: DataFrame, months_logged: int) -> list[int]:
-    """All blends are tried in one pass. Errors are summed exactly, so the choice never depends on task order."""
+    An error grows in proportion to the views, so articles whose signals and outcome stand in about
+    the same proportions are summed first. That leaves at most 41^3 rows, however many articles
+    there are. The sums are exact, so the choice never depends on the order of tasks.
+    """
     backtests = [_signals(lag, months_logged) for lag in range(1, min(BACKTEST_MONTHS + 1, months_logged))]
     if not backtests:
-        return list(_BLENDS[0])
-    blends = F.expr(f"array({', '.join(f'array{blend}' for blend in _BLENDS)})")
-    hundredths = F.floor(F.abs(_blend(F.col("blend")) - F.col("actual")) * 100)
-    return (
+        return _BLENDS[0].tolist()
+    names = (*SIGNALS, "actual")
+    total = sum(map(F.col, names))
+    sums = (
         series.select(F.inline(F.array(*backtests)))
-        .groupBy(*SIGNALS, "actual")
-        .count()
-        .repartition(parallelism(series.sparkSession), *SIGNALS, "actual")
-        .select("*", F.posexplode(blends).alias("preference", "blend"))
-        .groupBy("preference", "blend")
-        .agg(F.sum(hundredths.cast("decimal(19,0)") * F.col("count").cast("decimal(15,0)")).alias("error"))
-        .orderBy("error", "preference")
-        .first()["blend"]
+        .where((F.least(*names) >= 0) & (total > 0))
+        .groupBy(*(F.floor(F.col(name) / total * _PROPORTION_STEPS) for name in SIGNALS))
+        .agg(*(F.sum(F.col(name).cast("decimal(22,2)")).cast("double").alias(name) for name in names))
+        .select(*names)
+        .collect()
     )
+    cases = np.array(sorted(sums)).reshape(-1, len(names))
+    errors = np.abs(_BLENDS @ cases[:, :-1].T - cases[:, -1]).sum(axis=1)
+    return _BLENDS[errors.argmin()].tolist()
 
 
 def forecast_month(view_log: DataFrame, month: date) -> DataFrame:
-    """Predicted and actual views in ``month`` of every article seen before it. Only earlier rows affect the forecast."""
-    lag = F.months_between(F.lit(month.replace(day=1)), "month").cast("int")
+    """Predicted and actual views in ``month`` of every article seen before it. Only earlier rows shape the forecast."""
     lags = range(HISTORY_MONTHS + BACKTEST_MONTHS + 1)
-    series = stage(
+    per_article = (
         monthly_totals(view_log)
-        .withColumn("lag", lag)
+        .withColumn("lag", F.months_between(F.lit(month.replace(day=1)), "month").cast("int"))
         .groupBy("project", "article")
         .agg(F.max("lag").alias("age"), *(F.expr(f"sum(if(lag = {n}, views, 0)) as lag_{n}") for n in lags))
         .where("age > 0")
     )
-    months_logged = series.agg(F.max("age")).first()[0] or 1
+    series, months_logged = save_and_measure(per_article, stage, F.coalesce(F.max("age"), F.lit(1)))
+    blend = sum(F.col(name) * weight for name, weight in zip(SIGNALS, _best_blend(series, months_logged)))
     return series.select("*", F.inline(F.array(_signals(0, months_logged)))).select(
         "project",
         "article",
         F.col("lag_1").alias("last_month_views"),
         F.col("actual").alias("actual_views"),
-        _blend(_best_blend(series, months_logged)).alias("predicted_views"),
+        F.greatest(F.lit(0.0), blend).alias("predicted_views"),
     )

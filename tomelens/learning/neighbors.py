@@ -74,7 +74,8 @@ def _best_pairs(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
 
 
 def _pair_schema(queries: DataFrame, items: DataFrame) -> StructType:
-    return struct_of(query=queries.schema["query"].dataType, item=items.schema["item"].dataType, similarity=DoubleType())
+    query, item = queries.schema["query"].dataType, items.schema["item"].dataType
+    return struct_of(query=query, item=item, similarity=DoubleType())
 
 
 def _keep_best(pairs: DataFrame, count: int) -> DataFrame:
@@ -112,7 +113,8 @@ def exact_neighbors(queries: DataFrame, items: DataFrame, count: int, block_rows
     queries = queries.select("query", "vector")
     items, size = stage_and_count(items.select("item", "vector"))
     if size > block_rows:
-        return _search_cells(queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0)), count, block_rows)
+        one_cell = {"cell": F.lit(0)}
+        return _search_cells(queries.withColumns(one_cell), items.withColumns(one_cell), count, block_rows)
     shared = items.sparkSession.sparkContext.broadcast(items.toArrow())
     ranks = np.arange(1, min(count, size) + 1, dtype=np.int32)
 
@@ -126,8 +128,9 @@ def exact_neighbors(queries: DataFrame, items: DataFrame, count: int, block_rows
 
 def _fit_centers(items: DataFrame, size: int) -> np.ndarray:
     cells = min(max(2, math.isqrt(size)), MAX_CELLS)
-    sample = items.sample(min(1.0, cells * _SAMPLES_PER_CELL / size), _SEED).select(array_to_vector("vector").alias("raw"))
-    directions = Normalizer(inputCol="raw", outputCol="features").transform(sample)
+    sample = items.sample(min(1.0, cells * _SAMPLES_PER_CELL / size), _SEED)
+    vectors = sample.select(array_to_vector("vector").alias("raw"))
+    directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
     return np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=_SEED).fit(directions).clusterCenters())
 
 
@@ -145,7 +148,9 @@ def _with_home_cell(items: DataFrame, centers: Broadcast) -> DataFrame:
     return items.withColumn("cell", home_cell("vector"))
 
 
-def _with_cells_to_probe(queries: DataFrame, centers: Broadcast, sizes: np.ndarray, probes: int, count: int) -> DataFrame:
+def _with_cells_to_probe(
+    queries: DataFrame, centers: Broadcast, sizes: np.ndarray, probes: int, count: int
+) -> DataFrame:
     """Add ``cells``: the ``probes`` nearest, and further ones until they hold ``count`` items."""
 
     @F.arrow_udf("array<bigint>")
@@ -172,7 +177,7 @@ def _probes_needed(queries: DataFrame, items: DataFrame, centers: np.ndarray, co
         for batch in batches:
             yield from _best_pairs(trial, pa.table(batch), count).to_batches()
 
-    pairs = items.select(F.col("cell").alias("item"), "vector").mapInArrow(search, "query long, item long, similarity double")
+    pairs = items.selectExpr("cell as item", "vector").mapInArrow(search, "query long, item long, similarity double")
     true_cells = _keep_best(pairs, count).toArrow()
     places = np.argsort(-np.vstack(list(_closeness(trial["vector"], centers))), axis=1).argsort(axis=1)
     needed = places[true_cells["query"].to_numpy(), true_cells["item"].to_numpy()] + 1

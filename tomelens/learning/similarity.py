@@ -35,7 +35,7 @@ def related_titles(pages: DataFrame, encoder: WordEncoder, count: int = 5) -> Da
     return (
         lookup(titles.select("title", "query"), nearest, "query", "inner")
         .select("title", F.posexplode(others).alias("index", "other"))
-        .select("title", (F.col("index") + 1).alias("rank"), F.col("other.item").alias("related_title"), "other.similarity")
+        .selectExpr("title", "index + 1 as rank", "other.item as related_title", "other.similarity")
     )
 
 
@@ -63,7 +63,7 @@ def centroid_labels(embeddings: DataFrame, width: int = 64) -> DataFrame:
     """
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = embeddings.where((F.array_size("embedding") == width) & finite & has_direction("embedding"))
-    usable = usable.select(F.col("vec_id").alias("query"), F.col("embedding").alias("vector"), F.col("label").alias("item"))
+    usable = usable.selectExpr("vec_id as query", "embedding as vector", "label as item")
     centroids = usable.dropna(subset="item").groupBy("item").agg(_mean_vector(width).alias("vector"))
     best = exact_neighbors(usable, centroids.where(has_direction("vector")), 1)
     best = best.selectExpr("query as vec_id", "item as best_label", "similarity as score")

@@ -12,9 +12,8 @@ from tomelens.storage import stage
 
 def _describe(pages: DataFrame, encoder: WordEncoder) -> DataFrame:
     """Each page once, with the ``tags`` in its text and the ``vector`` of its title and whole text."""
-    content = pages.select(
-        "id", "title", category_tags("revision.text").alias("tags"), F.concat_ws(" ", "title", "revision.text").alias("text")
-    )
+    text = F.concat_ws(" ", "title", "revision.text")
+    content = pages.select("id", "title", category_tags("revision.text").alias("tags"), text.alias("text"))
     described = encoder.encode(content, "text").drop("text").dropDuplicates(["id"])
     return described.withColumn("meaning", F.when(has_direction("vector"), fingerprint("vector")))
 

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tomelens.functions.text import UNCATEGORIZED, scored_label, split_scored_label
 from tomelens.learning.topic_models import TopicModel
 from tomelens.operators.pages import distinct_titles, nonempty_titles
+from tomelens.operators.relational import lookup
+from tomelens.operators.trends import LIST_KEY, first_entries, title_entries
 from tomelens.operators.views import monthly_title_totals
+from tomelens.storage import stage
 
 
 def best_topic() -> Column:
@@ -14,7 +17,8 @@ def best_topic() -> Column:
 
 
 def _with_topic(rows: DataFrame, model: TopicModel) -> DataFrame:
-    return model.rank(rows, 1).select(*rows.columns, F.coalesce(best_topic()["label"], F.lit(UNCATEGORIZED)).alias("topic"))
+    topic = F.coalesce(best_topic()["label"], F.lit(UNCATEGORIZED))
+    return model.rank(rows, 1).select(*rows.columns, topic.alias("topic"))
 
 
 def categorize(lines: DataFrame, model: TopicModel) -> DataFrame:
@@ -59,6 +63,34 @@ def monthly_views(pages: DataFrame, view_log: DataFrame, project: str, model: To
     )
 
 
+def in_top_lists(lists: DataFrame, model: TopicModel) -> DataFrame:
+    """Per top list and topic: its titles, its best rank, its views and their share of the list's."""
+    listed = stage(first_entries(title_entries(lists), "title"))
+    return (
+        lookup(listed, _with_topic(distinct_titles(listed), model), "title", "inner")
+        .groupBy(*LIST_KEY, "topic")
+        .agg(F.count("*").alias("titles"), F.min("rank").alias("best_rank"), F.sum("views").alias("views"))
+        .withColumn("view_share", F.try_divide("views", F.sum("views").over(Window.partitionBy(*LIST_KEY))))
+    )
+
+
+def of_categories(category_sets: DataFrame, model: TopicModel) -> DataFrame:
+    """Each category's most frequent topic, the smallest among equals, and its share of the titles that have one."""
+    return (
+        _with_topic(category_sets, model)
+        .select(F.explode("categories").alias("category"), "topic")
+        .groupBy("category", "topic")
+        .agg(F.count_if(F.col("topic") != UNCATEGORIZED).alias("titles"))
+        .where("titles > 0")
+        .groupBy("category")
+        .agg(
+            F.min_by("topic", F.struct(-F.col("titles"), "topic")).alias("topic"),
+            F.sum("titles").alias("scored_titles"),
+            (F.max("titles") / F.sum("titles")).alias("topic_share"),
+        )
+    )
+
+
 def evaluate(hand_labels: DataFrame, model: TopicModel) -> DataFrame:
     """Precision and recall of the model per topic, over all rows that have a hand-given ``label``."""
     votes = hand_labels.dropna(subset="label").groupBy("title", "label").count()

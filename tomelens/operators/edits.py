@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomelens.defaults import SERVICE_LIST_LIMIT
-from tomelens.functions.dates import utc_date, utc_month
+from tomelens.functions.dates import parse_iso_time, utc_date, utc_month
 from tomelens.operators.pages import unique_pages
+from tomelens.operators.relational import lookup
 from tomelens.operators.running import after_each_row, before_each_row, in_blocks
 from tomelens.storage import stage
 
@@ -37,6 +38,18 @@ def per_page(pages: DataFrame, revision_log: DataFrame, list_limit: int = SERVIC
     )
 
 
+def behind_the_log(pages: DataFrame, revision_log: DataFrame) -> DataFrame:
+    """The pages that have logged edits after the time of their stored revision, and how many."""
+    stored = unique_pages(pages, "title", parse_iso_time(F.col("revision.timestamp")).alias("stored_edit"))
+    revisions = unique_revisions(revision_log, F.col("page_id").alias("id"), "edited_at")
+    return (
+        lookup(revisions, stored, "id", "inner")
+        .where(F.col("edited_at") > F.col("stored_edit"))
+        .groupBy(*stored.columns)
+        .agg(F.count("*").alias("edits_behind"), F.max("edited_at").alias("last_edit"))
+    )
+
+
 def per_contributor(revision_log: DataFrame) -> DataFrame:
     """Each contributor's activity per month and their share of it. Anonymous edits form one contributor."""
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(utc_date("edited_at")))
@@ -56,6 +69,20 @@ def per_contributor(revision_log: DataFrame) -> DataFrame:
     )
 
 
+def retention(revision_log: DataFrame) -> DataFrame:
+    """Of the named contributors who first edited in a month, how many and what share edit so many months later.
+
+    Both windows hold at most one row per month.
+    """
+    active = revision_log.dropna(subset="user_id").select("user_id", utc_month("edited_at").alias("month")).distinct()
+    return (
+        active.withColumn("first_month", F.min("month").over(Window.partitionBy("user_id")))
+        .groupBy("first_month", F.months_between("month", "first_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("editors"))
+        .withColumn("retained_share", F.col("editors") / F.max("editors").over(Window.partitionBy("first_month")))
+    )
+
+
 def reverts(revision_log: DataFrame) -> DataFrame:
     """Per page, how many edits restored an earlier text, were undone by such an edit, or did neither.
 

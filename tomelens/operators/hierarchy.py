@@ -41,7 +41,8 @@ def depths(pages: DataFrame, top: str) -> DataFrame:
         .groupBy(F.col("title").alias("category"))
         .agg(F.min(F.struct("depth", "id")).alias("parent"))
     )
-    nearest = lookup(_memberships(tagged), parents, "category", "inner").groupBy("id").agg(F.min("parent").alias("parent"))
+    candidates = lookup(_memberships(tagged), parents, "category", "inner")
+    nearest = candidates.groupBy("id").agg(F.min("parent").alias("parent"))
     return tagged.join(nearest, "id", "left").select(
         "id",
         "title",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.functions.markup import link_targets
-from tomelens.operators.pages import unique_pages
+from tomelens.operators.pages import distinct_titles, unique_pages
 from tomelens.operators.relational import first_per_key, lookup, or_zero
 from tomelens.operators.traversal import spread
 from tomelens.storage import checkpoint, save_and_measure, stage, stage_and_count
@@ -21,6 +21,18 @@ def _links(linking: DataFrame) -> DataFrame:
     return lookup(named, owners, "title", "inner").where("source != target").select("source", "target")
 
 
+def missing_targets(pages: DataFrame) -> DataFrame:
+    """Each ``title`` that is linked to but has no page, with the number of ``linking_pages``."""
+    return (
+        _with_targets(pages)
+        .select(F.explode("targets").alias("title"))
+        .where(F.col("title") != "")
+        .groupBy("title")
+        .agg(F.count("*").alias("linking_pages"))
+        .join(distinct_titles(pages), "title", "left_anti")
+    )
+
+
 def pagerank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Link counts and PageRank of every page. Pages without links share their score among all.
 

@@ -65,7 +65,7 @@ def _pairs(lists: DataFrame) -> DataFrame:
 
 
 def overlapping_categories(category_sets: DataFrame, long_list: int = 500) -> DataFrame:
-    """``shared_titles`` and ``jaccard`` of each such pair, from rows of ``title`` and sorted distinct ``categories``."""
+    """``shared_titles`` and ``jaccard`` of each such pair, from titles' sorted distinct ``categories``."""
     return (
         _pairs(_lists_to_pair(_weighted_lists(category_sets, long_list)))
         .groupBy(
@@ -76,5 +76,6 @@ def overlapping_categories(category_sets: DataFrame, long_list: int = 500) -> Da
         )
         .agg((F.sum("weight") + F.col("in_longest")).alias("shared_titles"))
         .where("shared_titles > 1")
-        .selectExpr("category_a", "category_b", "shared_titles", "shared_titles / (memberships - shared_titles) as jaccard")
+        .withColumn("jaccard", F.expr("shared_titles / (memberships - shared_titles)"))
+        .drop("memberships", "in_longest")
     )

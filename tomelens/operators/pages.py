@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tomelens.functions.dates import parse_iso_time
 from tomelens.functions.markup import has_redirect_mark
-from tomelens.functions.text import byte_size, sha1_base36, shorten
+from tomelens.functions.text import byte_size, fits_checksum, shorten
 from tomelens.functions.titles import namespace, title_key
-from tomelens.operators.relational import first_per_key, or_zero, top_overall
+from tomelens.operators.relational import first_per_key, top_overall
 from tomelens.sources.schemas import RECORD_ORDER
 from tomelens.storage import stage_and_count
 
@@ -40,7 +40,8 @@ def first_pages(pages: DataFrame, count: int, *columns: Column | str) -> DataFra
 
 def preview(pages: DataFrame, count: int = 10, width: int = 20) -> DataFrame:
     """The core columns of the first pages, with values cut to ``width`` characters."""
-    return first_pages(core(pages), count, *(shorten(F.col(name), width).alias(name) for name in ("title", "timestamp")))
+    shortened = (shorten(F.col(name), width).alias(name) for name in ("title", "timestamp"))
+    return first_pages(core(pages), count, *shortened)
 
 
 def first_titles(records_of_first: Callable[[int], DataFrame], files: int, count: int = 10) -> DataFrame:
@@ -57,19 +58,6 @@ def first_titles(records_of_first: Callable[[int], DataFrame], files: int, count
         opened *= 8
 
 
-def audit(files: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """Count the records, the broken ones and the untitled ones of every file."""
-    is_broken = F.col("fault").isNotNull()
-    counts = records.groupBy(key).agg(
-        F.count("*").alias("records"),
-        F.count_if(is_broken).alias("broken"),
-        F.count_if(~is_broken & (byte_size("title") == 0)).alias("untitled"),
-    )
-    return files.join(counts, key, "left").select(
-        key, or_zero("records"), or_zero("broken"), or_zero("untitled"), "cut_off", "size_bytes"
-    )
-
-
 def newest_revisions(records: DataFrame) -> DataFrame:
     """Per page id, the record with the greatest revision id; among equals, the first in the dump."""
     revision_id = F.col("revision.id")
@@ -106,7 +94,7 @@ def with_problems(pages: DataFrame) -> DataFrame:
         "missing_revision": ~has_revision,
         "bad_timestamp": has_revision & F.col("edited_at").isNull(),
         "missing_text": has_revision & text.isNull(),
-        "sha1_mismatch": (checksum != "") & (checksum != sha1_base36(text)),
+        "sha1_mismatch": text.isNotNull() & (checksum != "") & ~fits_checksum(text, checksum),
     }
     return (
         pages.dropDuplicates(["id"])

@@ -1,7 +1,7 @@
 """Analyses of the daily lists of most viewed articles.
 
-A list is the content of one response, and an article is on it at most once a day, so the windows
-here hold at most two lists, or one row per calendar day.
+A list is the content of one response. Lists are shuffled whole and unpacked where they land, and
+an article counts at most once a day, so a group holds two lists or one row per calendar day.
 """
 
 from datetime import date
@@ -14,6 +14,7 @@ from tomelens.functions.titles import as_title
 from tomelens.operators.pages import distinct_titles
 from tomelens.operators.relational import lookup
 from tomelens.operators.responses import TRY_ORDER, latest
+from tomelens.session import parallelism
 
 SERIES_KEY = ("project", "access")
 LIST_KEY = (*SERIES_KEY, "list_date")
@@ -74,11 +75,23 @@ def streaks(lists: DataFrame) -> DataFrame:
     )
 
 
+def _with_day_before(lists: DataFrame) -> DataFrame:
+    """``today`` and ``yesterday``: the articles of both days, where neither list is empty."""
+    today, yesterday = (F.first(F.when(F.col("days_later") == days, F.col("articles")), True) for days in (0, 1))
+    return (
+        lists.withColumn("days_later", F.explode(F.lit([0, 1])))
+        .withColumn("list_date", F.date_add("list_date", "days_later"))
+        .repartition(parallelism(lists.sparkSession), *LIST_KEY)
+        .groupBy(*LIST_KEY)
+        .agg(today.alias("today"), yesterday.alias("yesterday"))
+        .where((F.array_size("today") > 0) & (F.array_size("yesterday") > 0))
+    )
+
+
 def movers(lists: DataFrame) -> DataFrame:
     """How each article's rank changed from the day before, where both days have a non-empty list."""
     rank, previous = F.col("rank"), F.col("previous_rank")
-    carried_over = F.col("days_later") == 1
-    both_days = Window.partitionBy(*LIST_KEY)
+    best_today, best_yesterday = (F.min(F.when(F.col("days_ago") == days, F.col("index") + 1)) for days in (0, 1))
     movement = (
         F.when(previous.isNull(), "entered")
         .when(rank.isNull(), "left")
@@ -87,15 +100,13 @@ def movers(lists: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return (
-        entries(lists)
-        .withColumn("days_later", F.explode(F.lit([0, 1])))
-        .withColumn("list_date", F.date_add("list_date", "days_later"))
-        .repartition(*LIST_KEY)
+        _with_day_before(lists)
+        .select(*LIST_KEY, F.posexplode(F.array("today.article", "yesterday.article")).alias("days_ago", "articles"))
+        .select(*LIST_KEY, "days_ago", F.posexplode("articles").alias("index", "article"))
+        .where(F.col("article").isNotNull())
         .groupBy(*LIST_KEY, "article")
-        .agg(F.min(F.when(~carried_over, rank)).alias("rank"), F.min(F.when(carried_over, rank)).alias("previous_rank"))
-        .withColumn("comparable", (F.count(rank).over(both_days) > 0) & (F.count(previous).over(both_days) > 0))
-        .where(F.col("comparable") & F.col("article").isNotNull())
-        .select(*LIST_KEY, "article", rank, previous, movement.alias("movement"))
+        .agg(best_today.alias("rank"), best_yesterday.alias("previous_rank"))
+        .withColumn("movement", movement)
     )
 
 
@@ -114,15 +125,33 @@ def missing_titles(lists: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def trend_records(listed: DataFrame) -> DataFrame:
-    """Per project, access and title: the days listed, the best rank, the last day and the views."""
+def monthly_records(lists: DataFrame) -> DataFrame:
+    """Per project, access, ``month`` and title: the days listed, the best rank, the last day and the views.
+
+    ``lists`` must have the ``month`` of their date. At most 31 lists meet, and their entries aren't shuffled.
+    """
+    month_key = [*SERIES_KEY, "month"]
     return (
-        first_entries(listed, "title")
-        .groupBy(*SERIES_KEY, "title")
+        lists.repartition(parallelism(lists.sparkSession), *month_key)
+        .select(*month_key, "list_date", F.posexplode("articles").alias("index", "entry"))
+        .where(F.col("entry.article").isNotNull())
+        .groupBy(*month_key, as_title("entry.article").alias("title"), "list_date")
+        .agg((F.min("index") + 1).alias("rank"), F.min_by("entry.views", "index").alias("views"))
+        .groupBy(*month_key, "title")
         .agg(
             F.count("*").alias("days"),
             F.min("rank").alias("best_rank"),
             F.max("list_date").alias("last_date"),
-            F.sum("views").alias("views"),
+            F.coalesce(F.sum("views"), F.lit(0)).alias("views"),
         )
     )
+
+
+def overall_records(monthly: DataFrame) -> DataFrame:
+    """The records of :func:`monthly_records` over all months."""
+    return monthly.groupBy(*SERIES_KEY, "title").agg(
+        F.sum("days").alias("days"),
+        F.min("best_rank").alias("best_rank"),
+        F.max("last_date").alias("last_date"),
+        F.sum("views").alias("views"),
+    )

@@ -18,6 +18,13 @@ from tomelens.operators.relational import lookup, or_zero, top_overall, top_per_
 ACCESS_METHODS = ("desktop", "mobile-web", "mobile-app")
 AGENTS = ("user", "spider", "automated")
 
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def delay_hours() -> Column:
+    """How long a report took to arrive."""
+    return (F.unix_micros("received_at") - F.unix_micros("viewed_at")) / _MICROS_PER_HOUR
+
 
 def with_article(view_log: DataFrame) -> DataFrame:
     return view_log.where(F.col("article").isNotNull())
@@ -131,3 +138,28 @@ def stale_popular(
     stale = unique_pages(dated.where(F.col("last_edit") < utc_midnight(edited_before)), "title", "last_edit")
     viewed = lookup(stale, title_totals(view_log, project, period).where(F.col("views") > 0), "title", "inner")
     return top_overall(viewed, [F.desc("views"), "id"], count).select("rank", "id", "title", "last_edit", "views")
+
+
+def delivery_quality(view_log: DataFrame, late_hours: int) -> DataFrame:
+    """Per project and day of viewing: the reports, their redeliveries, and those that live totals can't use."""
+    is_late = F.col("delay") > late_hours
+    return (
+        view_log.groupBy(
+            "log_id",
+            "project",
+            utc_date("viewed_at").alias("view_date"),
+            or_zero("views"),
+            delay_hours().alias("delay"),
+            F.col("article").isNull().alias("unnamed"),
+        )
+        .count()
+        .groupBy("project", "view_date")
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum(F.col("count") - 1).alias("redeliveries"),
+            F.count_if("unnamed").alias("without_article"),
+            F.count_if(is_late).alias("late_reports"),
+            F.sum(F.when(is_late, F.col("views")).otherwise(0)).alias("late_views"),
+            F.max("delay").alias("max_delay_hours"),
+        )
+    )

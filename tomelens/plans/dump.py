@@ -7,6 +7,7 @@ from tomelens.jobs import dump_files, insights, page_store
 from tomelens.operators.service_requests import Scope
 from tomelens.plans.inputs import chunk_folder
 from tomelens.plans.sql_fragments import ANSWERS, ENTRIES, PAGES, RECORDS, element
+from tomelens.sources.records import audit_archive
 from tomelens.sources.tables import read_table
 from tomelens.storage import Output, scratch_folder
 
@@ -159,7 +160,7 @@ where (rev_id is null) = ({element("revision", "id")} is null)
 
 def dump_chunk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archived chunk: its records, the broken and the untitled ones, whether it breaks off, and its size."""
-    return dump_files.audit_archive(read_table(spark, data_dir, "dump_chunks"))
+    return audit_archive(read_table(spark, data_dir, "dump_chunks"))
 
 
 DUMP_CHUNK_AUDIT_SQL = f"""with {RECORDS}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomelens.defaults import DUMP_PROJECT
 from tomelens.operators import edits, readership
-from tomelens.plans.sql_fragments import PAGES, REPORTS, REVISIONS
+from tomelens.plans.sql_fragments import PAGES, REPORTS, REVISIONS, iso_time
 from tomelens.sources.tables import read_table, table_reader
 
 
@@ -20,6 +20,18 @@ select id, title, count(rev_id) as edits, least(count(rev_id), 500) as listed_ed
 from stored_pages left join revisions on id = page_id group by all"""
 
 
+def outdated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pages that have been edited since, which shows how urgently a newer dump is needed."""
+    table = table_reader(spark, data_dir)
+    return edits.behind_the_log(table("dump_pages"), table("revision_log"))
+
+
+OUTDATED_PAGES_SQL = f"""with {PAGES}, {REVISIONS}
+select id, title, stored_edit, count(*) as edits_behind, max(edit_time) as last_edit
+from (select id, title, {iso_time("revision.timestamp")} as stored_edit from stored_pages)
+join revisions on id = page_id and edit_time > stored_edit group by all"""
+
+
 def contributor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits, pages and active days per contributor and month, marking each one's first month."""
     return edits.per_contributor(read_table(spark, data_dir, "revision_log"))
@@ -33,6 +45,20 @@ select user_id, month, last(username order by edited_at, rev_id) as username, co
 from revisions group by user_id, month"""
 
 
+def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new contributors are still editing in the months after."""
+    return edits.retention(read_table(spark, data_dir, "revision_log"))
+
+
+EDITOR_RETENTION_SQL = f"""with {REVISIONS}, newcomers as (
+    select user_id, min(month) as first_month, count(*) over (partition by min(month)) as cohort_size
+    from revisions where user_id is not null group by user_id
+)
+select first_month, date_diff('month', first_month, month)::int as months_later, count(distinct user_id) as editors,
+    editors / min(cohort_size) as retained_share
+from revisions join newcomers using (user_id) group by first_month, months_later"""
+
+
 def edit_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, how many edits restored an earlier text, were undone, or lasted."""
     return edits.reverts(read_table(spark, data_dir, "revision_log"))
@@ -44,7 +70,8 @@ EDIT_REVERTS_SQL = f"""with {REVISIONS}, numbered as (
     select *, if(sha1 is null, null, lag(place) over (partition by page_id, sha1 order by place)) as twin from numbered
 ), judged as (
     select page_id, coalesce(place - twin > 1, false) as is_revert, exists (
-        from twinned as later where later.page_id = this.page_id and later.twin < this.place and this.place < later.place
+        from twinned as later
+        where later.page_id = this.page_id and later.twin < this.place and this.place < later.place
     ) as is_undone
     from twinned as this
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomelens.defaults import DUMP_PROJECT, REPORT_PERIOD, TOP_CATEGORY
 from tomelens.learning.classifier import training_rows
-from tomelens.operators import hierarchy, links, redirects
+from tomelens.operators import hierarchy, links, redirects, views
 from tomelens.plans.sql_fragments import REPORTS, TARGETS
 from tomelens.sources.tables import read_table, table_reader
 
@@ -50,7 +50,8 @@ REDIRECT_FOLDED_VIEWS_SQL = f"""with recursive {_REDIRECT_PATHS}, {REPORTS}, pag
     select final_id as id, count(*) as sources, sum(views)::bigint as source_views
     from paths left join page_views using (id) group by final_id
 )
-select id, coalesce(views, 0) as own_views, coalesce(sources, 0) as redirects, coalesce(source_views, 0) as redirect_views
+select id, coalesce(views, 0) as own_views, coalesce(sources, 0) as redirects,
+    coalesce(source_views, 0) as redirect_views
 from stored_pages anti join redirects using (id) left join page_views using (id) left join folded using (id)"""
 
 
@@ -132,3 +133,17 @@ TOPIC_SPREADING_SQL = f"""with recursive {_LINKS}, neighbors as (
     qualify row_number() over (partition by target order by count(*) desc, label) = 1
 )
 select id, label, round_no from stored_pages left join labeled using (id)"""
+
+
+def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages worth writing: titles that are linked to but missing, with the views that asked for them in vain."""
+    table = table_reader(spark, data_dir)
+    return views.with_views(links.missing_targets(table("dump_pages")), table("view_log"), DUMP_PROJECT, REPORT_PERIOD)
+
+
+WANTED_PAGES_SQL = f"""with {TARGETS}, {REPORTS}
+select title, linking_pages, coalesce(views, 0) as views
+from (
+    select target as title, count(*) as linking_pages from targets
+    where target <> '' and not starts_with(target, 'Category:') group by target)
+anti join owners using (title) left join december using (title)"""

@@ -40,8 +40,9 @@ def pages_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGES_VALIDATION_SQL = f"""with recursive {PAGES}, division as (
-    select id, '' as digits, ('0x' || digest[1:10])::bigint::hugeint * (1::hugeint << 60) + ('0x' || digest[11:25])::bigint
-        as high, ('0x' || digest[26:40])::bigint::hugeint as low
+    select id, '' as digits,
+        ('0x' || digest[1:10])::bigint::hugeint * (1::hugeint << 60) + ('0x' || digest[11:25])::bigint as high,
+        ('0x' || digest[26:40])::bigint::hugeint as low
     from (select id, sha1(revision.text) as digest from stored_pages where revision.text is not null)
     union all
     select id, lower(to_base(((high % 36 * (1::hugeint << 60) + low) % 36)::bigint, 36)) || digits,

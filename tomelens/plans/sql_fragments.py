@@ -49,7 +49,9 @@ PAGES = "stored_pages as (select distinct * from dump_pages)"
 
 TARGETS = rf"""{PAGES}, targets as (
     select distinct id, title, replace(regexp_extract(inside, '^[^|#]*'), '_', ' ') as target
-    from (select id, title, unnest(regexp_extract_all(revision.text, '\[\[([^\[\]]*)\]\]', 1)) as inside from stored_pages)
+    from (
+        select id, title, unnest(regexp_extract_all(revision.text, '\[\[([^\[\]]*)\]\]', 1)) as inside
+        from stored_pages)
 ), owners as (select title, min(id) as id from stored_pages group by title)"""
 
 _DOCUMENT = "case when http_status = 200 and json_valid(body) and ltrim(body) like '{%' then body::json end"
@@ -82,7 +84,8 @@ tries as (
 
 WANTED_REQUESTS = """
 wanted as (
-    select distinct unnest(['pageviews', 'categories', 'revisions']) as endpoint, title from dump_pages where title <> ''
+    select distinct unnest(['pageviews', 'categories', 'revisions']) as endpoint, title
+    from dump_pages where title <> ''
 )"""
 
 ENTRIES = f"""
@@ -109,7 +112,8 @@ reports as (
         timezone('UTC', viewed_at)::date as view_date, date_trunc('month', view_date)::date as month
     from (select distinct * from view_log)
 ), december as (
-    select title, sum(views)::bigint as views from reports where project = 'simple' and month = '2024-12-01' group by title
+    select title, sum(views)::bigint as views
+    from reports where project = 'simple' and month = '2024-12-01' group by title
 )"""
 
 REVISIONS = """
@@ -125,7 +129,9 @@ def topic_scores(table: str) -> str:
     return rf"""
 title_vectors as (
     select title, dimension, avg(value::double) as value
-    from (select title, lower(unnest(regexp_extract_all(title, '\pL+'))) as word from (select distinct title from {table}))
+    from (
+        select title, lower(unnest(regexp_extract_all(title, '\pL+'))) as word
+        from (select distinct title from {table}))
     join (select word, unnest(embedding) as value, generate_subscripts(embedding, 1) as dimension from word_vectors)
         using (word)
     group by all

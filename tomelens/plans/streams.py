@@ -1,13 +1,12 @@
 """Queries that backfill the streaming jobs from the stored tables and return their final tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tomelens.defaults import DUMP_PROJECT
 from tomelens.plans.inputs import zero_shot_model
 from tomelens.plans.sql_fragments import ANSWERS, ENTRIES, PAGES, RECORDS, REPORTS, REVISIONS, topic_scores
-from tomelens.sources.chunk_files import restore_chunk_files, stream_pieces
+from tomelens.sources.chunk_files import restore_chunk_files
+from tomelens.sources.pieces import stream_pieces
 from tomelens.sources.tables import read_table
 from tomelens.sources.text_files import stream_titles, write_titles
 from tomelens.storage import scratch_folder
@@ -85,7 +84,8 @@ group by page_id, burst having count(*) >= 3"""
 
 def stream_views_with_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits and views of each page on the days on which it had both."""
-    reports, revisions = (Feed.of(read_table(spark, data_dir, log), "received_at") for log in ("view_log", "revision_log"))
+    reports = Feed.of(read_table(spark, data_dir, "view_log"), "received_at")
+    revisions = Feed.of(read_table(spark, data_dir, "revision_log"), "received_at")
     events = combine_logs(reports.parquet_stream(), revisions.parquet_stream(), DUMP_PROJECT)
     job = ViewsWithEdits(spark, scratch_folder(spark, "stream"), read_table(spark, data_dir, "dump_pages"))
     return backfill(job, events, reports, revisions)
@@ -96,15 +96,17 @@ select id, activity_date, edits, views
 from stored_pages
 join (select page_id as id, edit_date as activity_date, count(*) as edits from revisions group by all) using (id)
 join (
-    select title, view_date as activity_date, sum(views)::bigint as views from reports where project = 'simple' group by all
+    select title, view_date as activity_date, sum(views)::bigint as views
+    from reports where project = 'simple' group by all
 ) using (title, activity_date)"""
 
 
 def stream_categorize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of each distinct title after all title files have arrived."""
-    lines = Feed.of(read_table(spark, data_dir, "title_lines"), "line_no", partial(write_titles, mode="append"))
+    lines = Feed.of(read_table(spark, data_dir, "title_lines"), "line_no", write_titles)
     job = TitleLabeling(spark, scratch_folder(spark, "stream"), zero_shot_model(spark, data_dir))
     return backfill(job, stream_titles(spark, lines.inbox), lines)
 
 
-STREAM_CATEGORIZE_TITLES_SQL = f"with {topic_scores('title_lines')} select title, category from topics where title <> ''"
+STREAM_CATEGORIZE_TITLES_SQL = f"""with {topic_scores("title_lines")}
+select title, category from topics where title <> ''"""

@@ -3,15 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tomelens.defaults import DUMP_PROJECT
+from tomelens.defaults import ALL_ACCESS, DUMP_PROJECT
 from tomelens.jobs import labeling
 from tomelens.learning import classifier, similarity, topics
 from tomelens.learning.pretrained import load_embedding_model
 from tomelens.learning.topic_models import PretrainedTopicModel, collect_topics
+from tomelens.operators.categories import category_sets
 from tomelens.operators.pages import distinct_titles, nonempty_titles
+from tomelens.operators.trends import current_lists
 from tomelens.plans.inputs import title_folder, word_encoder, zero_shot_model
-from tomelens.plans.sql_fragments import REPORTS, topic_scores
+from tomelens.plans.sql_fragments import ANSWERS, ENTRIES, REPORTS, topic_scores
 from tomelens.sources.tables import read_table, table_reader
 from tomelens.storage import Output, qualified, scratch_folder
 
@@ -68,6 +71,32 @@ select month, topic, count(distinct title) as titles, sum(views)::bigint as view
 from reports join topics using (title) where project = 'simple' group by month, topic"""
 
 
+def trending_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each edition's daily top list is about: the titles, best rank and views of each topic on it."""
+    lists = current_lists(read_table(spark, data_dir, "top_responses").where(F.col("access") == ALL_ACCESS))
+    return topics.in_top_lists(lists, zero_shot_model(spark, data_dir)).drop("access")
+
+
+TRENDING_TOPICS_SQL = f"""with {ENTRIES}, {topic_scores("first_titles")}
+select project, list_date, topic, count(*) as titles, min(rank) as best_rank, coalesce(sum(views), 0)::bigint as views,
+    coalesce(sum(views), 0) / nullif(sum(sum(views)) over (partition by project, list_date), 0) as view_share
+from first_titles join topics using (title) where access = 'all-access' group by project, list_date, topic"""
+
+
+def category_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The many categories mapped onto the few topics, each by the topic that most of its titles have."""
+    listed = category_sets(read_table(spark, data_dir, "api_responses"))
+    return topics.of_categories(listed, zero_shot_model(spark, data_dir))
+
+
+CATEGORY_TOPICS_SQL = f"""with {ANSWERS}, {topic_scores("memberships")}
+select category, topic, (sum(count(*)) over (partition by category))::bigint as scored_titles,
+    count(*) / scored_titles as topic_share
+from memberships join (select title, topic from topics) using (title)
+where topic <> 'uncategorized' group by category, topic
+qualify row_number() over (partition by category order by count(*) desc, topic) = 1"""
+
+
 def topic_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the zero-shot topics against the hand-given labels."""
     return topics.evaluate(read_table(spark, data_dir, "labeled_titles"), zero_shot_model(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tomelens.defaults import DUMP_DATE, DUMP_PROJECT, HALF_YEAR_DAYS, REPORT_PERIOD
+from tomelens.defaults import DUMP_DATE, DUMP_PROJECT, HALF_YEAR_DAYS, LATE_HOURS, REPORT_PERIOD
 from tomelens.jobs import view_tables
 from tomelens.learning.forecast import forecast_month
 from tomelens.operators import estimates, views
@@ -58,7 +58,8 @@ def daily_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_TOP_ARTICLES_SQL = f"""with {REPORTS}
-select project, view_date, row_number() over (partition by project, view_date order by views desc, article)::int as rank,
+select project, view_date,
+    row_number() over (partition by project, view_date order by views desc, article)::int as rank,
     article, views, coalesce(title in (select title from dump_pages), false) as in_dump
 from (select project, view_date, article, title, sum(views)::bigint as views from reports group by all)
 where article is not null qualify rank <= 100"""
@@ -92,6 +93,19 @@ select row_number() over (order by views desc, id)::int as rank, id, title,
 from stored_pages join december using (title) where views > 0 and last_edit < '2023-12-01' qualify rank <= 100"""
 
 
+def view_log_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redelivered, unnamed and late reports per day, which shows what the live totals miss."""
+    return views.delivery_quality(read_table(spark, data_dir, "view_log"), LATE_HOURS)
+
+
+VIEW_LOG_DELIVERY_SQL = f"""with {REPORTS}
+select project, view_date, count(*) as reports, sum(deliveries - 1)::bigint as redeliveries,
+    count(*) - count(article) as without_article, count(*) filter (hours > 48) as late_reports,
+    coalesce(sum(views) filter (hours > 48), 0)::bigint as late_views, max(hours) as max_delay_hours
+from (select *, (epoch_us(received_at) - epoch_us(viewed_at)) / 3600e6 as hours from reports)
+join (select log_id, count(*) as deliveries from view_log group by log_id) using (log_id) group by all"""
+
+
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different articles are read per day, per month and overall, from stored daily sketches."""
     view_log = read_table(spark, data_dir, "view_log")

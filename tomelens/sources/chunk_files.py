@@ -1,105 +1,24 @@
-"""Dump files as text: scanning them in parallel, and writing them byte for byte."""
+"""Writing chunk files byte for byte."""
 
 import bz2
-import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.session import parallelism
-from tomelens.storage import literal_path, make_folder, open_in_task, qualified, require
+from tomelens.storage import make_folder, open_in_task, qualified
 
-OPENING_TAG = "<page>"
-CLOSING_TAG = "</page>"
 FILE_PATTERN = "*.xml.bz2"
 FILE_NAME = "chunk-%d.xml.bz2"
 FILE_NUMBER = r"^chunk-(-?\d+)\.xml\.bz2$"
 
 
-def _with_origin(pieces: DataFrame) -> DataFrame:
-    return pieces.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("piece"),
-    )
-
-
-def _scan(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
-    literal = [literal_path(path) for path in paths]
-    return _with_origin(spark.read.text(literal, lineSep=separator, pathGlobFilter=FILE_PATTERN))
-
-
-def read_pieces(spark: SparkSession, *dumps: str) -> DataFrame:
-    """The text of dump files, or of folders of them, cut at every ``</page>``, which is removed.
-
-    Unlike Spark's XML source, this scan splits large compressed files among tasks and loses
-    nothing in files without a root element.
-    """
-    for dump in dumps:
-        require(spark, dump, "dump")
-    return _scan(spark, dumps, CLOSING_TAG)
-
-
-def list_files(spark: SparkSession, dump: str) -> list[str]:
-    """The dump's files in order: by chunk number, and by name where there is none."""
-
-    def place(path: str) -> tuple[list[int], str]:
-        name = path.rpartition("/")[2]
-        return [int(number) for number in re.findall(FILE_NUMBER, name)], name
-
-    return [unquote(path) for path in sorted(read_pieces(spark, dump).inputFiles(), key=place)]
-
-
-def stream_pieces(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like :func:`read_pieces`, for files as they arrive. ``options`` go to the file source."""
-    require(spark, folder, "chunk folder")
-    reader = spark.readStream.options(**options)
-    return _with_origin(reader.text(literal_path(folder), lineSep=CLOSING_TAG, pathGlobFilter=FILE_PATTERN))
-
-
-def number_pieces(pieces: DataFrame) -> DataFrame:
-    """Add ``chunk_no`` from the file name, and ``serial``, which is unique and rises within a split."""
-    chunk_no = F.regexp_extract("file", FILE_NUMBER, 1).try_cast("bigint")
-    return pieces.withColumns({"chunk_no": chunk_no, "serial": F.monotonically_increasing_id()})
-
-
-def summarize_files(pieces: DataFrame, *last_columns: str) -> DataFrame:
-    """One row per file of numbered pieces with a ``size``: its ``first`` and ``last`` piece and its ``span``.
-
-    ``span`` is the size the file would have if every piece were followed by ``</page>``.
-    """
-    return pieces.groupBy("path").agg(
-        F.sum(F.col("size") + len(CLOSING_TAG)).alias("span"),
-        F.min(F.struct("split", "serial")).alias("first"),
-        F.max(F.struct("split", "serial", *last_columns)).alias("last"),
-    )
-
-
-def with_endings(files: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Add ``ends_with_tag`` and ``size_bytes`` to the summaries of the files under ``paths``.
-
-    A scan doesn't tell whether a file's last piece was followed by the separator. A second scan
-    that cuts at ``<page>`` does: each overstates the size by its separator unless the file ends
-    with it, and the shorter separator yields the greater span only if the file ends with the longer.
-    """
-    other_spans = (
-        _scan(files.sparkSession, paths, OPENING_TAG)
-        .groupBy("path")
-        .agg(F.sum(F.octet_length("piece") + len(OPENING_TAG)).alias("other_span"))
-    )
-    ends_with_tag = F.col("other_span") > F.col("span")
-    size = F.col("span") - F.when(ends_with_tag, 0).otherwise(len(CLOSING_TAG))
-    return files.join(other_spans, "path").withColumns({"ends_with_tag": ends_with_tag, "size_bytes": size})
-
-
-def write_chunk_files(texts: DataFrame, folder: str) -> None:
+def write_chunk_files(texts: DataFrame, folder: str, level: int = 9) -> None:
     """Write one bz2 file per ``chunk_no`` that holds its ``text`` values in the order of ``offset``.
 
     Spark's text sink can neither name files nor leave out the line ending, so the tasks stream
@@ -115,8 +34,8 @@ def write_chunk_files(texts: DataFrame, folder: str) -> None:
         rows = (row for batch in batches for row in zip(batch["chunk_no"].to_pylist(), batch["text"].to_pylist()))
         for chunk_no, parts in groupby(rows, key=itemgetter(0)):
             unfinished = f"{root}/.{uuid.uuid4().hex}.part"
-            with system.open_output_stream(unfinished, compression=None) as sink, bz2.open(sink, "wb") as packed:
-                packed.writelines(text for _, text in parts)
+            with system.open_output_stream(unfinished, compression=None) as sink, bz2.open(sink, "wb", level) as file:
+                file.writelines(text for _, text in parts)
             system.move(unfinished, f"{root}/{FILE_NAME % chunk_no}")
             yield pa.record_batch({"chunk_no": pa.array([chunk_no], pa.int64())})
 
@@ -126,6 +45,7 @@ def write_chunk_files(texts: DataFrame, folder: str) -> None:
 
 
 def restore_chunk_files(chunks: DataFrame, folder: str) -> str:
-    """Turn a table of archived chunks (``chunk_no``, ``xml_text``) back into chunk files in ``folder``."""
-    write_chunk_files(chunks.select("chunk_no", F.lit(0).alias("offset"), F.col("xml_text").alias("text")), folder)
+    """Turn a table of archived chunks (``chunk_no``, ``xml_text``) back into lightly compressed files in ``folder``."""
+    texts = chunks.select("chunk_no", F.lit(0).alias("offset"), F.col("xml_text").alias("text"))
+    write_chunk_files(texts, folder, level=1)
     return folder

@@ -32,6 +32,15 @@ def newest_load_wins(*keys: str) -> Resolve:
     return resolve
 
 
+def newest_load_replaces(*keys: str) -> Resolve:
+    """Keep all rows that the newest load with a key has for it, and none from earlier loads."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return lookup(rows, rows.groupBy(*keys).agg(F.max(LOAD).alias(LOAD)), [*keys, LOAD], "left_semi")
+
+    return resolve
+
+
 def add_up(*measures: str) -> Resolve:
     """Sum ``measures`` over the rows that are equal in all other columns."""
 

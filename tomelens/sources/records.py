@@ -4,9 +4,7 @@ A frame of records has the declared page fields, the place in the dump (``RECORD
 ``fault`` that is null for sound records, and the ``raw`` text of the others.
 """
 
-import logging
 from enum import Enum, auto
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +12,11 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from tomelens.functions.structs import struct_of
 from tomelens.functions.text import byte_size
-from tomelens.sources import chunk_files
-from tomelens.sources.chunk_files import CLOSING_TAG, OPENING_TAG
+from tomelens.sources import pieces
+from tomelens.sources.pieces import CLOSING_TAG, OPENING_TAG
 from tomelens.sources.schemas import PAGE_SCHEMA, RECORD_ORDER, TITLE_SCHEMA
 from tomelens.storage import stage
 
-log = logging.getLogger(__name__)
-
 _ILL_FORMED = "_ill_formed"
 _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
@@ -52,14 +48,15 @@ def _has_bad_id(raw: Column) -> Column:
     return F.when(raw.rlike(_UNUSUAL_ID), integers != F.xpath_int(raw, F.lit(f"count({_ID_ELEMENTS})")))
 
 
-def _parse(pieces: DataFrame, schema: StructType, rule: IdRule) -> DataFrame:
-    """Parse each piece as if ``</page>`` followed it. ``opened`` tells whether it holds a ``<page>`` at all.
+def _parse(scanned: DataFrame, schema: StructType, rule: IdRule = IdRule.PAGE_ID_IF_PRESENT) -> DataFrame:
+    """Parse each piece as if it were closed. ``opened`` tells whether it holds a ``<page>`` at all.
 
     Everything is parsed as text and typed afterwards, so one bad number costs only its own field.
     """
+    numbered = pieces.number(scanned)
     start = F.instr("piece", OPENING_TAG)
     raw, page = F.col("raw"), F.col("page")
-    parsed = pieces.withColumn("raw", F.when(start > 0, F.concat(F.substr("piece", start), F.lit(CLOSING_TAG))))
+    parsed = numbered.withColumn("raw", F.when(start > 0, F.concat(F.substr("piece", start), F.lit(CLOSING_TAG))))
     parsed = parsed.withColumn("page", F.from_xml(raw, _all_text(schema).add(_ILL_FORMED, StringType()), _XML_OPTIONS))
 
     fault = F.when(page[_ILL_FORMED].isNotNull(), "ill_formed")
@@ -70,8 +67,7 @@ def _parse(pieces: DataFrame, schema: StructType, rule: IdRule) -> DataFrame:
         fault = fault.when(_has_bad_id(raw), "bad_id")
 
     return parsed.select(
-        *(name for name in pieces.columns if name != "piece"),
-        byte_size("piece").alias("size"),
+        *(name for name in numbered.columns if name != "piece"),
         raw.isNotNull().alias("opened"),
         *(page[field.name].try_cast(field.dataType).alias(field.name) for field in schema),
         fault.alias("fault"),
@@ -80,73 +76,55 @@ def _parse(pieces: DataFrame, schema: StructType, rule: IdRule) -> DataFrame:
 
 
 def _records(parsed: DataFrame, schema: StructType) -> DataFrame:
-    return parsed.where("opened").select(*RECORD_ORDER, *schema.names, "fault", "raw")
-
-
-def _remainders(parsed: DataFrame) -> list[int]:
-    """Serials of the pieces in which a file breaks off.
-
-    Only files whose last piece holds a ``<page>`` are read a second time. What is collected is
-    one value for each of them, a small part of the file listing that Spark holds anyway.
-    """
-    suspects = chunk_files.summarize_files(parsed, "opened").where("last.opened").select("path", "span", "last.serial")
-    found = suspects.toArrow()
-    if not found:
-        return []
-    paths = [unquote(path) for path in found["path"].to_pylist()]
-    endings = chunk_files.with_endings(parsed.sparkSession.createDataFrame(found), paths)
-    return [row.serial for row in endings.where("not ends_with_tag").select("serial").collect()]
+    return parsed.where("opened and closed").select(*RECORD_ORDER, *schema.names, "fault", "raw")
 
 
-def parse_pieces(
-    spark: SparkSession, pieces: DataFrame, schema: StructType, rule: IdRule = IdRule.PAGE_ID_IF_PRESENT
+def parse_records(
+    spark: SparkSession, scanned: DataFrame, schema: StructType, rule: IdRule = IdRule.PAGE_ID_IF_PRESENT
 ) -> DataFrame:
-    """Records of the scanned files. They are parsed once and staged, however many results use them."""
-    parsed = stage(_parse(chunk_files.number_pieces(pieces), schema, rule), spark)
-    remainders = _remainders(parsed)
-    if remainders:
-        log.warning("%d dump file(s) end inside a page record; an audit names them", len(remainders))
-        parsed = parsed.where(f"serial not in ({','.join(map(str, remainders))})")
-    return _records(parsed, schema)
+    """Records of the scanned pieces. They are parsed once and staged, however many results use them."""
+    with pieces.packed_scans(spark):
+        parsed = stage(_parse(scanned, schema, rule), spark)
+    return _records(pieces.settle(parsed, F.col("opened")), schema)
 
 
 def read_records(
     spark: SparkSession, dump: str, schema: StructType = PAGE_SCHEMA, rule: IdRule = IdRule.PAGE_ID_IF_PRESENT
 ) -> DataFrame:
     """Records of a ``*.xml.bz2`` file or a folder of them. Raises ``FileNotFoundError`` if it is missing."""
-    return parse_pieces(spark, chunk_files.read_pieces(spark, dump), schema, rule)
-
-
-def inspect_files(spark: SparkSession, dump: str) -> tuple[DataFrame, DataFrame]:
-    """The dump's files, empty ones included, with ``cut_off`` and ``size_bytes``; and their records."""
-    pieces = chunk_files.read_pieces(spark, dump)
-    parsed = stage(_parse(chunk_files.number_pieces(pieces), TITLE_SCHEMA, IdRule.PAGE_ID_IF_PRESENT))
-    summaries = chunk_files.with_endings(chunk_files.summarize_files(parsed, "opened", "file"), [dump])
-    cut_off = F.col("last.opened") & ~F.col("ends_with_tag")
-    filled = stage(summaries.select("last.file", "last.serial", cut_off.alias("cut_off"), "size_bytes"))
-
-    listed = spark.createDataFrame([(path.rpartition("/")[2],) for path in pieces.inputFiles()], "file string")
-    files = listed.join(filled.drop("serial"), "file", "left").fillna({"cut_off": False, "size_bytes": 0})
-    whole = parsed.join(filled.where("cut_off").select("serial"), "serial", "left_anti")
-    return files, _records(whole, TITLE_SCHEMA)
+    return parse_records(spark, pieces.read_pieces(spark, dump), schema, rule)
 
 
 def archived_records(chunks: DataFrame, schema: StructType = TITLE_SCHEMA) -> DataFrame:
     """Records of a table of archived chunks, read in place."""
-    pieces = F.split("xml_text", CLOSING_TAG)
-    closed = chunks.select(
-        "chunk_no",
-        F.format_string(chunk_files.FILE_NAME, "chunk_no").alias("file"),
-        F.lit(0).alias("split"),
-        F.posexplode(F.slice(pieces, 1, F.array_size(pieces) - 1)).alias("serial", "piece"),
+    return _records(_parse(pieces.archived_pieces(chunks), schema), schema)
+
+
+def _audit(parsed: DataFrame, key: str) -> DataFrame:
+    opened, closed = F.col("opened"), F.col("closed")
+    is_record, is_broken = opened & closed, F.col("fault").isNotNull()
+    return parsed.groupBy(key).agg(
+        F.count_if(is_record).alias("records"),
+        F.count_if(is_record & is_broken).alias("broken"),
+        F.count_if(is_record & ~is_broken & (byte_size("title") == 0)).alias("untitled"),
+        F.bool_or(opened & ~closed).alias("cut_off"),
+        F.sum(F.col("size") + closed.cast("int") * len(CLOSING_TAG)).alias("size_bytes"),
     )
-    return _records(_parse(closed, schema, IdRule.PAGE_ID_IF_PRESENT), schema)
 
 
-def archived_files(chunks: DataFrame) -> DataFrame:
-    """``chunk_no``, ``cut_off`` and ``size_bytes`` of each archived chunk."""
-    cut_off = F.substring_index("xml_text", CLOSING_TAG, -1).contains(OPENING_TAG)
-    return chunks.select("chunk_no", cut_off.alias("cut_off"), byte_size("xml_text").alias("size_bytes"))
+def audit_files(spark: SparkSession, dump: str) -> DataFrame:
+    """Per ``file``: its records, the broken and the untitled ones, whether it breaks off, and its size."""
+    scanned = pieces.read_pieces(spark, dump)
+    with pieces.packed_scans(spark):
+        audited = _audit(pieces.settle(stage(_parse(scanned, TITLE_SCHEMA))), "file")
+    # A file of zero bytes is listed but never scanned.
+    listed = spark.createDataFrame([(path.rpartition("/")[2],) for path in scanned.inputFiles()], "file string")
+    return listed.join(audited, "file", "left").fillna(0).fillna(False)
+
+
+def audit_archive(chunks: DataFrame) -> DataFrame:
+    """:func:`audit_files` per ``chunk_no`` of a table of archived chunks."""
+    return _audit(_parse(pieces.archived_pieces(chunks), TITLE_SCHEMA), "chunk_no")
 
 
 def sound(records: DataFrame) -> DataFrame:

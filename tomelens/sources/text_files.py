@@ -20,10 +20,10 @@ _CSV_OPTIONS = {
 _CSV_OUTPUT_NAME = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 
-def write_titles(titles: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write one line per non-null title; line breaks inside a title become blanks."""
+def write_titles(titles: DataFrame, folder: str) -> None:
+    """Add text files with one line per non-null title to ``folder``; line breaks inside a title become blanks."""
     lines = titles.where(F.col("title").isNotNull()).select(F.translate("title", "\r\n", "  "))
-    lines.write.mode(mode).text(folder)
+    lines.write.mode("append").text(folder)
 
 
 def read_titles(spark: SparkSession, path: str) -> DataFrame:

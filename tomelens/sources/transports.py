@@ -59,11 +59,11 @@ class HttpTransport:
                 answers = [self._get(session, *request) for request in zip(batch.project, batch.request, batch.try_no)]
                 yield batch.join(pd.DataFrame(answers, batch.index, ["http_status", "body", "fetched_at"]))
 
-    def _get(self, session: Any, project: str, request: str, try_no: int) -> tuple[int | None, str | None, pd.Timestamp]:
-        base = self.query_url if request.startswith("?") else self.metrics_url
+    def _get(self, session: Any, project: str, request: str, try_no: int) -> tuple:
+        base = (self.query_url if request.startswith("?") else self.metrics_url).format(project=project)
         time.sleep(self.pause * 2 ** (try_no - 1))
         try:
-            answer = session.get(base.format(project=project) + request, headers={"User-Agent": self.agent}, timeout=self.timeout)
+            answer = session.get(base + request, headers={"User-Agent": self.agent}, timeout=self.timeout)
         except OSError:
             return None, None, pd.Timestamp.now("UTC")
         return answer.status_code, answer.text, pd.Timestamp.now("UTC")

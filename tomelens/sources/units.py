@@ -7,51 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens.functions.text import byte_size
+from tomelens.operators.relational import lookup
 from tomelens.operators.running import BLOCK, before_each_row
-from tomelens.sources import chunk_files
-from tomelens.sources.chunk_files import CLOSING_TAG
+from tomelens.sources import pieces
+from tomelens.sources.pieces import CLOSING_TAG
 from tomelens.storage import stage
 
 
-def _file_edges(pieces: DataFrame, dump: str) -> DataFrame:
-    """Per file, the serials of its first and last piece and whether ``</page>`` follows the last."""
-    files = chunk_files.with_endings(chunk_files.summarize_files(pieces), [dump])
-    return files.select("path", F.col("first.serial").alias("first"), F.col("last.serial").alias("last"), "ends_with_tag")
+def _with_file_edges(numbered: DataFrame) -> DataFrame:
+    """Add whether a piece ``is_first`` or ``is_last`` in its file."""
+    place = F.struct("split", "serial")
+    edges = numbered.groupBy("path").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    marks = {"is_first": place == F.col("first"), "is_last": place == F.col("last")}
+    return lookup(numbered, stage(edges), "path", "inner").withColumns(marks)
 
 
-def _fragments(pieces: DataFrame) -> DataFrame:
+def _fragments(marked: DataFrame) -> DataFrame:
     """Cut each piece in two: the rest of the line of the ``</page>`` before it, and what follows."""
-    piece = F.col("piece")
-    is_last = F.col("serial") == F.col("last")
-    is_unclosed = is_last & ~F.col("ends_with_tag")
+    piece, closed = F.col("piece"), F.col("closed")
     line_end = F.instr(piece, "\n")
-    cut = (
-        F.when(F.col("serial") == F.col("first"), 0)
-        .when((line_end == 0) & is_unclosed, F.length(piece))
-        .otherwise(line_end)
-    )
-    rest_of_line = F.struct(F.left(piece, cut).alias("text"), F.lit(True).alias("closes"))
+    ends_line = ~F.col("is_first") & ((line_end > 0) | ~closed)
+    cut = F.when(~ends_line, 0).when(line_end > 0, line_end).otherwise(F.length(piece))
+    rest_of_line = F.struct(F.left(piece, cut).alias("text"), ends_line.alias("closes"))
     following = F.struct(
-        F.when(~is_unclosed, F.concat(F.substr(piece, cut + 1), F.lit(CLOSING_TAG))).alias("text"),
-        is_last.alias("closes"),
+        F.when(closed, F.concat(F.substr(piece, cut + 1), F.lit(CLOSING_TAG))).alias("text"),
+        (closed & F.col("is_last")).alias("closes"),
     )
     return (
-        pieces.select(
+        marked.select(
             F.struct("chunk_no", "file", "split").alias(BLOCK),
             "serial",
             F.posexplode(F.array(rest_of_line, following)).alias("half", "fragment"),
         )
         .select(BLOCK, "serial", "half", "fragment.*")
-        .where(F.col("text") != "")
+        .withColumn("size", byte_size("text"))
+        .where("size > 0 or closes")
     )
 
 
 def read_units(spark: SparkSession, dump: str) -> tuple[DataFrame, DataFrame]:
     """The dump's units (``unit``, ``end``) and their text in fragments (``offset``, ``text``), in bytes overall."""
-    scanned = chunk_files.number_pieces(chunk_files.read_pieces(spark, dump))
-    pieces = stage(scanned.withColumn("size", byte_size("piece")))
-    fragments = _fragments(pieces.join(stage(_file_edges(pieces, dump)), "path")).withColumn("size", byte_size("text"))
-    totals = {"offset": (F.sum, F.col("size")), "closed": (F.sum, F.col("closes").cast("bigint"))}
+    with pieces.packed_scans(spark):
+        staged = stage(pieces.number(pieces.read_pieces(spark, dump)))
+    fragments = _fragments(_with_file_edges(pieces.settle(staged)))
+    totals = {"offset": (F.sum, F.col("size")), "earlier": (F.sum, F.col("closes").cast("bigint"))}
     placed = stage(before_each_row(fragments, [], ["serial", "half"], **totals).drop(BLOCK, "serial", "half").fillna(0))
-    units = placed.where("closes").selectExpr("closed + 1 as unit", "offset + size as end")
-    return units, placed.select("offset", "text")
+    units = placed.where("closes").selectExpr("earlier + 1 as unit", "offset + size as end")
+    return units, placed.where("size > 0").select("offset", "text")

@@ -151,24 +151,23 @@ def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[D
 
 @dataclass(frozen=True)
 class Output:
-    """The folder that takes a job's results, one subfolder each.
-
-    ``mode`` is Spark's save mode; by default an earlier result stops the job rather than being lost.
-    """
+    """The folder that takes a job's results, one subfolder each. An earlier result stops the job."""
 
+    spark: SparkSession
     folder: str
-    mode: str = "errorifexists"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Output":
-        return cls(scratch_folder(spark, "output"))
+        return cls(spark, scratch_folder(spark, "output"))
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def new_path(self, name: str) -> str:
+        path = f"{self.folder}/{name}"
+        if exists(self.spark, path):
+            raise FileExistsError(f"{path} holds the result of an earlier run")
+        return path
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
         """Write ``rows`` as Parquet and return the written table."""
-        if self.mode == "errorifexists" and exists(rows.sparkSession, self.path(name)):
-            raise FileExistsError(f"{self.path(name)} holds the result of an earlier run")
-        rows.write.options(**options).save(self.path(name), "parquet", self.mode, partition_by)
-        return read_parquet(rows.sparkSession, rows.schema, self.path(name))
+        path = self.new_path(name)
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
+        return read_parquet(self.spark, rows.schema, path)

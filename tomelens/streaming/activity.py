@@ -1,6 +1,6 @@
 """Pages that are read and edited on the same day, fed by the live view and revision logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens.functions.dates import utc_date
@@ -10,10 +10,13 @@ from tomelens.operators.views import of_project
 from tomelens.sources.merge_table import LOAD, add_up, newest_load_wins
 from tomelens.streaming.job import StreamJob
 
-_EVENT_SCHEMA = "is_edit boolean, event_id bigint, received_on date, day date, title string, page_id bigint, amount bigint"
+_EVENT_SCHEMA = (
+    "is_edit boolean, event_id bigint, received_on date, day date, title string, page_id bigint, amount bigint"
+)
 # A row holds a page's edits, or the views of its title if page_id is null.
 _TOTAL_SCHEMA = "title string, day date, page_id bigint, amount bigint"
 _RESULT_SCHEMA = "id bigint, activity_date date, edits bigint, views bigint"
+_DAY_KEY = ("title", "day")
 _sum_amounts = add_up("amount")
 
 
@@ -55,21 +58,22 @@ class ViewsWithEdits(StreamJob):
         self.activity = self.table("activity", _RESULT_SCHEMA, newest_load_wins("id", "activity_date"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = self.events.add(self._unseen(batch, batch_no), batch_no)
+        bounds = batch.agg(F.min("received_on"), F.max("received_on"), F.min("day"), F.max("day")).first()
+        seen = self.events.read(before=batch_no).where(F.col("received_on").between(*bounds[:2]))
+        fresh = self.events.add(batch.distinct().join(seen, ["is_edit", "event_id"], "left_anti"), batch_no)
+
         edits = lookup(fresh.where("is_edit").drop("title"), self.titles, "page_id", "inner")
-        amounts = fresh.where("not is_edit").unionByName(edits).select("title", "day", "page_id", "amount")
+        amounts = fresh.where("not is_edit").unionByName(edits).select(*_DAY_KEY, "page_id", "amount")
         changed = self.totals.add(_sum_amounts(amounts), batch_no)
-
-        totals = self.totals.read(only=changed.select("title", "day").distinct())
-        edited = totals.where("page_id is not null").selectExpr("title", "day", "page_id as id", "amount as edits")
-        viewed = totals.where("page_id is null").selectExpr("title", "day", "amount as views")
-        both = lookup(edited, viewed, ["title", "day"], "inner")
-        self.activity.add(both.withColumnRenamed("day", "activity_date"), batch_no)
+        self.activity.add(self._pair_up(changed, F.col("day").between(*bounds[2:])), batch_no)
 
     def result(self) -> DataFrame:
         return self.activity.read().drop(LOAD)
 
-    def _unseen(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        first, last = batch.agg(F.min("received_on"), F.max("received_on")).first()
-        seen = self.events.read(before=batch_no).where(F.col("received_on").between(first, last))
-        return batch.distinct().join(seen, ["is_edit", "event_id"], "left_anti")
+    def _pair_up(self, changed: DataFrame, in_reach: Column) -> DataFrame:
+        """Edits and views of the pages whose title and day are among the ``changed`` totals."""
+        edited = self.totals.read().where(in_reach & F.col("page_id").isNotNull())
+        viewed = self.totals.read(only=edited.select(*_DAY_KEY).distinct()).where(in_reach & F.col("page_id").isNull())
+        touched = lookup(changed, viewed.select(*_DAY_KEY, F.col("amount").alias("views")), _DAY_KEY, "inner")
+        both = lookup(edited, touched.select(*_DAY_KEY, "views").distinct(), _DAY_KEY, "inner")
+        return both.selectExpr("page_id as id", "day as activity_date", "amount as edits", "views")

@@ -1,5 +1,6 @@
 """Backfilling a streaming job: stored rows are delivered unchanged to the folders it watches, in arrival order."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from tomelens.storage import append_parquet, literal_path, make_folder, scratch_folder
 from tomelens.streaming.job import StreamJob
 
+# A delivery becomes one batch, so this also bounds what a batch adds to a job's state.
+ROWS_PER_DELIVERY = 500_000_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -32,14 +36,17 @@ class Feed:
 
     def portions(self, count: int) -> list[DataFrame]:
         """All rows in ``count`` consecutive portions of about equal size."""
-        shares = [portion / count for portion in range(1, count)]
-        cuts = shares and (self.rows.agg(F.percentile_approx(self.arrival, shares, 100)).first()[0] or [0] * len(shares))
+        cuts = [0] * (count - 1)
+        if cuts:
+            shares = [portion / count for portion in range(1, count)]
+            cuts = self.rows.agg(F.percentile_approx(self.arrival, shares, 20 * count)).first()[0] or cuts
         reached = [F.lit(False), *(self.arrival <= cut for cut in cuts), F.lit(True)]
         return [self.rows.where(upto & ~earlier) for earlier, upto in pairwise(reached)]
 
 
-def backfill(job: StreamJob, stream: DataFrame, *feeds: Feed, deliveries: int = 2) -> DataFrame:
+def backfill(job: StreamJob, stream: DataFrame, *feeds: Feed, min_deliveries: int = 2) -> DataFrame:
     """Deliver the feeds portion by portion, let the job catch up with ``stream`` after each, and return its result."""
+    deliveries = max(min_deliveries, math.ceil(sum(feed.rows.count() for feed in feeds) / ROWS_PER_DELIVERY))
     for portions in zip(*(feed.portions(deliveries) for feed in feeds)):
         for feed, portion in zip(feeds, portions):
             feed.deliver(portion, feed.inbox)

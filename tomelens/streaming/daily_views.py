@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomelens.defaults import LATE_HOURS
 from tomelens.functions.dates import utc_date
 from tomelens.operators.relational import or_zero
+from tomelens.operators.views import delay_hours
 from tomelens.sources.merge_table import LOAD, add_up
 from tomelens.sources.schemas import TABLE_SCHEMAS
 from tomelens.storage import stage
 from tomelens.streaming.job import StreamJob
 
 _SCHEMA = "project string, article string, view_date date, views bigint, reports bigint"
-_MICROS_PER_HOUR = 3_600_000_000
 _sum_days = add_up("views", "reports")
 
 
@@ -24,7 +25,7 @@ class DailyViews(StreamJob):
     ``disorder_hours``; the stream must not fall further out of order than that.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, late_hours: int = 48, disorder_hours: int = 48):
+    def __init__(self, spark: SparkSession, folder: str, late_hours: int = LATE_HOURS, disorder_hours: int = 48):
         super().__init__(spark, folder)
         self.late_hours = late_hours
         self.disorder_hours = disorder_hours
@@ -32,8 +33,7 @@ class DailyViews(StreamJob):
         self.set_aside = self.table("set_aside", f"{TABLE_SCHEMAS['view_log']}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        delay = F.unix_micros("received_at") - F.unix_micros("viewed_at")
-        reason = F.when(delay > self.late_hours * _MICROS_PER_HOUR, "too_late").when(F.col("article").isNull(), "no_article")
+        reason = F.when(delay_hours() > self.late_hours, "too_late").when(F.col("article").isNull(), "no_article")
         return (
             stream.withWatermark("received_at", f"{self.disorder_hours} hours")
             .dropDuplicates(["log_id", "received_at"])

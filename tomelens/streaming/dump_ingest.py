@@ -1,17 +1,19 @@
 """A table of each page's newest revision, fed by arriving chunk files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tomelens.operators.pages import newest_revisions
 from tomelens.sources import records
+from tomelens.sources.pieces import packed_scans
 from tomelens.sources.records import IdRule
 from tomelens.sources.schemas import PAGE_SCHEMA, POSITION_SCHEMA, QUARANTINE_SCHEMA
 from tomelens.streaming.job import StreamJob
 
 
 class DumpIngest(StreamJob):
-    """Takes the stream of ``chunk_files.stream_pieces``.
+    """Takes the stream of ``pieces.stream_pieces``.
 
     Pages keep their place in the dump, so ties are decided alike in whatever order files arrive.
     """
@@ -21,8 +23,12 @@ class DumpIngest(StreamJob):
         self.pages = self.table("pages", StructType([*PAGE_SCHEMA, *POSITION_SCHEMA]), newest_revisions)
         self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
 
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        with packed_scans(self.spark):
+            return super().start(stream, **trigger)
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        found = records.parse_pieces(self.spark, batch, PAGE_SCHEMA, IdRule.PAGE_ID_REQUIRED)
+        found = records.parse_records(self.spark, batch, PAGE_SCHEMA, IdRule.PAGE_ID_REQUIRED)
         self.quarantine.add(records.broken(found), batch_no)
         self.pages.add(newest_revisions(records.sound(found)), batch_no)
 

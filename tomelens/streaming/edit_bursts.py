@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tomelens.operators.relational import lookup
 from tomelens.sources.merge_table import newest_load_wins
 from tomelens.storage import stage
 from tomelens.streaming.job import StreamJob
@@ -10,6 +11,7 @@ from tomelens.streaming.job import StreamJob
 # Times are kept as microseconds, for which Parquet files have statistics that let a scan skip them.
 _EDIT_SCHEMA = "rev_id bigint, page_id bigint, moment bigint, user_id bigint"
 _RUN_SCHEMA = "page_id bigint, start bigint, end bigint, edits bigint, editors bigint, anonymous_edits bigint"
+_SPAN = ("page_id", "start", "end")
 
 
 class EditBursts(StreamJob):
@@ -39,7 +41,8 @@ class EditBursts(StreamJob):
 
     def result(self) -> DataFrame:
         bursts = self.runs.read().where(F.col("edits") >= self.min_edits)
-        first_edit, last_edit = F.timestamp_micros("start").alias("first_edit"), F.timestamp_micros("end").alias("last_edit")
+        first_edit = F.timestamp_micros("start").alias("first_edit")
+        last_edit = F.timestamp_micros("end").alias("last_edit")
         return bursts.select("page_id", first_edit, last_edit, "edits", "editors", "anonymous_edits")
 
     def _slot(self, moment: str) -> Column:
@@ -48,9 +51,11 @@ class EditBursts(StreamJob):
 
     def _touched_runs(self, arrived: DataFrame, batch_no: int) -> DataFrame:
         """Bounds of the runs that hold new edits. The window has at most two rows per page and slot."""
-        fresh = arrived.groupBy("page_id", self._slot("moment")).agg(F.min("moment").alias("start"), F.max("moment").alias("end"))
+        fresh = arrived.groupBy("page_id", self._slot("moment")).agg(
+            F.min("moment").alias("start"), F.max("moment").alias("end")
+        )
         stored = self.runs.read(only=arrived.select("page_id").distinct(), before=batch_no).dropna(subset="end")
-        spans = fresh.selectExpr("page_id", "start", "end", "true as fresh").union(stored.selectExpr("page_id", "start", "end", "false"))
+        spans = fresh.selectExpr(*_SPAN, "true as fresh").union(stored.selectExpr(*_SPAN, "false as fresh"))
         in_order = Window.partitionBy("page_id").orderBy("start", "fresh")
         reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self.gap
         return (
@@ -70,10 +75,10 @@ class EditBursts(StreamJob):
         earliest, latest = runs.agg(F.min("start"), F.max("end")).first()
         edits = self.edits.read().where(F.col("moment").between(earliest, latest))
         edits = edits.select("rev_id", "page_id", self._slot("moment").alias("slot"), "user_id").distinct()
-        slots = runs.select("page_id", "start", "end", F.explode(F.sequence(self._slot("start"), self._slot("end"))).alias("slot"))
+        slots = runs.select(*_SPAN, F.explode(F.sequence(self._slot("start"), self._slot("end"))).alias("slot"))
         return (
-            edits.join(slots, ["page_id", "slot"])
-            .groupBy("page_id", "start", "end")
+            lookup(edits, slots, ["page_id", "slot"], "inner")
+            .groupBy(*_SPAN)
             .agg(
                 F.count("*").alias("edits"),
                 F.count_distinct("user_id").alias("editors"),

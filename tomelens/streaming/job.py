@@ -11,15 +11,20 @@ from tomelens.session import fallback_settings, parallelism
 from tomelens.sources.merge_table import MergeTable, Resolve
 from tomelens.storage import scratch_scope
 
+# State is kept on disk instead of the heap, and only its changes are saved with each batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+    "spark.sql.streaming.noDataMicroBatches.enabled": False,
+}
+
 
 def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Size state and file listing by the cores, not at 200 partitions and one task per file; skip empty batches."""
-    settings = {
-        "spark.sql.shuffle.partitions": parallelism(spark),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
-    return fallback_settings(spark, settings)
+    """Unless the session says otherwise, state is divided by the number of cores, not into 200 parts."""
+    return fallback_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": parallelism(spark)})
 
 
 class StreamJob(ABC):

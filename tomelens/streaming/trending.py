@@ -6,39 +6,42 @@ from pyspark.sql import functions as F
 from tomelens.operators import trends
 from tomelens.operators.relational import last_per_key
 from tomelens.operators.responses import TRY_ORDER
-from tomelens.operators.trends import LIST_KEY, SERIES_KEY
-from tomelens.sources.merge_table import LOAD, newest_load_wins
+from tomelens.operators.trends import SERIES_KEY
+from tomelens.sources.merge_table import newest_load_replaces
 from tomelens.streaming.job import StreamJob
 
-_RECORD_KEY = [*SERIES_KEY, "title"]
+_MONTH_KEY = (*SERIES_KEY, "month")
+_MONTH_SCHEMA = "project string, access string, month date"
 _LIST_SCHEMA = (
-    "project string, access string, list_date date, fetched_at timestamp, response_id bigint, "
+    f"{_MONTH_SCHEMA}, list_date date, fetched_at timestamp, response_id bigint, "
     "articles array<struct<article: string, views: bigint>>"
 )
-_RECORD_SCHEMA = "project string, access string, title string, days bigint, best_rank int, last_date date, views bigint"
+_RECORD_SCHEMA = f"{_MONTH_SCHEMA}, title string, days bigint, best_rank int, last_date date, views bigint"
+
+
+def _latest_try(lists: DataFrame) -> DataFrame:
+    return last_per_key(lists, [*_MONTH_KEY, "list_date"], TRY_ORDER)
 
 
 class TrendingTitles(StreamJob):
     """Takes a stream of ``top_responses``; ``pages`` stands still.
 
     A newer response withdraws an older one, and a best rank can't be taken back by subtraction.
-    So the current lists are kept, and the records of the titles in a batch's lists, or in those
-    they replace, are computed anew. A record that has lost all its days is stored with null days.
+    So the current lists are kept, and the records of each month that a batch touches are computed
+    anew. Such a month also gets a row without a title, which empties it if nothing is left.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pages: DataFrame):
         super().__init__(spark, folder)
         self.pages = pages
-        self.lists = self.table("lists", _LIST_SCHEMA, lambda lists: last_per_key(lists, LIST_KEY, TRY_ORDER))
-        self.records = self.table("trends", _RECORD_SCHEMA, newest_load_wins(*_RECORD_KEY))
+        self.lists = self.table("lists", _LIST_SCHEMA, _latest_try)
+        self.records = self.table("trends", _RECORD_SCHEMA, newest_load_replaces(*_MONTH_KEY))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self.lists.add(trends.current_lists(batch), batch_no)
-        replaced = self.lists.read(only=arrived.select(*LIST_KEY), before=batch_no)
-        affected = trends.title_entries(arrived.union(replaced)).select(*_RECORD_KEY).distinct()
-        series = self.lists.read(only=arrived.select(*SERIES_KEY).distinct())
-        records = trends.trend_records(trends.title_entries(series))
-        self.records.add(trends.in_dump(affected.join(records, _RECORD_KEY, "left"), self.pages), batch_no)
+        arrived = trends.current_lists(batch).withColumn("month", F.trunc("list_date", "month"))
+        months = self.lists.add(arrived, batch_no).select(*_MONTH_KEY).distinct()
+        records = trends.in_dump(trends.monthly_records(self.lists.read(only=months)), self.pages)
+        self.records.add(records.unionByName(months, allowMissingColumns=True), batch_no)
 
     def result(self) -> DataFrame:
-        return self.records.read().where(F.col("days").isNotNull()).drop(LOAD)
+        return trends.overall_records(self.records.read().dropna(subset="title"))
