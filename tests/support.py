@@ -1,16 +1,75 @@
-"""Comparing results, and running SQL over a data folder."""
+"""Building small inputs, running SQL over a data folder, and comparing results."""
 
+import bz2
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
+from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tomelens.sources.schemas import TABLE_SCHEMAS
 
 
+def at(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """``schema`` is DDL or the name of a stored table. A row given as a dict is null in its other columns."""
+    declared = TABLE_SCHEMAS.get(schema, schema)
+    fields = StructType.fromDDL(declared) if isinstance(declared, str) else declared
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(fields))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def page_xml(page_id: object, title: str | None, rev_id: object = 1, text: str = "body") -> str:
+    """A record on several lines, without a final line feed. None leaves an element out."""
+
+    def element(name: str, value: object) -> str:
+        return "" if value is None else f"<{name}>{escape(str(value))}</{name}>"
+
+    return (
+        f"<page>\n  {element('title', title)}<ns>0</ns>{element('id', page_id)}\n"
+        f"  <revision>{element('id', rev_id)}<timestamp>2024-12-05T10:00:00Z</timestamp>\n"
+        "    <contributor><username>Editor</username><id>77</id></contributor>\n"
+        f'    <text bytes="4" xml:space="preserve">{escape(text)}</text>\n'
+        "  </revision>\n</page>"
+    )
+
+
+def write_dump(folder: Path, chunks: Mapping[int, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for number, text in chunks.items():
+        (folder / f"chunk-{number}.xml.bz2").write_bytes(bz2.compress(text.encode(), 1))
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

@@ -10,7 +10,7 @@ from tomelens.defaults import DUMP_PROJECT, HALF_YEAR_DAYS
 from tomelens.functions.answers import CATEGORIES, PAGEVIEWS, REVISIONS, TOP
 from tomelens.functions.dates import DateRange
 from tomelens.jobs import dump_files, labeling, page_store
-from tomelens.jobs.fetch import fetch
+from tomelens.jobs.fetch import LANDING_SCHEMA, fetch
 from tomelens.jobs.insights import Analyses, analyze_titles, core_table, read_dump, total_half_year
 from tomelens.learning.pretrained import load_transformer
 from tomelens.learning.topic_models import PretrainedTopicModel, TopicModel
@@ -142,6 +142,16 @@ def _titles(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_dump(spark, options.dump, Output(spark, options.output))
 
 
+def _transport(options: Namespace, endpoints: set[str]) -> HttpTransport:
+    return HttpTransport(
+        metrics_url=_needed(options, "metrics_url") if endpoints & {PAGEVIEWS, TOP} else "",
+        query_url=_needed(options, "query_url") if endpoints & {CATEGORIES, REVISIONS} else "",
+        agent=_needed(options, "agent"),
+        timeout=options.timeout,
+        max_parallel=options.max_parallel,
+    )
+
+
 def _responses(
     titles: DataFrame, options: Namespace, scope: Scope, endpoints: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -149,14 +159,11 @@ def _responses(
     spark = titles.sparkSession
     if options.tables:
         return read_table(spark, options.tables, "api_responses"), read_table(spark, options.tables, "top_responses")
-    transport = HttpTransport(
-        metrics_url=_needed(options, "metrics_url") if {PAGEVIEWS, TOP} & set(endpoints) else "",
-        query_url=_needed(options, "query_url") if {CATEGORIES, REVISIONS} & set(endpoints) else "",
-        agent=_needed(options, "agent") if endpoints else "",
-        timeout=options.timeout,
-        max_parallel=options.max_parallel,
-    )
-    landed = fetch(build_requests(titles, scope, endpoints), transport, _needed(options, "landing"))
+    if not endpoints:
+        landed = spark.createDataFrame([], LANDING_SCHEMA)
+    else:
+        landing = _needed(options, "landing")
+        landed = fetch(build_requests(titles, scope, endpoints), _transport(options, set(endpoints)), landing)
     return landed, top_list_responses(landed)
 
 

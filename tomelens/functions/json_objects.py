@@ -12,41 +12,51 @@ from tomelens.functions.structs import bind, struct_of
 
 _MISFIT = "_misfit"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
-_NESTED = (ArrayType, MapType, StructType)
 
 
-def _parse_by_level(text: Column, kind: DataType) -> Column:
-    """Parse one nesting level at a time, so that a value of the wrong shape nulls only itself."""
+def _outline(kind: DataType) -> DataType:
+    """``kind`` with the elements of lists and maps left as text."""
     if isinstance(kind, ArrayType):
-        elements = F.from_json(text, ArrayType(StringType()), _OPTIONS)
-        return F.transform(elements, lambda element: _parse_by_level(element, kind.elementType))
+        return ArrayType(StringType())
     if isinstance(kind, MapType):
-        members = F.from_json(text, MapType(StringType(), StringType()), _OPTIONS)
-        return F.transform_values(members, lambda _, member: _parse_by_level(member, kind.valueType))
+        return MapType(StringType(), StringType())
     if isinstance(kind, StructType):
-        shallow = struct_of(**{f.name: StringType() if isinstance(f.dataType, _NESTED) else f.dataType for f in kind})
-        parsed = bind(
-            F.from_json(text, shallow, _OPTIONS),
-            lambda level: F.struct(*(_parse_by_level(level[f.name], f.dataType).alias(f.name) for f in kind)),
-        )
-        return F.when(text.startswith("{"), parsed)
-    return text
+        return struct_of(**{field.name: _outline(field.dataType) for field in kind})
+    return kind
+
+
+def _fill_in(outline: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.transform(outline, lambda element: _parse_by_element(element, kind.elementType))
+    if isinstance(kind, MapType):
+        return F.transform_values(outline, lambda _, member: _parse_by_element(member, kind.valueType))
+    if isinstance(kind, StructType):
+        fields = (_fill_in(outline[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(outline.isNotNull(), F.struct(*fields))
+    return outline
+
+
+def _parse_by_element(text: Column, schema: StructType) -> Column:
+    """Parse the objects in lists and maps one by one, so that one of the wrong shape nulls only itself."""
+    outline = F.from_json(text, _outline(schema), _OPTIONS)
+    return outline if _outline(schema) == schema else bind(outline, lambda parsed: _fill_in(parsed, schema))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """``text`` as ``schema``; null unless it is exactly one JSON object. Maps keep the text's order.
 
     The text is parsed inside a frame whose last field is reached only if nothing trails the
-    object. Texts that fit the schema take one pass; only the others are parsed level by level.
+    object. Texts that fit the schema take one pass; only the others are parsed element by element.
     """
-    framed = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
+    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}'))
 
-    def frame(kind: DataType) -> Column:
-        return F.from_json(framed, struct_of(document=kind, whole=BooleanType()).add(_MISFIT, StringType()), _OPTIONS)
+    def only_document(frame: Column) -> Column:
+        fits = frame["whole"] & frame[_MISFIT].isNull() & (F.array_size(frame["documents"]) == 1)
+        return F.when(fits, frame["documents"][0])
 
-    def fits(parsed: Column) -> Column:
-        return parsed["whole"] & parsed[_MISFIT].isNull()
+    def document_as(kind: DataType) -> Column:
+        frame = struct_of(documents=ArrayType(kind), whole=BooleanType()).add(_MISFIT, StringType())
+        return bind(F.from_json(framed, frame, _OPTIONS), only_document)
 
-    at_once = bind(frame(schema), lambda parsed: F.when(fits(parsed), parsed["document"]))
-    by_level = bind(frame(StringType()), lambda raw: F.when(fits(raw), _parse_by_level(raw["document"], schema)))
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), F.coalesce(at_once, by_level))
+    parsed = F.coalesce(document_as(schema), _parse_by_element(document_as(StringType()), schema))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), parsed)

@@ -131,7 +131,8 @@ def _fit_centers(items: DataFrame, size: int) -> np.ndarray:
     sample = items.sample(min(1.0, cells * _SAMPLES_PER_CELL / size), _SEED)
     vectors = sample.select(array_to_vector("vector").alias("raw"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
-    return np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=_SEED).fit(directions).clusterCenters())
+    model = KMeans(k=cells, initMode="random", maxIter=5, seed=_SEED, solver="row").fit(directions)
+    return np.array(model.clusterCenters())
 
 
 def _closeness(vectors: pa.Array | pa.ChunkedArray, centers: np.ndarray) -> Iterator[np.ndarray]:

@@ -47,7 +47,8 @@ def title_clusters(lines: DataFrame, encoder: WordEncoder, clusters: int = 26, s
     if not known:
         return unplaced
     points = titles.where(has_vector).withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=clusters, maxIter=12, seed=seed, predictionCol="cluster_id").fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, maxIter=12, seed=seed, solver="row", predictionCol="cluster_id").fit(points)
     placed = model.transform(points)
     means = placed.groupBy("cluster_id").agg(_mean_vector(encoder.width).alias("mean"))
     squares = F.zip_with("vector", "mean", lambda value, mean: (value - mean) * (value - mean))
