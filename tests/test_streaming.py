@@ -67,7 +67,7 @@ def shuffled(rows, deliver=storage.append_parquet):
     return Feed.of(storage.stage(rows.withColumn("turn", F.rand(1) * 10**6)), "turn", deliver)
 
 
-def test_dump_ingest(spark, tmp_path, odd_dir, table, run_with_a_stop, both_readers):
+def test_dump_ingest(spark, tmp_path, odd_dir, table, run_with_a_stop):
     feed = replace(Feed.of(table("dump_chunks"), "chunk_no", restore_chunk_files), arrival=-F.col("chunk_no"))
     job = run_with_a_stop(lambda: DumpIngest(spark, str(tmp_path)), stream_pieces(spark, feed.inbox), [feed], 3)
     pages = job.result().selectExpr("id", "title", "revision.id as rev_id", "revision.timestamp")

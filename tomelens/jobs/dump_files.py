@@ -12,7 +12,7 @@ from tomelens.sources import records
 from tomelens.sources.chunk_files import FILE_NAME, FILE_NUMBER, write_chunk_files
 from tomelens.sources.pieces import list_files, read_pieces
 from tomelens.sources.schemas import TITLE_SCHEMA
-from tomelens.sources.units import read_units
+from tomelens.sources.units import DumpUnits
 
 
 def split_dump(
@@ -26,9 +26,10 @@ def split_dump(
     """
     if any(re.match(FILE_NUMBER, name) for name in storage.list_names(spark, folder)):
         raise FileExistsError(f"{folder} already holds chunk files")
-    units, texts = read_units(spark, dump)
-    chunks, limit = chunking.fill_chunks(units, max_bytes, min_chunks)
-    write_chunk_files(chunking.assign_chunks(texts, chunks, limit).withColumnRenamed("chunk_id", "chunk_no"), folder)
+    units = DumpUnits(spark, dump)
+    chunks, limit = chunking.fill_chunks(units.ends, max_bytes, min_chunks)
+    fragments = chunking.assign_chunks(units.fragments, chunks, limit)
+    write_chunk_files(units.with_text(fragments).withColumnRenamed("chunk_id", "chunk_no"), folder)
     return chunks.select(
         "chunk_id",
         F.format_string(FILE_NAME, "chunk_id").alias("file_name"),

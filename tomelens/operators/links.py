@@ -7,6 +7,7 @@ from tomelens.functions.markup import link_targets
 from tomelens.operators.pages import distinct_titles, unique_pages
 from tomelens.operators.relational import first_per_key, lookup, or_zero
 from tomelens.operators.traversal import spread
+from tomelens.session import parallelism
 from tomelens.storage import checkpoint, save_and_measure, stage, stage_and_count
 
 
@@ -43,7 +44,8 @@ def pagerank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     linking, page_count = stage_and_count(_with_targets(pages))
     links = stage(_links(linking))
     # A list holds the links of one page's text, so it is no larger than that page's row.
-    outgoing = links.groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("targets")).persist()
+    by_source = links.repartition(parallelism(pages.sparkSession), "source").groupBy(F.col("source").alias("id"))
+    outgoing = by_source.agg(F.collect_list("target").alias("targets")).sortWithinPartitions("id").persist()
 
     page_count = max(page_count, 1)
     common = 1 / page_count

@@ -61,7 +61,7 @@ def enrich(rows: DataFrame, facts: DataFrame) -> DataFrame:
 def trial_views(pages: DataFrame, responses: DataFrame, period: DateRange, count: int = 100) -> DataFrame:
     """Views of the ``count`` pages with the smallest ids. No other title's response is parsed."""
     first = stage(first_pages(pages, count, "title"))
-    totals = view_totals(responses.join(first, "title", "left_semi"), period)
+    totals = view_totals(lookup(responses, first, "title", "left_semi"), period)
     return first.join(totals, "title", "left").select("id", "title", "views")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tomelens.defaults import ALL_ACCESS, DUMP_PROJECT
 from tomelens.jobs import labeling
 from tomelens.learning import classifier, similarity, topics
-from tomelens.learning.pretrained import load_embedding_model
+from tomelens.learning.pretrained import load_embedding_model, load_transformer
 from tomelens.learning.topic_models import PretrainedTopicModel, collect_topics
 from tomelens.operators.categories import category_sets
 from tomelens.operators.pages import distinct_titles, nonempty_titles
@@ -32,11 +32,15 @@ select title, category from title_lines join topics using (title) where title <>
 def pretrained_zero_shot_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labeled CSV from a pretrained model that the executors load for themselves.
 
-    The model here is the static embedding model in the data folder, not a neural one; the command
-    ``categorize --transformer`` runs the same job with an entailment model.
+    The setting ``spark.tomelens.transformer`` names an entailment model. Without it, the static
+    embedding model in the data folder is used, which gives the labels of :func:`categorize_titles`.
     """
+    if transformer := spark.conf.get("spark.tomelens.transformer", None):
+        load = partial(load_transformer, transformer)
+    else:
+        load = partial(load_embedding_model, qualified(spark, data_dir))
     labels = collect_topics(read_table(spark, data_dir, "topic_labels").select("label"))["label"].to_pylist()
-    model = PretrainedTopicModel(partial(load_embedding_model, qualified(spark, data_dir)), labels)
+    model = PretrainedTopicModel(load, labels)
     return labeling.categorize_file(spark, title_folder(spark, data_dir), scratch_folder(spark, "labeled"), model)
 
 

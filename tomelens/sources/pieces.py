@@ -9,7 +9,7 @@ A piece has its file (``path``, ``file``), the start of the ``split`` it was rea
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
@@ -29,12 +29,16 @@ WHOLE_FILE_BYTES = 512 * 2**10
 
 
 def packed_scans(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, small files share tasks. Spark's defaults take every file for at least 4 MiB of work."""
-    return fallback_settings(spark, {"spark.sql.files.openCostInBytes": 128 * 2**10})
+    """Within the block, small files share tasks. By default each counts as 4 MiB and is listed in a task of its own."""
+    settings = {
+        "spark.sql.files.openCostInBytes": 128 * 2**10,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+    }
+    return fallback_settings(spark, settings)
 
 
-def _text_reader(spark: SparkSession, paths: Sequence[str]) -> Callable[..., DataFrame]:
-    return lambda **options: spark.read.text([*map(literal_path, paths)], pathGlobFilter=FILE_PATTERN, **options)
+def _read_text(spark: SparkSession, paths: Sequence[str], **layout: str | bool) -> DataFrame:
+    return spark.read.text([literal_path(path) for path in paths], pathGlobFilter=FILE_PATTERN, **layout)
 
 
 def _cut(files: DataFrame) -> DataFrame:
@@ -56,29 +60,25 @@ def _with_origin(texts: DataFrame) -> DataFrame:
     )
 
 
-def _scan(read_text: Callable[..., DataFrame]) -> DataFrame:
-    """Filters on the file size prune the listing, so each file is opened by only one of the two readers."""
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    small = _cut(_with_origin(read_text(wholetext=True).where(is_small)))
-    large = _with_origin(read_text(lineSep=CLOSING_TAG).where(~is_small))
-    return small.unionByName(large, allowMissingColumns=True)
-
-
 def read_pieces(spark: SparkSession, *dumps: str) -> DataFrame:
-    """Pieces of ``*.xml.bz2`` files or of folders of them. In large files, ``closed`` is left to :func:`settle`."""
+    """Pieces of ``*.xml.bz2`` files or of folders of them. In large files, ``closed`` is left to :func:`settle`.
+
+    Filters on the file size prune the listing, so each file is opened by only one of the two scans.
+    """
     for dump in dumps:
         require(spark, dump, "dump")
-    return _scan(_text_reader(spark, dumps))
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    small = _read_text(spark, dumps, wholetext=True).where(is_small)
+    large = _read_text(spark, dumps, lineSep=CLOSING_TAG).where(~is_small)
+    return _cut(_with_origin(small)).unionByName(_with_origin(large), allowMissingColumns=True)
 
 
 def stream_pieces(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Like :func:`read_pieces`, for files as they arrive. ``options`` go to the file source."""
+    """Pieces of files as they arrive, with ``closed`` left to :func:`settle`. ``options`` go to the file source."""
     require(spark, folder, "chunk folder")
-
-    def read_text(**layout: str | bool) -> DataFrame:
-        return spark.readStream.options(**options).text(literal_path(folder), pathGlobFilter=FILE_PATTERN, **layout)
-
-    return _scan(read_text)
+    reader = spark.readStream.options(**options)
+    texts = reader.text(literal_path(folder), lineSep=CLOSING_TAG, pathGlobFilter=FILE_PATTERN)
+    return _with_origin(texts).withColumn("closed", F.lit(None).cast("boolean"))
 
 
 def archived_pieces(chunks: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def _unclosed(last_pieces: DataFrame, paths: Sequence[str]) -> DataFrame:
     with ``</page>``.
     """
     other_spans = (
-        _with_origin(_text_reader(last_pieces.sparkSession, paths)(lineSep=OPENING_TAG))
+        _with_origin(_read_text(last_pieces.sparkSession, paths, lineSep=OPENING_TAG))
         .groupBy("path")
         .agg(F.sum(byte_size("piece") + len(OPENING_TAG)).alias("other_span"))
     )
@@ -142,6 +142,7 @@ def settle(staged: DataFrame, needed: Column | bool = True) -> DataFrame:
     paths = [unquote(row.path) for row in last_pieces.select("path").collect()]
     if not paths:
         return staged.fillna(True, "closed")
-    unclosed = stage(_unclosed(last_pieces, paths)).withColumn("unclosed", F.lit(True))
+    with packed_scans(staged.sparkSession):
+        unclosed = stage(_unclosed(last_pieces, paths)).withColumn("unclosed", F.lit(True))
     closed = F.coalesce("closed", F.col("unclosed").isNull())
     return staged.join(unclosed, "serial", "left").withColumn("closed", closed).drop("unclosed")

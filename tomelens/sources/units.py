@@ -1,6 +1,7 @@
 """A dump as units for splitting: its text, cut after every line that holds ``</page>``.
 
 Units aren't parsed, so headers and broken pages stay. Text after a file's last cut is dropped.
+The layout is worked out from sizes alone; the text itself moves only when it is written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,44 +14,63 @@ from tomelens.sources import pieces
 from tomelens.sources.pieces import CLOSING_TAG
 from tomelens.storage import stage
 
+# The usual end of a file: white space and perhaps the root's closing tag.
+_FOOTER = r"\A\s++(</[^<>]++>\s*+)?\z"
 
-def _with_file_edges(numbered: DataFrame) -> DataFrame:
-    """Add whether a piece ``is_first`` or ``is_last`` in its file."""
-    place = F.struct("split", "serial")
-    edges = numbered.groupBy("path").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    marks = {"is_first": place == F.col("first"), "is_last": place == F.col("last")}
-    return lookup(numbered, stage(edges), "path", "inner").withColumns(marks)
 
+class DumpUnits:
+    """Reads a dump once and lays it out in bytes counted over all its files.
 
-def _fragments(marked: DataFrame) -> DataFrame:
-    """Cut each piece in two: the rest of the line of the ``</page>`` before it, and what follows."""
-    piece, closed = F.col("piece"), F.col("closed")
-    line_end = F.instr(piece, "\n")
-    ends_line = ~F.col("is_first") & ((line_end > 0) | ~closed)
-    cut = F.when(~ends_line, 0).when(line_end > 0, line_end).otherwise(F.length(piece))
-    rest_of_line = F.struct(F.left(piece, cut).alias("text"), ends_line.alias("closes"))
-    following = F.struct(
-        F.when(closed, F.concat(F.substr(piece, cut + 1), F.lit(CLOSING_TAG))).alias("text"),
-        (closed & F.col("is_last")).alias("closes"),
-    )
+    ``ends`` has the number ``unit`` and the offset ``end`` of each unit. ``fragments`` are the
+    stretches of text between cuts and closing tags, each with its ``offset``.
+    """
+
+    def __init__(self, spark: SparkSession, dump: str):
+        self._pieces = _stage_pieces(spark, dump)
+        fragments = _fragments(stage(_with_file_edges(self._pieces.drop("piece"))))
+        totals = {"offset": (F.sum, F.col("size")), "earlier": (F.sum, F.col("closes").cast("bigint"))}
+        placed = stage(before_each_row(fragments, [], ["serial", "half"], **totals).drop(BLOCK, "half").fillna(0))
+        self.ends = placed.where("closes").selectExpr("earlier + 1 as unit", "offset + size as end")
+        self.fragments = placed.where("size > 0").select("offset", "serial", "skip", "size")
+
+    def with_text(self, fragments: DataFrame) -> DataFrame:
+        """Add the bytes of each fragment as ``text``."""
+        texts = self._pieces.select("serial", F.concat("piece", F.lit(CLOSING_TAG)).cast("binary").alias("text"))
+        return fragments.join(texts, "serial").withColumn("text", F.substr("text", F.col("skip") + 1, "size"))
+
+
+def _stage_pieces(spark: SparkSession, dump: str) -> DataFrame:
+    """Numbered pieces with the size of their ``first_line``, which is null if they hold no line feed."""
+    piece = F.col("piece")
+    measures = {
+        "first_line": F.when(piece.contains("\n"), byte_size(F.substring_index(piece, "\n", 1)) + 1),
+        "like_footer": piece.rlike(_FOOTER),
+    }
+    with pieces.packed_scans(spark):
+        return stage(pieces.number(pieces.read_pieces(spark, dump)).withColumns(measures))
+
+
+def _with_file_edges(sizes: DataFrame) -> DataFrame:
+    """Add whether a piece ``is_first`` or ``is_last`` in its file. A file isn't read again to confirm its footer."""
+    place = F.struct("split", "serial")
+    edges = sizes.groupBy("path").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     return (
-        marked.select(
-            F.struct("chunk_no", "file", "split").alias(BLOCK),
-            "serial",
-            F.posexplode(F.array(rest_of_line, following)).alias("half", "fragment"),
-        )
-        .select(BLOCK, "serial", "half", "fragment.*")
-        .withColumn("size", byte_size("text"))
-        .where("size > 0 or closes")
+        lookup(pieces.settle(sizes, ~F.col("like_footer")), edges, "path", "inner")
+        .withColumns({"is_first": place == F.col("first"), "is_last": place == F.col("last")})
+        .withColumn("closed", F.expr("closed and not (is_last and like_footer)"))
+        .drop("path", "first", "last")
     )
 
 
-def read_units(spark: SparkSession, dump: str) -> tuple[DataFrame, DataFrame]:
-    """The dump's units (``unit``, ``end``) and their text in fragments (``offset``, ``text``), in bytes overall."""
-    with pieces.packed_scans(spark):
-        staged = stage(pieces.number(pieces.read_pieces(spark, dump)))
-    fragments = _fragments(_with_file_edges(pieces.settle(staged)))
-    totals = {"offset": (F.sum, F.col("size")), "earlier": (F.sum, F.col("closes").cast("bigint"))}
-    placed = stage(before_each_row(fragments, [], ["serial", "half"], **totals).drop(BLOCK, "serial", "half").fillna(0))
-    units = placed.where("closes").selectExpr("earlier + 1 as unit", "offset + size as end")
-    return units, placed.where("size > 0").select("offset", "text")
+def _fragments(marked: DataFrame) -> DataFrame:
+    """Cut each piece in two: the rest of the line of the ``</page>`` before it, and what follows."""
+    ends_line = F.expr("not is_first and (first_line is not null or not closed)")
+    cut = F.when(ends_line, F.coalesce("first_line", "size")).otherwise(0)
+    rest_of_line = (F.lit(0), F.lit(0).cast("bigint"), cut, ends_line)
+    remaining = F.when(F.col("closed"), F.col("size") - cut + len(CLOSING_TAG))
+    following = (F.lit(1), cut, remaining, F.expr("closed and is_last"))
+    return marked.select(
+        F.struct("chunk_no", "file", "split").alias(BLOCK),
+        "serial",
+        F.stack(F.lit(2), *rest_of_line, *following).alias("half", "skip", "size", "closes"),
+    ).where("size > 0 or closes")

@@ -8,6 +8,7 @@ from tomelens.operators.pages import unique_pages
 from tomelens.operators.relational import lookup
 from tomelens.operators.views import of_project
 from tomelens.sources.merge_table import LOAD, add_up, newest_load_wins
+from tomelens.storage import stage
 from tomelens.streaming.job import StreamJob
 
 _EVENT_SCHEMA = (
@@ -52,7 +53,7 @@ class ViewsWithEdits(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, pages: DataFrame):
         super().__init__(spark, folder)
-        self.titles = unique_pages(pages, "title").withColumnRenamed("id", "page_id")
+        self.titles = stage(unique_pages(pages, "title").withColumnRenamed("id", "page_id"))
         self.events = self.table("events", _EVENT_SCHEMA)
         self.totals = self.table("totals", _TOTAL_SCHEMA, _sum_amounts)
         self.activity = self.table("activity", _RESULT_SCHEMA, newest_load_wins("id", "activity_date"))

@@ -10,7 +10,7 @@ from tomelens.operators.views import delay_hours
 from tomelens.sources.merge_table import LOAD, add_up
 from tomelens.sources.schemas import TABLE_SCHEMAS
 from tomelens.storage import stage
-from tomelens.streaming.job import StreamJob
+from tomelens.streaming.job import StreamJob, first_arrivals
 
 _SCHEMA = "project string, article string, view_date date, views bigint, reports bigint"
 _sum_days = add_up("views", "reports")
@@ -21,7 +21,7 @@ class DailyViews(StreamJob):
 
     Reports received more than ``late_hours`` after the view, and those without an article, go to
     the table ``set_aside``. Lateness is read from the report itself, so batches don't affect it.
-    The watermark follows the time of receipt and serves only to forget report ids after
+    The watermark follows the time of receipt and serves only to forget reports after
     ``disorder_hours``; the stream must not fall further out of order than that.
     """
 
@@ -34,11 +34,8 @@ class DailyViews(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reason = F.when(delay_hours() > self.late_hours, "too_late").when(F.col("article").isNull(), "no_article")
-        return (
-            stream.withWatermark("received_at", f"{self.disorder_hours} hours")
-            .dropDuplicates(["log_id", "received_at"])
-            .withColumn("reason", reason)
-        )
+        reports = first_arrivals(stream.withWatermark("received_at", f"{self.disorder_hours} hours"))
+        return reports.withColumn("reason", reason)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         reports = stage(batch, self.spark)

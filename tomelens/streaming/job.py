@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -23,8 +24,24 @@ _STATE_SETTINGS = {
 
 
 def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Unless the session says otherwise, state is divided by the number of cores, not into 200 parts."""
-    return fallback_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": parallelism(spark)})
+    """Size state and file listing by the cores, not at 200 partitions and one task per file."""
+    sizes = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    return fallback_settings(spark, _STATE_SETTINGS | dict.fromkeys(sizes, parallelism(spark)))
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. A watermark on ``stream`` expires the state.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges them
+    before the shuffle. The current time is that of the batch, and stays so if the batch is repeated.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 class StreamJob(ABC):
@@ -52,7 +69,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._apply_and_clean_up)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._apply_and_clean_up)
         writer = writer.option("checkpointLocation", f"{self.folder}/_checkpoint")
         with _stream_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()

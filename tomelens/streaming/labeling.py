@@ -7,7 +7,7 @@ from tomelens.learning.topics import categorize
 from tomelens.operators.pages import nonempty_titles
 from tomelens.sources.text_files import read_labeled, write_labeled
 from tomelens.storage import make_folder, stage
-from tomelens.streaming.job import StreamJob
+from tomelens.streaming.job import StreamJob, first_arrivals
 
 
 class TitleLabeling(StreamJob):
@@ -24,7 +24,7 @@ class TitleLabeling(StreamJob):
         make_folder(spark, self.labeled)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return nonempty_titles(stream).dropDuplicates(["title"])
+        return first_arrivals(nonempty_titles(stream))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         write_labeled(categorize(stage(batch, self.spark), self.model), f"{self.labeled}/batch-{batch_no:08d}")

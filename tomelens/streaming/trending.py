@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens.operators import trends
-from tomelens.operators.relational import last_per_key
+from tomelens.operators.pages import distinct_titles
+from tomelens.operators.relational import last_per_key, lookup
 from tomelens.operators.responses import TRY_ORDER
 from tomelens.operators.trends import SERIES_KEY
 from tomelens.sources.merge_table import newest_load_replaces
+from tomelens.storage import stage
 from tomelens.streaming.job import StreamJob
 
 _MONTH_KEY = (*SERIES_KEY, "month")
@@ -33,14 +35,14 @@ class TrendingTitles(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, pages: DataFrame):
         super().__init__(spark, folder)
-        self.pages = pages
+        self.titles = stage(distinct_titles(pages))
         self.lists = self.table("lists", _LIST_SCHEMA, _latest_try)
         self.records = self.table("trends", _RECORD_SCHEMA, newest_load_replaces(*_MONTH_KEY))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         arrived = trends.current_lists(batch).withColumn("month", F.trunc("list_date", "month"))
         months = self.lists.add(arrived, batch_no).select(*_MONTH_KEY).distinct()
-        records = trends.in_dump(trends.monthly_records(self.lists.read(only=months)), self.pages)
+        records = lookup(trends.monthly_records(self.lists.read(only=months)), self.titles, "title", "left_semi")
         self.records.add(records.unionByName(months, allowMissingColumns=True), batch_no)
 
     def result(self) -> DataFrame:
