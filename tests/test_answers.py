@@ -104,9 +104,9 @@ def test_the_latest_try_counts_even_if_it_failed(spark):
     assert_rows(
         responses.enrich(titles, responses.view_totals(frame(spark, "api_responses", landed), REPORT_PERIOD)),
         [
-            ("Failed later", "http_error", None),
-            ("Same second", "ok", 4),
-            ("Other dates", "no_response", None),
-            (None, "no_response", None),
+            ("Failed later", 500, "http_error", None),
+            ("Same second", 200, "ok", 4),
+            ("Other dates", None, "no_response", None),
+            (None, None, "no_response", None),
         ],
     )

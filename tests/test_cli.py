@@ -46,7 +46,7 @@ def test_the_full_run_delivers_each_analysis(spark, run, dump, out, odd_dir):
         "summary": dump_queries.DUMP_ALL_INSIGHTS_SQL,
     }
     for name, statement in results.items():
-        assert_matches_sql(spark.read.parquet(f"{out}/{name}").drop("outcome"), statement, odd_dir)
+        assert_matches_sql(spark.read.parquet(f"{out}/{name}").drop("http_status", "outcome"), statement, odd_dir)
 
 
 def test_from_dump_to_labels_with_a_trained_model(spark, run, dump, out, odd_dir):
@@ -72,7 +72,7 @@ def test_a_trial_run_fetches_only_its_titles_and_reports_the_skipped(spark, run,
     assert run("half-year", dump, out, "--limit", 2, "--as-of", "2024-07-01", *service) == 0
     assert [url[-17:] for url, *_ in calls(tmp_path / "calls")] == ["20240103/20240701"] * 2
     found = spark.read.parquet(f"{out}/half_year_views")
-    assert_rows(found, [("A", "ok", 2, "false"), ("B", "http_error", None, "true")])
+    assert_rows(found, [("A", 200, "ok", 2, "false"), ("B", 404, "http_error", None, "true")])
 
 
 @pytest.mark.parametrize(("command", "shown"), [("land", "revision"), ("merge", "inserted"), ("audit", "cut_off")])
@@ -81,6 +81,21 @@ def test_commands_on_a_dump_show_their_result(run, dump, out, capsys, command, s
     assert shown in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "written"),
+    [
+        ("validate", "dump_pages", "pages/verdict=sound"),
+        ("rechunk", "dump_pages", "chunks/chunk_id=1"),
+        ("health", "api_responses", "quarantine"),
+        ("compact", "api_responses", "loads-*"),
+        ("monthly", "view_log", "views/month=2024-12-01"),
+    ],
+)
+def test_commands_on_a_table_write_their_result(run, out, odd_dir, command, table, written):
+    assert run(command, f"{odd_dir}/{table}.parquet", out) == 0
+    assert list(out.glob(f"{written}/*.parquet"))
+
+
 @pytest.mark.parametrize("job", commands.STREAMS)
 def test_watching_an_empty_inbox_gives_an_empty_table(run, tmp_path, out, odd_dir, job):
     for log in ("view_log", "revision_log"):

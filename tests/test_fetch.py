@@ -28,7 +28,8 @@ def scripted_transport(journal, statuses, **options):
         status = next((tries[earlier] for title, tries in statuses.items() if f"/{title}/" in url), 200)
         if status is None:
             raise TimeoutError
-        return SimpleNamespace(status_code=status, text='{"items":[{"views":2}]}')
+        asked = {"Retry-After": "1"} if status == 429 else {}
+        return SimpleNamespace(status_code=status, headers=asked, text='{"items":[{"views":2}]}')
 
     def open_session():
         return nullcontext(SimpleNamespace(get=get))
@@ -71,6 +72,13 @@ def test_a_resumed_run_sends_only_what_has_not_landed(spark, tmp_path):
     assert list(Counter(calls(tmp_path / "calls")).values()) == [1] * 20
 
 
+def test_a_throttled_task_waits_as_long_as_it_is_asked_to(spark, tmp_path):
+    transport = scripted_transport(tmp_path / "calls", {"A": [429], "B": [429]}, max_parallel=1)
+    landed = fetch(view_requests(spark, "AB"), transport, str(tmp_path / "landing"), max_tries=1)
+    first, second = sorted(row.fetched_at for row in landed.collect())
+    assert (second - first).total_seconds() >= 1
+
+
 def test_scope_and_settings_reach_the_service(spark, tmp_path):
     scope = Scope("a", "b", "c", "desktop", "user", DateRange.month_of(date(2023, 2, 1)), date(2023, 2, 3))
     requests = build_requests(frame(spark, "title string", [("A/B",)]), scope, [PAGEVIEWS, REVISIONS, TOP])

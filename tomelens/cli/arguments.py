@@ -14,6 +14,10 @@ def _dump(parser: ArgumentParser) -> None:
     parser.add_argument("dump", help="a *.xml.bz2 file or a folder of them")
 
 
+def _table(parser: ArgumentParser) -> None:
+    parser.add_argument("table", help="a Parquet file or folder")
+
+
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="folder for the results")
 
@@ -51,6 +55,10 @@ def _as_of(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
 
 
+def _month(parser: ArgumentParser) -> None:
+    parser.add_argument("--month", type=date.fromisoformat, help="any day of the only month to replace")
+
+
 def _chunk_size(parser: ArgumentParser) -> None:
     parser.add_argument("--max-bytes", type=int, default=defaults.CHUNK_BYTES, help="uncompressed size of a chunk")
 
@@ -91,6 +99,11 @@ _COMMANDS: dict[Callable, tuple[Callable[[ArgumentParser], None], ...]] = {
     commands.audit: (_dump,),
     commands.land: (_dump, _output),
     commands.merge: (_dump, _output, _start_from),
+    commands.validate: (_table, _output),
+    commands.rechunk: (_table, _output, _chunk_size),
+    commands.health: (_table, _output),
+    commands.compact: (_table, _output),
+    commands.monthly: (_table, _output, _month),
     commands.categorize: (_titles, _output, _tables, _model),
     commands.train: (_output, _tables),
     commands.watch: (_stream, _output, _tables, _model),

@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tomelens.defaults import DUMP_PROJECT, HALF_YEAR_DAYS
 from tomelens.functions.answers import CATEGORIES, PAGEVIEWS, REVISIONS, TOP
 from tomelens.functions.dates import DateRange
-from tomelens.jobs import dump_files, labeling, page_store
-from tomelens.jobs.fetch import LANDING_SCHEMA, fetch
+from tomelens.jobs import dump_files, labeling, page_store, view_tables
+from tomelens.jobs.fetch import LANDING_SCHEMA, answers_to, fetch
 from tomelens.jobs.insights import Analyses, analyze_titles, core_table, read_dump, total_half_year
+from tomelens.jobs.response_store import CurrentResponses, check_health
 from tomelens.learning.pretrained import load_transformer
 from tomelens.learning.topic_models import PretrainedTopicModel, TopicModel
+from tomelens.operators.estimates import distinct_articles
 from tomelens.operators.service_requests import Scope, build_requests, top_list_responses
 from tomelens.plans.catalog import QUERIES
 from tomelens.plans.inputs import word_encoder, zero_shot_model
 from tomelens.sources.pieces import stream_pieces
 from tomelens.sources.records import audit_files
 from tomelens.sources.schemas import PAGE_SCHEMA
-from tomelens.sources.tables import read_table, stream_table
+from tomelens.sources.tables import read_rows, read_table, stream_table
 from tomelens.sources.text_files import stream_titles
 from tomelens.sources.transports import HttpTransport
-from tomelens.storage import Output, read_parquet
+from tomelens.storage import Output
 from tomelens.streaming.activity import ViewsWithEdits, combine_logs
 from tomelens.streaming.daily_views import DailyViews
 from tomelens.streaming.dump_ingest import DumpIngest
@@ -96,11 +98,43 @@ def merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Upsert a dump into a table that keeps each page's newest revision."""
     store = page_store.PageStore(spark, options.output)
     if options.start_from:
-        store.reset(read_parquet(spark, PAGE_SCHEMA, options.start_from))
+        store.reset(read_rows(spark, options.start_from, "dump_pages"))
     store.merge(options.dump)
     return store.read().groupBy("outcome", "renamed").count()
 
 
+def validate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Divide a table of pages into sound and quarantined ones, and count the problems."""
+    problems = page_store.validate(read_rows(spark, options.table, "dump_pages"), Output(spark, options.output))
+    return problems.groupBy("problem").count()
+
+
+def rechunk(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite a table of pages as id-ordered chunks of about equal size."""
+    stored = read_rows(spark, options.table, "dump_pages")
+    return page_store.rechunk(stored, Output(spark, options.output), options.max_bytes).groupBy("chunk_id").count()
+
+
+def health(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Count the outcomes in a table of responses and quarantine the unreadable ones."""
+    output = Output(spark, options.output)
+    return output.save("health", check_health(read_rows(spark, options.table, "api_responses"), output))
+
+
+def compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Upsert a table of responses into one that keeps the current response of each request."""
+    current = CurrentResponses(spark, options.output)
+    current.merge(read_rows(spark, options.table, "api_responses"))
+    return current.read()
+
+
+def monthly(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Update the monthly view table and the daily sketches of distinct articles from a view log."""
+    view_log = read_rows(spark, options.table, "view_log")
+    view_tables.update_monthly_views(view_log, f"{options.output}/views", options.month)
+    return distinct_articles(view_tables.update_article_sketches(view_log, f"{options.output}/sketches", options.month))
+
+
 def categorize(spark: SparkSession, options: Namespace) -> DataFrame:
     """Give every line of a title file its best topic and write them as CSV, replacing an earlier result."""
     return labeling.categorize_file(spark, options.titles, options.output, _model(spark, options))
@@ -162,8 +196,8 @@ def _responses(
     if not endpoints:
         landed = spark.createDataFrame([], LANDING_SCHEMA)
     else:
-        landing = _needed(options, "landing")
-        landed = fetch(build_requests(titles, scope, endpoints), _transport(options, set(endpoints)), landing)
+        requests = build_requests(titles, scope, endpoints)
+        landed = answers_to(requests, fetch(requests, _transport(options, set(endpoints)), _needed(options, "landing")))
     return landed, top_list_responses(landed)
 
 

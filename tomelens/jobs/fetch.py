@@ -1,8 +1,9 @@
 """Fetching answers into a landing table, with retries and resumption."""
 
 import logging
-import math
+from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     return storage.read_parquet(spark, LANDING_SCHEMA, landing)
 
 
+def answers_to(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """Only the tries of ``requests``, for a landing table that also serves other editions or access methods."""
+    return landed.join(requests, _ADDRESS, "left_semi")
+
+
 def _due(requests: DataFrame, landed: DataFrame, max_tries: int) -> DataFrame:
     """The requests that were never tried or deserve another try, with its ``try_no``."""
     tried = landed.groupBy(*_ADDRESS).agg(
@@ -39,6 +45,16 @@ def _due(requests: DataFrame, landed: DataFrame, max_tries: int) -> DataFrame:
     )
 
 
+def _batches(due: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    """All of ``due`` in portions of at most ``size`` rows, each a file of its own so that none is read twice."""
+    if size is None:
+        yield due
+        return
+    portions = storage.Output.scratch(due.sparkSession).save("due", due, maxRecordsPerFile=str(size))
+    for file in portions.inputFiles():
+        yield storage.read_parquet(due.sparkSession, due.schema, unquote(file))
+
+
 def _land(answers: DataFrame, landing: str, last_id: int) -> int:
     """Append answers under ids above ``last_id`` and return the new last id."""
     numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
@@ -48,22 +64,20 @@ def _land(answers: DataFrame, landing: str, last_id: int) -> int:
 
 
 def fetch(requests: DataFrame, transport: Transport, landing: str, max_tries: int = MAX_TRIES) -> DataFrame:
-    """Send ``requests``, append every answer and failure to the table at ``landing`` and return their tries.
+    """Send ``requests``, append every answer and failure to the table at ``landing`` and return that table.
 
     What is still due is read from the table itself, so a stopped run resumes where it was and a
     finished one sends nothing. No answer, throttling and server errors are tried again.
     """
     spark = requests.sparkSession
     storage.make_folder(spark, landing)
-    requests = storage.stage(requests)
     last_id = read_landed(spark, landing).agg(F.max("response_id")).first()[0] or 0
     for _ in range(max_tries):
         due, count = storage.stage_and_count(_due(requests, read_landed(spark, landing), max_tries))
         if not count:
             break
-        batches = math.ceil(count / (transport.batch_size or count))
-        log.info("sending %d request(s) in %d batch(es)", count, batches)
-        for batch in range(batches):
-            share = due.where(F.pmod(F.xxhash64(*_ADDRESS), F.lit(batches)) == batch)
-            last_id = _land(transport.send(share), landing, last_id)
-    return read_landed(spark, landing).join(requests, _ADDRESS, "left_semi")
+        log.info("sending %d request(s)", count)
+        for batch in _batches(due, transport.batch_size):
+            last_id = _land(transport.send(batch), landing, last_id)
+        requests = due.drop("try_no")
+    return read_landed(spark, landing)

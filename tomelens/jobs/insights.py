@@ -45,17 +45,17 @@ def export_titles(spark: SparkSession, dump: str, output: Output) -> DataFrame:
 
 
 def title_views(spark: SparkSession, dump: str, landed: DataFrame, period: DateRange, output: Output) -> DataFrame:
-    """``title``, ``outcome`` and ``views`` in the period for every record."""
+    """Every record's ``title`` and ``views`` in the period, and how its request fared."""
     return responses.enrich(read_dump(spark, dump, output).select("title"), responses.view_totals(landed, period))
 
 
 def title_categories(spark: SparkSession, dump: str, landed: DataFrame, output: Output) -> DataFrame:
-    """``title``, ``outcome`` and ``categories`` for every record."""
+    """Every record's ``title`` and ``categories``, and how its request fared."""
     return responses.enrich(read_dump(spark, dump, output).select("title"), responses.category_lists(landed))
 
 
 def title_edits(spark: SparkSession, dump: str, landed: DataFrame, output: Output) -> DataFrame:
-    """``title``, ``outcome`` and ``edits`` for every record."""
+    """Every record's ``title`` and ``edits``, and how its request fared."""
     return responses.enrich(read_dump(spark, dump, output).select("title"), responses.edit_counts(landed))
 
 
@@ -74,7 +74,7 @@ def half_year_views(spark: SparkSession, dump: str, landed: DataFrame, as_of: da
 def total_half_year(titles: DataFrame, landed: DataFrame, as_of: date, output: Output) -> DataFrame:
     """``title`` and ``views`` in the 180 days up to ``as_of``, for the rows that have data.
 
-    The others are reported in ``half_year_views/skipped=true`` with the outcome of their request.
+    The others are reported in ``half_year_views/skipped=true`` with the status and outcome of their request.
     """
     known = responses.view_totals(landed, DateRange.trailing(as_of, HALF_YEAR_DAYS))
     totals = responses.enrich(titles.select("title"), known).withColumn("skipped", F.col("views").isNull())

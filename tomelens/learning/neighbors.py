@@ -45,11 +45,13 @@ def fingerprint(vector: Column | str) -> Column:
 
 
 def _row_blocks(matrix: np.ndarray, partners: int) -> list[np.ndarray]:
+    """Slices whose product with so many ``partners`` stays small."""
     step = max(1, _PRODUCTS_AT_ONCE // partners)
     return [matrix[start : start + step] for start in range(0, len(matrix), step)]
 
 
 def _best_pairs(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    """Each query with its ``count`` nearest items, nearest first."""
     items = items.sort_by("item")
     count = min(count, len(items))
     found, similarities = [np.empty(0, np.int64)], [np.empty(0)]
@@ -127,6 +129,7 @@ def exact_neighbors(queries: DataFrame, items: DataFrame, count: int, block_rows
 
 
 def _fit_centers(items: DataFrame, size: int) -> np.ndarray:
+    """Cell centers on the unit sphere. A sample places them well enough; every item is then put into a cell."""
     cells = min(max(2, math.isqrt(size)), MAX_CELLS)
     sample = items.sample(min(1.0, cells * _SAMPLES_PER_CELL / size), _SEED)
     vectors = sample.select(array_to_vector("vector").alias("raw"))

@@ -54,6 +54,7 @@ def _lists_to_pair(lists: DataFrame) -> DataFrame:
 
 
 def _pairs(lists: DataFrame) -> DataFrame:
+    """Each member ``a`` of a list with every later member ``b``; a task takes one band of first members."""
     length = F.array_size("members")
     return (
         lists.withColumn("start", F.explode(F.sequence(F.lit(1), length - 1, F.lit(_BAND))))

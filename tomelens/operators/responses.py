@@ -1,7 +1,8 @@
 """From landed tries to facts per title.
 
 A request's current response is its latest try, even if that failed. Bodies are parsed where they
-are read, so only the extracted values are shuffled.
+are read, so only the extracted values are shuffled. Each fact comes with the ``http_status`` and
+the ``outcome`` of its response.
 """
 
 from collections.abc import Sequence
@@ -35,21 +36,22 @@ def for_period(responses: DataFrame, period: DateRange) -> DataFrame:
 
 
 def _per_title(responses: DataFrame, endpoint: str, answer: Column) -> DataFrame:
-    return latest(of_endpoint(responses, endpoint), ["title"], answer.alias("answer")).select("title", "answer.*")
+    current = latest(of_endpoint(responses, endpoint), ["title"], "http_status", answer.alias("answer"))
+    return current.select("title", "http_status", "answer.*")
 
 
 def view_totals(responses: DataFrame, period: DateRange) -> DataFrame:
-    """``title``, ``outcome`` and ``views`` in the period: 0 if nobody came, null if the request failed."""
+    """Each title's ``views`` in the period: 0 if nobody came, null if the request failed."""
     return _per_title(for_period(responses, period), PAGEVIEWS, answers.view_total())
 
 
 def category_lists(responses: DataFrame) -> DataFrame:
-    """``title``, ``outcome`` and ``categories``: empty if there are none, null if the request failed."""
+    """Each title's ``categories``: empty if there are none, null if the request failed."""
     return _per_title(responses, CATEGORIES, answers.category_list())
 
 
 def edit_counts(responses: DataFrame) -> DataFrame:
-    """``title``, ``outcome`` and the ``edits`` that one response lists; null if the request failed."""
+    """The ``edits`` that one response lists for each title; null if the request failed."""
     return _per_title(responses, REVISIONS, answers.edit_count())
 
 

@@ -33,7 +33,7 @@ def dump_title_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's views in the report period: 0 if nobody came, null if the request failed."""
     landed = read_table(spark, data_dir, "api_responses")
     dump = chunk_folder(spark, data_dir)
-    return insights.title_views(spark, dump, landed, REPORT_PERIOD, Output.scratch(spark)).drop("outcome")
+    return insights.title_views(spark, dump, landed, REPORT_PERIOD, Output.scratch(spark)).select("title", "views")
 
 
 DUMP_TITLE_PAGEVIEWS_SQL = f"""with {RECORDS}, {ANSWERS}
@@ -44,7 +44,7 @@ def dump_title_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's categories: empty if it has none, null if the request failed."""
     landed = read_table(spark, data_dir, "api_responses")
     dump = chunk_folder(spark, data_dir)
-    return insights.title_categories(spark, dump, landed, Output.scratch(spark)).drop("outcome")
+    return insights.title_categories(spark, dump, landed, Output.scratch(spark)).select("title", "categories")
 
 
 DUMP_TITLE_CATEGORIES_SQL = f"""with {RECORDS}, {ANSWERS}
@@ -54,7 +54,8 @@ select title, categories from records left join category_answers using (title)""
 def dump_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of revisions that the service lists for each record; null if the request failed."""
     landed = read_table(spark, data_dir, "api_responses")
-    return insights.title_edits(spark, chunk_folder(spark, data_dir), landed, Output.scratch(spark)).drop("outcome")
+    dump = chunk_folder(spark, data_dir)
+    return insights.title_edits(spark, dump, landed, Output.scratch(spark)).select("title", "edits")
 
 
 DUMP_TITLE_EDITS_SQL = f"""with {RECORDS}, {ANSWERS}

@@ -9,8 +9,14 @@ from tomelens.sources.schemas import TABLE_SCHEMAS
 from tomelens.storage import literal_path, read_parquet, require
 
 
+def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, in the schema of the named table."""
+    require(spark, path, f"table {name}")
+    return read_parquet(spark, TABLE_SCHEMAS[name], path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, TABLE_SCHEMAS[name], f"{data_dir}/{name}.parquet")
+    return read_rows(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def table_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:

@@ -17,9 +17,11 @@ from tomelens.storage import stage
 
 ANSWER_SCHEMA = "http_status int, body string, fetched_at timestamp"
 
+_MAX_WAIT_SECONDS = 300
+
 
 class Transport(Protocol):
-    # Answers are landed after about this many requests; None lands each try's answers at once.
+    # Answers are landed after at most this many requests; None lands each try's answers at once.
     batch_size: int | None
 
     def send(self, requests: DataFrame) -> DataFrame:
@@ -38,6 +40,7 @@ class HttpTransport:
 
     Paths are appended to ``metrics_url`` and queries to ``query_url``; both may hold ``{project}``.
     A task waits ``pause`` seconds before each first try, and twice as long before each further one.
+    It also waits as long as an answer's ``Retry-After`` header asks.
     """
 
     metrics_url: str
@@ -66,7 +69,10 @@ class HttpTransport:
             answer = session.get(base + request, headers={"User-Agent": self.agent}, timeout=self.timeout)
         except OSError:
             return None, None, pd.Timestamp.now("UTC")
-        return answer.status_code, answer.text, pd.Timestamp.now("UTC")
+        fetched_at = pd.Timestamp.now("UTC")
+        if (wait := answer.headers.get("Retry-After", "")).isdecimal():
+            time.sleep(min(int(wait), _MAX_WAIT_SECONDS))
+        return answer.status_code, answer.text, fetched_at
 
 
 class RecordedTransport:
