@@ -6,9 +6,11 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame
+from tomelens.operators import closure
 from tomelens.operators.overlap import overlapping_categories
-from tomelens.operators.traversal import follow_to_end, reachable, spread
+from tomelens.operators.traversal import follow_to_end, spread
+from tomelens.plans.graph import CATEGORY_TREE_VIEWS_SQL, category_tree_views
 
 EDGES = "source int, target int"
 
@@ -37,14 +39,37 @@ def test_labels_spread_by_majority(spark):
     assert_rows(found, spread_one_by_one(seeds, edges))
 
 
-def test_reachable_pairs_have_their_shortest_distance(spark):
+def reachable_one_by_one(edges):
+    return {(source, node) for source, target in edges for node, _, _ in spread_one_by_one([(target, "")], edges)}
+
+
+@pytest.fixture
+def merging_cycles(monkeypatch):
+    """Makes even a small graph count as having too many pairs."""
+    monkeypatch.setattr(closure, "FEW_PAIRS", 0)
+    monkeypatch.setattr(closure, "PAIRS_PER_EDGE", 1)
+
+
+def test_a_small_closure_lists_every_pair(spark):
     edges = random_edges(30, 50) | {(node, node + 1) for node in range(29, 50)}
-    expected = [
-        (start, node, wave + 1)
-        for start in range(50)
-        for node, _, wave in spread_one_by_one([(target, "") for source, target in edges if source == start], edges)
-    ]
-    assert_rows(reachable(frame(spark, EDGES, edges)), expected)
+    merged, pairs = closure.closure(frame(spark, EDGES, edges))
+    assert merged.isEmpty()
+    assert_rows(pairs, reachable_one_by_one(edges))
+
+
+def test_a_large_closure_merges_exactly_the_nodes_that_reach_each_other(spark, merging_cycles):
+    rings_in_a_row = {(40, 41), (41, 40), (41, 42), (42, 43), (43, 44), (44, 42), (44, 0), (45, 45)}
+    edges = random_edges(30, 70) | rings_in_a_row
+    truth = reachable_one_by_one(edges)
+    merged, pairs = closure.closure(frame(spark, EDGES, edges))
+    name = {node: node for node in range(46)} | dict(merged.collect())
+    for a, b in combinations(name, 2):
+        assert (name[a] == name[b]) == ({(a, b), (b, a)} <= truth)
+    assert_rows(pairs, {(name[source], name[target]) for source, target in truth})
+
+
+def test_tree_totals_are_the_same_with_cycles_merged(spark, odd_dir, merging_cycles):
+    assert_matches_sql(category_tree_views(spark, odd_dir), CATEGORY_TREE_VIEWS_SQL, odd_dir)
 
 
 def test_long_chains_are_followed_and_cycles_end(spark):

@@ -1,6 +1,10 @@
-"""Category suggestions for pages that the service has no categories for."""
+"""Category suggestions for pages that the service has no categories for.
 
-from pyspark.sql import DataFrame
+Two kinds of evidence are combined: the tags in a page's own text, and the categories of the
+pages that are most like it. Pages with equal vectors have one ``meaning`` and are handled once.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.functions.markup import category_tags
@@ -18,34 +22,36 @@ def _describe(pages: DataFrame, encoder: WordEncoder) -> DataFrame:
     return described.withColumn("meaning", F.when(has_direction("vector"), fingerprint("vector")))
 
 
-def _tag_evidence(known: DataFrame, wanting: DataFrame) -> DataFrame:
-    """A page's own tags, each as likely as tags turn out to be right on categorized pages."""
+def _tag_precision(known: DataFrame) -> Column:
+    """How often tags turn out to be right on categorized pages; one half if there are none."""
     right = F.coalesce(F.sum(F.array_size(F.array_intersect("tags", "categories"))), F.lit(0))
-    precision = known.agg((right + 1) / (F.coalesce(F.sum(F.array_size("tags")), F.lit(0)) + 2)).scalar()
-    return wanting.withColumn("chance", precision).select("id", "title", F.explode("tags").alias("category"), "chance")
+    return known.agg((right + 1) / (F.coalesce(F.sum(F.array_size("tags")), F.lit(0)) + 2)).scalar()
 
 
-def _neighbor_evidence(known: DataFrame, wanting: DataFrame, neighbors: int) -> DataFrame:
-    """The categories of the most similar categorized pages, by their similarity-weighted share among them."""
-    known, wanting = known.dropna(subset="meaning"), wanting.dropna(subset="meaning")
-    known = known.withColumnRenamed("meaning", "item")
-    wanting = wanting.withColumnRenamed("meaning", "query")
-    shares = (
-        known.select("item", F.explode("categories").alias("category"))
-        .groupBy("item", "category")
-        .agg(F.count("*").alias("members"))
-        .join(known.groupBy("item").count(), "item")
-        .select("item", "category", (F.col("members") / F.col("count")).alias("share"))
-    )
-    nearest = approximate_neighbors(
-        wanting.select("query", "vector").distinct(), known.select("item", "vector").distinct(), neighbors, recall=0.9
-    )
-    votes = (
+def _votes(known: DataFrame, wanting: DataFrame, neighbors: int) -> DataFrame:
+    """Per ``meaning`` and category, a ``vote``: its similarity-weighted share among the nearest categorized pages."""
+    known = known.dropna(subset="meaning").withColumnRenamed("meaning", "item")
+    queries = wanting.dropna(subset="meaning").selectExpr("meaning as query", "vector").distinct()
+    nearest = approximate_neighbors(queries, known.select("item", "vector").distinct(), neighbors, recall=0.9)
+    members = known.select("item", F.explode("categories").alias("category")).groupBy("item", "category").count()
+    shares = lookup(members, known.groupBy("item").agg(F.count("*").alias("pages")), "item", "inner")
+    return (
         lookup(nearest.where("similarity > 0"), shares, "item", "inner")
-        .groupBy("query", "category")
-        .agg((F.sum(F.col("similarity") * F.col("share")) / neighbors).alias("chance"))
+        .groupBy(F.col("query").alias("meaning"), "category")
+        .agg((F.sum(F.expr("similarity * count / pages")) / neighbors).alias("vote"))
+    )
+
+
+def _candidates(wanting: DataFrame, votes: DataFrame, count: int) -> DataFrame:
+    """Each page's tags and its ``count`` best-voted categories. No other category could outscore these."""
+    page = ("id", "title", "meaning")
+    best_voted = top_per_key(votes, ["meaning"], [F.desc("vote"), "category"], count)
+    return (
+        wanting.select(*page, F.explode("tags").alias("category"), F.lit(True).alias("tagged"))
+        .union(lookup(wanting, best_voted, "meaning", "inner").select(*page, "category", F.lit(False)))
+        .groupBy(*page, "category")
+        .agg(F.bool_or("tagged").alias("tagged"))
     )
-    return lookup(wanting, votes, "query", "inner").select("id", "title", "category", "chance")
 
 
 def suggest_categories(
@@ -58,11 +64,9 @@ def suggest_categories(
     """
     described = stage(lookup(_describe(pages, encoder), category_sets, "title"))
     known, wanting = described.dropna(subset="categories"), described.where(F.col("categories").isNull())
-    scores = (
-        _tag_evidence(known, wanting)
-        .union(_neighbor_evidence(known, wanting, neighbors))
-        .groupBy("id", "title", "category")
-        .agg((1 - F.product(1 - F.col("chance"))).alias("score"))
-    )
+    votes = stage(_votes(known, wanting, neighbors))
+    candidates = lookup(_candidates(wanting, votes, count), votes, ["meaning", "category"]).fillna(0, "vote")
+    doubt = (1 - F.col("vote")) * (1 - F.col("tagged").cast("int") * _tag_precision(known))
+    scores = candidates.withColumn("score", 1 - doubt)
     best = top_per_key(scores, ["id"], [F.desc("score"), "category"], count)
     return best.select("id", "title", "rank", "category", "score")

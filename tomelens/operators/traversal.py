@@ -41,27 +41,6 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         )
 
 
-def reachable(edges: DataFrame) -> DataFrame:
-    """All pairs joined by a path, with the ``distance`` of the shortest.
-
-    The length covered doubles with each step, and only pairs at exactly that distance are extended.
-    """
-    pairs, longest = stage_and_count(edges.distinct().withColumn("distance", F.lit(1)))
-    for step in count():
-        if not longest:
-            return pairs
-        covered = 2**step
-        first_legs = pairs.where(F.col("distance") == covered).select("source", F.col("target").alias("via"))
-        longer = lookup(first_legs, pairs.withColumnRenamed("source", "via"), "via", "inner")
-        merged = (
-            longer.select("source", "target", (F.col("distance") + covered).alias("distance"))
-            .unionByName(pairs)
-            .groupBy("source", "target")
-            .agg(F.min("distance").alias("distance"))
-        )
-        pairs, longest = stage_and_count(merged, F.col("distance") == 2 * covered)
-
-
 def follow_to_end(pointers: DataFrame) -> DataFrame:
     """Advance each ``source`` along its single outgoing edge until it has ``arrived``, counting ``hops``.
 

@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     "spark.sql.streaming.noDataMicroBatches.enabled": False,
 }
+_CHECK_SECONDS = 30
 
 
 def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
@@ -75,22 +76,27 @@ class StreamJob(ABC):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived, then stop. Rows lost to a watermark are an error."""
-        with _stream_settings(self.spark):
-            query = self.start(stream, availableNow=True)
-            query.awaitTermination()
-        lost = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-        if lost:
-            raise RuntimeError(f"{lost} row(s) were further out of order than {type(self).__name__} allows for")
+        """Process all that has arrived, then stop."""
+        self._run(stream, availableNow=True)
 
     def follow(self, stream: DataFrame, every: str) -> None:
         """Process what arrives at intervals such as ``5 minutes``, until the query is stopped."""
-        with _stream_settings(self.spark):
-            self.start(stream, processingTime=every).awaitTermination()
+        self._run(stream, processingTime=every)
 
     def table(self, name: str, schema: StructType | str, resolve: Resolve | None = None) -> MergeTable:
         return MergeTable(self.spark, f"{self.folder}/{name}", schema, resolve)
 
+    def _run(self, stream: DataFrame, **trigger: str | bool) -> None:
+        """Start the query and wait for its end. Rows lost to a watermark are an error."""
+        with _stream_settings(self.spark):
+            query, ended = self.start(stream, **trigger), False
+            while not ended:
+                ended = query.awaitTermination(_CHECK_SECONDS)
+                states = (state for batch in query.recentProgress for state in batch.stateOperators)
+                if any(state.numRowsDroppedByWatermark for state in states):
+                    query.stop()
+                    raise RuntimeError(f"rows were further out of order than {type(self).__name__} allows for")
+
     def _apply_and_clean_up(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):
             self.apply(batch, batch_no)
