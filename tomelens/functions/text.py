@@ -3,7 +3,6 @@
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 UNCATEGORIZED = "uncategorized"
 
@@ -20,7 +19,6 @@ def shorten(text: Column, width: int) -> Column:
     return F.when(F.length(text) > width, F.concat(F.substring(text, 1, width - 3), F.lit("..."))).otherwise(text)
 
 
-@F.arrow_udf(StringType())
 def _base36_to_hex(checksums: pa.Array) -> pa.Array:
     return pa.array([digits and f"{int(digits, 36):040x}" for digits in checksums.to_pylist()], pa.string())
 
@@ -30,7 +28,7 @@ def fits_checksum(text: Column, checksum: Column) -> Column:
 
     160 bits fit no Spark number, so the checksum is converted in Python. The text stays in the JVM.
     """
-    digest = _base36_to_hex(F.when(checksum.rlike(_CHECKSUM), checksum))
+    digest = F.arrow_udf(_base36_to_hex, "string")(F.when(checksum.rlike(_CHECKSUM), checksum))
     return F.coalesce(digest == F.sha1(text), F.lit(False))
 
 

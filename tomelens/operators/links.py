@@ -26,7 +26,7 @@ def missing_targets(pages: DataFrame) -> DataFrame:
     """Each ``title`` that is linked to but has no page, with the number of ``linking_pages``."""
     return (
         _with_targets(pages)
-        .select(F.explode("targets").alias("title"))
+        .select(F.explode_outer("targets").alias("title"))
         .where(F.col("title") != "")
         .groupBy("title")
         .agg(F.count("*").alias("linking_pages"))

@@ -1,7 +1,6 @@
 """A table of each page's newest revision, fed by arriving chunk files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tomelens.operators.pages import newest_revisions
@@ -23,10 +22,6 @@ class DumpIngest(StreamJob):
         self.pages = self.table("pages", StructType([*PAGE_SCHEMA, *POSITION_SCHEMA]), newest_revisions)
         self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        with packed_scans(self.spark):
-            return super().start(stream, **trigger)
-
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         found = records.parse_records(self.spark, batch, PAGE_SCHEMA, IdRule.PAGE_ID_REQUIRED)
         self.quarantine.add(records.broken(found), batch_no)
@@ -34,3 +29,7 @@ class DumpIngest(StreamJob):
 
     def result(self) -> DataFrame:
         return self.pages.read().select(*PAGE_SCHEMA.names)
+
+    def _run(self, stream: DataFrame, **trigger: str | bool) -> None:
+        with packed_scans(self.spark):
+            super()._run(stream, **trigger)
