@@ -71,7 +71,7 @@ def test_the_limit_is_lowered_only_for_small_inputs():
 def test_rechunked_pages_are_compressed_in_id_order_without_empty_chunks(spark, tmp_path):
     texts = {5: "last", 4: "x" * 25, 3: None, 2: "éé", 1: "ab"}
     stored = frame(spark, "dump_pages", [(page_id, "T", {"text": text}) for page_id, text in texts.items()] * 2)
-    rechunk(stored, Output(spark, str(tmp_path)), max_bytes=10)
+    rechunk(stored, Output(str(tmp_path)), max_bytes=10)
     found = {}
     for path in sorted(tmp_path.glob("chunks/*/*.zstd.parquet")):
         found.setdefault(path.parent.name, []).extend(pq.read_table(path)["id"].to_pylist())

@@ -5,8 +5,8 @@ import logging
 import pytest
 
 from tests import odd_tables
+from tests.fake_service import calls, scripted_transport
 from tests.support import assert_matches_sql, assert_rows, page_xml, write_dump
-from tests.test_fetch import calls, scripted_transport
 from tomelens.cli import commands, main
 from tomelens.plans import dump as dump_queries
 from tomelens.plans.pages import TITLE_COLLISIONS_SQL
@@ -75,10 +75,17 @@ def test_a_trial_run_fetches_only_its_titles_and_reports_the_skipped(spark, run,
     assert_rows(found, [("A", 200, "ok", 2, "false"), ("B", 404, "http_error", None, "true")])
 
 
-@pytest.mark.parametrize(("command", "shown"), [("land", "revision"), ("merge", "inserted"), ("audit", "cut_off")])
-def test_commands_on_a_dump_show_their_result(run, dump, out, capsys, command, shown):
-    assert run(command, dump, *([] if command == "audit" else [out])) == 0
-    assert shown in capsys.readouterr().out
+@pytest.mark.parametrize("command", ["land", "merge"])
+def test_a_stored_dump_can_be_saved_as_a_table_for_the_queries(run, tmp_path, out, capsys, command):
+    dump = write_dump(tmp_path / "dump", {1: page_xml(1, "Help:Contents")})
+    assert run(command, dump, out, "--save", tmp_path / "dump_pages.parquet") == 0
+    assert run("query", "namespace_profile", tmp_path) == 0
+    assert "Help|" in capsys.readouterr().out
+
+
+def test_the_audit_shows_cut_off_files_first(run, dump, capsys):
+    assert run("audit", dump, "--show", 2) == 0
+    assert capsys.readouterr().out.count("true") == 2
 
 
 @pytest.mark.parametrize(
@@ -104,8 +111,8 @@ def test_watching_an_empty_inbox_gives_an_empty_table(run, tmp_path, out, odd_di
 
 
 def test_a_query_can_be_saved(spark, run, out, odd_dir):
-    assert run("query", "title_collisions", odd_dir, "--output", out) == 0
-    assert_matches_sql(spark.read.parquet(f"{out}/title_collisions"), TITLE_COLLISIONS_SQL, odd_dir)
+    assert run("query", "title_collisions", odd_dir, "--save", out) == 0
+    assert_matches_sql(spark.read.parquet(str(out)), TITLE_COLLISIONS_SQL, odd_dir)
 
 
 def test_missing_inputs_and_options_are_explained(run, tmp_path, out, capsys):

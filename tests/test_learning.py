@@ -93,7 +93,7 @@ def test_transformer_scores_are_put_back_in_label_order(monkeypatch):
 def test_the_classifier_is_accurate_on_held_out_labels(request, spark, tmp_path, tables, least):
     data_dir = request.getfixturevalue(tables)
     examples, encoder = read_table(spark, data_dir, "labeled_titles"), word_encoder(spark, data_dir)
-    _, reported = train_classifier(examples, encoder, Output(spark, str(tmp_path)))
+    _, reported = train_classifier(examples, encoder, Output(str(tmp_path)))
     held_out = examples.where("held_out and label is not null").toPandas()
     model = load_classifier(spark, str(tmp_path), encoder)
     predicted = classifier.predict(titles_of(spark, set(held_out.title)), model).toPandas().set_index("title")
@@ -106,7 +106,7 @@ def test_the_classifier_ignores_held_out_labels_and_letter_case(spark, tmp_path,
     examples = [("music", "music", False)] * 2 + [("river", "geography", False), ("page", None, False)]
     examples += [("music", "law", True)] * 9
     labeled = frame(spark, "title string, label string, held_out boolean", examples)
-    model, accuracy = train_classifier(labeled, word_encoder(spark, odd_dir), Output(spark, str(tmp_path)))
+    model, accuracy = train_classifier(labeled, word_encoder(spark, odd_dir), Output(str(tmp_path)))
     found = classifier.predict(titles_of(spark, ["MUSIC", "River", "unknown"]), model)
     assert_rows(found.drop("score"), [("MUSIC", "music"), ("River", "geography"), ("unknown", "music")])
     assert accuracy == 0

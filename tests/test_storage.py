@@ -32,7 +32,7 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
 
 
 def test_an_earlier_result_stops_a_job(spark, tmp_path):
-    output = storage.Output(spark, str(tmp_path))
+    output = storage.Output(str(tmp_path))
     output.save("result", spark.range(1))
     with pytest.raises(FileExistsError):
         output.save("result", spark.range(2))

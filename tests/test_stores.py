@@ -81,14 +81,14 @@ def test_responses_may_be_merged_in_any_order_and_twice(spark, tmp_path, odd_dir
 def test_unreadable_responses_are_quarantined_with_their_body(spark, tmp_path):
     bodies = ('{"items":[]}', "{}", "<html>")
     landed = [(number, "pageviews", "A", None, 200, body, at("2025-01-01")) for number, body in enumerate(bodies)]
-    check_health(frame(spark, "api_responses", landed), Output(spark, str(tmp_path)))
+    check_health(frame(spark, "api_responses", landed), Output(str(tmp_path)))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
     assert_rows(quarantined.select("body", "outcome"), [("{}", "malformed"), ("<html>", "not_json")])
 
 
 def test_validation_separates_sound_pages_from_the_rest(spark, tmp_path):
     revision = {"timestamp": "2024-01-02T03:04:05Z", "text": "", "sha1": "phoiac9h4m842xq45sp7s6u21eteeq1"}
-    page_store.validate(frame(spark, "dump_pages", [(1, "A", revision), (2, " B", None)]), Output(spark, str(tmp_path)))
+    page_store.validate(frame(spark, "dump_pages", [(1, "A", revision), (2, " B", None)]), Output(str(tmp_path)))
     assert_rows(
         spark.read.parquet(str(tmp_path / "pages")).select("id", "verdict", F.unix_seconds("edited_at"), "problems"),
         [(1, "sound", 1_704_164_645, []), (2, "quarantined", None, ["padded_title", "missing_revision"])],

@@ -1,5 +1,7 @@
 """Streaming jobs under late rows, redeliveries and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from itertools import count
@@ -166,3 +168,24 @@ def test_reports_far_out_of_order_are_never_lost_in_silence(spark, tmp_path):
     assert [rows_of(next(results).select("reports")) for _ in range(2)] == [[(1,)], [(1,)]]
     with pytest.raises(RuntimeError, match="out of order"):
         next(results)
+
+
+def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path):
+    job, inbox = DailyViews(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    storage.make_folder(spark, inbox)
+    day, deadline = at("2024-12-01"), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.follow, stream_table(spark, inbox, "view_log"), "200 milliseconds")
+        try:
+            for log_id in range(2):
+                report = frame(spark, "view_log", [(log_id, "en", "A", None, None, day, 5, day)])
+                storage.append_parquet(report, inbox)
+                while job.totals.next_load() <= log_id:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+    assert_rows(job.result().select("views", "reports"), [(10, 2)])

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tomelens.cli.arguments import build_parser
 from tomelens.cli.commands import UsageError
 from tomelens.session import build_session
-from tomelens.storage import scratch_scope
+from tomelens.storage import save_new, scratch_scope
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -20,7 +20,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     session = spark or build_session(options.master)
     try:
         with scratch_scope(session):
-            options.run(session, options).show(options.show, truncate=not options.wide)
+            result = options.run(session, options)
+            if options.save:
+                result = save_new(result, options.save)
+            result.show(options.show, truncate=not options.wide)
     except (FileNotFoundError, FileExistsError, UsageError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -87,7 +87,6 @@ def _stream(parser: ArgumentParser) -> None:
 def _query(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=QUERIES, metavar="name")
     parser.add_argument("tables", help="folder of the stored tables")
-    parser.add_argument("--output", help="also write the result to OUTPUT/NAME")
     parser.epilog = "\n".join(f"{name:28} {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
 
 
@@ -122,6 +121,7 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for add_arguments in argument_groups:
             add_arguments(command)
+        command.add_argument("--save", metavar="PATH", help="also write the whole result as a new Parquet folder")
         command.add_argument("--show", type=int, default=10, help="rows of the result to print")
         command.add_argument("--wide", action="store_true", help="print long values in full")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")

@@ -47,13 +47,13 @@ class UsageError(Exception):
 def pages(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read a dump and write id, title and timestamp of its pages."""
     print(PAGE_SCHEMA.treeString())
-    output = Output(spark, options.output)
+    output = Output(options.output)
     return output.save("pages", core_table(spark, options.dump, output))
 
 
 def insights(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the title file, views, categories, edits and trends of a dump's titles, and a summary."""
-    output = Output(spark, options.output)
+    output = Output(options.output)
     chosen = [name for name in SWITCHES if getattr(options, name)] or list(SWITCHES)
     scope = Scope(
         views_project=options.views_project,
@@ -75,7 +75,7 @@ def half_year(spark: SparkSession, options: Namespace) -> DataFrame:
     scope = Scope(views_project=options.views_project, access=options.access, period=period)
     titles = _titles(spark, options)
     landed, _ = _responses(titles, options, scope, [PAGEVIEWS])
-    return total_half_year(titles, landed, options.as_of, Output(spark, options.output))
+    return total_half_year(titles, landed, options.as_of, Output(options.output))
 
 
 def split(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -100,24 +100,24 @@ def merge(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.start_from:
         store.reset(read_rows(spark, options.start_from, "dump_pages"))
     store.merge(options.dump)
-    return store.read().groupBy("outcome", "renamed").count()
+    return store.read()
 
 
 def validate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Divide a table of pages into sound and quarantined ones, and count the problems."""
-    problems = page_store.validate(read_rows(spark, options.table, "dump_pages"), Output(spark, options.output))
+    problems = page_store.validate(read_rows(spark, options.table, "dump_pages"), Output(options.output))
     return problems.groupBy("problem").count()
 
 
 def rechunk(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite a table of pages as id-ordered chunks of about equal size."""
     stored = read_rows(spark, options.table, "dump_pages")
-    return page_store.rechunk(stored, Output(spark, options.output), options.max_bytes).groupBy("chunk_id").count()
+    return page_store.rechunk(stored, Output(options.output), options.max_bytes).groupBy("chunk_id").count()
 
 
 def health(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the outcomes in a table of responses and quarantine the unreadable ones."""
-    output = Output(spark, options.output)
+    output = Output(options.output)
     return output.save("health", check_health(read_rows(spark, options.table, "api_responses"), output))
 
 
@@ -144,7 +144,7 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train a topic classifier on the hand-labeled titles and report its held-out accuracy."""
     tables = _needed(options, "tables")
     examples = read_table(spark, tables, "labeled_titles")
-    _, accuracy = labeling.train_classifier(examples, word_encoder(spark, tables), Output(spark, options.output))
+    _, accuracy = labeling.train_classifier(examples, word_encoder(spark, tables), Output(options.output))
     return spark.createDataFrame([(accuracy,)], "held_out_accuracy double")
 
 
@@ -160,8 +160,7 @@ def watch(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on the stored tables."""
-    result = QUERIES[options.name](spark, options.tables)
-    return Output(spark, options.output).save(options.name, result) if options.output else result
+    return QUERIES[options.name](spark, options.tables)
 
 
 def _needed(options: Namespace, name: str) -> str:
@@ -173,7 +172,7 @@ def _needed(options: Namespace, name: str) -> str:
 def _titles(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.limit:
         return dump_files.first_titles(spark, options.dump, options.limit)
-    return read_dump(spark, options.dump, Output(spark, options.output))
+    return read_dump(spark, options.dump, Output(options.output))
 
 
 def _transport(options: Namespace, endpoints: set[str]) -> HttpTransport:

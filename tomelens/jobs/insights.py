@@ -22,7 +22,7 @@ from tomelens.session import side_by_side
 from tomelens.sources import records
 from tomelens.sources.schemas import CORE_SCHEMA, TITLE_SCHEMA
 from tomelens.sources.text_files import read_titles, write_titles
-from tomelens.storage import Output
+from tomelens.storage import Output, require_new
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,8 @@ def total_half_year(titles: DataFrame, landed: DataFrame, as_of: date, output: O
 
 
 def _export(titles: DataFrame, output: Output) -> DataFrame:
-    folder = output.new_path("titles")
+    folder = output.path("titles")
+    require_new(titles.sparkSession, folder)
     write_titles(titles, folder)
     return read_titles(titles.sparkSession, folder)
 
@@ -133,7 +134,8 @@ def analyze_titles(
         "edits": lambda: save_facts("edits", responses.edit_counts(landed)),
         "trends": save_trends,
     }
-    results = side_by_side(output.spark, {name: step for name, step in steps.items() if getattr(analyses, name)})
+    chosen = {name: step for name, step in steps.items() if getattr(analyses, name)}
+    results = side_by_side(titles.sparkSession, chosen)
     results["summary"] = output.save("summary", _summarize(titles, results))
     return results
 

@@ -37,6 +37,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Stop with a readable error rather than replace an earlier result."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names in a folder; none if it is missing."""
     system, location = _locate(spark, folder)
@@ -115,6 +121,13 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
+def save_new(rows: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Write ``rows`` as a Parquet folder that doesn't exist yet, and return the written table."""
+    require_new(rows.sparkSession, path)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    return read_parquet(rows.sparkSession, rows.schema, path)
+
+
 def append_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").parquet(folder)
 
@@ -153,21 +166,15 @@ def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[D
 class Output:
     """The folder that takes a job's results, one subfolder each. An earlier result stops the job."""
 
-    spark: SparkSession
     folder: str
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Output":
-        return cls(spark, scratch_folder(spark, "output"))
+        return cls(scratch_folder(spark, "output"))
 
-    def new_path(self, name: str) -> str:
-        path = f"{self.folder}/{name}"
-        if exists(self.spark, path):
-            raise FileExistsError(f"{path} holds the result of an earlier run")
-        return path
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
         """Write ``rows`` as Parquet and return the written table."""
-        path = self.new_path(name)
-        rows.write.options(**options).parquet(path, partitionBy=partition_by)
-        return read_parquet(self.spark, rows.schema, path)
+        return save_new(rows, self.path(name), partition_by, **options)

@@ -1,6 +1,9 @@
 """Pages that are read and edited on the same day, fed by the live view and revision logs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens.functions.dates import utc_date
@@ -59,22 +62,22 @@ class ViewsWithEdits(StreamJob):
         self.activity = self.table("activity", _RESULT_SCHEMA, newest_load_wins("id", "activity_date"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        bounds = batch.agg(F.min("received_on"), F.max("received_on"), F.min("day"), F.max("day")).first()
-        seen = self.events.read(before=batch_no).where(F.col("received_on").between(*bounds[:2]))
+        received, days = batch.agg(*(F.array(F.min(name), F.max(name)) for name in ("received_on", "day"))).first()
+        seen = self.events.read(before=batch_no).where(F.col("received_on").between(*received))
         fresh = self.events.add(batch.distinct().join(seen, ["is_edit", "event_id"], "left_anti"), batch_no)
 
         edits = lookup(fresh.where("is_edit").drop("title"), self.titles, "page_id", "inner")
         amounts = fresh.where("not is_edit").unionByName(edits).select(*_DAY_KEY, "page_id", "amount")
         changed = self.totals.add(_sum_amounts(amounts), batch_no)
-        self.activity.add(self._pair_up(changed, F.col("day").between(*bounds[2:])), batch_no)
+
+        edited = stage(self._totals_for(changed, days).where("page_id is not null"))
+        viewed = self._totals_for(edited, days).where("page_id is null").selectExpr(*_DAY_KEY, "amount as views")
+        names = {"page_id": "id", "day": "activity_date", "amount": "edits"}
+        self.activity.add(lookup(edited, viewed, _DAY_KEY, "inner").withColumnsRenamed(names), batch_no)
 
     def result(self) -> DataFrame:
         return self.activity.read().drop(LOAD)
 
-    def _pair_up(self, changed: DataFrame, in_reach: Column) -> DataFrame:
-        """Edits and views of the pages whose title and day are among the ``changed`` totals."""
-        edited = self.totals.read().where(in_reach & F.col("page_id").isNotNull())
-        viewed = self.totals.read(only=edited.select(*_DAY_KEY).distinct()).where(in_reach & F.col("page_id").isNull())
-        touched = lookup(changed, viewed.select(*_DAY_KEY, F.col("amount").alias("views")), _DAY_KEY, "inner")
-        both = lookup(edited, touched.select(*_DAY_KEY, "views").distinct(), _DAY_KEY, "inner")
-        return both.selectExpr("page_id as id", "day as activity_date", "amount as edits", "views")
+    def _totals_for(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The totals with the title and day of one of ``rows``. The range of ``days`` lets the scan skip old files."""
+        return self.totals.read(only=rows.select(*_DAY_KEY).distinct()).where(F.col("day").between(*days))
