@@ -47,8 +47,7 @@ RULES = (
     Rule("stray marks", against="n_stray_marks > 0.2 * n_words", in_favor="n_stray_marks < 0.01 * n_words"),
     Rule("capitals", against="n_capital_runs > 0.5 * n_words"),
     Rule("word length", against="word_chars not between 3 * n_words and 10 * n_words"),
-    Rule("vocabulary", against="n_distinct_words < 2 * sqrt(n_words)"),
-    Rule("stop words", against="n_words >= 50 and n_stop_words < 2", in_favor="n_stop_words >= 4"),
+    Rule("stop words", against="n_stop_words + 1 < 0.04 * n_words", in_favor="n_stop_words > 0.1 * n_words"),
     Rule("sentences", against="n_ended_lines < 0.2 * n_lines", in_favor="n_ended_lines > 0.8 * n_lines"),
 )
 
@@ -68,28 +67,32 @@ def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(values), beside_equal)
 
 
-def _repeat_words(words: Column) -> Column:
+def _windows(words: Column) -> Column:
+    """Each run of ``_REPEAT_WINDOW`` words as one string."""
+    count = F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))
+    return F.arrays_zip(*(F.slice(words, step + 1, count) for step in range(_REPEAT_WINDOW))).cast("array<string>")
+
+
+def _repeat_words(windows: Column) -> Column:
     """The number of words inside windows that occur more than once.
 
-    Windows are first sorted as numbers, a hash above the position. Only those that share a hash are spelled out.
+    If there are any, windows are sorted as numbers, a hash above the position. Only those that share a
+    hash are then sorted as strings.
     """
 
-    def packed(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*(words[start + step] for step in range(_REPEAT_WINDOW))), 32) + start
-
     def spelled(number: Column) -> Column:
         start = number.bitwiseAND(2**32 - 1).cast("int")
-        window = F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ")
-        return F.struct(window.alias("window"), start.alias("start"))
+        return F.struct(windows[start].alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), packed)
-    suspects = _twins(windows, lambda number: F.shiftright(number, 32))
+    numbers = F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), 32) + start)
+    suspects = _twins(numbers, lambda number: F.shiftright(number, 32))
     repeated = _twins(F.transform(suspects, spelled), lambda suspect: suspect["window"])
-    return F.when(F.size(words) > _REPEAT_WINDOW, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -100,11 +103,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeat_words(words),
+        "n_repeat_words": _repeat_words(F.col("windows")),
         "n_lines": F.size(lines),
         "n_ended_lines": F.size(F.filter(lines, lambda line: line.rlike(r"(?s)\A.*+(?<=[.!?][\"')\s]{0,3})"))),
-        "n_distinct_words": F.size("vocabulary"),
-        "n_stop_words": F.size(F.filter("vocabulary", lambda word: word.isin(*STOP_WORDS))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*STOP_WORDS))),
         "n_capital_runs": F.regexp_count(text, F.lit("[A-Z]{2,}")),
         "n_stray_marks": F.regexp_count(text, F.lit(r"\p{Punct}(?:\p{Punct}++|(?<!\S.)(?!\S))")),
     }
@@ -112,7 +114,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         docs.select(text_key(), F.coalesce(text, F.lit("")).alias("text"))
         .withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
-        .withColumn("vocabulary", F.array_distinct(words))
+        .withColumn("windows", _windows(words))
         .select(KEY, *(value.cast("bigint").alias(name) for name, value in measures.items()))
     )
 

@@ -19,16 +19,26 @@ from tomelens.llm.training import SampleLimit, descend, draw_examples, sigmoid
 from tomelens.llm.words import ALPHANUMERIC_LOWER, Words, owners_of, per_text, slices
 
 TOXIC_LIMIT = SampleLimit(texts=5_000, total_bytes=16 * 2**20)
-UNLABELED_LIMIT = SampleLimit(texts=15_000, total_bytes=48 * 2**20)
+UNLABELED_LIMIT = SampleLimit(texts=15_000)
 
 _TRAINING_STEPS = 400
+_STEM_BYTES = 6
 
 
-def _presence(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _cues(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts and, to cover inflected forms, their first bytes; and the text that each is from."""
+    words = Words.split(texts, ALPHANUMERIC_LOWER)
+    owners, longer = owners_of(words.bounds), np.diff(raw_bytes(words.values)[1]) > _STEM_BYTES
+    stems = pc.binary_slice(words.values.filter(longer), 0, _STEM_BYTES)
+    return pa.concat_arrays([words.values, stems]), np.append(owners, owners[longer])
+
+
+def _presence(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and a word of the vocabulary in it, as two arrays of indexes."""
-    known = pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy()
-    found = known >= 0
-    return np.divmod(np.unique(owners_of(words.bounds)[found] * len(vocabulary) + known[found]), len(vocabulary) or 1)
+    cues, owners = _cues(texts)
+    known = pc.index_in(cues, vocabulary).fill_null(-1).to_numpy()
+    pairs = np.sort((owners << 32 | known)[known >= 0])
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
 
 
 @dataclass(frozen=True)
@@ -41,11 +51,8 @@ class _Sample:
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: pa.Array) -> "_Sample":
-        parts = [
-            np.add(_presence(Words.split(texts[rows], ALPHANUMERIC_LOWER), vocabulary), [[rows.start], [0]])
-            for rows in slices(texts)
-        ]
-        return cls(len(texts), *np.concatenate(parts, axis=1, dtype=np.int32))
+        parts = [np.add(_presence(texts[at], vocabulary), [[at.start], [0]], dtype=np.int32) for at in slices(texts)]
+        return cls(len(texts), *np.concatenate(parts, axis=1))
 
     def only(self, chosen: np.ndarray) -> "_Sample":
         """The same for the part of the vocabulary at the sorted indexes ``chosen``."""
@@ -118,8 +125,7 @@ def fit_toxicity_model(
     if not len(toxic_texts) or not len(other_texts):
         return ToxicityModel(pa.array([], pa.large_binary()), np.log([prior / (1 - prior)]))
 
-    per_slice = [Words.split(toxic_texts[rows], ALPHANUMERIC_LOWER).values.unique() for rows in slices(toxic_texts)]
-    vocabulary = pa.chunked_array(per_slice).unique()
+    vocabulary = pa.chunked_array(_cues(toxic_texts[rows])[0].unique() for rows in slices(toxic_texts)).unique()
     toxic, unlabeled = _Sample.of(toxic_texts, vocabulary), _Sample.of(other_texts, vocabulary)
     chosen = _telling_words(toxic, unlabeled, len(vocabulary), prior, max_words)
     weights = _minimise_risk(toxic.only(chosen), unlabeled.only(chosen), len(chosen), prior)
