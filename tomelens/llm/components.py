@@ -1,0 +1,39 @@
+"""Connected components by contraction, in a number of rounds that grows with the logarithm of their size."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tomelens.operators.relational import lookup
+from tomelens.operators.traversal import follow_to_end
+from tomelens.storage import stage_and_count
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from the larger node to the smaller."""
+    ordered = edges.select(F.greatest(*edges.columns).alias("source"), F.least(*edges.columns).alias("target"))
+    return ordered.where("source != target").distinct()
+
+
+def _roots(forest: DataFrame) -> DataFrame:
+    """Point every ``source`` at the root of its tree."""
+    inner = forest.select(F.col("source").alias("target"), F.lit(False).alias("arrived"))
+    return follow_to_end(lookup(forest, inner, "target").fillna(True, "arrived")).select("source", "target")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for the other nodes of a two-column edge list.
+
+    In each round every node joins its smallest neighbor, and each resulting tree becomes one node.
+    """
+    edges, remaining = stage_and_count(_downward(edges))
+    rounds = []
+    while remaining:
+        merged = _roots(edges.groupBy("source").agg(F.min("target").alias("target")))
+        rounds.append(merged)
+        for end in ("source", "target"):
+            edges = edges.join(merged.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+        edges, remaining = stage_and_count(_downward(edges))
+    forest = reduce(DataFrame.union, rounds, edges)
+    return (_roots(forest) if len(rounds) > 1 else forest).toDF("node", "root")

@@ -6,8 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens import storage
-from tomelens.llm import decontamination, licenses, line_quality, mixing, quality_rules, token_counts, toxicity
-from tomelens.llm.frames import covered
+from tomelens.llm import (
+    decontamination,
+    licenses,
+    line_quality,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    repeats,
+    token_counts,
+    toxicity,
+)
+from tomelens.llm.frames import covered, text_bytes
 from tomelens.llm.license_templates import MENTIONS, NOTICES
 from tomelens.llm.training import held_out
 
@@ -57,6 +67,23 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.length(text_bytes()).cast("bigint").alias("n_bytes"),
+        covered(F.col("removed_spans")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document under links of Jaccard similarity 0.8 between sets of five-word shingles."""
+    grouped = near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """The tokens of each document. The vocabulary defaults to one in the folder that ``TOKENIZER_DIR`` names."""
     vocabulary = token_counts.read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
