@@ -74,7 +74,8 @@ def rows():
         *(edited(rng, chain[0], n_edits) for n_edits in range(8)),
         *(f"{prose(rng, n_words)} {footer}" for n_words in range(1, 20)),
         *(long_text, edited(rng, long_text, 50), chain[3].upper()),
-        *("a b c d e f g h", "a b c d e f g h i", "a b c d e f g", "two words", "TWO\nwords", "two words more", "É", "é"),
+        *("a b c d e f g h", "a b c d e f g h i", "a b c d e f g"),
+        *("two words", "TWO\nwords", "two words more", "É", "é"),
     ]
     rng.shuffle(texts)
     return [*enumerate(texts), *odd_rows()]
@@ -85,11 +86,11 @@ def test_groups_match_brute_force(spark, rows):
     roots = brute_force.components(len(rows), brute_force.links(sets))
     found = in_place_order(near_duplicates.group_near_duplicates(documents(spark, rows)))
 
-    assert len(found) == len(rows)
+    assert [row.copies for row in found] == ["own"] * len(rows)
     for row, own, root in zip(found, sets, roots):
         ids = [doc_id for (doc_id, _), other in zip(rows, roots) if other == root]
         smallest = min(set(ids) - {None}, default=None)
-        assert (row.n_shingles, row.component_id, row.component_size, row.copies) == (len(own), smallest, len(ids), "own")
+        assert (row.n_shingles, row.component_id, row.component_size) == (len(own), smallest, len(ids))
 
 
 def test_one_row_of_each_group_stays(spark, rows):

@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = _roots(edges.groupBy("source").agg(F.min("target").alias("target")))
         rounds.append(merged)
         for end in ("source", "target"):
-            edges = edges.join(merged.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+            edges = edges.join(merged.toDF(end, "root"), end, "left")
+            edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
         edges, remaining = stage_and_count(_downward(edges))
     forest = reduce(DataFrame.union, rounds, edges)
     return (_roots(forest) if len(rounds) > 1 else forest).toDF("node", "root")

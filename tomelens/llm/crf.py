@@ -33,7 +33,9 @@ def _followers(bounds: np.ndarray) -> np.ndarray:
     return np.delete(np.arange(bounds[-1]), bounds[:-1])
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The marginal of label 1 at each item, and the 2 x 2 marginals of each pair of neighbors."""
     forward = evidence + _messages(evidence, transitions, bounds)
     backward = evidence + _messages(evidence[::-1], transitions.T, bounds[-1] - bounds[::-1])[::-1]

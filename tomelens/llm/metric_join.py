@@ -98,7 +98,9 @@ def _join_region(members: pa.Table, threshold: Fraction, spanning: bool) -> pa.T
     return pa.table({"left": members["node"].take(left), "right": members["node"].take(right)})
 
 
-def join_regions(regions: DataFrame, threshold: Fraction, spanning: bool, region_bytes: int = REGION_BYTES) -> DataFrame:
+def join_regions(
+    regions: DataFrame, threshold: Fraction, spanning: bool, region_bytes: int = REGION_BYTES
+) -> DataFrame:
     """The links (``left``, ``right``) between the nodes of each region, some of them more than once.
 
     With ``spanning``, the edges connect exactly what the links connect, but are about as few as the nodes.

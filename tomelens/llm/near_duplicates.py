@@ -36,7 +36,9 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, region_by
     texts, edges = _join(docs, shingle_words, threshold, region_bytes, spanning=True)
     rooted = texts.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stage(rooted.select(KEY, "n_shingles", "root", "first_id", "copies"))
-    totals = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size"))
+    totals = rooted.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
+    )
     return lookup(rooted, totals, "root", "inner").drop("first_id", "copies")
 
 
@@ -59,7 +61,7 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, region_bytes: int = REGION_BYTES
 ) -> DataFrame:
-    """One row of each component, with its columns unchanged: that of the smallest id, and among those of the smallest text."""
+    """One unchanged row of each component: that of the smallest id, and among those of the smallest text."""
     name = spare_name(docs, "component")
     component = F.col(name)
     shared = _components(docs, shingle_words, threshold, region_bytes).where("n_shingles > 0 and component_size > 1")

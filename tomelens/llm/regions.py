@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.llm.frames import KEY, stage, text_bytes, text_key
-from tomelens.llm.words import SPACED_LOWER, Words, as_lists, bounds_of, owners_of, raw_bytes, sliced
+from tomelens.llm.words import SPACED_LOWER, Words, bounds_of, owners_of, raw_bytes, sliced
 from tomelens.operators.relational import lookup
 from tomelens.session import parallelism
 from tomelens.storage import save_and_measure
@@ -30,6 +30,9 @@ _BLOCK_BYTES = 4 * 2**20
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _TALLY = "block bigint, bucket bigint, tokens binary, counts binary"
 _PASSED_ON = (KEY, "node", "first_id", "copies")
+_PROFILE = pa.struct(
+    {"shingles": pa.binary(), "novelty": pa.float64(), "rarest": pa.list_(pa.int64()), "n_nominating": pa.int64()}
+)
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -122,12 +125,7 @@ def _profile_block(texts: pa.Table, shared: pa.Table, width: int, n_buckets: int
         }
 
     n_own = np.diff(bounds_of(counts == 1)[bounds])
-    profiles = pa.array(
-        list(map(profile, bounds[:-1].tolist(), bounds[1:].tolist(), n_own.tolist())),
-        pa.struct(
-            {"shingles": pa.binary(), "novelty": pa.float64(), "rarest": pa.list_(pa.int64()), "n_nominating": pa.int64()}
-        ),
-    )
+    profiles = pa.array(list(map(profile, bounds[:-1].tolist(), bounds[1:].tolist(), n_own.tolist())), _PROFILE)
     return texts.select(_PASSED_ON).append_column("n_shingles", [np.diff(bounds)]).append_column("profile", profiles)
 
 
@@ -146,7 +144,9 @@ def profile_texts(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
         "profile struct<shingles:binary,novelty:double,rarest:array<bigint>,n_nominating:bigint>"
     )
     blocks = texts.groupBy("block").cogroup(shared.groupBy("block"))
-    return stage(blocks.applyInArrow(lambda own, counted: _profile_block(own, counted, width, n_buckets, threshold), schema))
+    return stage(
+        blocks.applyInArrow(lambda own, counted: _profile_block(own, counted, width, n_buckets, threshold), schema)
+    )
 
 
 def first_regions(profiles: DataFrame) -> DataFrame:
@@ -160,4 +160,5 @@ def first_regions(profiles: DataFrame) -> DataFrame:
         .where("holders > 1 and region is not null")
     )
     memberships = lookup(holders, pivots, "shingle", "inner").select("region", "node").distinct()
-    return memberships.join(profiles.where("profile is not null").select("node", "profile.shingles", "profile.novelty"), "node")
+    sets = profiles.where("profile is not null").select("node", "profile.shingles", "profile.novelty")
+    return memberships.join(sets, "node")

@@ -94,7 +94,8 @@ def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
 
 def _indexed_repeats(pieces: DataFrame, window: int, n_buckets: int) -> DataFrame:
     shard_schema = (
-        "bucket bigint, preceding binary, whole array<int>, pieces array<struct<piece:binary,size:bigint,copies:bigint>>"
+        "bucket bigint, preceding binary, whole array<int>, "
+        "pieces array<struct<piece:binary,size:bigint,copies:bigint>>"
     )
     return (
         pieces.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(n_buckets)))

@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 from tomelens.llm.frames import with_fields
 from tomelens.llm.training import SampleLimit, descend, draw_examples, sigmoid
-from tomelens.llm.words import ALPHANUMERIC_LOWER, Words, owners_of, per_text, slices
+from tomelens.llm.words import ALPHANUMERIC_LOWER, Words, owners_of, per_text, raw_bytes, slices
 
 TOXIC_LIMIT = SampleLimit(texts=5_000, total_bytes=16 * 2**20)
 UNLABELED_LIMIT = SampleLimit(texts=15_000)
 
 _TRAINING_STEPS = 400
 _STEM_BYTES = 6
+_MIN_PRECISION = 0.4
+_MIN_SURPRISE = 0.8
+_SHRINKAGE = 0.003
+# A lower intercept would fit texts with many telling words just as well, and miss those with one.
+_LOWEST_INTERCEPT = -2.5
 
 
 def _cues(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -81,21 +86,22 @@ def _telling_words(toxic: _Sample, unlabeled: _Sample, n_words: int, prior: floa
     seen = in_toxic + at_large
     surprise = 2 * np.sqrt(seen) * (np.arcsin(np.sqrt(in_toxic / (seen + 1))) - np.arcsin(np.sqrt(share)))
     precision = prior * (in_toxic / toxic.size) / ((at_large + 1) / unlabeled.size)
-    telling = np.flatnonzero((precision > 0.4) & (surprise > 0.7 * np.sqrt(np.log(n_words + 1))))
+    telling = np.flatnonzero((precision > _MIN_PRECISION) & (surprise > _MIN_SURPRISE * np.sqrt(np.log(n_words + 1))))
     return np.sort(telling[np.argsort(-surprise[telling], kind="stable")[:max_words]])
 
 
 def _minimise_risk(toxic: _Sample, unlabeled: _Sample, n_words: int, prior: float) -> np.ndarray:
     """Weights under which a word can only add to the score, so that harmless padding hides nothing."""
-    sparsity = np.append(np.full(n_words, 0.1 * prior / toxic.size), 0)
+    shrinkage = np.append(np.full(n_words, _SHRINKAGE * prior / toxic.size), 0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         (on_toxic, toxic_slope), (on_all, all_slope) = toxic.mean_score(weights), unlabeled.mean_score(weights)
         harmless_slope = all_slope - prior * toxic_slope if on_all > prior * on_toxic else 0
-        return harmless_slope - prior * toxic_slope + sparsity
+        return harmless_slope - prior * toxic_slope + shrinkage * weights
 
     start = np.append(np.zeros(n_words), np.log(prior / (1 - prior)))
-    return descend(gradient, start, _TRAINING_STEPS, rate=0.2, floor=np.append(np.zeros(n_words), start[-1] - 2))
+    floor = np.append(np.zeros(n_words), min(start[-1], _LOWEST_INTERCEPT))
+    return descend(gradient, start, _TRAINING_STEPS, rate=0.2, floor=floor)
 
 
 @dataclass(frozen=True)

@@ -94,12 +94,12 @@ def _leaves(sets: Sets, n_home: int, threshold: Fraction) -> Iterator[tuple[np.n
     pending = [(np.arange(len(sets)), n_home)]
     while pending:
         members, n_home = pending.pop()
-        if len(members) > _LEAF_SETS:
+        if n_home and len(members) > _LEAF_SETS:
             candidates = np.arange(0, len(members), -(-len(members) // PIVOT_CANDIDATES))
             distances, _ = sets.take(members[candidates]).compare(sets.take(members), threshold)
             homes, guests = cells(distances, distances[:, candidates], threshold)
             if homes.sum(axis=1) @ (homes | guests).sum(axis=1) < 0.9 * n_home * len(members):
-                pending += [(np.append(members[at], members[by]), at.sum()) for at, by in zip(homes, guests) if at.any()]
+                pending += [(np.append(members[at], members[by]), at.sum()) for at, by in zip(homes, guests)]
                 continue
         yield members, n_home
 
