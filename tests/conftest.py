@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
+from tests.support import settings
 from tomelens.session import build_session
 from tomelens.sources import pieces
 
@@ -27,19 +28,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +64,13 @@ def both_readers(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch
     """Runs a test a second time with every dump file counting as large."""
     if request.param == "read in splits":
         monkeypatch.setattr(pieces, "WHOLE_FILE_BYTES", 0)
+
+
+@pytest.fixture
+def plan_of(spark, capsys):
+    def explain(rows):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 2_000}):
+            rows.explain()
+        return capsys.readouterr().out
+
+    return explain

@@ -12,7 +12,9 @@ from tests import odd_tables
 from tests.support import assert_rows, frame, page_xml, settings, write_dump
 from tomelens.jobs.dump_files import split_dump
 from tomelens.jobs.page_store import rechunk
-from tomelens.operators.chunking import chunk_limit, fill_chunks
+from tomelens.operators.chunking import assign_chunks, chunk_limit, fill_chunks, place_pages
+from tomelens.sources.pieces import WHOLE_FILE_BYTES
+from tomelens.sources.units import DumpUnits
 from tomelens.storage import Output
 
 
@@ -56,6 +58,35 @@ def test_a_large_file_is_split_by_many_tasks(spark, tmp_path):
     assert_split(tmp_path / "chunks", [text], 250_000)
 
 
+def test_a_large_file_keeps_its_byte_order_mark_and_a_final_lone_tag(spark, tmp_path):
+    random = Random(1)
+    pages = (page_xml(number, "T", text=random.randbytes(1_500).hex()) for number in range(400))
+    text = "\n".join(("\ufeff<pages>", *pages, "</page>"))
+    dump = tmp_path / "100% [part] 1.xml-p1p400.bz2"
+    assert dump.write_bytes(bz2.compress(text.encode(), 1)) > WHOLE_FILE_BYTES
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200_000}):
+        chunks = split_dump(spark, str(dump), str(tmp_path / "chunks"), 250_000)
+    assert_split(tmp_path / "chunks", [text], 250_000)
+    assert sum(chunk.units for chunk in chunks.collect()) == 401
+
+
+def test_every_way_of_starting_and_ending_a_file(spark, tmp_path, both_readers):
+    ends = ("", "\n", " x", "\n</page>", "\n</pages>\n", "\n</pages>\n</page>", "</page>", "\n<page>", " </page")
+    texts = [f"{start}</page>{end}" for start in ("", "\ufeff", "\ufeff\ufeff<page>\n") for end in ends] + ["\ufeff"]
+    split_dump(spark, write_dump(tmp_path / "dump", dict(enumerate(texts))), str(tmp_path / "chunks"), 30)
+    assert_split(tmp_path / "chunks", texts, 30)
+
+
+def test_texts_reach_their_chunk_with_one_shuffle(spark, tmp_path, plan_of):
+    stored = frame(spark, "dump_pages", [(1, "T", {"text": "a"})] * 10_001 + [(2, "T", {"text": "b"})] * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        units = DumpUnits(spark, write_dump(tmp_path, {1: page_xml(1, "A")}))
+        before_writing = units.texts(assign_chunks(units.fragments, *fill_chunks(units.ends, 100)))
+        assert "- Exchange" not in plan_of(before_writing)
+        assert plan_of(place_pages(stored.where("id = 2"), 10)).count("- Exchange") == 1
+    assert_rows(place_pages(stored, 1).select("id", "revision.text", "chunk_id"), [(1, "a", 1), (2, "b", 2)])
+
+
 def test_existing_chunk_files_are_left_alone(spark, tmp_path):
     dump = write_dump(tmp_path, {1: page_xml(1, "A")})
     with pytest.raises(FileExistsError):

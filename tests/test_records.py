@@ -105,6 +105,18 @@ def test_first_titles_follow_chunk_numbers_past_empty_files(spark, tmp_path):
     assert_rows(first_titles(spark, write_dump(tmp_path, chunks), 3), [(1, "A"), (2, None), (3, "C")])
 
 
+def test_a_named_file_is_read_whatever_it_is_called(spark, tmp_path, both_readers):
+    text = (page_xml(1, "A") + page_xml(2, "B")).encode()
+    for name, content in {"part1.xml-p1p2.bz2": bz2.compress(text), "pages.txt": text}.items():
+        (tmp_path / name).write_bytes(content)
+        assert_rows(first_titles(spark, str(tmp_path / name)), [(1, "A"), (2, "B")])
+    assert_rows(records.read_records(spark, str(tmp_path)).select("file"), [("part1.xml-p1p2.bz2",)] * 2)
+
+    (tmp_path / "_hidden.xml").write_bytes(text)
+    with pytest.raises(ValueError, match="_hidden.xml"):
+        records.read_records(spark, str(tmp_path / "_hidden.xml"))
+
+
 def test_a_missing_dump_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="dump not found"):
         records.read_records(spark, str(tmp_path / "missing"))

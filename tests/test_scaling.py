@@ -12,16 +12,6 @@ from tomelens.operators.running import BLOCK, after_each_row, before_each_row, i
 from tomelens.plans.catalog import QUERIES, equivalent_sql
 
 
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explain(rows):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": 2_000}):
-            rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def many_blocks(spark):
     """Keeps Spark from packing a small input into a single block."""

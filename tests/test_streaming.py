@@ -1,5 +1,6 @@
 """Streaming jobs under late rows, redeliveries and restarts."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -22,7 +23,7 @@ from tomelens.sources.tables import stream_table, table_reader
 from tomelens.sources.text_files import stream_titles, write_titles
 from tomelens.streaming import labeling
 from tomelens.streaming.activity import ViewsWithEdits, combine_logs
-from tomelens.streaming.backfill import Feed
+from tomelens.streaming.backfill import Feed, release
 from tomelens.streaming.daily_views import DailyViews
 from tomelens.streaming.dump_ingest import DumpIngest
 from tomelens.streaming.edit_bursts import EditBursts
@@ -64,7 +65,7 @@ def run_with_a_stop(monkeypatch):
     return run
 
 
-def shuffled(rows, deliver=storage.append_parquet):
+def shuffled(rows, deliver=release):
     """A feed in random order, in which even the copies of a row arrive at different times."""
     return Feed.of(storage.stage(rows.withColumn("turn", F.rand(1) * 10**6)), "turn", deliver)
 
@@ -135,7 +136,7 @@ def test_title_labeling(spark, tmp_path, odd_dir, table, run_with_a_stop):
 def results_after_each(spark, job, name, batches):
     inbox = storage.scratch_folder(spark, "inbox")
     for rows in batches:
-        storage.append_parquet(frame(spark, name, rows), inbox)
+        frame(spark, name, rows).write.parquet(inbox, mode="append")
         job.catch_up(stream_table(spark, inbox, name))
         yield job.result()
 
@@ -159,15 +160,31 @@ def test_a_late_revision_joins_two_bursts(spark, tmp_path):
     assert [rows_of(result.select("edits")) for result in results] == [[(3,), (3,)], [(7,)]]
 
 
-def test_reports_far_out_of_order_are_never_lost_in_silence(spark, tmp_path):
+def test_a_report_from_a_much_older_file_counts_exactly_once(spark, tmp_path, plan_of):
     def report(log_id, day):
         return [(log_id, "en", "A", None, None, at(day), 1, at(day))]
 
-    batches = [report(1, "2024-12-20"), report(1, "2024-12-20"), report(2, "2024-12-01")]
-    results = results_after_each(spark, DailyViews(spark, str(tmp_path)), "view_log", batches)
-    assert [rows_of(next(results).select("reports")) for _ in range(2)] == [[(1,)], [(1,)]]
-    with pytest.raises(RuntimeError, match="out of order"):
-        next(results)
+    recent, old = report(1, "2024-12-20"), report(2, "2024-10-01")
+    job = DailyViews(spark, str(tmp_path))
+    results = results_after_each(spark, job, "view_log", [recent, old, old + recent])
+    assert [rows_of(result.select("reports")) for result in results] == [[(1,)], [(1,), (1,)], [(1,), (1,)]]
+
+    state = job.seen.read(days=[date(2024, 10, 1)])
+    assert re.search(r"PartitionFilters: \[[^\]]*202410", plan_of(state))
+    assert all("202410" in file for file in state.inputFiles())
+
+
+def test_a_backfill_reads_its_source_twice_for_any_number_of_deliveries(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    portions = Feed.of(spark.range(120).mapInArrow(counted, "id bigint"), "id").portions(12)
+    assert [row.id for portion in portions for row in sorted(portion.collect())] == list(range(120))
+    assert rows_read.value == 240
 
 
 def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path):
@@ -179,7 +196,7 @@ def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path):
         try:
             for log_id in range(2):
                 report = frame(spark, "view_log", [(log_id, "en", "A", None, None, day, 5, day)])
-                storage.append_parquet(report, inbox)
+                report.write.parquet(inbox, mode="append")
                 while job.totals.next_load() <= log_id:
                     assert time.monotonic() < deadline and not running.done()
                     time.sleep(0.2)

@@ -12,8 +12,15 @@ def test_title_files_keep_everything_but_nulls_and_line_breaks(spark, tmp_path):
     assert_rows(read_titles(spark, str(tmp_path)), [(title,) for title in (*TITLES, "a  b")])
 
 
+@pytest.mark.parametrize("parts", [1, 2, 9])
+def test_a_title_may_start_like_a_byte_order_mark(spark, tmp_path, parts):
+    titles = [("\ufeffA",), ("A",), ("\ufeff",), ("\ufeff\ufeffB",)]
+    write_titles(frame(spark, "title string", [(None,), *titles]).repartition(parts), str(tmp_path))
+    assert_rows(read_titles(spark, str(tmp_path)), titles)
+
+
 def test_the_labeled_csv_reads_back_exactly(spark, tmp_path):
-    titles = (*filter(None, TITLES), '"', '""', '\\"', "\\\\", '"||"', "|", "x" * 100_000)
+    titles = (*filter(None, TITLES), '"', '""', '\\"', "\\\\", '"||"', "|", "\ufeffA", "x" * 100_000)
     rows = [(title, "art (0.50)") for title in titles] + [("title", "category")]
     write_labeled(frame(spark, LABELED_SCHEMA, rows), str(tmp_path))
     assert_rows(read_labeled(spark, str(tmp_path)), rows)

@@ -18,7 +18,7 @@ from tomelens.sources.units import DumpUnits
 def split_dump(
     spark: SparkSession, dump: str, folder: str, max_bytes: int = CHUNK_BYTES, min_chunks: int = 1
 ) -> DataFrame:
-    """Split a ``*.xml.bz2`` file, or a folder of them, into ``chunk-<n>.xml.bz2`` files and describe those.
+    """Split a dump file, or a folder of them, into ``chunk-<n>.xml.bz2`` files and describe those.
 
     Order is kept and no page is cut. A chunk closes with the page that takes it to ``max_bytes``
     uncompressed, or to a smaller limit that yields about ``min_chunks`` chunks. ``folder`` must
@@ -28,8 +28,7 @@ def split_dump(
         raise FileExistsError(f"{folder} already holds chunk files")
     units = DumpUnits(spark, dump)
     chunks, limit = chunking.fill_chunks(units.ends, max_bytes, min_chunks)
-    fragments = chunking.assign_chunks(units.fragments, chunks, limit)
-    write_chunk_files(units.with_text(fragments).withColumnRenamed("chunk_id", "chunk_no"), folder)
+    write_chunk_files(units.texts(chunking.assign_chunks(units.fragments, chunks, limit)), folder)
     return chunks.select(
         "chunk_id",
         F.format_string(FILE_NAME, "chunk_id").alias("file_name"),

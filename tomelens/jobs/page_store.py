@@ -77,10 +77,5 @@ def validate(stored: DataFrame, output: Output) -> DataFrame:
 
 
 def rechunk(stored: DataFrame, output: Output, max_bytes: int = CHUNK_BYTES, min_chunks: int = 1) -> DataFrame:
-    """Rewrite the pages to ``chunks/chunk_id=<n>``, compressed and in id order, and return the written table.
-
-    Tasks take ranges of ids, not whole chunks, as a chunk may hold any number of empty pages.
-    """
-    placed = stored.dropDuplicates(["id"]).join(chunking.page_layout(stored, max_bytes, min_chunks), "id")
-    ordered = placed.repartitionByRange("id").sortWithinPartitions("chunk_id", "id")
-    return output.save("chunks", ordered, "chunk_id", compression="zstd")
+    """Rewrite the pages to ``chunks/chunk_id=<n>``, compressed and in id order, and return the written table."""
+    return output.save("chunks", chunking.place_pages(stored, max_bytes, min_chunks), "chunk_id", compression="zstd")

@@ -13,6 +13,8 @@ from tomelens.storage import stage
 # One task follows the chain of cuts across at most this many chunks, or this many lower blocks.
 _FAN_IN = 8
 _CUTS_PER_BLOCK = 100_000
+# A page is hot if its copies exceed both this number and one part in so many of all rows.
+_HOT_COPIES = 10_000
 _HOP_SCHEMA = "end bigint, unit bigint, goal bigint"
 
 
@@ -34,6 +36,21 @@ def page_layout(pages: DataFrame, max_bytes: int, min_chunks: int = 1) -> DataFr
     )
 
 
+def place_pages(pages: DataFrame, max_bytes: int, min_chunks: int = 1) -> DataFrame:
+    """Each page once with its :func:`page_layout`, in tasks by ranges of ids. The texts are shuffled once.
+
+    Tasks don't take whole chunks, as a chunk may hold any number of empty pages. Hot pages, of
+    which there are fewer than ``_HOT_COPIES``, lose their copies first so as not to overload a range.
+    """
+    copies = pages.groupBy("id").count().where(F.col("count") > max(_HOT_COPIES, pages.count() // _HOT_COPIES))
+    rows = pages
+    if hot := [row.id for row in copies.collect()]:
+        rows = pages.where(~F.col("id").isin(hot)).union(pages.where(F.col("id").isin(hot)).dropDuplicates(["id"]))
+    rows = rows.unionByName(stage(page_layout(pages, max_bytes, min_chunks)), allowMissingColumns=True)
+    known = (F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name != "id")
+    return rows.repartitionByRange("id").groupBy("id").agg(*known).sortWithinPartitions("chunk_id", "id")
+
+
 def _exits(hops: pd.DataFrame, last_goal: int) -> pd.DataFrame:
     """For each unit that can be the block's first cut, the goal with which the chain leaves the block."""
     hops = hops.sort_values("end")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tomelens.session import parallelism
 from tomelens.storage import make_folder, open_in_task, qualified
 
-FILE_PATTERN = "*.xml.bz2"
+FILE_PATTERN = "*.xml*.bz2"
 FILE_NAME = "chunk-%d.xml.bz2"
 FILE_NUMBER = r"^chunk-(-?\d+)\.xml\.bz2$"
 

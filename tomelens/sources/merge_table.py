@@ -7,7 +7,9 @@ not of the table, and no file that a reader may be using is ever changed or remo
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from tomelens.operators.relational import lookup
 LOAD = "load_no"
 LOADS_PER_MERGE = 8
 
+_PARTITION = "month_no"
+
 Resolve = Callable[[DataFrame], DataFrame]
 
 
@@ -69,26 +73,38 @@ class MergeTable:
     """A table with one writer at a time. Every row carries the ``load_no`` that brought it.
 
     ``resolve`` reduces rows of several loads to the current ones and must give the same result
-    if it is applied to earlier loads first. Without it, loads are simply appended.
+    if it is applied to earlier loads first. Without it, loads are simply appended. If the table is
+    ``dated_by`` a date column, which must be part of the key and never null, it is stored by month.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, resolve: Resolve | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        resolve: Resolve | None = None,
+        dated_by: str | None = None,
+    ):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
         self._folder = folder
         self._schema = StructType(list(fields)).add(LOAD, LongType())
         self._resolve = resolve or (lambda rows: rows)
+        self._dated_by = dated_by
 
     def next_load(self) -> int:
         return max((part.last + 1 for part in self._committed()), default=0)
 
-    def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, only: DataFrame | None = None, before: int | None = None, days: Collection[date] | None = None
+    ) -> DataFrame:
         """The current rows, or those from ``before`` the newest load.
 
-        ``only`` restricts them to its distinct keys before anything is merged.
+        ``only`` restricts them to its distinct keys before anything is merged. ``days`` restricts a
+        dated table to those dates; other months aren't even listed.
         """
         parts = [part for part in self._live() if before is None or part.last < before]
-        rows = self._scan(parts)
+        rows = self._scan(parts) if days is None else self._scan_days(parts, days)
         if only is not None:
             rows = lookup(rows, only, only.columns, "left_semi")
         return (self._resolve(rows) if len(parts) > 1 else rows).select(*self._schema.names)
@@ -132,12 +148,28 @@ class MergeTable:
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return storage.read_parquet(self._spark, self._schema, *(f"{self._folder}/{part.name}" for part in parts))
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(storage.literal_path(f"{self._folder}/{part.name}") for part in parts))
+
+    def _scan_days(self, parts: list[_Part], days: Collection[date]) -> DataFrame:
+        months = sorted({day.year * 100 + day.month for day in days})
+        wanted = {f"{_PARTITION}={month}" for month in months}
+        scans = []
+        for folder in (f"{self._folder}/{part.name}" for part in parts):
+            if names := wanted.intersection(storage.list_names(self._spark, folder)):
+                reader = self._spark.read.schema(self._schema).option("basePath", folder)
+                rows = reader.parquet(*(storage.literal_path(f"{folder}/{name}") for name in sorted(names)))
+                scans.append(rows.where(F.col(_PARTITION).isin(months)).drop(_PARTITION))
+        return reduce(DataFrame.union, scans or [self._scan([])]).where(F.col(self._dated_by).isin(list(days)))
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> None:
         name = f"loads-{first:08d}-{last:08d}-{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        typed.write.parquet(f"{self._folder}/{name}")
+        writer = typed.write
+        if self._dated_by:
+            typed = typed.withColumn(_PARTITION, F.year(self._dated_by) * 100 + F.month(self._dated_by))
+            writer = typed.sortWithinPartitions(_PARTITION, self._dated_by).write.partitionBy(_PARTITION)
+        writer.parquet(f"{self._folder}/{name}")
         storage.create_marker(self._spark, f"{self._folder}/_commits/{name}")
 
     def _merge_before(self, load: int) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tomelens.functions.text import byte_size
 from tomelens.session import fallback_settings, parallelism
 from tomelens.sources.chunk_files import FILE_NAME, FILE_NUMBER, FILE_PATTERN
-from tomelens.storage import literal_path, require, stage
+from tomelens.storage import is_file, literal_path, require, stage
 
 OPENING_TAG = "<page>"
 CLOSING_TAG = "</page>"
@@ -37,8 +37,8 @@ def packed_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return fallback_settings(spark, settings)
 
 
-def _read_text(spark: SparkSession, paths: Sequence[str], **layout: str | bool) -> DataFrame:
-    return spark.read.text([literal_path(path) for path in paths], pathGlobFilter=FILE_PATTERN, **layout)
+def _read_text(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
+    return spark.read.text([literal_path(path) for path in paths], **options)
 
 
 def _cut(files: DataFrame) -> DataFrame:
@@ -60,16 +60,28 @@ def _with_origin(texts: DataFrame) -> DataFrame:
     )
 
 
+def _name_filter(spark: SparkSession, dumps: Sequence[str]) -> dict[str, str]:
+    """The reader option that picks the dump files of folders. A named file is read whatever it is called."""
+    for dump in dumps:
+        require(spark, dump, "dump")
+    files = [dump for dump in dumps if is_file(spark, dump)]
+    if 0 < len(files) < len(dumps):
+        raise ValueError("name either files or folders, not both")
+    for file in files:
+        if file.rpartition("/")[2].startswith(("_", ".")):
+            raise ValueError(f"Spark doesn't read files whose name starts with '_' or '.': {file}")
+    return {} if files else {"pathGlobFilter": FILE_PATTERN}
+
+
 def read_pieces(spark: SparkSession, *dumps: str) -> DataFrame:
-    """Pieces of ``*.xml.bz2`` files or of folders of them. In large files, ``closed`` is left to :func:`settle`.
+    """Pieces of files, or of the ``*.xml*.bz2`` files in folders. In large files, ``closed`` is left to :func:`settle`.
 
     Filters on the file size prune the listing, so each file is opened by only one of the two scans.
     """
-    for dump in dumps:
-        require(spark, dump, "dump")
+    names = _name_filter(spark, dumps)
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    small = _read_text(spark, dumps, wholetext=True).where(is_small)
-    large = _read_text(spark, dumps, lineSep=CLOSING_TAG).where(~is_small)
+    small = _read_text(spark, dumps, wholetext=True, **names).where(is_small)
+    large = _read_text(spark, dumps, lineSep=CLOSING_TAG, **names).where(~is_small)
     return _cut(_with_origin(small)).unionByName(_with_origin(large), allowMissingColumns=True)
 
 

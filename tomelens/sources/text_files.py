@@ -9,6 +9,9 @@ from tomelens import storage
 
 LABELED_SCHEMA = "title string, category string"
 
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_TASK = 2**33
+
 # Every value is quoted, as a bare title that ends in "|" would run into the delimiter.
 _CSV_OPTIONS = {
     "sep": "||",
@@ -21,9 +24,16 @@ _CSV_OUTPUT_NAME = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 
 def write_titles(titles: DataFrame, folder: str) -> None:
-    """Add text files with one line per non-null title to ``folder``; line breaks inside a title become blanks."""
-    lines = titles.where(F.col("title").isNotNull()).select(F.translate("title", "\r\n", "  "))
-    lines.write.mode("append").text(folder)
+    """Add text files with one line per non-null title to ``folder``; line breaks inside a title become blanks.
+
+    Readers drop a byte order mark at the start of a file. So if a file's first title begins with
+    that character, a real mark is written ahead of it.
+    """
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    mark = F.when(F.col("opens_file") & F.col("title").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    marked = titles.where(F.col("title").isNotNull()).select("title", opens_file.alias("opens_file"))
+    lines = marked.select(F.concat(mark, F.translate("title", "\r\n", "  ")))
+    lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder)
 
 
 def read_titles(spark: SparkSession, path: str) -> DataFrame:

@@ -4,22 +4,25 @@ Units aren't parsed, so headers and broken pages stay. Text after a file's last
 The layout is worked out from sizes alone; the text itself moves only when it is written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import codecs
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens.functions.text import byte_size
-from tomelens.operators.relational import lookup
 from tomelens.operators.running import BLOCK, before_each_row
 from tomelens.sources import pieces
 from tomelens.sources.pieces import CLOSING_TAG
-from tomelens.storage import stage
+from tomelens.storage import open_in_task, save_and_measure, stage
 
-# The usual end of a file: white space and perhaps the root's closing tag.
-_FOOTER = r"\A\s++(</[^<>]++>\s*+)?\z"
+# With a row per split and an entry per chunk, this is enough for more than 100 TB of XML.
+MAX_BROADCAST_ROUTE_BYTES = 256 * 2**20
 
 
 class DumpUnits:
-    """Reads a dump once and lays it out in bytes counted over all its files.
+    """Reads a dump and lays it out in bytes counted over all its files.
 
     ``ends`` has the number ``unit`` and the offset ``end`` of each unit. ``fragments`` are the
     stretches of text between cuts and closing tags, each with its ``offset``.
@@ -27,50 +30,107 @@ class DumpUnits:
 
     def __init__(self, spark: SparkSession, dump: str):
         self._pieces = _stage_pieces(spark, dump)
-        fragments = _fragments(stage(_with_file_edges(self._pieces.drop("piece"))))
+        sizes = self._pieces.drop("piece")
+        self._edges = stage(_file_edges(sizes))
+        fragments = _fragments(sizes.join(self._edges, "path")).select(
+            F.struct("chunk_no", "file", "split").alias(BLOCK), "path", "split", "place", "size", "closes"
+        )
         totals = {"offset": (F.sum, F.col("size")), "earlier": (F.sum, F.col("closes").cast("bigint"))}
-        placed = stage(before_each_row(fragments, [], ["serial", "half"], **totals).drop(BLOCK, "half").fillna(0))
+        placed = stage(before_each_row(fragments, [], ["place"], **totals).drop(BLOCK).fillna(0))
         self.ends = placed.where("closes").selectExpr("earlier + 1 as unit", "offset + size as end")
-        self.fragments = placed.where("size > 0").select("offset", "serial", "skip", "size")
+        self.fragments = placed.where("size > 0").select("offset", "path", "split", "place")
+
+    def texts(self, assigned: DataFrame) -> DataFrame:
+        """``chunk_no``, ``text`` and a sort key ``offset`` of the fragments, given the ``chunk_id`` of each.
+
+        Each split is told where its chunks start, so the text gets its chunk in the scan, without a shuffle.
+        """
+        routes = (
+            assigned.groupBy("path", "split", "chunk_id")
+            .agg(F.min("place").alias("place"), F.min("offset").alias("offset"))
+            .groupBy("path", "split")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "offset", "chunk_id"))).alias("starts"))
+            .join(self._edges, "path")
+        )
+        routes, size = save_and_measure(routes, stage, F.sum(byte_size("path") + 128 + 48 * F.size("starts")))
+        if (size or 0) <= MAX_BROADCAST_ROUTE_BYTES:
+            routes = F.broadcast(routes)
+        whole = F.concat("mark", F.concat("piece", F.lit(CLOSING_TAG)).cast("binary"))
+        return (
+            _fragments(self._pieces.join(routes, ["path", "split"]))
+            .where("size > 0")
+            .withColumn("start", _last_start(F.col("starts"), F.col("place")))
+            .select(
+                F.col("start.chunk_id").alias("chunk_no"),
+                F.struct("start.offset", "place").alias("offset"),
+                F.substr(whole, F.col("skip") + 1, "size").alias("text"),
+            )
+        )
+
 
-    def with_text(self, fragments: DataFrame) -> DataFrame:
-        """Add the bytes of each fragment as ``text``."""
-        texts = self._pieces.select("serial", F.concat("piece", F.lit(CLOSING_TAG)).cast("binary").alias("text"))
-        return fragments.join(texts, "serial").withColumn("text", F.substr("text", F.col("skip") + 1, "size"))
+def _last_start(starts: Column, place: Column) -> Column:
+    """The last of the sorted starts that isn't after ``place``, by binary search."""
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(starts, index + step)["place"] <= place, index + step).otherwise(index)
+
+    return F.get(starts, F.aggregate(F.lit([2**power for power in reversed(range(30))]), F.lit(0), advance))
 
 
 def _stage_pieces(spark: SparkSession, dump: str) -> DataFrame:
     """Numbered pieces with the size of their ``first_line``, which is null if they hold no line feed."""
     piece = F.col("piece")
-    measures = {
-        "first_line": F.when(piece.contains("\n"), byte_size(F.substring_index(piece, "\n", 1)) + 1),
-        "like_footer": piece.rlike(_FOOTER),
-    }
+    first_line = F.when(piece.contains("\n"), byte_size(F.substring_index(piece, "\n", 1)) + 1)
     with pieces.packed_scans(spark):
-        return stage(pieces.number(pieces.read_pieces(spark, dump)).withColumns(measures))
+        return stage(pieces.number(pieces.read_pieces(spark, dump)).withColumn("first_line", first_line))
+
 
+def _byte_order_mark(path: str | None) -> bytes:
+    """The mark that the file starts with, if any. Only its first compressed block is read."""
+    if path is None:
+        return b""
+    system, name = open_in_task(unquote(path))
+    with system.open_input_stream(name) as file:
+        return codecs.BOM_UTF8 if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else b""
 
-def _with_file_edges(sizes: DataFrame) -> DataFrame:
-    """Add whether a piece ``is_first`` or ``is_last`` in its file. A file isn't read again to confirm its footer."""
-    place = F.struct("split", "serial")
-    edges = sizes.groupBy("path").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+
+def _file_edges(sizes: DataFrame) -> DataFrame:
+    """Per file, what a scan in splits doesn't tell: the ``lost_mark`` at its start, and whether it ``ends_closed``."""
+
+    @F.arrow_udf("binary")
+    def read_marks(paths: pa.Array) -> pa.Array:
+        return pa.array(map(_byte_order_mark, paths.to_pylist()), pa.binary())
+
+    order = F.struct("split", "serial")
     return (
-        lookup(pieces.settle(sizes, ~F.col("like_footer")), edges, "path", "inner")
-        .withColumns({"is_first": place == F.col("first"), "is_last": place == F.col("last")})
-        .withColumn("closed", F.expr("closed and not (is_last and like_footer)"))
-        .drop("path", "first", "last")
+        pieces.settle(sizes.withColumn("in_splits", F.col("closed").isNull()))
+        .groupBy("path", "in_splits")
+        .agg(
+            F.min(order)["serial"].alias("first_serial"),
+            F.max(order)["serial"].alias("last_serial"),
+            F.bool_and("closed").alias("ends_closed"),
+        )
+        .withColumn("lost_mark", read_marks(F.when(F.col("in_splits"), F.col("path"))))
+        .drop("in_splits")
     )
 
 
-def _fragments(marked: DataFrame) -> DataFrame:
-    """Cut each piece in two: the rest of the line of the ``</page>`` before it, and what follows."""
-    ends_line = F.expr("not is_first and (first_line is not null or not closed)")
-    cut = F.when(ends_line, F.coalesce("first_line", "size")).otherwise(0)
+def _fragments(with_edges: DataFrame) -> DataFrame:
+    """Cut each piece in two: the rest of the line of the ``</page>`` before it, and what follows.
+
+    A fragment has a ``place`` in its split, and ``size`` bytes after the first ``skip`` of ``mark`` and piece.
+    """
+    is_first, is_last = F.col("serial") == F.col("first_serial"), F.col("serial") == F.col("last_serial")
+    closed = ~is_last | F.col("ends_closed")
+    ends_line = ~is_first & (F.col("first_line").isNotNull() | ~closed)
+    cut = F.when(ends_line, F.coalesce("first_line", "piece_size")).otherwise(0)
     rest_of_line = (F.lit(0), F.lit(0).cast("bigint"), cut, ends_line)
-    remaining = F.when(F.col("closed"), F.col("size") - cut + len(CLOSING_TAG))
-    following = (F.lit(1), cut, remaining, F.expr("closed and is_last"))
-    return marked.select(
-        F.struct("chunk_no", "file", "split").alias(BLOCK),
-        "serial",
-        F.stack(F.lit(2), *rest_of_line, *following).alias("half", "skip", "size", "closes"),
-    ).where("size > 0 or closes")
+    remaining = F.when(closed, F.length("mark") + F.col("piece_size") - cut + len(CLOSING_TAG))
+    following = (F.lit(1), cut, remaining, closed & is_last)
+    return (
+        with_edges.withColumnRenamed("size", "piece_size")
+        .withColumn("mark", F.when(is_first, F.col("lost_mark")).otherwise(F.lit(b"")))
+        .select("*", F.stack(F.lit(2), *rest_of_line, *following).alias("half", "skip", "size", "closes"))
+        .where("size > 0 or closes")
+        .withColumn("place", 2 * F.col("serial") + F.col("half"))
+    )

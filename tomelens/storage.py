@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with a readable error when an input is missing."""
     if not exists(spark, path):
@@ -75,6 +80,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
@@ -128,10 +139,6 @@ def save_new(rows: DataFrame, path: str, partition_by: str | None = None, **opti
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
-def append_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").parquet(folder)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)

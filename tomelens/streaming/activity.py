@@ -57,13 +57,13 @@ class ViewsWithEdits(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, pages: DataFrame):
         super().__init__(spark, folder)
         self.titles = stage(unique_pages(pages, "title").withColumnRenamed("id", "page_id"))
-        self.events = self.table("events", _EVENT_SCHEMA)
-        self.totals = self.table("totals", _TOTAL_SCHEMA, _sum_amounts)
+        self.events = self.table("events", _EVENT_SCHEMA, dated_by="received_on")
+        self.totals = self.table("totals", _TOTAL_SCHEMA, _sum_amounts, dated_by="day")
         self.activity = self.table("activity", _RESULT_SCHEMA, newest_load_wins("id", "activity_date"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        received, days = batch.agg(*(F.array(F.min(name), F.max(name)) for name in ("received_on", "day"))).first()
-        seen = self.events.read(before=batch_no).where(F.col("received_on").between(*received))
+        received, days = batch.agg(F.collect_set("received_on"), F.collect_set("day")).first()
+        seen = self.events.read(before=batch_no, days=received)
         fresh = self.events.add(batch.distinct().join(seen, ["is_edit", "event_id"], "left_anti"), batch_no)
 
         edits = lookup(fresh.where("is_edit").drop("title"), self.titles, "page_id", "inner")
@@ -79,5 +79,5 @@ class ViewsWithEdits(StreamJob):
         return self.activity.read().drop(LOAD)
 
     def _totals_for(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
-        """The totals with the title and day of one of ``rows``. The range of ``days`` lets the scan skip old files."""
-        return self.totals.read(only=rows.select(*_DAY_KEY).distinct()).where(F.col("day").between(*days))
+        """The totals with the title and day of one of ``rows``, which all lie on the given ``days``."""
+        return self.totals.read(only=rows.select(*_DAY_KEY).distinct(), days=days)

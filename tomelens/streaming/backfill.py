@@ -1,20 +1,36 @@
 """Backfilling a streaming job: stored rows are delivered unchanged to the folders it watches, in arrival order."""
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomelens.storage import append_parquet, literal_path, make_folder, scratch_folder
+from tomelens.storage import literal_path, make_folder, move, read_parquet, scratch_folder
 from tomelens.streaming.job import StreamJob
 
 # A delivery becomes one batch, so this also bounds what a batch adds to a job's state.
 ROWS_PER_DELIVERY = 500_000_000
 
 
+def release(portion: DataFrame, inbox: str) -> None:
+    """Move the scratch files of one of :meth:`Feed.portions` into the inbox."""
+    for file in portion.inputFiles():
+        move(portion.sparkSession, unquote(file), f"{inbox}/{uuid.uuid4().hex}.parquet")
+
+
+def _portion_number(arrival: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the sorted cuts lie below the arrival, as a balanced tree of comparisons."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    later = _portion_number(arrival, cuts[middle + 1 :], first + middle + 1)
+    return F.when(arrival <= cuts[middle], _portion_number(arrival, cuts[:middle], first)).otherwise(later)
+
+
 @dataclass(frozen=True)
 class Feed:
     """Stored ``rows``, a number that gives their order of ``arrival``, and how to ``deliver`` them to an ``inbox``."""
@@ -25,7 +41,7 @@ class Feed:
     inbox: str
 
     @classmethod
-    def of(cls, rows: DataFrame, arrival: str, deliver: Callable[[DataFrame, str], object] = append_parquet) -> "Feed":
+    def of(cls, rows: DataFrame, arrival: str, deliver: Callable[[DataFrame, str], object] = release) -> "Feed":
         """A feed with a new, empty inbox. The column ``arrival`` is a number or a time and is never null."""
         inbox = scratch_folder(rows.sparkSession, "inbox")
         make_folder(rows.sparkSession, inbox)
@@ -35,13 +51,19 @@ class Feed:
         return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(literal_path(self.inbox))
 
     def portions(self, count: int) -> list[DataFrame]:
-        """All rows in ``count`` consecutive portions of about equal size."""
+        """All rows in ``count`` consecutive portions of about equal size, each a folder. The rows are read twice."""
         cuts = [0] * (count - 1)
         if cuts:
             shares = [portion / count for portion in range(1, count)]
             cuts = self.rows.agg(F.percentile_approx(self.arrival, shares, 20 * count)).first()[0] or cuts
-        reached = [F.lit(False), *(self.arrival <= cut for cut in cuts), F.lit(True)]
-        return [self.rows.where(upto & ~earlier) for earlier, upto in pairwise(reached)]
+        spark = self.rows.sparkSession
+        folder = scratch_folder(spark, "portions")
+        numbered = self.rows.withColumn("portion", _portion_number(self.arrival, cuts))
+        numbered.write.parquet(folder, partitionBy="portion")
+        folders = [f"{folder}/portion={number}" for number in range(count)]
+        for maybe_empty in folders:
+            make_folder(spark, maybe_empty)
+        return [read_parquet(spark, self.rows.schema, portion) for portion in folders]
 
 
 def backfill(job: StreamJob, stream: DataFrame, *feeds: Feed, min_deliveries: int = 2) -> DataFrame:

@@ -10,35 +10,35 @@ from tomelens.operators.views import delay_hours
 from tomelens.sources.merge_table import LOAD, add_up
 from tomelens.sources.schemas import TABLE_SCHEMAS
 from tomelens.storage import stage
-from tomelens.streaming.job import StreamJob, first_arrivals
+from tomelens.streaming.job import StreamJob, days_in
 
 _SCHEMA = "project string, article string, view_date date, views bigint, reports bigint"
 _sum_days = add_up("views", "reports")
 
 
 class DailyViews(StreamJob):
-    """Takes a stream of ``view_log`` in order of receipt.
+    """Takes a stream of ``view_log``, whose files may arrive in any order.
 
     Reports received more than ``late_hours`` after the view, and those without an article, go to
     the table ``set_aside``. Lateness is read from the report itself, so batches don't affect it.
-    The watermark follows the time of receipt and serves only to forget reports after
-    ``disorder_hours``; the stream must not fall further out of order than that.
+    Redeliveries are exact copies, so they are found among the stored ids of the same days of receipt.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, late_hours: int = LATE_HOURS, disorder_hours: int = 48):
+    def __init__(self, spark: SparkSession, folder: str, late_hours: int = LATE_HOURS):
         super().__init__(spark, folder)
         self.late_hours = late_hours
-        self.disorder_hours = disorder_hours
+        self.seen = self.table("seen", "log_id bigint, received_on date", dated_by="received_on")
         self.totals = self.table("totals", _SCHEMA, _sum_days)
         self.set_aside = self.table("set_aside", f"{TABLE_SCHEMAS['view_log']}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reason = F.when(delay_hours() > self.late_hours, "too_late").when(F.col("article").isNull(), "no_article")
-        reports = first_arrivals(stream.withWatermark("received_at", f"{self.disorder_hours} hours"))
-        return reports.withColumn("reason", reason)
+        return stream.withColumns({"reason": reason, "received_on": utc_date("received_at")})
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        reports = stage(batch, self.spark)
+        seen = self.seen.read(before=batch_no, days=days_in(batch, "received_on"))
+        reports = stage(batch.distinct().join(seen, "log_id", "left_anti"), self.spark)
+        self.seen.add(reports, batch_no)
         counted = reports.where(F.col("reason").isNull()).select(
             "project", "article", utc_date("viewed_at").alias("view_date"), or_zero("views"), F.lit(1).alias("reports")
         )

@@ -3,44 +3,57 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tomelens.functions.dates import utc_date
 from tomelens.operators.relational import lookup
 from tomelens.sources.merge_table import newest_load_wins
 from tomelens.storage import stage
-from tomelens.streaming.job import StreamJob
+from tomelens.streaming.job import StreamJob, days_in
 
-# Times are kept as microseconds, for which Parquet files have statistics that let a scan skip them.
-_EDIT_SCHEMA = "rev_id bigint, page_id bigint, moment bigint, user_id bigint"
-_RUN_SCHEMA = "page_id bigint, start bigint, end bigint, edits bigint, editors bigint, anonymous_edits bigint"
+# Times are kept as microseconds.
+_EDIT_SCHEMA = "rev_id bigint, page_id bigint, day date, moment bigint, user_id bigint"
+_RUN_SCHEMA = "page_id bigint, day date, start bigint, end bigint, edits bigint, editors bigint, anonymous_edits bigint"
 _SPAN = ("page_id", "start", "end")
 
 
+def _day(moment: Column) -> Column:
+    return utc_date(F.timestamp_micros(moment))
+
+
+def _per_day(spans: DataFrame, margin: int = 0) -> DataFrame:
+    """Each span once for every ``day`` that it touches when widened by ``margin``."""
+    first, last = _day(F.col("start") - margin), _day(F.col("end") + margin)
+    days = F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
+    return spans.withColumn("day", F.explode(days))
+
+
 class EditBursts(StreamJob):
     """Takes a stream of ``revision_log``. A gap of more than ``gap_minutes`` ends a run of edits.
 
     Spark's session windows would have to drop late revisions or keep all history in state, and
     they give a much-edited page to one task. Here a batch is merged with the stored runs next to
-    it, and only the runs it touches are counted anew. A run that has become part of an earlier
-    one is stored with a null end.
+    it, and only the runs it touches are counted anew. A run is stored under each of its days, so a
+    batch reads no others. One that has become part of an earlier run is stored with a null end.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30, min_edits: int = 3):
         super().__init__(spark, folder)
         self.gap = gap_minutes * 60_000_000
         self.min_edits = min_edits
-        self.edits = self.table("edits", _EDIT_SCHEMA)
-        self.runs = self.table("runs", _RUN_SCHEMA, newest_load_wins("page_id", "start"))
+        self.edits = self.table("edits", _EDIT_SCHEMA, dated_by="day")
+        self.runs = self.table("runs", _RUN_SCHEMA, newest_load_wins("page_id", "day", "start"), dated_by="day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("rev_id", "page_id", F.unix_micros("edited_at").alias("moment"), "user_id")
+        return stream.withColumns({"day": utc_date("edited_at"), "moment": F.unix_micros("edited_at")})
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         arrived = self.edits.add(batch, batch_no)
         touched = stage(self._touched_runs(arrived, batch_no))
-        absorbed = touched.select("page_id", F.explode(F.array_remove("stored_starts", F.col("start"))).alias("start"))
-        self.runs.add(self._count(touched).unionByName(absorbed, allowMissingColumns=True), batch_no)
+        absorbed = touched.select("page_id", F.inline(F.filter("stored", lambda run: run["start"] != F.col("start"))))
+        runs = _per_day(self._count(touched)).unionByName(_per_day(absorbed).drop("end"), allowMissingColumns=True)
+        self.runs.add(runs, batch_no)
 
     def result(self) -> DataFrame:
-        bursts = self.runs.read().where(F.col("edits") >= self.min_edits)
+        bursts = self.runs.read().where((F.col("day") == _day(F.col("start"))) & (F.col("edits") >= self.min_edits))
         first_edit = F.timestamp_micros("start").alias("first_edit")
         last_edit = F.timestamp_micros("end").alias("last_edit")
         return bursts.select("page_id", first_edit, last_edit, "edits", "editors", "anonymous_edits")
@@ -50,11 +63,13 @@ class EditBursts(StreamJob):
         return F.expr(f"({moment} - pmod({moment}, {self.gap})) div {self.gap}")
 
     def _touched_runs(self, arrived: DataFrame, batch_no: int) -> DataFrame:
-        """Bounds of the runs that hold new edits. The window has at most two rows per page and slot."""
+        """Bounds of the runs that hold new edits. The window has at most two rows per page and slot of their days."""
         fresh = arrived.groupBy("page_id", self._slot("moment")).agg(
             F.min("moment").alias("start"), F.max("moment").alias("end")
         )
-        stored = self.runs.read(only=arrived.select("page_id").distinct(), before=batch_no).dropna(subset="end")
+        nearby = _per_day(fresh, self.gap).select("page_id", "day").distinct()
+        stored = self.runs.read(only=nearby, before=batch_no, days=days_in(nearby, "day"))
+        stored = stored.select(*_SPAN).dropna().distinct()
         spans = fresh.selectExpr(*_SPAN, "true as fresh").union(stored.selectExpr(*_SPAN, "false as fresh"))
         in_order = Window.partitionBy("page_id").orderBy("start", "fresh")
         reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self.gap
@@ -66,14 +81,13 @@ class EditBursts(StreamJob):
                 F.min("start").alias("start"),
                 F.max("end").alias("end"),
                 F.max("fresh").alias("touched"),
-                F.collect_list(F.when(~F.col("fresh"), F.col("start"))).alias("stored_starts"),
+                F.collect_list(F.when(~F.col("fresh"), F.struct("start", "end"))).alias("stored"),
             )
             .where("touched")
         )
 
     def _count(self, runs: DataFrame) -> DataFrame:
-        earliest, latest = runs.agg(F.min("start"), F.max("end")).first()
-        edits = self.edits.read().where(F.col("moment").between(earliest, latest))
+        edits = self.edits.read(days=days_in(_per_day(runs), "day"))
         edits = edits.select("rev_id", "page_id", self._slot("moment").alias("slot"), "user_id").distinct()
         slots = runs.select(*_SPAN, F.explode(F.sequence(self._slot("start"), self._slot("end"))).alias("slot"))
         return (

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from contextlib import AbstractContextManager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     "spark.sql.streaming.noDataMicroBatches.enabled": False,
 }
-_CHECK_SECONDS = 30
 
 
 def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
@@ -31,7 +31,7 @@ def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. A watermark on ``stream`` expires the state.
+    """Each distinct row once, in the batch that first brings it.
 
     ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges them
     before the shuffle. The current time is that of the batch, and stays so if the batch is repeated.
@@ -45,6 +45,11 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def days_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct values of a date column, by which a batch picks the stored state that it needs."""
+    return rows.agg(F.collect_set(column)).first()[0]
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoint live together in ``folder``.
 
@@ -83,19 +88,14 @@ class StreamJob(ABC):
         """Process what arrives at intervals such as ``5 minutes``, until the query is stopped."""
         self._run(stream, processingTime=every)
 
-    def table(self, name: str, schema: StructType | str, resolve: Resolve | None = None) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/{name}", schema, resolve)
+    def table(
+        self, name: str, schema: StructType | str, resolve: Resolve | None = None, dated_by: str | None = None
+    ) -> MergeTable:
+        return MergeTable(self.spark, f"{self.folder}/{name}", schema, resolve, dated_by)
 
     def _run(self, stream: DataFrame, **trigger: str | bool) -> None:
-        """Start the query and wait for its end. Rows lost to a watermark are an error."""
         with _stream_settings(self.spark):
-            query, ended = self.start(stream, **trigger), False
-            while not ended:
-                ended = query.awaitTermination(_CHECK_SECONDS)
-                states = (state for batch in query.recentProgress for state in batch.stateOperators)
-                if any(state.numRowsDroppedByWatermark for state in states):
-                    query.stop()
-                    raise RuntimeError(f"rows were further out of order than {type(self).__name__} allows for")
+            self.start(stream, **trigger).awaitTermination()
 
     def _apply_and_clean_up(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):

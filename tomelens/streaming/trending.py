@@ -10,7 +10,7 @@ from tomelens.operators.responses import TRY_ORDER
 from tomelens.operators.trends import SERIES_KEY
 from tomelens.sources.merge_table import newest_load_replaces
 from tomelens.storage import stage
-from tomelens.streaming.job import StreamJob
+from tomelens.streaming.job import StreamJob, days_in
 
 _MONTH_KEY = (*SERIES_KEY, "month")
 _MONTH_SCHEMA = "project string, access string, month date"
@@ -36,13 +36,14 @@ class TrendingTitles(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, pages: DataFrame):
         super().__init__(spark, folder)
         self.titles = stage(distinct_titles(pages))
-        self.lists = self.table("lists", _LIST_SCHEMA, _latest_try)
+        self.lists = self.table("lists", _LIST_SCHEMA, _latest_try, dated_by="month")
         self.records = self.table("trends", _RECORD_SCHEMA, newest_load_replaces(*_MONTH_KEY))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         arrived = trends.current_lists(batch).withColumn("month", F.trunc("list_date", "month"))
         months = self.lists.add(arrived, batch_no).select(*_MONTH_KEY).distinct()
-        records = lookup(trends.monthly_records(self.lists.read(only=months)), self.titles, "title", "left_semi")
+        lists = self.lists.read(only=months, days=days_in(months, "month"))
+        records = lookup(trends.monthly_records(lists), self.titles, "title", "left_semi")
         self.records.add(records.unionByName(months, allowMissingColumns=True), batch_no)
 
     def result(self) -> DataFrame:
