@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from tests.fake_service import calls, scripted_transport
-from tests.support import assert_rows, frame, rows_of
-from tomelens.functions.answers import PAGEVIEWS, REVISIONS, TOP
+from tests.support import assert_rows, at, frame, rows_of
+from tomelens.functions.answers import CATEGORIES, PAGEVIEWS, REVISIONS, TOP
 from tomelens.functions.dates import DateRange
 from tomelens.jobs.fetch import fetch, read_landed
 from tomelens.operators.responses import view_totals
-from tomelens.operators.service_requests import Scope, build_requests, top_list_responses
+from tomelens.operators.service_requests import Scope, backlog, build_requests, requests_for, top_list_responses
 
 
 def view_requests(spark, titles):
@@ -34,7 +34,7 @@ def test_only_passing_failures_are_tried_again_and_a_second_run_sends_nothing(sp
 
 
 def test_a_resumed_run_sends_only_what_has_not_landed(spark, tmp_path):
-    transport = scripted_transport(tmp_path / "calls", {}, batch_size=10)
+    transport = scripted_transport(tmp_path / "calls", {})
     requests, landing = view_requests(spark, map(str, range(20))), str(tmp_path / "landing")
     sends = iter([transport.send])
     with pytest.raises(StopIteration):
@@ -45,6 +45,27 @@ def test_a_resumed_run_sends_only_what_has_not_landed(spark, tmp_path):
     assert list(Counter(calls(tmp_path / "calls")).values()) == [1] * 20
 
 
+def test_a_refresh_sends_exactly_the_backlog_and_its_answers_win(spark, tmp_path):
+    transport = scripted_transport(tmp_path / "calls", {"Down": [503, 503, 503, 500, 200]})
+    pages = frame(spark, "dump_pages", [(1, "Fine", None), (2, "Down", None), (3, "Edited", None), (4, "New", None)])
+    edits = frame(spark, "revision_log", [{"rev_id": 1, "page_id": 3, "edited_at": at("2200-01-01")}])
+    requests, landing = build_requests(pages.where("id < 4")), str(tmp_path / "landing")
+    landed = fetch(requests, transport, landing)
+    before = max(row.response_id for row in landed.collect())
+
+    landed = fetch(requests_for(backlog(pages, landed, edits, Scope().period)), transport, landing, refresh=True)
+    expected = [("Down", PAGEVIEWS, 1), ("Down", PAGEVIEWS, 2), ("New", PAGEVIEWS, 1)]
+    expected += [(title, endpoint, 1) for title in ("Edited", "New") for endpoint in (CATEGORIES, REVISIONS)]
+    assert_rows(landed.where(landed.response_id > before).select("title", "endpoint", "try_no"), expected)
+    assert_rows(view_totals(landed, Scope().period).where("title = 'Down'").select("views"), [(2,)])
+    assert fetch(build_requests(pages), transport, landing).count() == landed.count() == len(calls(tmp_path / "calls"))
+
+
+def test_batches_grow_with_the_requests_that_may_be_under_way(tmp_path):
+    sizes = [scripted_transport(tmp_path / "calls", {}, max_parallel=n, commit_seconds=60).batch_size for n in (1, 500)]
+    assert sizes == [600, 300_000]
+
+
 def test_a_throttled_task_waits_as_long_as_it_is_asked_to(spark, tmp_path):
     transport = scripted_transport(tmp_path / "calls", {"A": [429], "B": [429]}, max_parallel=1)
     landed = fetch(view_requests(spark, "AB"), transport, str(tmp_path / "landing"), max_tries=1)

@@ -11,7 +11,7 @@ from tomelens.sources.transports import HttpTransport
 
 
 def _dump(parser: ArgumentParser) -> None:
-    parser.add_argument("dump", help="a *.xml.bz2 file or a folder of them")
+    parser.add_argument("dump", help="a dump file, or a folder of *.xml*.bz2 files")
 
 
 def _table(parser: ArgumentParser) -> None:
@@ -26,10 +26,20 @@ def _tables(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", help="folder of the stored tables")
 
 
+def _extent(parser: ArgumentParser) -> None:
+    parser.add_argument("--limit", type=int, help="a trial run with the first LIMIT titles only")
+    parser.add_argument("--ask-again", action="store_true", help="fetch new answers even where some have landed")
+
+
+def _lookups(parser: ArgumentParser) -> None:
+    parser.add_argument("--first-day", type=date.fromisoformat, default=defaults.REPORT_PERIOD.first)
+    parser.add_argument("--last-day", type=date.fromisoformat, default=defaults.REPORT_PERIOD.last)
+    parser.add_argument("--lookup-project", default=defaults.LOOKUP_PROJECT, help="edition for categories and edits")
+
+
 def _service(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("responses", "Taken from --tables, or else fetched into --landing.")
     group.add_argument("--landing", help="table of fetched responses; name it again to resume or reuse a run")
-    group.add_argument("--limit", type=int, help="a trial run with the first LIMIT titles only")
     group.add_argument("--metrics-url", help="address that page-view and top-list paths are appended to")
     group.add_argument("--query-url", help="address for category and revision queries; may hold {project}")
     group.add_argument("--agent", help="the User-Agent header, with a way to contact you")
@@ -44,10 +54,7 @@ def _analyses(parser: ArgumentParser) -> None:
     for name in commands.SWITCHES:
         group.add_argument(f"--{name.replace('_', '-')}", action="store_true")
     group.add_argument("--normalize-trends", action="store_true", help="read the top list's underscores as blanks")
-    group.add_argument("--first-day", type=date.fromisoformat, default=defaults.REPORT_PERIOD.first)
-    group.add_argument("--last-day", type=date.fromisoformat, default=defaults.REPORT_PERIOD.last)
     group.add_argument("--trend-date", type=date.fromisoformat, default=defaults.TREND_DATE)
-    group.add_argument("--lookup-project", default=defaults.LOOKUP_PROJECT, help="edition for categories and edits")
     group.add_argument("--trend-project", default=defaults.LOOKUP_PROJECT, help="edition for the top list")
 
 
@@ -92,8 +99,9 @@ def _query(parser: ArgumentParser) -> None:
 
 _COMMANDS: dict[Callable, tuple[Callable[[ArgumentParser], None], ...]] = {
     commands.pages: (_dump, _output),
-    commands.insights: (_dump, _output, _tables, _service, _analyses),
-    commands.half_year: (_dump, _output, _tables, _service, _as_of),
+    commands.insights: (_dump, _output, _tables, _service, _extent, _lookups, _analyses),
+    commands.half_year: (_dump, _output, _tables, _service, _extent, _as_of),
+    commands.refresh: (_tables, _service, _lookups),
     commands.split: (_dump, _output, _chunk_size),
     commands.audit: (_dump,),
     commands.land: (_dump, _output),

@@ -10,13 +10,13 @@ from tomelens.defaults import DUMP_PROJECT, HALF_YEAR_DAYS
 from tomelens.functions.answers import CATEGORIES, PAGEVIEWS, REVISIONS, TOP
 from tomelens.functions.dates import DateRange
 from tomelens.jobs import dump_files, labeling, page_store, view_tables
-from tomelens.jobs.fetch import LANDING_SCHEMA, answers_to, fetch
+from tomelens.jobs.fetch import LANDING_SCHEMA, answers_to, fetch, read_landed
 from tomelens.jobs.insights import Analyses, analyze_titles, core_table, read_dump, total_half_year
 from tomelens.jobs.response_store import CurrentResponses, check_health
 from tomelens.learning.pretrained import load_transformer
 from tomelens.learning.topic_models import PretrainedTopicModel, TopicModel
 from tomelens.operators.estimates import distinct_articles
-from tomelens.operators.service_requests import Scope, build_requests, top_list_responses
+from tomelens.operators.service_requests import Scope, backlog, build_requests, requests_for, top_list_responses
 from tomelens.plans.catalog import QUERIES
 from tomelens.plans.inputs import word_encoder, zero_shot_model
 from tomelens.sources.pieces import stream_pieces
@@ -25,7 +25,7 @@ from tomelens.sources.schemas import PAGE_SCHEMA
 from tomelens.sources.tables import read_rows, read_table, stream_table
 from tomelens.sources.text_files import stream_titles
 from tomelens.sources.transports import HttpTransport
-from tomelens.storage import Output
+from tomelens.storage import Output, require
 from tomelens.streaming.activity import ViewsWithEdits, combine_logs
 from tomelens.streaming.daily_views import DailyViews
 from tomelens.streaming.dump_ingest import DumpIngest
@@ -78,6 +78,21 @@ def half_year(spark: SparkSession, options: Namespace) -> DataFrame:
     return total_half_year(titles, landed, options.as_of, Output(options.output))
 
 
+def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Send the stored pages' requests that were never fetched, failed or are outdated, and count what remains."""
+    landing, tables = _needed(options, "landing"), _needed(options, "tables")
+    require(spark, landing, "landing table")
+    period = DateRange(options.first_day, options.last_day)
+    scope = Scope(options.views_project, options.lookup_project, access=options.access, period=period)
+    stored, edits = read_table(spark, tables, "dump_pages"), read_table(spark, tables, "revision_log")
+
+    def open_requests() -> DataFrame:
+        return backlog(stored, answers_to(build_requests(stored, scope), read_landed(spark, landing)), edits, period)
+
+    fetch(requests_for(open_requests(), scope), _transport(options, {PAGEVIEWS, REVISIONS}), landing, refresh=True)
+    return open_requests().groupBy("endpoint", "reason").count()
+
+
 def split(spark: SparkSession, options: Namespace) -> DataFrame:
     """Split a dump into compressed chunk files of bounded size."""
     return dump_files.split_dump(spark, options.dump, options.output, options.max_bytes).orderBy("chunk_id")
@@ -196,7 +211,8 @@ def _responses(
         landed = spark.createDataFrame([], LANDING_SCHEMA)
     else:
         requests = build_requests(titles, scope, endpoints)
-        landed = answers_to(requests, fetch(requests, _transport(options, set(endpoints)), _needed(options, "landing")))
+        transport, landing = _transport(options, set(endpoints)), _needed(options, "landing")
+        landed = answers_to(requests, fetch(requests, transport, landing, refresh=options.ask_again))
     return landed, top_list_responses(landed)
 
 

@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Iterator
-from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tomelens import storage
 from tomelens.functions.answers import is_transient
@@ -24,7 +24,7 @@ _ADDRESS = ["project", "request"]
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed try. The analyses take this table wherever they take ``api_responses``."""
-    return storage.read_parquet(spark, LANDING_SCHEMA, landing)
+    return storage.read_parquet(spark, LANDING_SCHEMA, landing).select(*StructType.fromDDL(LANDING_SCHEMA).names)
 
 
 def answers_to(requests: DataFrame, landed: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def answers_to(requests: DataFrame, landed: DataFrame) -> DataFrame:
 def _due(requests: DataFrame, landed: DataFrame, max_tries: int) -> DataFrame:
     """The requests that were never tried or deserve another try, with its ``try_no``."""
     tried = landed.groupBy(*_ADDRESS).agg(
-        F.max("try_no").alias("tries"), F.max_by("http_status", "try_no").alias("status")
+        F.max_by("try_no", "response_id").alias("tries"), F.max_by("http_status", "response_id").alias("status")
     )
     return (
         requests.join(tried, _ADDRESS, "left")
@@ -45,39 +45,51 @@ def _due(requests: DataFrame, landed: DataFrame, max_tries: int) -> DataFrame:
     )
 
 
-def _batches(due: DataFrame, size: int | None) -> Iterator[DataFrame]:
-    """All of ``due`` in portions of at most ``size`` rows, each a file of its own so that none is read twice."""
-    if size is None:
+def _batches(due: DataFrame, count: int, size: int | None) -> Iterator[DataFrame]:
+    """The ``count`` rows of ``due`` in even portions of about ``size``, each a file so that none is read twice."""
+    if size is None or count <= size:
         yield due
         return
-    portions = storage.Output.scratch(due.sparkSession).save("due", due, maxRecordsPerFile=str(size))
-    for file in portions.inputFiles():
+    for file in storage.stage(due.repartition(-(-count // size))).inputFiles():
         yield storage.read_parquet(due.sparkSession, due.schema, unquote(file))
 
 
 def _land(answers: DataFrame, landing: str, last_id: int) -> int:
     """Append answers under ids above ``last_id`` and return the new last id."""
+
+    def append(rows: DataFrame) -> None:
+        rows.write.parquet(landing, mode="append", partitionBy="endpoint")
+
     numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + (last_id + 1))
-    append = partial(storage.append_parquet, folder=landing)
     _, newest = storage.save_and_measure(numbered, append, F.max("response_id"))
     return newest or last_id
 
 
-def fetch(requests: DataFrame, transport: Transport, landing: str, max_tries: int = MAX_TRIES) -> DataFrame:
+def fetch(
+    requests: DataFrame, transport: Transport, landing: str, max_tries: int = MAX_TRIES, refresh: bool = False
+) -> DataFrame:
     """Send ``requests``, append every answer and failure to the table at ``landing`` and return that table.
 
     What is still due is read from the table itself, so a stopped run resumes where it was and a
     finished one sends nothing. No answer, throttling and server errors are tried again.
+
+    With ``refresh``, all the requests are sent whatever has landed, and their tries are counted
+    anew. Earlier answers stay in the table; the analyses take the newest.
     """
     spark = requests.sparkSession
     storage.make_folder(spark, landing)
-    last_id = read_landed(spark, landing).agg(F.max("response_id")).first()[0] or 0
+    landed = read_landed(spark, landing)
+    last_id = landed.agg(F.max("response_id")).first()[0] or 0
+    due = requests.withColumn("try_no", F.lit(1)) if refresh else _due(requests, landed, max_tries)
     for _ in range(max_tries):
-        due, count = storage.stage_and_count(_due(requests, read_landed(spark, landing), max_tries))
+        due, count = storage.stage_and_count(due)
         if not count:
             break
         log.info("sending %d request(s)", count)
-        for batch in _batches(due, transport.batch_size):
+        just_sent = F.col("response_id") > last_id
+        for batch in _batches(due, count, transport.batch_size):
             last_id = _land(transport.send(batch), landing, last_id)
-        requests = due.drop("try_no")
-    return read_landed(spark, landing)
+        landed = read_landed(spark, landing)
+        failed = landed.where(just_sent & is_transient(F.col("http_status")) & (F.col("try_no") < max_tries))
+        due = failed.select(*requests.columns, (F.col("try_no") + 1).alias("try_no"))
+    return landed

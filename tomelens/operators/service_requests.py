@@ -72,6 +72,12 @@ def build_requests(pages: DataFrame, scope: Scope = Scope(), endpoints: Sequence
     return requests
 
 
+def requests_for(wanted: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """The request for each row of ``endpoint`` and ``title``, such as those of the :func:`backlog`."""
+    choices = (F.when(F.col("endpoint") == endpoint, _request(scope, endpoint)) for endpoint in TITLE_ENDPOINTS)
+    return wanted.select(F.inline(F.array(F.coalesce(*choices))))
+
+
 def top_list_responses(landed: DataFrame) -> DataFrame:
     """The landed answers to top-list requests, in the layout of the ``top_responses`` table."""
     part = F.split("request", "/")

@@ -17,11 +17,11 @@ from tomelens.storage import stage
 
 ANSWER_SCHEMA = "http_status int, body string, fetched_at timestamp"
 
-_MAX_WAIT_SECONDS = 300
+_USUAL_ANSWER_SECONDS = 0.1
 
 
 class Transport(Protocol):
-    # Answers are landed after at most this many requests; None lands each try's answers at once.
+    # Answers are landed after about this many requests; None lands each try's answers at once.
     batch_size: int | None
 
     def send(self, requests: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ class HttpTransport:
 
     Paths are appended to ``metrics_url`` and queries to ``query_url``; both may hold ``{project}``.
     A task waits ``pause`` seconds before each first try, and twice as long before each further one.
-    It also waits as long as an answer's ``Retry-After`` header asks.
+    It also waits as long as an answer's ``Retry-After`` header asks. Answers are landed about every
+    ``commit_seconds``, which is as much work as a stopped run can lose.
     """
 
     metrics_url: str
@@ -49,9 +50,13 @@ class HttpTransport:
     timeout: float = 30.0
     max_parallel: int = 4
     pause: float = 0.05
-    batch_size: int | None = 20_000
+    commit_seconds: float = 1800.0
     open_session: Callable[[], Any] = _requests_session
 
+    @property
+    def batch_size(self) -> int:
+        return self.max_parallel * max(1, round(self.commit_seconds / (self.pause + _USUAL_ANSWER_SECONDS)))
+
     def send(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER_SCHEMA)])
         return requests.repartition(self.max_parallel, "request").mapInPandas(self._send_batches, schema)
@@ -71,7 +76,7 @@ class HttpTransport:
             return None, None, pd.Timestamp.now("UTC")
         fetched_at = pd.Timestamp.now("UTC")
         if (wait := answer.headers.get("Retry-After", "")).isdecimal():
-            time.sleep(min(int(wait), _MAX_WAIT_SECONDS))
+            time.sleep(int(wait))
         return answer.status_code, answer.text, fetched_at
 
 
