@@ -1,6 +1,7 @@
 """Models against brute force and held-out data."""
 
 import sys
+from collections import Counter
 from datetime import date
 from functools import partial
 from itertools import groupby
@@ -17,7 +18,7 @@ from tomelens.jobs.labeling import load_classifier, train_classifier
 from tomelens.learning import classifier
 from tomelens.learning.encoder import WordEncoder
 from tomelens.learning.forecast import forecast_month
-from tomelens.learning.neighbors import exact_neighbors
+from tomelens.learning.neighbors import approximate_neighbors, exact_neighbors
 from tomelens.learning.pretrained import load_transformer
 from tomelens.learning.similarity import related_titles
 from tomelens.learning.suggestions import suggest_categories
@@ -61,8 +62,10 @@ def test_a_title_is_the_mean_of_its_known_words(spark, odd_dir, max_broadcast_by
         assert vector == (pytest.approx(expected[title]) if title in expected else None)
 
 
-def test_a_model_loaded_by_the_executors_labels_like_the_built_in_one(spark, odd_dir):
-    assert_matches_sql(topics.pretrained_zero_shot_topics(spark, odd_dir), topics.CATEGORIZE_TITLES_SQL, odd_dir)
+def test_a_joined_vocabulary_gives_the_very_same_bits(spark, odd_dir):
+    vocabulary = read_table(spark, odd_dir, "word_vectors")
+    titles = titles_of(spark, ["river music page", "page river music"])
+    assert len({tuple(row.vector) for row in WordEncoder(vocabulary, 0).encode(titles.repartition(2)).collect()}) == 1
 
 
 def test_a_scoring_error_costs_only_its_own_title(spark):
@@ -165,6 +168,27 @@ def test_exact_neighbors_match_brute_force(spark, block_rows):
     assert_rows(found, expected)
 
 
+def test_neighbors_are_found_through_several_levels_of_cells(spark):
+    rng = np.random.default_rng(0)
+    vectors = (rng.normal(size=(40, 16))[rng.integers(40, size=4_000)] + 0.5 * rng.normal(size=(4_000, 16))).tolist()
+    queries = frame(spark, "query int, vector array<double>", enumerate(vectors[:500]))
+    items = frame(spark, "item int, vector array<double>", enumerate(vectors[500:]))
+    found = approximate_neighbors(queries, items, 5, cell_items=50, block_rows=1_000).toPandas()
+    fifth = np.partition(cosines(vectors[:500], vectors[500:]), -5)[:, -5]
+    assert len(found) == 2_500
+    assert (found.similarity >= fifth[found["query"]] - 1e-9).mean() >= 0.9
+
+
+def test_the_oldest_month_of_a_long_log_shapes_the_forecast(spark):
+    months = [at(f"{2023 + (9 + number) // 12}-{(9 + number) % 12 + 1:02}-15") for number in range(14)]
+    series = {"A": [10 * (number % 2) + 10 for number in range(14)]}
+    series["B"] = [20, *series["A"][1:]]
+    reports = [(article, *report) for article, counts in series.items() for report in zip(months, counts)]
+    log = [(n, "en", article, None, None, month, views, month) for n, (article, month, views) in enumerate(reports)]
+    first, second = forecast_month(frame(spark, "view_log", log), date(2024, 12, 1)).orderBy("article").collect()
+    assert first.predicted_views < second.predicted_views
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "large_dir"])
 def test_the_forecast_beats_repeating_last_month(request, spark, tables):
     found = views.view_forecast(spark, request.getfixturevalue(tables)).toPandas()
@@ -184,15 +208,18 @@ def test_the_forecast_does_not_see_the_future(spark, odd_dir):
     assert_matches_sql(found.where("predicted_views between 0 and 1e99").drop("predicted_views"), totals, odd_dir)
 
 
-def test_suggestions_recover_held_out_categories(spark, medium_dir):
+def test_suggestions_recover_held_out_categories_without_their_tags(spark, medium_dir):
     known = category_sets(read_table(spark, medium_dir, "api_responses"))
     is_hidden = F.crc32(F.col("title").cast("binary")) % 4 == 0
+    untagged = F.col("revision").withField("text", F.regexp_replace("revision.text", r"\[\[Category:[^\]]*\]\]", ""))
     pages = read_table(spark, medium_dir, "dump_pages")
+    pages = pages.withColumn("revision", F.when(is_hidden, untagged).otherwise(F.col("revision")))
     suggested = suggest_categories(pages, known.where(~is_hidden), word_encoder(spark, medium_dir))
     judged = suggested.where("rank = 1").join(known, "title").withColumn("hidden", is_hidden).collect()
     assert len(judged) > 50
     assert all(row.hidden for row in judged)
-    assert np.mean([row.category in row.categories for row in judged]) >= 0.7
+    [(_, by_commonest)] = Counter(category for row in judged for category in row.categories).most_common(1)
+    assert sum(row.category in row.categories for row in judged) >= 2 * by_commonest
 
 
 def test_suggestions_follow_the_text_of_untagged_pages(spark, odd_dir):
@@ -200,4 +227,4 @@ def test_suggestions_follow_the_text_of_untagged_pages(spark, odd_dir):
     rows = [(number, title, {"text": text}) for number, (title, text) in enumerate(texts.items())]
     known = frame(spark, "title string, categories array<string>", [("A", ["M"]), ("B", ["M"]), ("C", ["R"])])
     found = suggest_categories(frame(spark, "dump_pages", rows * 2), known, word_encoder(spark, odd_dir), count=1)
-    assert_rows(found.select("title", "category"), [("New", "M")])
+    assert_rows(found.select("title", "category"), [("New", "M"), ("Blank", "M")])

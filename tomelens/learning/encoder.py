@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.functions.titles import words
@@ -71,9 +71,18 @@ class WordEncoder:
         keyed = rows.withColumn("_text_key", F.unhex(F.sha2(column, 256)))
         texts = keyed.select("_text_key", column).distinct()
         text_words = texts.select("_text_key", F.explode(words(column)).alias("word"))
+
+        def add(total: Column, term: Column) -> Column:
+            times = term["count"].cast("double")
+            return F.zip_with(total, term["embedding"], lambda so_far, value: so_far + times * value)
+
+        # Sorting a text's distinct words fixes the order of the sum, and with it the last digit.
+        terms = F.sort_array(F.collect_list(F.struct("word", "count", "embedding")))
+        sums = F.aggregate("terms", F.array_repeat(F.lit(0.0), self.width), add)
         vectors = (
-            lookup(text_words, self._word_vectors, "word", "inner")
+            lookup(text_words.groupBy("_text_key", "word").count(), self._word_vectors, "word", "inner")
             .groupBy("_text_key")
-            .agg(F.array(*(F.avg(F.get("embedding", index)) for index in range(self.width))).alias("vector"))
+            .agg(terms.alias("terms"), F.sum("count").alias("known"))
+            .select("_text_key", F.transform(sums, lambda total: total / F.col("known")).alias("vector"))
         )
         return lookup(keyed, vectors, "_text_key").select(*rows.columns, "vector")

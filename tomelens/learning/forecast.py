@@ -1,8 +1,8 @@
 """Next month's views per article.
 
-The forecast blends the median, the mean and the last of an article's recent months. The weights
-are those with the least absolute error when the latest known months are forecast from the ones
-before them, so they adapt to how spiky or how steady the traffic is.
+The forecast blends the median of all logged months, their mean with recent ones weighing more, and
+the last one. The weights are those with the least absolute error when the latest known months are
+forecast from the ones before them, so they adapt to how spiky or how steady the traffic is.
 """
 
 from datetime import date
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tomelens.operators.views import monthly_totals
 from tomelens.storage import save_and_measure, stage
 
-HISTORY_MONTHS = 6
+HALF_LIFE_MONTHS = 6
 BACKTEST_MONTHS = 2
 
 SIGNALS = ("median", "mean", "last")
@@ -26,14 +26,17 @@ _PROPORTION_STEPS = 40
 
 def _signals(lag: int, months_logged: int) -> Column:
     """The signals for the month ``lag`` months before the target, from the logged months before that."""
-    months = [F.col(f"lag_{earlier}") for earlier in range(lag + 1, min(lag + HISTORY_MONTHS, months_logged) + 1)]
-    ordered = F.sort_array(F.array(*months))
+    count = months_logged - lag
+    months = F.slice("by_lag", lag + 2, count)
+    ordered = F.sort_array(months)
+    weights = 0.5 ** (np.arange(count) / HALF_LIFE_MONTHS)
+    weighted = F.zip_with(months, F.lit((weights / weights.sum()).tolist()), lambda views, weight: views * weight)
     values = (
-        ordered[(len(months) - 1) // 2] / 2 + ordered[len(months) // 2] / 2,
-        sum(month / len(months) for month in months),
+        ordered[(count - 1) // 2] / 2 + ordered[count // 2] / 2,
+        F.aggregate(weighted, F.lit(0.0), lambda total, share: total + share),
         months[0].cast("double"),
     )
-    return F.struct(*(value.alias(name) for name, value in zip(SIGNALS, values)), F.col(f"lag_{lag}").alias("actual"))
+    return F.struct(*(value.alias(name) for name, value in zip(SIGNALS, values)), F.col("by_lag")[lag].alias("actual"))
 
 
 def _best_blend(series: DataFrame, months_logged: int) -> list[float]:
@@ -63,20 +66,21 @@ def _best_blend(series: DataFrame, months_logged: int) -> list[float]:
 
 def forecast_month(view_log: DataFrame, month: date) -> DataFrame:
     """Predicted and actual views in ``month`` of every article seen before it. Only earlier rows shape the forecast."""
-    lags = range(HISTORY_MONTHS + BACKTEST_MONTHS + 1)
     per_article = (
         monthly_totals(view_log)
         .withColumn("lag", F.months_between(F.lit(month.replace(day=1)), "month").cast("int"))
         .groupBy("project", "article")
-        .agg(F.max("lag").alias("age"), *(F.expr(f"sum(if(lag = {n}, views, 0)) as lag_{n}") for n in lags))
+        .agg(F.max("lag").alias("age"), F.map_from_entries(F.collect_list(F.struct("lag", "views"))).alias("logged"))
         .where("age > 0")
     )
     series, months_logged = save_and_measure(per_article, stage, F.coalesce(F.max("age"), F.lit(1)))
+    lags = F.sequence(F.lit(0), F.lit(months_logged))
+    series = series.withColumn("by_lag", F.transform(lags, lambda lag: F.coalesce(F.col("logged")[lag], F.lit(0))))
     blend = sum(F.col(name) * weight for name, weight in zip(SIGNALS, _best_blend(series, months_logged)))
     return series.select("*", F.inline(F.array(_signals(0, months_logged)))).select(
         "project",
         "article",
-        F.col("lag_1").alias("last_month_views"),
+        F.col("by_lag")[1].alias("last_month_views"),
         F.col("actual").alias("actual_views"),
         F.greatest(F.lit(0.0), blend).alias("predicted_views"),
     )

@@ -6,32 +6,24 @@ Similarities equal to nine decimals tie, and the smaller item wins. Tasks multip
 bounded size and emit only each query's best items, never all pairs.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tomelens.functions.structs import struct_of
-from tomelens.learning.arrays import to_lists, to_matrix, unit_rows
+from tomelens.learning.arrays import to_matrix, unit_rows
+from tomelens.learning.cells import CELL_ITEMS, REACH, into_cells
 from tomelens.operators.relational import top_per_key
 from tomelens.storage import stage, stage_and_count
 
 BLOCK_ROWS = 20_000
-MAX_CELLS = 32_768
 
 _TIE_DECIMALS = 9
 _PRODUCTS_AT_ONCE = 2**18
-_SAMPLES_PER_CELL = 50
-_TRIAL_QUERIES = 300
-_SEED = 7
 
 
 def has_direction(vector: Column | str) -> Column:
@@ -94,7 +86,7 @@ def _search_cells(queries: DataFrame, items: DataFrame, count: int, block_rows:
 
     def blocks(rows: DataFrame, side: str, other: str):
         return (
-            rows.join(F.broadcast(grid), "cell")  # at most MAX_CELLS rows
+            rows.join(grid, "cell")
             .select(
                 side,
                 "vector",
@@ -128,81 +120,14 @@ def exact_neighbors(queries: DataFrame, items: DataFrame, count: int, block_rows
     return queries.mapInArrow(search, _pair_schema(queries, items).add("rank", "integer"))
 
 
-def _fit_centers(items: DataFrame, size: int) -> np.ndarray:
-    """Cell centers on the unit sphere. A sample places them well enough; every item is then put into a cell."""
-    cells = min(max(2, math.isqrt(size)), MAX_CELLS)
-    sample = items.sample(min(1.0, cells * _SAMPLES_PER_CELL / size), _SEED)
-    vectors = sample.select(array_to_vector("vector").alias("raw"))
-    directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=_SEED, solver="row").fit(directions)
-    return np.array(model.clusterCenters())
-
-
-def _closeness(vectors: pa.Array | pa.ChunkedArray, centers: np.ndarray) -> Iterator[np.ndarray]:
-    """Block by block, a number per vector and center that grows as their distance shrinks."""
-    halves = (centers**2).sum(axis=1) / 2
-    return (block @ centers.T - halves for block in _row_blocks(unit_rows(to_matrix(vectors)), len(centers)))
-
-
-def _with_home_cell(items: DataFrame, centers: Broadcast) -> DataFrame:
-    @F.arrow_udf("bigint")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([block.argmax(axis=1) for block in _closeness(vectors, centers.value)]))
-
-    return items.withColumn("cell", home_cell("vector"))
-
-
-def _with_cells_to_probe(
-    queries: DataFrame, centers: Broadcast, sizes: np.ndarray, probes: int, count: int
-) -> DataFrame:
-    """Add ``cells``: the ``probes`` nearest, and further ones until they hold ``count`` items."""
-
-    @F.arrow_udf("array<bigint>")
-    def cells_to_probe(vectors: pa.Array) -> pa.Array:
-        lists = []
-        for block in _closeness(vectors, centers.value):
-            nearest = np.argsort(-block, axis=1)
-            held = sizes[nearest]
-            wanted = (np.arange(len(sizes)) < probes) | (held.cumsum(axis=1) - held < count)
-            lists.append(to_lists(nearest[wanted], wanted.sum(axis=1)))
-        return pa.concat_arrays(lists)
-
-    return queries.withColumn("cells", cells_to_probe("vector"))
-
-
-def _probes_needed(queries: DataFrame, items: DataFrame, centers: np.ndarray, count: int, recall: float) -> int:
-    """How many cells must be probed to reach ``recall``, measured by an exact search for a few trial queries."""
-    trial = queries.orderBy(F.xxhash64("query")).limit(_TRIAL_QUERIES).select("vector").toArrow()
-    if not trial:
-        return 1
-    trial = trial.append_column("query", [np.arange(len(trial))])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_pairs(trial, pa.table(batch), count).to_batches()
-
-    pairs = items.selectExpr("cell as item", "vector").mapInArrow(search, "query long, item long, similarity double")
-    true_cells = _keep_best(pairs, count).toArrow()
-    places = np.argsort(-np.vstack(list(_closeness(trial["vector"], centers))), axis=1).argsort(axis=1)
-    needed = places[true_cells["query"].to_numpy(), true_cells["item"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher"))
-
-
 def approximate_neighbors(
-    queries: DataFrame, items: DataFrame, count: int, recall: float = 0.97, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    items: DataFrame,
+    count: int,
+    reach: float = REACH,
+    cell_items: int = CELL_ITEMS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """``count`` near items per query, about the share ``recall`` of them truly the nearest.
-
-    Items are divided into about sqrt(n) k-means cells and each query searches its nearest cells.
-    """
-    queries = queries.select("query", "vector")
-    items, size = stage_and_count(items.select("item", "vector"))
-    if size <= count:
-        return exact_neighbors(queries, items, count)
-    centers = items.sparkSession.sparkContext.broadcast(_fit_centers(items, size))
-    items = stage(_with_home_cell(items, centers))
-    filled = items.groupBy("cell").count().toArrow()
-    sizes = np.bincount(filled["cell"].to_numpy(), filled["count"].to_numpy(), len(centers.value))
-    probes = _probes_needed(queries, items, centers.value, count, recall)
-    probing = stage(_with_cells_to_probe(queries, centers, sizes, probes, count))
-    return _search_cells(probing.withColumn("cell", F.explode("cells")), items, count, block_rows)
+    """``count`` near items per query, from the cells of about ``cell_items`` that lie within its ``reach``."""
+    queries, items = into_cells(queries, items, count, reach, cell_items, block_rows)
+    return _search_cells(queries, items, count, block_rows)

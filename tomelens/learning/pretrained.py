@@ -1,14 +1,6 @@
 """Loaders of pretrained zero-shot classifiers for ``PretrainedTopicModel``. They run on the executors."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-
-from tomelens.learning.arrays import to_matrix
-from tomelens.learning.encoder import Vocabulary
-from tomelens.learning.topic_models import Classifier, linear_scores
-from tomelens.storage import open_in_task
+from tomelens.learning.topic_models import Classifier
 
 
 def load_transformer(model: str) -> Classifier:
@@ -22,17 +14,3 @@ def load_transformer(model: str) -> Classifier:
         return [[verdict["scores"][verdict["labels"].index(label)] for label in labels] for verdict in verdicts]
 
     return classify
-
-
-def load_embedding_model(folder: str) -> Classifier:
-    """A static embedding model: ``word_vectors.parquet`` and ``topic_labels.parquet`` in a fully qualified folder."""
-    system, root = open_in_task(folder)
-    vocabulary = Vocabulary.of(pq.read_table(f"{root}/word_vectors.parquet", filesystem=system))
-    topics = pq.read_table(f"{root}/topic_labels.parquet", filesystem=system)
-    embeddings = dict(zip(topics["label"].to_pylist(), to_matrix(topics["embedding"])))
-
-    def classify(titles: list[str], labels: list[str]) -> np.ndarray:
-        words = pc.split_pattern_regex(pc.utf8_lower(pa.array(titles)), r"\PL+")
-        return linear_scores(vocabulary.mean_vectors(words), np.array([embeddings[label] for label in labels]))
-
-    return classify

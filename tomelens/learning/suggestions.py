@@ -32,7 +32,7 @@ def _votes(known: DataFrame, wanting: DataFrame, neighbors: int) -> DataFrame:
     """Per ``meaning`` and category, a ``vote``: its similarity-weighted share among the nearest categorized pages."""
     known = known.dropna(subset="meaning").withColumnRenamed("meaning", "item")
     queries = wanting.dropna(subset="meaning").selectExpr("meaning as query", "vector").distinct()
-    nearest = approximate_neighbors(queries, known.select("item", "vector").distinct(), neighbors, recall=0.9)
+    nearest = approximate_neighbors(queries, known.select("item", "vector").distinct(), neighbors)
     members = known.select("item", F.explode("categories").alias("category")).groupBy("item", "category").count()
     shares = lookup(members, known.groupBy("item").agg(F.count("*").alias("pages")), "item", "inner")
     return (
@@ -54,19 +54,31 @@ def _candidates(wanting: DataFrame, votes: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _most_common(known: DataFrame, count: int) -> Column:
+    """An array of the ``count`` most common categories with their ``score``."""
+    sizes = known.select(F.explode("categories").alias("category")).groupBy("category").count()
+    share = F.col("count") / known.agg(F.count("*")).scalar()
+    common = sizes.orderBy(F.desc("count"), "category").limit(count).select("category", share.alias("score"))
+    return common.agg(F.collect_list(F.struct("category", "score"))).scalar()
+
+
 def suggest_categories(
     pages: DataFrame, category_sets: DataFrame, encoder: WordEncoder, count: int = 3, neighbors: int = 20
 ) -> DataFrame:
     """The ``count`` likeliest categories, with a ``score`` from 0 to 1, for each page whose title has none.
 
-    ``category_sets`` has ``title`` and ``categories``. A page with neither tags nor a known word
-    gets no suggestion.
+    ``category_sets`` has ``title`` and ``categories``. A page without any evidence is offered the
+    most common categories, scored by their share of the categorized pages.
     """
     described = stage(lookup(_describe(pages, encoder), category_sets, "title"))
     known, wanting = described.dropna(subset="categories"), described.where(F.col("categories").isNull())
     votes = stage(_votes(known, wanting, neighbors))
     candidates = lookup(_candidates(wanting, votes, count), votes, ["meaning", "category"]).fillna(0, "vote")
     doubt = (1 - F.col("vote")) * (1 - F.col("tagged").cast("int") * _tag_precision(known))
-    scores = candidates.withColumn("score", 1 - doubt)
+    scores = candidates.select("id", "title", "category", (1 - doubt).alias("score"))
+    untagged = wanting.where(F.get("tags", 0).isNull())
+    unknown = lookup(untagged, votes.select("meaning"), "meaning", "anti")
+    unknown = unknown.withColumn("common", _most_common(known, count))
+    scores = scores.union(unknown.select("id", "title", F.inline("common")))
     best = top_per_key(scores, ["id"], [F.desc("score"), "category"], count)
     return best.select("id", "title", "rank", "category", "score")

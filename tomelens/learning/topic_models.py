@@ -38,11 +38,11 @@ def _best_topics(scores: np.ndarray, labels: Sequence[str], count: int) -> pa.Li
     return to_lists(pa.StructArray.from_arrays(columns, ["label", "score"]), scored * best.shape[1])
 
 
-def collect_topics(topics: DataFrame) -> pa.Table:
-    """A table with one row per topic, sorted by ``label``."""
-    table = topics.limit(MAX_TOPICS + 1).toArrow()
-    if len(table) > MAX_TOPICS:
-        raise ValueError(f"a topic model takes at most {MAX_TOPICS} topics")
+def collect_topics(topics: DataFrame, max_topics: int = MAX_TOPICS) -> pa.Table:
+    """A table with one row per topic, sorted by ``label``. It goes to every task, so its size is checked."""
+    table = topics.limit(max_topics + 1).toArrow()
+    if len(table) > max_topics:
+        raise ValueError(f"there are more than max_topics={max_topics} topics")
     return table.sort_by("label")
 
 
@@ -64,9 +64,9 @@ class LinearTopicModel:
     With topics embedded in the space of the word vectors, this is a zero-shot model.
     """
 
-    def __init__(self, encoder: WordEncoder, topics: DataFrame):
+    def __init__(self, encoder: WordEncoder, topics: DataFrame, max_topics: int = MAX_TOPICS):
         self.encoder = encoder
-        self.topics = collect_topics(topics)
+        self.topics = collect_topics(topics, max_topics)
 
     def rank(self, titles: DataFrame, count: int) -> DataFrame:
         labels, weights = self.topics["label"].to_pylist(), to_matrix(self.topics["embedding"])
