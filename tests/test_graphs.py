@@ -7,8 +7,8 @@ from random import Random
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, frame
-from tomelens.operators import closure
-from tomelens.operators.overlap import overlapping_categories
+from tomelens.operators import closure, rollup
+from tomelens.operators.overlap import candidate_pairs, overlapping_categories
 from tomelens.operators.traversal import follow_to_end, spread
 from tomelens.plans.graph import CATEGORY_TREE_VIEWS_SQL, category_tree_views
 
@@ -72,6 +72,39 @@ def test_tree_totals_are_the_same_with_cycles_merged(spark, odd_dir, merging_cyc
     assert_matches_sql(category_tree_views(spark, odd_dir), CATEGORY_TREE_VIEWS_SQL, odd_dir)
 
 
+def assert_rolled_up(spark, groups, edges):
+    parents, totals = {}, Counter()
+    for node, parent in edges:
+        parents.setdefault(node, set()).add(parent)
+    for group, nodes in enumerate(groups):
+        reached = new = set(nodes)
+        while new := set().union(*(parents.get(node, ()) for node in new)) - reached:
+            reached = reached | new
+        totals.update(dict.fromkeys(reached, group + 1))
+    rows = [(group, node, group + 1) for group, nodes in enumerate(groups) for node in nodes]
+    placed, links = frame(spark, "group int, node int, views bigint", rows), frame(spark, "node int, parent int", edges)
+    assert_rows(rollup.roll_up(placed, links, ["views"]), totals.items())
+
+
+def test_every_group_counts_once_in_each_ancestor(spark):
+    random = Random(3)
+    assert_rolled_up(spark, [random.sample(range(70), random.randint(1, 4)) for _ in range(90)], random_edges(60, 75))
+
+
+def test_the_parents_and_children_of_a_hub_are_not_paired(spark, monkeypatch):
+    joined, lookup = [], rollup.lookup
+
+    def measured(*arguments):
+        joined.append(lookup(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(rollup, "lookup", measured)
+    monkeypatch.setattr(closure, "lookup", measured)
+    edges = [edge for node in range(1, 1_501) for edge in ((node, 0), (0, -node), (-node, 9_999))]
+    assert_rolled_up(spark, [[node] for node in range(-1_500, 1_501)], edges)
+    assert max(rows.count() for rows in joined) <= len(edges)
+
+
 def test_long_chains_are_followed_and_cycles_end(spark):
     chain = [(node, node + 1, node == 99) for node in range(100)]
     circling = [(200, 201, False), (201, 202, False), (202, 200, False), (203, 200, False), (204, 204, False)]
@@ -80,14 +113,31 @@ def test_long_chains_are_followed_and_cycles_end(spark):
     assert_rows(found.where("not arrived").select("source"), [row[:1] for row in circling])
 
 
+def titles_with(spark, lists):
+    rows = [(str(number), sorted(listed)) for number, listed in enumerate(lists)]
+    return frame(spark, "title string, categories array<string>", rows)
+
+
+def overlaps_one_by_one(lists):
+    sizes = Counter(name for listed in lists for name in listed)
+    pairs = Counter(pair for listed in lists for pair in combinations(sorted(listed), 2))
+    return [(a, b, both, both / (sizes[a] + sizes[b] - both)) for (a, b), both in pairs.items() if both > 1]
+
+
 @pytest.mark.parametrize("long_list", [5, 500])
 def test_no_category_pair_is_lost_to_long_lists(spark, long_list):
     random = Random(2)
     names = [f"c{number}" for number in range(200)]
     lists = [sorted(random.sample(names[: 2 * size + 9], size)) for size in [1, 2, 3, 4] * 10 + [8, 20, 90] * 4]
     lists += lists[-2:-1] + [["hot", "hotter"]] * 25
-    sizes = Counter(name for listed in lists for name in listed)
-    pairs = Counter(pair for listed in lists for pair in combinations(listed, 2))
-    expected = [(a, b, both, both / (sizes[a] + sizes[b] - both)) for (a, b), both in pairs.items() if both > 1]
-    titles = frame(spark, "title string, categories array<string>", [(str(n), row) for n, row in enumerate(lists)])
-    assert_rows(overlapping_categories(titles, long_list), expected)
+    lists += [[*names[:40], f"own {number}"] for number in range(5)] + [["c1", "c2"] + [name] for name in names[30:]]
+    assert_rows(overlapping_categories(titles_with(spark, lists), long_list), overlaps_one_by_one(lists))
+
+
+def test_long_lists_with_little_in_common_are_hardly_paired(spark):
+    lists = [[f"{owner}-{number}" for number in range(1_000)] for owner in range(12)]
+    lists += [[name] for listed in lists for name in listed] + [lists[0][:3], [lists[1][0], lists[2][0]]]
+    titles = titles_with(spark, lists)
+    assert candidate_pairs(titles, long_list=100).count() < 20
+    pairs = [(*pair, 2, 2 / 4) for pair in combinations(lists[0][:3], 2)]
+    assert_rows(overlapping_categories(titles), pairs)

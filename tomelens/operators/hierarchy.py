@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tomelens.functions.dates import DateRange
 from tomelens.functions.markup import category_tags
 from tomelens.functions.titles import is_category
-from tomelens.operators.closure import by_component, closure
 from tomelens.operators.pages import unique_pages
 from tomelens.operators.relational import lookup
+from tomelens.operators.rollup import roll_up
 from tomelens.operators.traversal import spread
 from tomelens.operators.views import with_views
 from tomelens.storage import stage
@@ -53,28 +53,15 @@ def depths(pages: DataFrame, top: str) -> DataFrame:
 
 
 def tree_views(pages: DataFrame, view_log: DataFrame, project: str, period: DateRange) -> DataFrame:
-    """Pages and views under each category through all its subcategories, every page counted once.
-
-    Pages with equal tags have the same ancestors, so they are summed before ancestors are joined.
-    Categories on a common cycle contain the same pages, so they may be totalled as one node.
-    """
+    """Pages and views under each category through all its subcategories, every page counted once."""
     tagged = _tagged(pages).where(F.array_size("tags") > 0)
     subcategories = _memberships(tagged.where(is_category(F.col("title"))))
-    merged, ancestry = closure(subcategories.selectExpr("title as source", "category as target"))
-    groups = (
+    groups = stage(
         with_views(tagged, view_log, project, period)
         .groupBy("tags")
         .agg(F.min("id").alias("group"), F.count("*").alias("pages"), F.sum("views").alias("views"))
-        .select("group", "pages", "views", F.explode("tags").alias("category"))
-    )
-    direct = stage(by_component(groups.withColumn("node", F.col("category")), "node", merged))
-    inherited = lookup(direct, ancestry.withColumnRenamed("source", "node"), "node", "inner")
-    totals = (
-        direct.select("node", "group", "pages", "views")
-        .union(inherited.select("target", "group", "pages", "views"))
-        .distinct()
-        .groupBy("node")
-        .agg(F.sum("pages").alias("pages"), F.sum("views").alias("views"))
+        .select("group", "pages", "views", F.explode("tags").alias("node"))
     )
-    categories = direct.groupBy("category", "node").agg(F.sum("pages").alias("direct_pages"))
-    return lookup(categories, totals, "node", "inner").drop("node")
+    totals = roll_up(groups, subcategories.selectExpr("title as node", "category as parent"), ["pages", "views"])
+    direct = groups.groupBy("node").agg(F.sum("pages").alias("direct_pages"))
+    return direct.join(totals, "node").withColumnRenamed("node", "category")

@@ -5,78 +5,90 @@ is a title's list of categories, which is kept in check without losing any pair:
 
 * equal lists are handled once, with a weight;
 * categories with a single title are removed;
-* the longest lists aren't paired up at all. Their categories carry a bit for each of them, which
-  is added to the pairs found elsewhere, and only what two such lists have in common is paired;
-* any other long list is paired by many tasks, a band of it each.
+* a long list is paired only within what it has in common with each other list. A category that is
+  on more lists than this one is long is cheaper to pair with all of it than to look up, and so is
+  the whole list if its intersections add up to more;
+* whatever is paired is paired by many tasks, a band of it each.
 """
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomelens.operators.relational import lookup, top_overall
+from tomelens.operators.relational import lookup
 from tomelens.session import parallelism
-from tomelens.storage import stage
+from tomelens.storage import stage, stage_and_count
 
 _BAND = 64
-_LONGEST_LISTS = 8
 
 
-def _weighted_lists(category_sets: DataFrame, long_list: int) -> DataFrame:
-    """Each distinct list with its ``weight``, and a ``bit`` that is 0 for all but the longest.
+def _memberships(category_sets: DataFrame, long_list: int) -> DataFrame:
+    """Each distinct ``list`` with each of its categories that has several ``titles``.
 
-    A list that two titles have gets no bit, as all its pairs belong in the result.
+    A list that two titles have doesn't count as long, as all its pairs belong in the result.
     """
-    grouped = category_sets.groupBy("categories").agg(F.min("title").alias("list"), F.count("*").alias("weight"))
-    lists = stage(grouped.withColumn("length", F.array_size("categories")))
-    long_lists = lists.where((F.col("length") > long_list) & (F.col("weight") == 1)).select("list", "length")
-    longest = top_overall(long_lists, [F.desc("length"), "list"], _LONGEST_LISTS)
-    bits = longest.selectExpr("list", "shiftleft(1, rank - 1) as bit")
-    return lists.join(F.broadcast(bits), "list", "left").fillna(0, "bit")
-
-
-def _lists_to_pair(lists: DataFrame) -> DataFrame:
-    """Sorted ``members`` and ``weight`` of the ordinary lists and, at weight 0, of the longest ones' intersections."""
-    members = lists.select("list", "weight", "bit", F.explode("categories").alias("category"))
-    categories = members.groupBy("category").agg(F.sum("weight").alias("titles"), F.bit_or("bit").alias("bits"))
-    categories = categories.where("titles > 1")
-    ordinary = lookup(members.where("bit = 0"), categories, "category", "inner")
-    two_bits = F.lit([2**first + 2**second for first, second in combinations(range(_LONGEST_LISTS), 2)])
-    common = categories.where("bits > 0").withColumn("bit", F.explode(two_bits)).where("bits & bit = bit")
+    lists = category_sets.groupBy("categories").agg(F.min("title").alias("list"), F.count("*").alias("weight"))
+    length = F.array_size("categories").cast("bigint").alias("length")
+    members = stage(lists).select("list", "weight", length, F.explode("categories").alias("category"))
+    categories = members.groupBy("category").agg(F.sum("weight").alias("titles"), F.count("*").alias("lists"))
+    shared = lookup(members, categories.where("titles > 1"), "category", "inner")
+    return shared.withColumn("is_long", (F.col("length") > long_list) & (F.col("weight") == 1))
+
+
+def _gather(memberships: DataFrame, *keys: str, leads: Column | None = None) -> DataFrame:
+    """The ``members`` of each list or part of one. The first ``n_leading`` are to be paired; by default all."""
+    leads = F.lit(True) if leads is None else leads
+    member = F.struct((~leads).alias("follows"), F.struct("category", "titles").alias("member"))
     return (
-        ordinary.unionByName(common.withColumn("weight", F.lit(0)), allowMissingColumns=True)
-        .groupBy("list", "bit", "weight")
+        memberships.groupBy("list", "weight", *keys)
         # Each group is part of the list in one response.
-        .agg(F.sort_array(F.collect_list(F.struct("category", "titles", "bits"))).alias("members"))
-        .where(F.array_size("members") > 1)
+        .agg(F.sort_array(F.collect_list(member))["member"].alias("members"), F.count_if(leads).alias("n_leading"))
+        .where("n_leading > 0 and array_size(members) > 1")
     )
 
 
 def _pairs(lists: DataFrame) -> DataFrame:
-    """Each member ``a`` of a list with every later member ``b``; a task takes one band of first members."""
+    """Each leading member of a list with every later one, as ``a`` and ``b`` by name. A task takes one band."""
     length = F.array_size("members")
+    band = F.slice("members", 1, F.least(F.col("n_leading") - F.col("start") + 1, F.lit(_BAND)))
     return (
-        lists.withColumn("start", F.explode(F.sequence(F.lit(1), length - 1, F.lit(_BAND))))
+        lists.withColumn("start", F.explode(F.sequence(F.lit(1), "n_leading", F.lit(_BAND))))
         .withColumn("members", F.slice("members", F.col("start"), length))
-        .repartition(parallelism(lists.sparkSession), "list", "bit", "start")
-        .select("weight", "members", F.posexplode(F.slice("members", 1, _BAND)).alias("index", "a"))
-        .select("weight", "a", F.explode(F.slice("members", F.col("index") + 2, length)).alias("b"))
+        .repartition(parallelism(lists.sparkSession), "list", "members")
+        .select("list", "weight", "members", F.posexplode(band).alias("index", "one"))
+        .select("list", "weight", "one", F.explode(F.slice("members", F.col("index") + 2, length)).alias("other"))
+        .select("list", "weight", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     )
 
 
-def overlapping_categories(category_sets: DataFrame, long_list: int = 500) -> DataFrame:
+def candidate_pairs(category_sets: DataFrame, long_list: int) -> DataFrame:
+    """Pairs of each ``list``, once each, among them all those that a second title has."""
+    members, n_long = stage_and_count(_memberships(category_sets, long_list), F.col("is_long"))
+    if not n_long:
+        return _pairs(_gather(members))
+    is_hub = F.col("lists") > F.col("length")
+    others = members.selectExpr("category", "list as other")
+    looked_up = members.where(F.col("is_long") & ~is_hub).join(others, "category")
+    common = stage(_gather(looked_up.where("list != other"), "other", "length"))
+    costs = common.groupBy("list", "length").agg(F.sum(F.col("n_leading") ** 2).alias("cost"))
+    dense = stage(costs.where("cost > length * length").select("list", F.lit(True).alias("is_dense")))
+
+    members = members.join(dense, "list", "left")
+    in_parts = F.col("is_long") & F.col("is_dense").isNull()
+    whole = _gather(members.where(~in_parts)).union(_gather(members.where(in_parts), leads=is_hub))
+    return _pairs(whole).union(_pairs(common.drop("other").join(dense, "list", "left_anti")).distinct())
+
+
+def overlapping_categories(category_sets: DataFrame, long_list: int = 100) -> DataFrame:
     """``shared_titles`` and ``jaccard`` of each such pair, from titles' sorted distinct ``categories``."""
     return (
-        _pairs(_lists_to_pair(_weighted_lists(category_sets, long_list)))
+        candidate_pairs(category_sets, long_list)
         .groupBy(
             F.col("a.category").alias("category_a"),
             F.col("b.category").alias("category_b"),
             F.expr("a.titles + b.titles").alias("memberships"),
-            F.expr("bit_count(a.bits & b.bits)").alias("in_longest"),
         )
-        .agg((F.sum("weight") + F.col("in_longest")).alias("shared_titles"))
+        .agg(F.sum("weight").alias("shared_titles"))
         .where("shared_titles > 1")
         .withColumn("jaccard", F.expr("shared_titles / (memberships - shared_titles)"))
-        .drop("memberships", "in_longest")
+        .drop("memberships")
     )

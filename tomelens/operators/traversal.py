@@ -7,37 +7,59 @@ most, and small intermediate tables are broadcast by their true size.
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tomelens.operators.relational import lookup
 from tomelens.storage import Output, read_parquet, save_and_measure, stage_and_count
 
+_EDGE_BUCKETS = 256
+
+
+def _bucket(node: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(node).cast("string")), F.lit(_EDGE_BUCKETS))
+
+
+def _by_source(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Stage the edges in the order of their source's ``bucket``, by which a scan can skip them."""
+    bucketed = edges.select("source", "target", _bucket("source").alias("bucket"))
+    return stage_and_count(bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket"))
+
 
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search that carries labels: ``node``, ``label`` and ``wave`` of every node reached.
 
     ``seeds`` (``node``, ``label``) are wave 0. A node takes the label most frequent among the edges
-    that first reach it, the smallest among equals. Only the newest wave is joined to the edges.
+    that first reach it, the smallest among equals.
+
+    A wave reads only the edges in its own buckets, and checks its candidates against recent waves
+    only. Once those checks have cost as much as a pass over the edges, the edges into these waves go.
     """
     spark = seeds.sparkSession
     waves = Output.scratch(spark)
     newcomers = seeds.select("node", "label")
     schema = StructType(list(newcomers.schema)).add("wave", "integer")
+    edges, n_edges = _by_source(edges)
+    recent, n_recent, n_checked = [], 0, 0
     for wave in count():
-        frontier, size = save_and_measure(newcomers, partial(waves.save, f"wave={wave}"), F.count("*"))
-        reached = read_parquet(spark, schema, waves.folder)
+        extent = F.struct(F.count("*"), F.collect_set(_bucket("node")))
+        frontier, (size, buckets) = save_and_measure(newcomers, partial(waves.save, f"wave={wave}"), extent)
         if not size:
-            return reached
+            return read_parquet(spark, schema, waves.folder)
+        recent.append(waves.path(f"wave={wave}"))
+        n_recent += size
+        n_checked += n_recent
+        settled = read_parquet(spark, frontier.schema, *recent).select("node")
+        if n_checked >= n_edges:
+            edges, n_edges = _by_source(edges.join(settled.toDF("target"), "target", "left_anti"))
+            recent, n_recent, n_checked = [], 0, 0
         newcomers = (
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .select(F.col("target").alias("node"), "label")
-            .unionByName(reached.drop("label"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.mode("label", deterministic=True).alias("label"), F.count("wave").alias("visits"))
-            .where("visits = 0")
-            .drop("visits")
+            edges.where(f"bucket in ({', '.join(map(str, buckets))})")
+            .join(frontier.withColumnRenamed("node", "source"), "source")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.mode("label", deterministic=True).alias("label"))
+            .join(settled, "node", "left_anti")
         )
 
 
