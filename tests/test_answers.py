@@ -48,6 +48,11 @@ def test_anything_but_one_whole_object_is_not_json(check):
     check(answers.view_total, dict.fromkeys((*bodies, "null", '{"items":[]},"more":{}'), ("not_json", None)))
 
 
+def test_a_body_cannot_pass_for_whole_by_closing_brackets_it_never_opened(check):
+    bodies = [f'{{"items":[{{"views":1}}]}}],{field}}} junk' for field in ('"whole":true', '"seal":0')]
+    check(answers.view_total, dict.fromkeys(bodies, ("not_json", None)))
+
+
 @pytest.mark.parametrize(("status", "outcome"), [(None, "no_answer"), (404, "http_error"), (503, "http_error")])
 def test_a_good_body_counts_only_with_status_200(check, status, outcome):
     check(answers.view_total, {'{"items":[{"views":3}]}': (outcome, None)}, status)

@@ -6,7 +6,7 @@ element makes it give up on a whole list.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
 from tomelens.functions.structs import bind, struct_of
 
@@ -46,16 +46,18 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """``text`` as ``schema``; null unless it is exactly one JSON object. Maps keep the text's order.
 
     The text is parsed inside a frame whose last field is reached only if nothing trails the
-    object. Texts that fit the schema take one pass; only the others are parsed element by element.
+    object. That field holds the text's hash, so a text can't close the frame itself. Texts that fit
+    the schema take one pass; only the others are parsed element by element.
     """
-    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"whole":true}'))
+    seal = F.xxhash64(text)
+    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
 
     def only_document(frame: Column) -> Column:
-        fits = frame["whole"] & frame[_MISFIT].isNull() & (F.array_size(frame["documents"]) == 1)
+        fits = (frame["seal"] == seal) & frame[_MISFIT].isNull() & (F.array_size(frame["documents"]) == 1)
         return F.when(fits, frame["documents"][0])
 
     def document_as(kind: DataType) -> Column:
-        frame = struct_of(documents=ArrayType(kind), whole=BooleanType()).add(_MISFIT, StringType())
+        frame = struct_of(documents=ArrayType(kind), seal=LongType()).add(_MISFIT, StringType())
         return bind(F.from_json(framed, frame, _OPTIONS), only_document)
 
     parsed = F.coalesce(document_as(schema), _parse_by_element(document_as(StringType()), schema))
