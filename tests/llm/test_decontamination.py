@@ -4,7 +4,8 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_place_order, odd_rows, prose
-from tests.support import frame
+from tests.support import assert_matches_sql, frame
+from tomelens.llm import queries
 from tomelens.llm.decontamination import Matching, drop_contaminated, find_contamination
 
 ITEMS = "item_id bigint, text string"
@@ -41,3 +42,7 @@ def test_a_hit_at_the_end_of_a_long_text_and_an_empty_benchmark(spark, items, ke
     docs = documents(spark, [(1, "word " * 1_000_000 + "the very end"), (2, "the very start")])
     found = drop_contaminated(docs, frame(spark, ITEMS, items))
     assert found.columns == docs.columns and sorted(row.doc_id for row in found.drop("text").collect()) == kept
+
+
+def test_the_query_matches_its_sql(spark, medium_dir):
+    assert_matches_sql(queries.benchmark_overlap(spark, medium_dir), queries.BENCHMARK_OVERLAP_SQL, medium_dir)

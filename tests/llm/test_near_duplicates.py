@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_place_order, odd_rows, prose
-from tests.support import assert_rows, frame
-from tomelens.llm import metric_join, near_duplicates, voronoi
+from tests.support import assert_matches_sql, assert_rows, frame
+from tomelens.llm import metric_join, near_duplicates, queries, voronoi
 from tomelens.llm.components import connected_components
 from tomelens.llm.words import bounds_of
 
@@ -106,3 +106,7 @@ def test_all_pairs_at_other_settings(spark, rows):
     expected = brute_force.links([brute_force.shingle_set(text, 2) for _, text in distinct], Fraction(3, 5))
     docs = documents(spark, distinct).withColumn("doc_id", F.col("doc_id").cast("int"))
     assert_rows(near_duplicates.similar_pairs(docs, shingle_words=2, threshold=0.6), expected)
+
+
+def test_the_query_matches_its_sql(spark, medium_dir):
+    assert_matches_sql(queries.near_duplicate_groups(spark, medium_dir), queries.NEAR_DUPLICATE_GROUPS_SQL, medium_dir)

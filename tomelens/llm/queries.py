@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, applied to a folder of tables."""
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 
+_FOLDED_TEXT_SQL = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(storage.literal_path(f"{data_dir}/{name}.parquet"))
@@ -84,6 +87,26 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""with recursive texts as (
+    select doc_id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x20\x09-\x0D]+') as words from documents
+), shingles as (
+    select distinct doc_id, unnest([words[i : i + 4] for i in range(1, greatest(len(words) - 3, 2))]) as shingle
+    from texts where len(words) > 0
+), sizes as (
+    select doc_id, count(shingle) as n_shingles from texts left join shingles using (doc_id) group by doc_id
+), common as (
+    select a.doc_id as one, b.doc_id as other, count(*) as size
+    from shingles a join shingles b using (shingle) group by all
+), links as (
+    select one, other from common join sizes a on a.doc_id = one join sizes b on b.doc_id = other
+    where 100 * size >= 80 * (a.n_shingles + b.n_shingles - size)
+), reached as (
+    select doc_id, doc_id as one from texts union select doc_id, other from reached join links using (one)
+)
+select doc_id, n_shingles, min(one) as component_id, count(*) as component_size
+from sizes join reached using (doc_id) group by all"""
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """The tokens of each document. The vocabulary defaults to one in the folder that ``TOKENIZER_DIR`` names."""
     vocabulary = token_counts.read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
@@ -136,3 +159,22 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(item_list, 256).alias("items_sha256"),
         (F.size("hit_spans") > 0).alias("contaminated"),
     )
+
+
+BENCHMARK_OVERLAP_SQL = rf"""with split as (
+    select doc_id, item_id, regexp_extract_all({_FOLDED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') as words
+    from (select * from documents union all by name select * from benchmark)
+), windows as (
+    select item_id, unnest([words[i : i + 9] for i in range(1, greatest(len(words) - 8, 2))]) as stretch
+    from split where doc_id is null and len(words) > 0
+), stretches as (
+    select doc_id, unnest(range(1, len(words) - size + 2)) as start,
+        unnest([words[i : i + size - 1] for i in range(1, len(words) - size + 2)]) as stretch
+    from split, (select distinct len(stretch) as size from windows) where doc_id is not null
+), hits as (
+    select doc_id, item_id::varchar as item, unnest(range(start, start + len(stretch))) as word
+    from stretches join windows using (stretch)
+)
+select doc_id, len(any_value(words)) as n_words, count(distinct word) as n_hit, count(distinct item) as n_items,
+    sha256(coalesce(string_agg(distinct item, ',' order by item), '')) as items_sha256, n_hit > 0 as contaminated
+from split left join hits using (doc_id) where doc_id is not null group by doc_id"""
