@@ -4,13 +4,19 @@ A stage takes the session, the documents and the folder of the tables. All but t
 columns they were given. Null and empty texts fall to the quality rules, repeated rows to the
 near-duplicate join, and an empty table passes through every stage. Each stage also accepts such
 rows on its own, with the result that its operator documents.
+
+To run it: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomelens import storage
 from tomelens.llm import decontamination, frames, mixing, near_duplicates, quality_rules, repeats
 from tomelens.llm.queries import rate_by_language, read_table
+from tomelens.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = frames.stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and mix a corpus.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    options = parser.parse_args()
+    spark = build_session()
+    storage.require_new(spark, options.output)
+    with storage.scratch_scope(spark):
+        storage.save_new(run(spark, options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
