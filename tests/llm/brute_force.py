@@ -6,6 +6,7 @@ import string
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
+from functools import cache
 from itertools import combinations, groupby
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -88,13 +89,15 @@ def benchmark_hits(
 
 def best_segmentation(word: str, vocabulary: Mapping[str, float]) -> tuple[float, int]:
     """The score and token count of the best of all ways to cut the word."""
-    if not word:
-        return 0.0, 0
-    best = (-math.inf, 0)
-    for cut in range(1, len(word) + 1):
-        if word[:cut] in vocabulary or cut == 1:
-            score, count = best_segmentation(word[cut:], vocabulary)
-            unknown = (min(vocabulary.values()) - 10, len(word[0].encode()))
-            gain, tokens = (vocabulary[word[:cut]], 1) if word[:cut] in vocabulary else unknown
-            best = max(best, (score + gain, count + tokens))
-    return best
+    unknown_score = min(vocabulary.values()) - 10 if any(letter not in vocabulary for letter in word) else None
+
+    @cache
+    def best(rest: str) -> tuple[float, int]:
+        if not rest:
+            return 0.0, 0
+        firsts = [(cut, vocabulary[rest[:cut]], 1) for cut in range(1, len(rest) + 1) if rest[:cut] in vocabulary]
+        if rest[0] not in vocabulary:
+            firsts.append((1, unknown_score, len(rest[0].encode())))
+        return max((best(rest[cut:])[0] + score, best(rest[cut:])[1] + tokens) for cut, score, tokens in firsts)
+
+    return best(word)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens import storage
@@ -13,6 +13,7 @@ KEY = "text_key"
 
 _LEAN_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 16 * 2**20,
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": 1,
     "parquet.block.size": 16 * 2**20,
@@ -25,6 +26,13 @@ def stage(rows: DataFrame) -> DataFrame:
         return storage.stage(rows)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
+    folder = storage.scratch_folder(spark, "stage")
+    with storage.scratch_scope(spark), fallback_settings(spark, _LEAN_STAGING):
+        return storage.save_new(compute(), folder)
+
+
 def text_bytes() -> Column:
     """The column ``text`` as UTF-8, empty where it is null."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.llm.components import connected_components
-from tomelens.llm.frames import KEY, attach, spare_name, stage
+from tomelens.llm.frames import KEY, attach, spare_name, stage, stage_result
 from tomelens.llm.metric_join import REGION_BYTES, join_regions
 from tomelens.llm.regions import first_regions, profile_texts
 from tomelens.operators.relational import lookup
@@ -31,9 +31,7 @@ def _join(
     return texts, join_regions(first_regions(texts), exact, spanning, region_bytes)
 
 
-def _components(docs: DataFrame, shingle_words: int, threshold: float, region_bytes: int) -> DataFrame:
-    """Per text key: ``n_shingles``, and the ``root``, smallest id and number of rows of its component."""
-    texts, edges = _join(docs, shingle_words, threshold, region_bytes, spanning=True)
+def _summarize(texts: DataFrame, edges: DataFrame) -> DataFrame:
     rooted = texts.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = stage(rooted.select(KEY, "n_shingles", "root", "first_id", "copies"))
     totals = rooted.groupBy("root").agg(
@@ -42,6 +40,13 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, region_by
     return lookup(rooted, totals, "root", "inner").drop("first_id", "copies")
 
 
+def _components(docs: DataFrame, shingle_words: int, threshold: float, region_bytes: int) -> DataFrame:
+    """Per text key: ``n_shingles``, and the ``root``, smallest id and number of rows of its component."""
+    return stage_result(
+        docs.sparkSession, lambda: _summarize(*_join(docs, shingle_words, threshold, region_bytes, spanning=True))
+    )
+
+
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, region_bytes: int = REGION_BYTES
 ) -> DataFrame:
@@ -65,10 +70,13 @@ def drop_near_duplicates(
     name = spare_name(docs, "component")
     component = F.col(name)
     shared = _components(docs, shingle_words, threshold, region_bytes).where("n_shingles > 0 and component_size > 1")
-    marked = attach(docs, stage(shared.select(KEY, F.struct("root", "component_id").alias(name))))
-    firsts = marked.where(component.isNotNull() & F.col("doc_id").eqNullSafe(component["component_id"]))
-    chosen = firsts.groupBy(component["root"]).agg(F.min_by(F.struct("*"), "text").alias("row")).select("row.*")
-    return marked.where(component.isNull()).union(chosen).drop(name)
+    marked = attach(docs, shared.select(KEY, F.struct("root", "component_id").alias(name)))
+    alone, is_first = component.isNull(), F.col("doc_id").eqNullSafe(component["component_id"])
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return marked.where(alone | is_first).drop(name)
+    firsts = marked.where(~alone & is_first).groupBy(component["root"])
+    chosen = firsts.agg(F.min_by(F.struct("*"), "text").alias("row")).select("row.*")
+    return marked.where(alone).union(chosen).drop(name)
 
 
 def similar_pairs(
