@@ -30,6 +30,8 @@ from tomelens.storage import save_and_measure
 MIN_REPEAT_BYTES = 400
 BUCKET_BYTES = 2**18
 
+# The length of the anchors at each level of cutting, as a share of the window.
+_ANCHOR_SHARES = (0.2, 0.9, 0.99, 1)
 _SHARDS_PER_BUCKET = 3
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
@@ -108,7 +110,7 @@ def _indexed_repeats(pieces: DataFrame, window: int, n_buckets: int) -> DataFram
 
 
 def _repeats(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_bytes: int) -> DataFrame:
-    """Overlapping spans (``start``, ``end``) that cover the repeats of texts which count ``copies`` times each."""
+    """The ``spans`` that repeats cover, per key of the texts that have any. A text counts ``copies`` times."""
     anchor_bytes, *longer_anchors = anchor_sizes
     places = stage(_shared_pieces(texts, stage(_cuts(texts, window, anchor_bytes))))
     loads = places.select("anchor", "piece", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("load"))
@@ -120,13 +122,14 @@ def _repeats(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_
     n_buckets = max((total or 0) // bucket_bytes, 4 * parallelism(texts.sparkSession))
     if longer_anchors and (heaviest or 0) > bucket_bytes:
         recut = stage(pieces.join(crowded, "anchor", "semi").select(F.col("piece").alias(KEY), "text", "copies"))
-        found = _repeats(recut, window, longer_anchors, bucket_bytes).withColumnRenamed(KEY, "piece")
-        found = found.unionByName(_indexed_repeats(pieces.join(crowded, "anchor", "anti"), window, n_buckets))
+        found = _repeats(recut, window, longer_anchors, bucket_bytes).select(KEY, F.inline("spans"))
+        found = stage(_indexed_repeats(pieces.join(crowded, "anchor", "anti"), window, n_buckets)).union(found)
     else:
-        found = _indexed_repeats(pieces, window, n_buckets)
+        found = stage(_indexed_repeats(pieces, window, n_buckets))
 
-    placed = places.select(KEY, "piece", F.col("start").alias("offset")).join(stage(found), "piece")
-    return placed.selectExpr(KEY, "offset + start as start", "offset + end as end")
+    placed = places.select(KEY, "piece", F.col("start").alias("offset")).distinct().join(found, "piece")
+    spans = F.collect_set(F.expr("struct(offset + start as start, offset + end as end)")).alias("spans")
+    return stage(placed.groupBy(KEY).agg(spans).withColumn("spans", frames.merge_spans(F.col("spans"))))
 
 
 def _outside(text: Column, spans: Column) -> Column:
@@ -154,10 +157,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_by
     """
     if min_bytes < 1 or bucket_bytes < 1:
         raise ValueError("min_bytes and bucket_bytes must be positive")
-    anchor_sizes = sorted({max(1, round(min_bytes * share)) for share in (0.2, 0.9, 1)})
+    anchor_sizes = sorted({max(1, round(min_bytes * share)) for share in _ANCHOR_SHARES})
     texts = docs.select(text_key(), text_bytes().alias("text"), F.lit(1).cast("bigint").alias("copies"))
-    spans = _repeats(texts, min_bytes, anchor_sizes, bucket_bytes).groupBy(KEY)
-    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("removed_spans"))
+    spans = _repeats(texts, min_bytes, anchor_sizes, bucket_bytes).withColumnRenamed("spans", "removed_spans")
     removed = F.col("removed_spans")
 
     def whole_characters(text: Column) -> Column:
@@ -171,5 +173,5 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_by
         "kept_bytes": let(text_bytes(), lambda text: _outside(text, removed)).cast("binary"),
         "kept_text": let(text_bytes(), whole_characters),
     }
-    marked = frames.attach(docs, stage(spans.withColumn("removed_spans", frames.merge_spans(removed))))
+    marked = frames.attach(docs, spans)
     return marked.withColumn("removed_spans", F.coalesce(removed, F.array().cast(_SPANS))).withColumns(kept)
