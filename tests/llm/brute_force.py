@@ -1,6 +1,5 @@
 """The results of the corpus operators by their definitions, in plain Python."""
 
-import math
 import re
 import string
 from collections import Counter

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that operators use for their own work or results.
-CLASHING = ("text_key", "fields", "score", "n_words", "copies", "words", "row", "component", "label", "size", "start")
+CLASHING = ("text_key", "_key_hash", "fields", "score", "n_words", "copies", "words", "row", "component", "label")
 
 
 def prose(rng: random.Random, n_words: int, syllables: str = "ka lo mi ne su ta ri po ven dul") -> str:

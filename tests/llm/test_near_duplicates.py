@@ -101,6 +101,13 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert_rows(kept.select("doc_id", "text"), [rows[root] for root in set(roots)])
 
 
+def test_two_texts_that_each_exceed_a_region_and_a_table_without_words(spark):
+    text = prose(random.Random(9), 400_000)
+    for texts, expected in [((text, f"{text} more"), [(0, 0), (1, 0)]), ((None, " "), [(0, 0), (1, 1)])]:
+        found = near_duplicates.group_near_duplicates(documents(spark, list(enumerate(texts))))
+        assert_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_all_pairs_at_other_settings(spark, rows):
     distinct = list(enumerate(dict.fromkeys(text for _, text in rows if text)))
     expected = brute_force.links([brute_force.shingle_set(text, 2) for _, text in distinct], Fraction(3, 5))
