@@ -75,6 +75,21 @@ def test_a_trial_run_fetches_only_its_titles_and_reports_the_skipped(spark, run,
     assert_rows(found, [("A", 200, "ok", 2, "false"), ("B", 404, "http_error", None, "true")])
 
 
+def test_the_service_is_asked_again_only_on_request(run, tmp_path, monkeypatch):
+    dump = write_dump(tmp_path / "dump", {1: page_xml(1, "A")})
+    tables = odd_tables.write(tmp_path, {"dump_pages": [(1, "A", None)]})
+    monkeypatch.setattr(commands, "HttpTransport", lambda **_: scripted_transport(tmp_path / "calls", {}))
+    service = ("--metrics-url", "m", "--query-url", "q", "--agent", "tests/1.0", "--landing", tmp_path / "landing")
+    steps = [
+        (("insights", dump, tmp_path / "first", "--views"), 1),
+        (("insights", dump, tmp_path / "again", "--views", "--ask-again"), 2),
+        (("refresh", "--tables", tables), 4),
+    ]
+    for arguments, sent_so_far in steps:
+        assert run(*arguments, *service) == 0
+        assert len(calls(tmp_path / "calls")) == sent_so_far
+
+
 @pytest.mark.parametrize("command", ["land", "merge"])
 def test_a_stored_dump_can_be_saved_as_a_table_for_the_queries(run, tmp_path, out, capsys, command):
     dump = write_dump(tmp_path / "dump", {1: page_xml(1, "Help:Contents")})

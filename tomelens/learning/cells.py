@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tomelens.learning.arrays import to_lists, to_matrix, unit_rows
@@ -73,7 +74,8 @@ def _with_centers(
     copies = centers.join(sizes.select("cell", "blocks"), "cell")
     copies = stage(copies.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     paired = blocks.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block"))
-    return stage(paired.applyInArrow(lambda rows, own: step(rows, own.sort_by("child")), schema))
+    nothing = to_arrow_schema(schema).empty_table()
+    return stage(paired.applyInArrow(lambda rows, own: step(rows, own.sort_by("child")) if rows else nothing, schema))
 
 
 def _assign(items: pa.Table, centers: pa.Table) -> pa.Table:

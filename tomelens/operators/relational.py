@@ -15,8 +15,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     turns out to be small is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    spare = "_key_hash"
+    while spare in (*rows.columns, *table.columns):
+        spare += "_"
+    left, right = (side.withColumn(spare, F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, spare], how).drop(spare)
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], extreme) -> DataFrame:
