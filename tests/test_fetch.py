@@ -5,20 +5,29 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.fake_service import calls, scripted_transport
 from tests.support import assert_rows, at, frame, rows_of
 from tomelens.functions.answers import CATEGORIES, PAGEVIEWS, REVISIONS, TOP
 from tomelens.functions.dates import DateRange
 from tomelens.jobs.fetch import fetch, read_landed
+from tomelens.jobs.histories import fetch_histories
+from tomelens.jobs.refresh import refresh
 from tomelens.operators.responses import view_totals
-from tomelens.operators.service_requests import Scope, backlog, build_requests, requests_for, top_list_responses
+from tomelens.operators.service_requests import Scope, build_requests, top_list_responses
 
 
 def view_requests(spark, titles):
     return build_requests(frame(spark, "title string", [(title,) for title in titles]), endpoints=[PAGEVIEWS])
 
 
+def stopping(transport, batches, batch_size=None):
+    """Sends so many batches and then fails."""
+    sends = iter([transport.send] * batches)
+    return SimpleNamespace(batch_size=batch_size, send=lambda batch: next(sends)(batch))
+
+
 def test_only_passing_failures_are_tried_again_and_a_second_run_sends_nothing(spark, tmp_path):
     statuses = {"Fine": [200], "Unknown": [404], "Busy": [429, None, 200], "Down": [500, 503, 500, 200]}
     transport = scripted_transport(tmp_path / "calls", statuses)
@@ -36,16 +45,15 @@ def test_only_passing_failures_are_tried_again_and_a_second_run_sends_nothing(sp
 def test_a_resumed_run_sends_only_what_has_not_landed(spark, tmp_path):
     transport = scripted_transport(tmp_path / "calls", {})
     requests, landing = view_requests(spark, map(str, range(20))), str(tmp_path / "landing")
-    sends = iter([transport.send])
     with pytest.raises(StopIteration):
-        fetch(requests, SimpleNamespace(batch_size=10, send=lambda batch: next(sends)(batch)), landing)
+        fetch(requests, stopping(transport, 1, batch_size=10), landing)
     assert 0 < read_landed(spark, landing).count() < 20
 
     assert fetch(requests, transport, landing).count() == 20
     assert list(Counter(calls(tmp_path / "calls")).values()) == [1] * 20
 
 
-def test_a_refresh_sends_exactly_the_backlog_and_its_answers_win(spark, tmp_path):
+def test_a_refresh_sends_exactly_the_backlog_despite_a_stop_and_its_answers_win(spark, tmp_path):
     transport = scripted_transport(tmp_path / "calls", {"Down": [503, 503, 503, 500, 200]})
     pages = frame(spark, "dump_pages", [(1, "Fine", None), (2, "Down", None), (3, "Edited", None), (4, "New", None)])
     edits = frame(spark, "revision_log", [{"rev_id": 1, "page_id": 3, "edited_at": at("2200-01-01")}])
@@ -53,7 +61,10 @@ def test_a_refresh_sends_exactly_the_backlog_and_its_answers_win(spark, tmp_path
     landed = fetch(requests, transport, landing)
     before = max(row.response_id for row in landed.collect())
 
-    landed = fetch(requests_for(backlog(pages, landed, edits, Scope().period)), transport, landing, refresh=True)
+    with pytest.raises(StopIteration):
+        refresh(pages, edits, stopping(transport, 1), landing)
+    assert refresh(pages, edits, transport, landing).where("tries > 0").count() == 6
+    landed = read_landed(spark, landing)
     expected = [("Down", PAGEVIEWS, 1), ("Down", PAGEVIEWS, 2), ("New", PAGEVIEWS, 1)]
     expected += [(title, endpoint, 1) for title in ("Edited", "New") for endpoint in (CATEGORIES, REVISIONS)]
     assert_rows(landed.where(landed.response_id > before).select("title", "endpoint", "try_no"), expected)
@@ -61,6 +72,22 @@ def test_a_refresh_sends_exactly_the_backlog_and_its_answers_win(spark, tmp_path
     assert fetch(build_requests(pages), transport, landing).count() == landed.count() == len(calls(tmp_path / "calls"))
 
 
+def test_a_stopped_history_resumes_from_its_last_continuation(spark, tmp_path):
+    def send(requests):
+        listed = '"query":{"pages":{"1":{"revisions":[{"timestamp":"2024-01-01T00:00:00Z"},{}]}}}}'
+        body = F.when(F.col("request").endswith("=max"), '{"continue":{"rvcontinue":"a|1"},' + listed)
+        body = body.when(F.col("request").endswith("=a%7C1"), '{"continue":{"rvcontinue":"b"},' + listed)
+        answer = {"http_status": F.lit(200), "body": body.otherwise("{" + listed), "fetched_at": F.current_timestamp()}
+        return requests.withColumns(answer)
+
+    service, pages = SimpleNamespace(send=send), frame(spark, "title string", [("A",)])
+    with pytest.raises(StopIteration):
+        fetch_histories(pages, stopping(service, 2), str(tmp_path))
+    for batches_left in (1, 0):
+        found = fetch_histories(pages, stopping(service, batches_left), str(tmp_path)).drop("title", "oldest_edit")
+        assert_rows(found, [(1, None, 2, 6), (2, "a|1", 2, 6), (3, "b", 2, 6)])
+
+
 def test_batches_grow_with_the_requests_that_may_be_under_way(tmp_path):
     sizes = [scripted_transport(tmp_path / "calls", {}, max_parallel=n, commit_seconds=60).batch_size for n in (1, 500)]
     assert sizes == [600, 300_000]

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, frame
 from tomelens.operators import closure, rollup
+from tomelens.operators.components import connected_components
 from tomelens.operators.overlap import candidate_pairs, overlapping_categories
 from tomelens.operators.traversal import follow_to_end, spread
 from tomelens.plans.graph import CATEGORY_TREE_VIEWS_SQL, category_tree_views
@@ -105,6 +106,13 @@ def test_the_parents_and_children_of_a_hub_are_not_paired(spark, monkeypatch):
     assert max(rows.count() for rows in joined) <= len(edges)
 
 
+def test_components_of_chains_and_stars(spark):
+    chain = Random(7).sample(range(60), 60)
+    edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(70, 99)), (65, 65), (66, 67), (67, 66)]
+    expected = [*((node, 0) for node in range(1, 60)), (67, 66), *((node, 70) for node in range(71, 100))]
+    assert_rows(connected_components(frame(spark, EDGES, edges)), expected)
+
+
 def test_long_chains_are_followed_and_cycles_end(spark):
     chain = [(node, node + 1, node == 99) for node in range(100)]
     circling = [(200, 201, False), (201, 202, False), (202, 200, False), (203, 200, False), (204, 204, False)]

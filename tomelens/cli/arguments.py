@@ -78,6 +78,10 @@ def _titles(parser: ArgumentParser) -> None:
     parser.add_argument("titles", help="a text file with one title per line, or a folder of them")
 
 
+def _words(parser: ArgumentParser) -> None:
+    parser.add_argument("words", help="what to look for")
+
+
 def _model(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("model", "By default the word vectors and topics in --tables.")
     group.add_argument("--transformer", help="name or folder of an entailment model; needs the transformers package")
@@ -102,6 +106,12 @@ _COMMANDS: dict[Callable, tuple[Callable[[ArgumentParser], None], ...]] = {
     commands.insights: (_dump, _output, _tables, _service, _extent, _lookups, _analyses),
     commands.half_year: (_dump, _output, _tables, _service, _extent, _as_of),
     commands.refresh: (_tables, _service, _lookups),
+    commands.histories: (_tables, _service, _lookups),
+    commands.index: (_dump, _output),
+    commands.index_words: (_table, _output),
+    commands.search: (_table, _words),
+    commands.links: (_dump, _output, _start_from),
+    commands.export: (_table, _output, _tables, _model),
     commands.split: (_dump, _output, _chunk_size),
     commands.audit: (_dump,),
     commands.land: (_dump, _output),

@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tomelens.defaults import DUMP_PROJECT, HALF_YEAR_DAYS
 from tomelens.functions.answers import CATEGORIES, PAGEVIEWS, REVISIONS, TOP
 from tomelens.functions.dates import DateRange
-from tomelens.jobs import dump_files, labeling, page_store, view_tables
-from tomelens.jobs.fetch import LANDING_SCHEMA, answers_to, fetch, read_landed
+from tomelens.jobs import dump_files, labeling, page_store, topic_dumps, view_tables
+from tomelens.jobs import refresh as refreshing
+from tomelens.jobs import search as searching
+from tomelens.jobs.fetch import LANDING_SCHEMA, answers_to, fetch
+from tomelens.jobs.histories import fetch_histories
 from tomelens.jobs.insights import Analyses, analyze_titles, core_table, read_dump, total_half_year
+from tomelens.jobs.link_store import LinkStore
 from tomelens.jobs.response_store import CurrentResponses, check_health
 from tomelens.learning.pretrained import load_transformer
 from tomelens.learning.topic_models import PretrainedTopicModel, TopicModel
 from tomelens.operators.estimates import distinct_articles
-from tomelens.operators.service_requests import Scope, backlog, build_requests, requests_for, top_list_responses
+from tomelens.operators.service_requests import Scope, build_requests, top_list_responses
 from tomelens.plans.catalog import QUERIES
 from tomelens.plans.inputs import word_encoder, zero_shot_model
 from tomelens.sources.pieces import stream_pieces
@@ -25,7 +30,7 @@ from tomelens.sources.schemas import PAGE_SCHEMA
 from tomelens.sources.tables import read_rows, read_table, stream_table
 from tomelens.sources.text_files import stream_titles
 from tomelens.sources.transports import HttpTransport
-from tomelens.storage import Output, require
+from tomelens.storage import Output
 from tomelens.streaming.activity import ViewsWithEdits, combine_logs
 from tomelens.streaming.daily_views import DailyViews
 from tomelens.streaming.dump_ingest import DumpIngest
@@ -79,18 +84,49 @@ def half_year(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Send the stored pages' requests that were never fetched, failed or are outdated, and count what remains."""
-    landing, tables = _needed(options, "landing"), _needed(options, "tables")
-    require(spark, landing, "landing table")
+    """Send the stored pages' requests that were never fetched, failed or are outdated, and count the outcomes."""
     period = DateRange(options.first_day, options.last_day)
     scope = Scope(options.views_project, options.lookup_project, access=options.access, period=period)
-    stored, edits = read_table(spark, tables, "dump_pages"), read_table(spark, tables, "revision_log")
+    stored, edits = (read_table(spark, _needed(options, "tables"), name) for name in ("dump_pages", "revision_log"))
+    transport = _transport(options, {PAGEVIEWS, REVISIONS})
+    current = refreshing.refresh(stored, edits, transport, _needed(options, "landing"), scope)
+    return current.groupBy("endpoint", "reason", "http_status").count()
 
-    def open_requests() -> DataFrame:
-        return backlog(stored, answers_to(build_requests(stored, scope), read_landed(spark, landing)), edits, period)
 
-    fetch(requests_for(open_requests(), scope), _transport(options, {PAGEVIEWS, REVISIONS}), landing, refresh=True)
-    return open_requests().groupBy("endpoint", "reason").count()
+def histories(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fetch the whole edit history of every stored page's title, and count its edits."""
+    stored = read_table(spark, _needed(options, "tables"), "dump_pages")
+    transport, scope = _transport(options, {REVISIONS}), Scope(lookup_project=options.lookup_project)
+    return fetch_histories(stored, transport, _needed(options, "landing"), scope)
+
+
+def index(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write a table of where each record of one dump file lies."""
+    return dump_files.index_dump(spark, options.dump, Output(options.output))
+
+
+def index_words(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write a word index of a table of pages."""
+    return searching.build_index(read_rows(spark, options.table, "dump_pages"), options.output)
+
+
+def search(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Find the pages that fit some words best, in the output of index-words."""
+    return searching.search(spark, options.table, options.words, options.show)
+
+
+def links(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Update a table of links and category tags from a dump, and list what each page gained and lost."""
+    store = LinkStore(spark, options.output)
+    if options.start_from:
+        store.reset(read_rows(spark, options.start_from, "dump_pages"))
+    return store.update(options.dump)
+
+
+def export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write a table of pages as one XML dump per topic, replacing an earlier export, and count the pages of each."""
+    topic_dumps.export_by_topic(read_rows(spark, options.table, "dump_pages"), _model(spark, options), options.output)
+    return topic_dumps.read_export(spark, options.output).groupBy("topic").count()
 
 
 def split(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -212,7 +248,8 @@ def _responses(
     else:
         requests = build_requests(titles, scope, endpoints)
         transport, landing = _transport(options, set(endpoints)), _needed(options, "landing")
-        landed = answers_to(requests, fetch(requests, transport, landing, refresh=options.ask_again))
+        with refreshing.refresh_run(spark, landing) if options.ask_again else nullcontext(0) as since:
+            landed = answers_to(requests, fetch(requests, transport, landing, since=since))
     return landed, top_list_responses(landed)
 
 

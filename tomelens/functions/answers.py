@@ -79,6 +79,10 @@ def _first_revisions(document: Column) -> Column:
     return F.get(_pages(document), 0)["revisions"]
 
 
+def _count_revisions(document: Column) -> Column:
+    return F.when(_has_pages(document), F.coalesce(F.array_size(_first_revisions(document)), F.lit(0)))
+
+
 def sum_views(items: Column) -> Column:
     """0 for no items; null if any count is missing or the sum overflows."""
     return F.aggregate(items, F.lit(0).cast("bigint"), lambda total, item: F.try_add(total, item["views"]))
@@ -111,12 +115,8 @@ def category_list() -> Column:
 
 def edit_count() -> Column:
     """``edits``: how many revisions the first page lists; 0 for a title that the service doesn't know."""
-
-    def count(document: Column) -> Column:
-        listed = F.coalesce(F.array_size(_first_revisions(document)), F.lit(0))
-        return F.when(_has_pages(document), listed.cast("bigint"))
-
-    return _answer(_pages_schema(revisions=ArrayType(struct_of(revid=LongType()))), _has_pages, edits=count)
+    schema = _pages_schema(revisions=ArrayType(struct_of(revid=LongType())))
+    return _answer(schema, _has_pages, edits=lambda document: _count_revisions(document).cast("bigint"))
 
 
 def revision_list() -> Column:
@@ -125,6 +125,21 @@ def revision_list() -> Column:
     return _answer(_pages_schema(revisions=ArrayType(entry)), _has_pages, revisions=_first_revisions)
 
 
+def history_part() -> Column:
+    """How many ``revisions`` the first page lists, their ``oldest_edit``, and the ``continuation`` if more remain."""
+
+    def oldest_edit(document: Column) -> Column:
+        return F.array_min(_first_revisions(document)["timestamp"].try_cast("array<timestamp_ltz>"))
+
+    return _answer(
+        _pages_schema(revisions=ArrayType(struct_of(timestamp=StringType()))),
+        _has_pages,
+        revisions=_count_revisions,
+        oldest_edit=oldest_edit,
+        continuation=lambda document: F.try_variant_get(document["continue"], "$.rvcontinue", "string"),
+    )
+
+
 def page_outcome() -> Column:
     """Only the outcome of a categories or revisions response, without building its lists."""
     return _answer(_pages_schema(title=StringType()), _has_pages)

@@ -12,6 +12,11 @@ def _targets(text: Column | str, before: str = "", condition: str = "") -> Colum
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), 1), as_title))
 
 
+def all_targets(text: Column | str) -> Column:
+    """Distinct non-empty targets of links and category tags alike; none for a null text."""
+    return F.coalesce(F.array_remove(_targets(text), ""), F.array())
+
+
 def link_targets(text: Column | str) -> Column:
     """Distinct titles that the text links to, category tags aside."""
     return _targets(text, condition=f"(?!{CATEGORY_PREFIX})")

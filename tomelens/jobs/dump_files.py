@@ -1,4 +1,4 @@
-"""Jobs on dump files themselves: splitting and sampling them."""
+"""Jobs on dump files themselves: splitting, indexing and sampling them."""
 
 import re
 
@@ -38,6 +38,14 @@ def split_dump(
     )
 
 
+def index_dump(spark: SparkSession, file: str, output: storage.Output) -> DataFrame:
+    """Write the table ``index``, which tells where each record of one dump file lies, and return it."""
+    storage.require(spark, file, "dump")
+    if not storage.is_file(spark, file):
+        raise IsADirectoryError(f"offsets refer to one file, but this is a folder: {file}")
+    return output.save("index", records.locate_records(spark, file))
+
+
 def first_titles(spark: SparkSession, dump: str, count: int = 10) -> DataFrame:
     """The titles of the first sound records in file order. Later files aren't opened."""
     files = list_files(spark, dump) or [dump]

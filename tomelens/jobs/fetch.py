@@ -1,7 +1,7 @@
 """Fetching answers into a landing table, with retries and resumption."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,12 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     return storage.read_parquet(spark, LANDING_SCHEMA, landing).select(*StructType.fromDDL(LANDING_SCHEMA).names)
 
 
+def last_response_id(spark: SparkSession, landing: str) -> int:
+    """The greatest id in the landing table, which is created if it is missing; 0 if it is empty."""
+    storage.make_folder(spark, landing)
+    return read_landed(spark, landing).agg(F.max("response_id")).first()[0] or 0
+
+
 def answers_to(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Only the tries of ``requests``, for a landing table that also serves other editions or access methods."""
     return landed.join(requests, _ADDRESS, "left_semi")
@@ -54,7 +60,7 @@ def _batches(due: DataFrame, count: int, size: int | None) -> Iterator[DataFrame
         yield storage.read_parquet(due.sparkSession, due.schema, unquote(file))
 
 
-def _land(answers: DataFrame, landing: str, last_id: int) -> int:
+def land(answers: DataFrame, landing: str, last_id: int) -> int:
     """Append answers under ids above ``last_id`` and return the new last id."""
 
     def append(rows: DataFrame) -> None:
@@ -66,30 +72,36 @@ def _land(answers: DataFrame, landing: str, last_id: int) -> int:
 
 
 def fetch(
-    requests: DataFrame, transport: Transport, landing: str, max_tries: int = MAX_TRIES, refresh: bool = False
+    requests: DataFrame,
+    transport: Transport,
+    landing: str,
+    max_tries: int = MAX_TRIES,
+    since: int = 0,
+    follow_up: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Send ``requests``, append every answer and failure to the table at ``landing`` and return that table.
 
     What is still due is read from the table itself, so a stopped run resumes where it was and a
-    finished one sends nothing. No answer, throttling and server errors are tried again.
-
-    With ``refresh``, all the requests are sent whatever has landed, and their tries are counted
-    anew. Earlier answers stay in the table; the analyses take the newest.
+    finished one sends nothing. No answer, throttling and server errors are tried again. Tries up to
+    the response id ``since`` don't count, which is how a refresh asks again. ``follow_up`` turns
+    landed answers into the further requests that they call for.
     """
-    spark = requests.sparkSession
-    storage.make_folder(spark, landing)
+    spark, columns = requests.sparkSession, requests.columns
+    last_id = last_response_id(spark, landing)
     landed = read_landed(spark, landing)
-    last_id = landed.agg(F.max("response_id")).first()[0] or 0
-    due = requests.withColumn("try_no", F.lit(1)) if refresh else _due(requests, landed, max_tries)
-    for _ in range(max_tries):
-        due, count = storage.stage_and_count(due)
-        if not count:
-            break
+    counted = landed.where(F.col("response_id") > since)
+    if follow_up:
+        requests = requests.union(follow_up(counted).select(columns)).distinct()
+    due, count = storage.stage_and_count(_due(requests, counted, max_tries))
+    while count:
         log.info("sending %d request(s)", count)
         just_sent = F.col("response_id") > last_id
         for batch in _batches(due, count, transport.batch_size):
-            last_id = _land(transport.send(batch), landing, last_id)
+            last_id = land(transport.send(batch), landing, last_id)
         landed = read_landed(spark, landing)
         failed = landed.where(just_sent & is_transient(F.col("http_status")) & (F.col("try_no") < max_tries))
-        due = failed.select(*requests.columns, (F.col("try_no") + 1).alias("try_no"))
+        due = failed.select(*columns, (F.col("try_no") + 1).alias("try_no"))
+        if follow_up:
+            due = due.union(follow_up(landed.where(just_sent)).select(*columns, F.lit(1)))
+        due, count = storage.stage_and_count(due)
     return landed

@@ -16,7 +16,8 @@ def best_topic() -> Column:
     return F.get("topics", 0)
 
 
-def _with_topic(rows: DataFrame, model: TopicModel) -> DataFrame:
+def with_topic(rows: DataFrame, model: TopicModel) -> DataFrame:
+    """Add the best ``topic`` of each row's title, or ``uncategorized``."""
     topic = F.coalesce(best_topic()["label"], F.lit(UNCATEGORIZED))
     return model.rank(rows, 1).select(*rows.columns, topic.alias("topic"))
 
@@ -56,7 +57,7 @@ def monthly_views(pages: DataFrame, view_log: DataFrame, project: str, model: To
     """Each topic's titles read, views and share of the views, month by month."""
     return (
         monthly_title_totals(view_log, project)
-        .join(_with_topic(distinct_titles(pages), model), "title")
+        .join(with_topic(distinct_titles(pages), model), "title")
         .groupBy("month", "topic")
         .agg(F.count("*").alias("titles"), F.sum("views").alias("views"))
         .withColumn("view_share", F.try_divide("views", F.sum("views").over(Window.partitionBy("month"))))
@@ -67,7 +68,7 @@ def in_top_lists(lists: DataFrame, model: TopicModel) -> DataFrame:
     """Per top list and topic: its titles, its best rank, its views and their share of the list's."""
     listed = stage(first_entries(title_entries(lists), "title"))
     return (
-        lookup(listed, _with_topic(distinct_titles(listed), model), "title", "inner")
+        lookup(listed, with_topic(distinct_titles(listed), model), "title", "inner")
         .groupBy(*LIST_KEY, "topic")
         .agg(F.count("*").alias("titles"), F.min("rank").alias("best_rank"), F.sum("views").alias("views"))
         .withColumn("view_share", F.try_divide("views", F.sum("views").over(Window.partitionBy(*LIST_KEY))))
@@ -77,7 +78,7 @@ def in_top_lists(lists: DataFrame, model: TopicModel) -> DataFrame:
 def of_categories(category_sets: DataFrame, model: TopicModel) -> DataFrame:
     """Each category's most frequent topic, the smallest among equals, and its share of the titles that have one."""
     return (
-        _with_topic(category_sets, model)
+        with_topic(category_sets, model)
         .select(F.explode("categories").alias("category"), "topic")
         .groupBy("category", "topic")
         .agg(F.count_if(F.col("topic") != UNCATEGORIZED).alias("titles"))
@@ -94,7 +95,7 @@ def of_categories(category_sets: DataFrame, model: TopicModel) -> DataFrame:
 def evaluate(hand_labels: DataFrame, model: TopicModel) -> DataFrame:
     """Precision and recall of the model per topic, over all rows that have a hand-given ``label``."""
     votes = hand_labels.dropna(subset="label").groupBy("title", "label").count()
-    confusion = _with_topic(votes, model).groupBy("label", "topic").agg(F.sum("count").alias("rows"))
+    confusion = with_topic(votes, model).groupBy("label", "topic").agg(F.sum("count").alias("rows"))
     return (
         confusion.selectExpr(
             "stack(2, label, rows, 0L, 0L, topic, 0L, rows, if(label = topic, rows, 0L))"

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.functions.markup import link_targets
+from tomelens.operators.closure import strong_components
+from tomelens.operators.components import connected_components
 from tomelens.operators.pages import distinct_titles, unique_pages
 from tomelens.operators.relational import first_per_key, lookup, or_zero
 from tomelens.operators.traversal import spread
-from tomelens.session import parallelism
+from tomelens.session import parallelism, side_by_side
 from tomelens.storage import checkpoint, save_and_measure, stage, stage_and_count
 
 
@@ -78,6 +80,23 @@ def pagerank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
 
 
+def islands_and_groups(pages: DataFrame) -> DataFrame:
+    """Each page's island, connected by links in either direction, and its group, in which all reach each other.
+
+    Both are given by their smallest page id and their number of pages.
+    """
+    linking = stage(_with_targets(pages))
+    links = stage(_links(linking))
+    searches = {"island": lambda: connected_components(links), "group": lambda: strong_components(links)}
+    result = linking.select("id")
+    for name, merged in side_by_side(pages.sparkSession, searches).items():
+        named = linking.select("id").join(merged.toDF("id", "part"), "id", "left")
+        named = named.withColumn("part", F.coalesce("part", "id"))
+        parts = named.groupBy("part").agg(F.min("id").alias(f"{name}_id"), F.count("*").alias(f"{name}_pages"))
+        result = result.join(lookup(named, parts, "part", "inner").drop("part"), "id")
+    return result
+
+
 def spread_topics(pages: DataFrame, hand_labels: DataFrame) -> DataFrame:
     """Pass hand-given labels on along links in either direction. ``wave`` counts the links travelled."""
     linking = stage(_with_targets(pages))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomelens.defaults import MIN_CHUNKS, REPORT_PERIOD
 from tomelens.jobs import dump_files, insights, page_store
+from tomelens.jobs.link_store import LinkStore
 from tomelens.operators.service_requests import Scope
 from tomelens.plans.inputs import chunk_folder
 from tomelens.plans.sql_fragments import ANSWERS, ENTRIES, PAGES, RECORDS, element
@@ -204,3 +205,27 @@ select winners.id, winners.title, rev_id, "timestamp",
     case when stored_pages.id is null then 'inserted' when is_record then 'updated' else 'kept' end as outcome,
     outcome = 'updated' and winners.title is distinct from stored_pages.title as renamed
 from winners left join stored_pages on winners.id = stored_pages.id"""
+
+
+def dump_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and category tags that each page gains and loses through the newer dump."""
+    store = LinkStore(spark, scratch_folder(spark, "links"))
+    store.reset(read_table(spark, data_dir, "dump_pages"))
+    return store.update(chunk_folder(spark, data_dir))
+
+
+DUMP_LINK_CHANGES_SQL = rf"""with {RECORDS}, {PAGES}, newest as (
+    select id, rev_id, {element("revision", "text")} as new_text
+    from records where id is not null and rev_id is not null
+    qualify row_number() over (partition by id order by rev_id desc, chunk_no, place) = 1
+), texts as (
+    select id, unnest(['added', 'removed']) as change, unnest([new_text, revision.text]) as text
+    from newest left join stored_pages using (id) where coalesce(rev_id > revision.id, true)
+), found as (
+    select id, change,
+        replace(regexp_extract(unnest(regexp_extract_all(text, '\[\[([^\[\]]*)\]\]', 1)), '^[^|#]*'), '_', ' ')
+            as target
+    from texts
+)
+select id, target, if(starts_with(target, 'Category:'), 'category', 'link') as kind, min(change) as change
+from found where target <> '' group by id, target having count(distinct change) = 1"""

@@ -113,6 +113,23 @@ LINK_PAGERANK_SQL = f"""with recursive {_LINKS}, nodes as (
 select id, in_links, out_links, score from ranks where step = 20"""
 
 
+def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts that links cut the dump into: islands of connected pages, and groups that all reach each other."""
+    return links.islands_and_groups(read_table(spark, data_dir, "dump_pages"))
+
+
+LINK_COMPONENTS_SQL = f"""with recursive {_LINKS}, steps as (
+    select source, target, true as forward from links union select target, source, false from links
+), paths as (
+    select id, id as source, true as directed from stored_pages
+    union select id, target, directed and forward from paths join steps using (source)
+), mutual as (
+    select id, source from paths where directed intersect select source, id from paths where directed
+)
+select * from (select id, min(source) as island_id, count(distinct source) as island_pages from paths group by id)
+join (select id, min(source) as group_id, count(*) as group_pages from mutual group by id) using (id)"""
+
+
 def topic_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-given topics passed on along links, with the number of links each has travelled."""
     table = table_reader(spark, data_dir)

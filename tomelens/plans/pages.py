@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tomelens.defaults import MIN_CHUNKS
-from tomelens.jobs import page_store
+from tomelens.jobs import page_store, search
 from tomelens.operators import pages
 from tomelens.plans.sql_fragments import PAGES, iso_time
 from tomelens.sources.tables import read_table
-from tomelens.storage import Output
+from tomelens.storage import Output, scratch_folder
 
 
 def pages_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,25 @@ TITLE_COLLISIONS_SQL = f"""with {PAGES}
 select trim(regexp_replace(lower(title), '[ _]+', ' ', 'g'), ' ') as title_key, count(*) as pages,
     count(distinct title) as spellings, min(id) as first_id, max(id) as last_id
 from stored_pages where title_key <> '' group by all having count(*) > 1"""
+
+
+def page_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best pages for every word, from a word index of all page texts."""
+    index = search.build_index(read_table(spark, data_dir, "dump_pages"), scratch_folder(spark, "index"))
+    return search.best_pages(index)
+
+
+PAGE_SEARCH_INDEX_SQL = rf"""with {PAGES}, postings as (
+    select word, id, count(*) as occurrences, count(*) over (partition by word) as pages,
+        sum(count(*)) over (partition by id) as length, count(distinct id) over () as size,
+        sum(count(*)) over () / count(distinct id) over () as mean_length
+    from (select id, lower(unnest(regexp_extract_all(revision.text, '\pL+'))) as word from stored_pages)
+    group by word, id
+), scored as (
+    select *, ln(1 + (size - pages + 0.5e0) / (pages + 0.5e0)) * 2.2e0 * occurrences
+        / (occurrences + 1.2e0 * (0.25e0 + 0.75e0 * length / mean_length)) as score
+    from postings
+)
+select word, row_number() over (partition by word order by round(score, 9) desc, id)::int as rank,
+    id, occurrences, pages, score
+from scored qualify rank <= 10"""

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomelens.defaults import ALL_ACCESS, DUMP_PROJECT
-from tomelens.jobs import labeling
+from tomelens.jobs import labeling, topic_dumps
 from tomelens.learning import classifier, similarity, topics
 from tomelens.operators.categories import category_sets
 from tomelens.operators.pages import distinct_titles, nonempty_titles
 from tomelens.operators.trends import current_lists
 from tomelens.plans.inputs import title_folder, word_encoder, zero_shot_model
-from tomelens.plans.sql_fragments import ANSWERS, ENTRIES, REPORTS, topic_scores
+from tomelens.plans.sql_fragments import ANSWERS, ENTRIES, PAGES, REPORTS, topic_scores
 from tomelens.sources.tables import read_table, table_reader
 from tomelens.storage import Output, scratch_folder
 
@@ -25,6 +25,25 @@ CATEGORIZE_TITLES_SQL = f"""with {topic_scores("title_lines")}
 select title, category from title_lines join topics using (title) where title <> ''"""
 
 
+def export_topic_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pages as they read back from an export of one XML dump per topic."""
+    folder = scratch_folder(spark, "export")
+    topic_dumps.export_by_topic(read_table(spark, data_dir, "dump_pages"), zero_shot_model(spark, data_dir), folder)
+    revision = ("revision.id as rev_id", "revision.timestamp", "revision.contributor.username", "revision.text")
+    return topic_dumps.read_export(spark, folder).selectExpr("topic", "id", "title", *revision)
+
+
+def _as_xml_text(value: str) -> str:
+    return rf"regexp_replace({value}, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]', chr(65533), 'g')"
+
+
+EXPORT_TOPIC_DUMPS_SQL = f"""with {PAGES}, {topic_scores("dump_pages")}
+select coalesce(topic, 'uncategorized') as topic, id, {_as_xml_text("title")} as title, revision.id as rev_id,
+    {_as_xml_text("revision.timestamp")} as "timestamp", {_as_xml_text("revision.contributor.username")} as username,
+    {_as_xml_text("revision.text")} as text
+from stored_pages left join topics using (title)"""
+
+
 def topic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's three best topics with their scores, which shows how clear the choice was."""
     return topics.ranking(read_table(spark, data_dir, "title_lines"), zero_shot_model(spark, data_dir))

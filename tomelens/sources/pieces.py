@@ -8,6 +8,7 @@ A piece has its file (``path``, ``file``), the start of the ``split`` it was rea
 (``piece``) and whether it is ``closed``, that is, followed by ``</page>``.
 """
 
+import codecs
 import re
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tomelens.functions.text import byte_size
 from tomelens.session import fallback_settings, parallelism
 from tomelens.sources.chunk_files import FILE_NAME, FILE_NUMBER, FILE_PATTERN
-from tomelens.storage import is_file, literal_path, require, stage
+from tomelens.storage import is_file, literal_path, open_in_task, require, stage
 
 OPENING_TAG = "<page>"
 CLOSING_TAG = "</page>"
@@ -109,6 +110,15 @@ def list_files(spark: SparkSession, dump: str) -> list[str]:
     return [unquote(path) for path in sorted(read_pieces(spark, dump).inputFiles(), key=place)]
 
 
+def byte_order_mark(path: str | None) -> bytes:
+    """The mark that a file starts with, if any, which a scan in splits drops. Only its first block is read."""
+    if path is None:
+        return b""
+    system, name = open_in_task(unquote(path))
+    with system.open_input_stream(name) as file:
+        return codecs.BOM_UTF8 if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else b""
+
+
 def number(pieces: DataFrame) -> DataFrame:
     """Add ``chunk_no`` from the file name, a unique ``serial`` that rises within a split, and the ``size`` in bytes."""
     return pieces.withColumns(

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from tomelens.functions.structs import struct_of
 from tomelens.functions.text import byte_size
+from tomelens.operators.running import BLOCK, before_each_row
 from tomelens.sources import pieces
 from tomelens.sources.pieces import CLOSING_TAG, OPENING_TAG
 from tomelens.sources.schemas import PAGE_SCHEMA, RECORD_ORDER, TITLE_SCHEMA
@@ -100,6 +101,31 @@ def archived_records(chunks: DataFrame, schema: StructType = TITLE_SCHEMA) -> Da
     return _records(_parse(pieces.archived_pieces(chunks), schema), schema)
 
 
+def locate_records(spark: SparkSession, file: str) -> DataFrame:
+    """Each record of one file: its ``position``, its uncompressed bytes, and its id and title unless ``broken``."""
+    lead = byte_size(F.substring_index("piece", OPENING_TAG, 1))
+    scanned = pieces.read_pieces(spark, file).withColumns({"lead": lead, "in_splits": F.col("closed").isNull()})
+    parsed = stage(_parse(scanned, TITLE_SCHEMA).drop("raw"))
+    split_file = parsed.where("in_splits").select("path").first()
+    lost = len(pieces.byte_order_mark(split_file and split_file.path))
+
+    is_record, broken = F.col("opened") & F.col("closed"), F.col("fault").isNotNull()
+    span = F.col("size") + len(CLOSING_TAG)
+    blocks = pieces.settle(parsed, F.col("opened")).withColumn(BLOCK, F.col("split"))
+    placed = before_each_row(blocks, [], ["serial"], offset=(F.sum, span), earlier=(F.sum, is_record.cast("bigint")))
+    return (
+        placed.fillna(0, ["offset", "earlier"])
+        .where(is_record)
+        .select(
+            (F.col("earlier") + 1).alias("position"),
+            (F.col("offset") + F.col("lead") + lost).alias("start_offset"),
+            (span - F.col("lead")).alias("size_bytes"),
+            *(F.when(~broken, F.col(name)).alias(name) for name in TITLE_SCHEMA.names),
+            broken.alias("broken"),
+        )
+    )
+
+
 def _audit(parsed: DataFrame, key: str) -> DataFrame:
     opened, closed = F.col("opened"), F.col("closed")
     is_record, is_broken = opened & closed, F.col("fault").isNotNull()

@@ -4,9 +4,6 @@ Units aren't parsed, so headers and broken pages stay. Text after a file's last
 The layout is worked out from sizes alone; the text itself moves only when it is written.
 """
 
-import codecs
-from urllib.parse import unquote
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +11,8 @@ from pyspark.sql import functions as F
 from tomelens.functions.text import byte_size
 from tomelens.operators.running import BLOCK, before_each_row
 from tomelens.sources import pieces
-from tomelens.sources.pieces import CLOSING_TAG
-from tomelens.storage import open_in_task, save_and_measure, stage
+from tomelens.sources.pieces import CLOSING_TAG, byte_order_mark
+from tomelens.storage import save_and_measure, stage
 
 # With a row per split and an entry per chunk, this is enough for more than 100 TB of XML.
 MAX_BROADCAST_ROUTE_BYTES = 256 * 2**20
@@ -85,21 +82,12 @@ def _stage_pieces(spark: SparkSession, dump: str) -> DataFrame:
         return stage(pieces.number(pieces.read_pieces(spark, dump)).withColumn("first_line", first_line))
 
 
-def _byte_order_mark(path: str | None) -> bytes:
-    """The mark that the file starts with, if any. Only its first compressed block is read."""
-    if path is None:
-        return b""
-    system, name = open_in_task(unquote(path))
-    with system.open_input_stream(name) as file:
-        return codecs.BOM_UTF8 if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else b""
-
-
 def _file_edges(sizes: DataFrame) -> DataFrame:
     """Per file, what a scan in splits doesn't tell: the ``lost_mark`` at its start, and whether it ``ends_closed``."""
 
     @F.arrow_udf("binary")
     def read_marks(paths: pa.Array) -> pa.Array:
-        return pa.array(map(_byte_order_mark, paths.to_pylist()), pa.binary())
+        return pa.array(map(byte_order_mark, paths.to_pylist()), pa.binary())
 
     order = F.struct("split", "serial")
     return (
