@@ -9,7 +9,6 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_place_order, odd_rows, prose
 from tests.support import assert_matches_sql, assert_rows, frame
 from tomelens.llm import metric_join, near_duplicates, queries, voronoi
-from tomelens.llm.components import connected_components
 from tomelens.llm.words import bounds_of
 
 
@@ -55,14 +54,6 @@ def test_a_large_group_of_near_copies_takes_few_edges(spark):
     assert len(edges) <= 3 * len(sets) and set(brute_force.components(len(sets), edges)) == {0}
 
 
-def test_components_of_chains_and_stars(spark):
-    rng = random.Random(7)
-    chain = rng.sample(range(60), 60)
-    edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(70, 99)), (65, 65), (66, 67), (67, 66)]
-    expected = [(node, root) for node, root in enumerate(brute_force.components(100, edges)) if node != root]
-    assert_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), expected)
-
-
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(8)

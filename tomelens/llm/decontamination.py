@@ -2,7 +2,8 @@
 
 Each window of a benchmark item is a set of word shingles with their offsets. A stretch of a
 document that holds enough of them must hold one of the window's few rarest, its prefix. Only those
-are joined to the corpus; a candidate that fits into its document is then verified on the words.
+are joined to the corpus. Length and position bound the candidates: the window must fit into the
+document on both sides of the shingle. Containment is then verified on the words themselves.
 
 The corpus is read twice, to count shingles and to find prefixes. Both times a Bloom filter of
 bounded size keeps other shingles out of the shuffle, so the benchmark may be of any size.
