@@ -192,7 +192,8 @@ def mixing_rates(
         F.when(F.col("n_tokens") > 0, descent.rate(posteriors)).otherwise(0.0).alias("rate"),
     )
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text_bytes()), 11) / 2**53
-    return attach(docs, rated).withColumn("copies", F.floor(F.col("rate") + chance))
+    drawn = attach(docs.withColumn("copies", chance), rated)
+    return drawn.withColumn("copies", F.floor(F.col("rate") + F.col("copies")))
 
 
 def draw_mix(rated: DataFrame) -> DataFrame:
