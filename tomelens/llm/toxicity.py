@@ -24,7 +24,6 @@ UNLABELED_LIMIT = SampleLimit(texts=15_000)
 _TRAINING_STEPS = 400
 _STEM_BYTES = 6
 _MIN_PRECISION = 0.4
-_MIN_SURPRISE = 0.8
 _SHRINKAGE = 0.003
 # A lower intercept would fit texts with many telling words just as well, and miss those with one.
 _LOWEST_INTERCEPT = -2.5
@@ -64,6 +63,11 @@ class _Sample:
         kept = np.isin(self.words, chosen)
         return _Sample(self.size, self.texts[kept], np.searchsorted(chosen, self.words[kept]))
 
+    def thinned(self, share: float = 0.35, copies: int = 10) -> "_Sample":
+        """Copies of the texts that each keep a random share of their words, so that every word must tell by itself."""
+        copy, kept = np.nonzero(np.random.default_rng(0).random((copies, len(self.words))) < share)
+        return _Sample(self.size * copies, self.texts[kept] + copy * self.size, self.words[kept])
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """``weights`` has one entry per word, and the intercept last."""
         return sigmoid(np.bincount(self.texts, weights[self.words], self.size) + weights[-1])
@@ -86,7 +90,7 @@ def _telling_words(toxic: _Sample, unlabeled: _Sample, n_words: int, prior: floa
     seen = in_toxic + at_large
     surprise = 2 * np.sqrt(seen) * (np.arcsin(np.sqrt(in_toxic / (seen + 1))) - np.arcsin(np.sqrt(share)))
     precision = prior * (in_toxic / toxic.size) / ((at_large + 1) / unlabeled.size)
-    telling = np.flatnonzero((precision > _MIN_PRECISION) & (surprise > _MIN_SURPRISE * np.sqrt(np.log(n_words + 1))))
+    telling = np.flatnonzero((precision > _MIN_PRECISION) & (surprise > np.sqrt(np.log(n_words + 1))))
     return np.sort(telling[np.argsort(-surprise[telling], kind="stable")[:max_words]])
 
 
@@ -134,7 +138,7 @@ def fit_toxicity_model(
     vocabulary = pa.chunked_array(_cues(toxic_texts[rows])[0].unique() for rows in slices(toxic_texts)).unique()
     toxic, unlabeled = _Sample.of(toxic_texts, vocabulary), _Sample.of(other_texts, vocabulary)
     chosen = _telling_words(toxic, unlabeled, len(vocabulary), prior, max_words)
-    weights = _minimise_risk(toxic.only(chosen), unlabeled.only(chosen), len(chosen), prior)
+    weights = _minimise_risk(toxic.only(chosen).thinned(), unlabeled.only(chosen).thinned(), len(chosen), prior)
     return ToxicityModel(vocabulary.take(chosen), weights)
 
 
