@@ -32,9 +32,10 @@ def test_marginals_match_the_sum_over_all_labelings():
 
 def test_a_sample_keeps_to_its_limits_under_any_partitioning(spark):
     docs = documents(spark, [(number, f"text {number:05}") for number in range(100)] + [(100, "long" * 100)])
-    by_count, by_size = (draw_examples(docs, None, limit)[0] for limit in (SampleLimit(7, 399), SampleLimit(50, 55)))
+    labels = docs.selectExpr("doc_id", "1 as label")
+    by_count, by_size = (draw_examples(docs, labels, limit)[0] for limit in (SampleLimit(7, 399), SampleLimit(50, 55)))
     assert (len(by_count), by_size) == (7, by_count[:5])
-    assert draw_examples(docs.repartition(7), None, SampleLimit(7, 399))[0] == by_count
+    assert draw_examples(docs.repartition(7), labels, SampleLimit(7, 399))[0] == by_count
 
 
 def test_the_bad_lines_of_a_mixed_text_lower_its_score_by_their_length(spark):
@@ -65,6 +66,23 @@ def test_unconfirmed_toxic_texts_are_found_among_the_unlabeled(spark):
     assert [row.score >= 0.5 for row in found] == [True] * len(toxic) + [False] * (len(rows) - len(toxic))
 
 
+def test_blocks_of_unlabeled_texts_give_one_model_whatever_the_copies_and_partitions(spark):
+    rng = random.Random(3)
+    rows = [(number, prose(rng, 30) + " grobnik" * (number < 120)) for number in range(600)]
+    docs, confirmed = documents(spark, rows), frame(spark, "doc_id bigint", list(zip(range(40))))
+    flooded = documents(spark, rows + rows[:1] * 300 + rows[-1:] * 300).repartition(7)
+    model, other = (toxicity.fit_toxicity_model(own, confirmed, 0.2, block_entries=200) for own in (docs, flooded))
+
+    assert model.words == other.words and model.weights == pytest.approx(other.weights)
+    assert_rows(toxicity.score_toxicity(docs, model).where("score >= 0.5").select("doc_id"), list(zip(range(120))))
+
+
+def test_an_example_without_telling_words_flags_nothing(spark):
+    docs = documents(spark, [(1, None), (2, "plain words")])
+    model = toxicity.fit_toxicity_model(docs, frame(spark, "doc_id bigint", [(1,)]), prior=0.1)
+    assert toxicity.score_toxicity(docs, model).where("score < 0.5").count() == 2
+
+
 def test_without_labels_all_scores_are_alike(spark):
     docs, labels = documents(spark, odd_rows()), frame(spark, LABELS, [])
     quality = line_quality.score_lines(docs, line_quality.fit_line_model(docs, labels))

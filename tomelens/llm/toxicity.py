@@ -4,8 +4,14 @@ Moderation confirms what is toxic but rarely what is harmless. Unlabeled text st
 harmless class: its loss is corrected by the share of toxic text known to be in it, and that
 corrected loss is never allowed below zero, which is how a model would memorise the positives
 (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
+
+Only the confirmed examples are a sample. Every distinct text of the corpus counts as unlabeled:
+tasks reduce it to its telling words, one classifier is trained on each block of those against the
+same examples, and the classifiers' weights are averaged.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomelens.llm.frames import with_fields
+from tomelens.llm.bloom import BloomFilter
+from tomelens.llm.frames import stage, text_bytes, with_fields
 from tomelens.llm.training import SampleLimit, descend, draw_examples, sigmoid
-from tomelens.llm.words import ALPHANUMERIC_LOWER, Words, owners_of, per_text, raw_bytes, slices
+from tomelens.llm.words import ALPHANUMERIC_LOWER, Words, as_lists, owners_of, per_text, raw_bytes, sliced, slices
+from tomelens.session import parallelism
 
 TOXIC_LIMIT = SampleLimit(texts=5_000, total_bytes=16 * 2**20)
-UNLABELED_LIMIT = SampleLimit(texts=15_000)
+# The texts of a block and their telling words, counted together.
+BLOCK_ENTRIES = 100_000
 
 _TRAINING_STEPS = 400
 _STEM_BYTES = 6
@@ -79,18 +88,43 @@ class _Sample:
         return scores.mean(), np.append(np.bincount(self.words, slopes[self.texts], len(weights) - 1), slopes.sum())
 
 
-def _telling_words(toxic: _Sample, unlabeled: _Sample, n_words: int, prior: float, max_words: int) -> np.ndarray:
-    """The indexes of the words that are clearly more common in toxic texts than in texts at large.
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text once, with its hash ``draw``. Only the texts that may have a copy are shuffled."""
+    texts = docs.select(text_bytes().alias("text")).withColumn("draw", F.xxhash64("text"))
+    copied = stage(texts.groupBy("draw").count().where("count > 1"))
+    suspect = BloomFilter.build(copied, F.col("draw")).may_contain(F.col("draw"))
+    return texts.where(~suspect).union(texts.where(suspect).distinct())
+
+
+def _text_frequencies(texts: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, int]:
+    """How many texts hold each word of the vocabulary, and how many texts there are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(vocabulary) + 1, np.int64)
+        for batch in sliced(batches):
+            counts[:-1] += np.bincount(_presence(batch["text"], vocabulary)[1], minlength=len(vocabulary))
+            counts[-1] += len(batch)
+        yield pa.record_batch({"word": np.flatnonzero(counts), "n_texts": counts[counts > 0]})
+
+    partial = texts.select("text").mapInArrow(count, "word bigint, n_texts bigint")
+    found = partial.groupBy("word").agg(F.sum("n_texts").alias("n_texts")).toArrow()
+    totals = np.zeros(len(vocabulary) + 1, np.int64)
+    totals[found["word"].to_numpy()] = found["n_texts"].to_numpy()
+    return totals[:-1], int(totals[-1])
+
+
+def _telling_words(toxic: _Sample, at_large: np.ndarray, n_texts: int, prior: float, max_words: int) -> np.ndarray:
+    """The indexes of the words that are clearly more common in toxic texts than in the ``n_texts`` at large.
 
     A word qualifies if a good part of the texts that hold it appear to be toxic. The bar for chance
     findings rises with the number of words tried.
     """
-    in_toxic, at_large = (np.bincount(sample.words, minlength=n_words) for sample in (toxic, unlabeled))
-    share = toxic.size / (toxic.size + unlabeled.size)
+    in_toxic = np.bincount(toxic.words, minlength=len(at_large))
+    share = toxic.size / (toxic.size + n_texts)
     seen = in_toxic + at_large
     surprise = 2 * np.sqrt(seen) * (np.arcsin(np.sqrt(in_toxic / (seen + 1))) - np.arcsin(np.sqrt(share)))
-    precision = prior * (in_toxic / toxic.size) / ((at_large + 1) / unlabeled.size)
-    telling = np.flatnonzero((precision > _MIN_PRECISION) & (surprise > np.sqrt(np.log(n_words + 1))))
+    precision = prior * (in_toxic / toxic.size) / ((at_large + 1) / n_texts)
+    telling = np.flatnonzero((precision > _MIN_PRECISION) & (surprise > np.sqrt(np.log(len(at_large) + 1))))
     return np.sort(telling[np.argsort(-surprise[telling], kind="stable")[:max_words]])
 
 
@@ -108,6 +142,28 @@ def _minimise_risk(toxic: _Sample, unlabeled: _Sample, n_words: int, prior: floa
     return descend(gradient, start, _TRAINING_STEPS, rate=0.2, floor=floor)
 
 
+def _averaged_weights(toxic: _Sample, texts: DataFrame, words: pa.Array, prior: float, n_blocks: int) -> np.ndarray:
+    """Train a classifier on each block of the texts, dealt by their hash, and average them by the blocks' sizes."""
+
+    def find_words(own: pa.Array) -> dict[str, pa.Array]:
+        owners, found = _presence(own, words)
+        return {"words": as_lists(found, np.searchsorted(owners, np.arange(len(own) + 1)))}
+
+    def train(block: pa.Table) -> pa.Table:
+        held = block.sort_by("draw")["words"].combine_chunks()
+        unlabeled = _Sample(len(held), held.value_parent_indices().to_numpy(), held.flatten().to_numpy())
+        weights = _minimise_risk(toxic.thinned(), unlabeled.thinned(), len(words), prior)
+        sizes = np.full(len(weights), len(held))
+        return pa.table({"word": np.arange(len(weights)), "weight": weights, "n_texts": sizes})
+
+    reduced = texts.select("draw", per_text(find_words, "words array<int>")["words"].alias("words"))
+    dealt = reduced.withColumn("block", F.pmod("draw", F.lit(n_blocks)))
+    blocks = dealt.repartition(parallelism(texts.sparkSession), "block").groupBy("block")
+    trained = blocks.applyInArrow(train, "word bigint, weight double, n_texts bigint")
+    mean = F.round(F.sum(F.col("weight") * F.col("n_texts")) / F.sum("n_texts"), 9)
+    return trained.groupBy("word").agg(mean.alias("weight")).toArrow().sort_by("word")["weight"].to_numpy()
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A logistic model over the presence of ``words``; the last of the ``weights`` is the intercept."""
@@ -121,25 +177,26 @@ def fit_toxicity_model(
     confirmed: DataFrame,
     prior: float,
     toxic_limit: SampleLimit = TOXIC_LIMIT,
-    unlabeled_limit: SampleLimit = UNLABELED_LIMIT,
     max_words: int = 5_000,
+    block_entries: int = BLOCK_ENTRIES,
 ) -> ToxicityModel:
-    """Fit on bounded samples of the ``confirmed`` toxic documents (``doc_id``) and of all documents.
+    """Fit on a bounded sample of the ``confirmed`` toxic documents (``doc_id``) against all documents.
 
-    ``prior`` is the share of toxic documents in the corpus. Null and repeated ids are ignored.
-    Without a confirmed document, the model scores everything with the prior.
+    ``prior`` is the share of toxic documents in the corpus, and the model has at most ``max_words``.
+    Null and repeated ids are ignored, and copies of a text count once. The fit doesn't depend on
+    partitioning. Without a confirmed document, the model scores everything with the prior.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    toxic_texts, _ = draw_examples(docs, confirmed.select("doc_id", F.lit(1).alias("label")), toxic_limit)
-    other_texts, _ = draw_examples(docs, None, unlabeled_limit)
-    if not len(toxic_texts) or not len(other_texts):
+    examples, _ = draw_examples(docs, confirmed.select("doc_id", F.lit(1).alias("label")), toxic_limit)
+    if not len(examples):
         return ToxicityModel(pa.array([], pa.large_binary()), np.log([prior / (1 - prior)]))
 
-    vocabulary = pa.chunked_array(_cues(toxic_texts[rows])[0].unique() for rows in slices(toxic_texts)).unique()
-    toxic, unlabeled = _Sample.of(toxic_texts, vocabulary), _Sample.of(other_texts, vocabulary)
-    chosen = _telling_words(toxic, unlabeled, len(vocabulary), prior, max_words)
-    weights = _minimise_risk(toxic.only(chosen).thinned(), unlabeled.only(chosen).thinned(), len(chosen), prior)
-    return ToxicityModel(vocabulary.take(chosen), weights)
+    vocabulary = pa.chunked_array(_cues(examples[rows])[0].unique() for rows in slices(examples)).unique()
+    toxic, texts = _Sample.of(examples, vocabulary), _distinct_texts(docs)
+    at_large, n_texts = _text_frequencies(texts, vocabulary)
+    chosen = _telling_words(toxic, at_large, n_texts, prior, max_words)
+    words, n_blocks = vocabulary.take(chosen), math.ceil((n_texts + at_large[chosen].sum()) / block_entries)
+    return ToxicityModel(words, _averaged_weights(toxic.only(chosen), texts, words, prior, n_blocks))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

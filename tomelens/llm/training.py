@@ -24,19 +24,16 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame | None, limit: SampleLimit) -> tuple[pa.Array, list]:
-    """Texts and their labels, from ``labels`` (``doc_id``, ``label``); without those, any texts.
+def draw_examples(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> tuple[pa.Array, list]:
+    """Texts and their labels, from ``labels`` (``doc_id``, ``label``).
 
     The draw follows a hash of the text, so it doesn't depend on partitioning, and copies with the
     same label count once. Null labels are ignored. Only the chosen texts leave their tasks.
     """
     texts = docs.withColumn("text", text_bytes())
     described = [F.xxhash64("text").alias("draw"), F.length("text").alias("size")]
-    if labels is None:
-        candidates = texts.select(*described, F.lit(0).alias("label"))
-    else:
-        known = labels.select("doc_id", "label").dropna().distinct()
-        candidates = texts.select("doc_id", *described).distinct().join(known, "doc_id").drop("doc_id")
+    known = labels.select("doc_id", "label").dropna().distinct()
+    candidates = texts.select("doc_id", *described).distinct().join(known, "doc_id").drop("doc_id")
     fitting = candidates.where(F.col("size") <= limit.total_bytes).distinct()
     drawn = fitting.orderBy("draw", "size", "label").limit(limit.texts).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= limit.total_bytes)
