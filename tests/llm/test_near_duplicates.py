@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -92,6 +93,14 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert_rows(kept.select("doc_id", "text"), [rows[root] for root in set(roots)])
 
 
+def test_link_counts_match_brute_force(spark, rows):
+    links = brute_force.links([brute_force.shingle_set(text) for _, text in rows])
+    expected = Counter(end for link in links for end in link)
+    found = in_place_order(near_duplicates.count_links(documents(spark, rows)))
+    assert [(row.n_links, row.copies) for row in found] == [(expected[place], "own") for place in range(len(rows))]
+    assert near_duplicates.count_links(documents(spark, [])).collect() == []
+
+
 def test_two_texts_that_each_exceed_a_region_and_a_table_without_words(spark):
     text = prose(random.Random(9), 400_000)
     for texts, expected in [((text, f"{text} more"), [(0, 0), (1, 0)]), ((None, " "), [(0, 0), (1, 1)])]:

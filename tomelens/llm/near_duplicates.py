@@ -14,7 +14,7 @@ from tomelens.llm.frames import KEY, attach, spare_name, stage, stage_result
 from tomelens.llm.metric_join import REGION_BYTES, join_regions
 from tomelens.llm.regions import first_regions, profile_texts
 from tomelens.operators.components import connected_components
-from tomelens.operators.relational import lookup
+from tomelens.operators.relational import lookup, or_zero
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -92,3 +92,26 @@ def similar_pairs(
         pairs = pairs.join(texts.select("node", "first_id").toDF(end, f"{end}_id"), end)
     ids = F.sort_array(F.array("left_id", "right_id"))
     return pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"))
+
+
+def _degrees(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per text key, ``n_links``: its other copies, and all copies of the texts that it is linked to."""
+    both_ways = edges.selectExpr("stack(2, left, right, right, left) as (node, other)").distinct()
+    weighted = lookup(both_ways, texts.select(F.col("node").alias("other"), "copies"), "other", "inner")
+    partners = weighted.groupBy("node").agg(F.sum("copies").alias("partners"))
+    n_links = F.when(F.col("n_shingles") > 0, F.col("copies") - 1 + or_zero("partners")).otherwise(0)
+    return texts.join(partners, "node", "left").select(KEY, n_links.alias("n_links"))
+
+
+def count_links(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, region_bytes: int = REGION_BYTES
+) -> DataFrame:
+    """Add ``n_links``, the number of other rows that a row is linked to, which replaces a column of that name.
+
+    Copies and repeated rows are counted without being paired; links between different texts cost what
+    they do in :func:`similar_pairs`. Null and wordless texts have none, and ids play no part.
+    """
+    degrees = stage_result(
+        docs.sparkSession, lambda: _degrees(*_join(docs, shingle_words, threshold, region_bytes, spanning=False))
+    )
+    return attach(docs, degrees)
