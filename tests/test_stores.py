@@ -109,3 +109,10 @@ def test_rerunning_a_month_replaces_only_that_month(spark, tmp_path):
     view_tables.update_monthly_views(log(1), str(tmp_path))
     table = view_tables.update_monthly_views(log(2), str(tmp_path), date(2024, 12, 1))
     assert_rows(table.select("month", "views"), [(date(2024, 11, 1), 1), (date(2024, 12, 1), 2)] * 4)
+
+
+def test_a_monthly_table_is_not_written_among_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        view_tables.update_monthly_views(frame(spark, "view_log", []), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

@@ -1,7 +1,5 @@
 """One XML dump per topic, so that every analysis of a dump can run on a single subject."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
@@ -15,7 +13,6 @@ from tomelens.sources.schemas import PAGE_SCHEMA
 
 # Everything but the characters that XML 1.0 allows.
 _FORBIDDEN = r"[^\t\n\r\x20-\ud7ff\ue000-\ufffd\x{10000}-\x{10FFFF}]"
-_EXPORTED_NAME = re.compile(r"topic=.*|\.?(_SUCCESS|_temporary)(\.crc)?")
 
 
 def _writable(value: Column, kind: DataType) -> Column:
@@ -34,9 +31,7 @@ def export_by_topic(pages: DataFrame, model: TopicModel, folder: str) -> None:
 
     Characters that XML forbids become U+FFFD. A folder that holds anything but an export is refused.
     """
-    for name in storage.list_names(pages.sparkSession, folder):
-        if not _EXPORTED_NAME.fullmatch(name):
-            raise FileExistsError(f"{folder} holds {name}, which is no part of an export")
+    storage.require_replaceable(pages.sparkSession, folder, "topic=.*", "an export")
     fields = (_writable(F.col(field.name), field.dataType).alias(field.name) for field in PAGE_SCHEMA)
     writer = with_topic(pages.dropDuplicates(["id"]), model).select("topic", *fields).write.partitionBy("topic")
     writer.xml(folder, rowTag="page", rootTag="pages", mode="overwrite", compression="bzip2")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tomelens.functions.dates import DateRange
 from tomelens.operators import estimates, views
-from tomelens.storage import make_folder, read_parquet
+from tomelens.storage import make_folder, read_parquet, require_replaceable
 
 
 def _of_month(view_log: DataFrame, month: date | None) -> DataFrame:
@@ -16,6 +16,7 @@ def _of_month(view_log: DataFrame, month: date | None) -> DataFrame:
 
 def _replace_months(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the months that ``rows`` has, leave the others alone, and return the whole table."""
+    require_replaceable(rows.sparkSession, folder, "month=.*", "a monthly table")
     make_folder(rows.sparkSession, folder)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(folder)
     return read_parquet(rows.sparkSession, rows.schema, folder).select(*rows.columns)

@@ -10,7 +10,9 @@ from tomelens.operators.pages import distinct_titles, unique_pages
 from tomelens.operators.relational import first_per_key, lookup, or_zero
 from tomelens.operators.traversal import spread
 from tomelens.session import parallelism, side_by_side
-from tomelens.storage import checkpoint, save_and_measure, stage, stage_and_count
+from tomelens.storage import checkpoint, evaluate, save_and_measure, stage, stage_and_count
+
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def _with_targets(pages: DataFrame) -> DataFrame:
@@ -36,12 +38,19 @@ def missing_targets(pages: DataFrame) -> DataFrame:
     )
 
 
+def _release(cached: list[DataFrame]) -> None:
+    """Empty the list and free its caches, each before those that it was computed from."""
+    while cached:
+        cached.pop().unpersist()
+
+
 def pagerank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Link counts and PageRank of every page. Pages without links share their score among all.
 
     A score is a part common to all pages plus the damped inflow over links. Scores add up to 1,
-    so the total inflow, observed while an iteration is saved, gives the common part without a
-    further pass. The link lists are partitioned once; each iteration shuffles only sums per page.
+    so the total inflow gives the common part. The link lists are partitioned once, and the inflows
+    are cached with the same partitioning, so an iteration shuffles only sums per page. A checkpoint
+    every few iterations bounds what a lost executor costs.
     """
     linking, page_count = stage_and_count(_with_targets(pages))
     links = stage(_links(linking))
@@ -52,8 +61,9 @@ def pagerank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     page_count = max(page_count, 1)
     common = 1 / page_count
     inflows = links.select(F.col("target").alias("id"), F.lit(0.0).alias("inflow")).limit(0)
+    cached: list[DataFrame] = []
     try:
-        for _ in range(iterations):
+        for remaining in reversed(range(iterations)):
             share = (common + damping * F.coalesce("inflow", F.lit(0.0))) / F.array_size("targets")
             passed_on = (
                 outgoing.join(inflows.hint("merge"), "id", "left")
@@ -62,10 +72,16 @@ def pagerank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
                 .groupBy("id")
                 .agg(F.sum("share").alias("inflow"))
             )
-            inflows, total = save_and_measure(passed_on, checkpoint, F.sum("inflow"))
+            if remaining % _ITERATIONS_PER_CHECKPOINT:
+                inflows = passed_on.persist()
+                cached.append(inflows)
+                _, total = save_and_measure(inflows, evaluate, F.sum("inflow"))
+            else:
+                inflows, total = save_and_measure(passed_on, checkpoint, F.sum("inflow"))
+                _release(cached)
             common = (1 - damping * (total or 0.0)) / page_count
     finally:
-        outgoing.unpersist()
+        _release([outgoing, *cached])
 
     degrees = (
         links.selectExpr("stack(2, target, 1, 0, source, 0, 1) as (id, incoming, outgoing)")

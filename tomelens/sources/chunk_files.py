@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.session import parallelism
-from tomelens.storage import make_folder, open_in_task, qualified
+from tomelens.storage import evaluate, make_folder, open_in_task, qualified
 
 FILE_PATTERN = "*.xml*.bz2"
 FILE_NAME = "chunk-%d.xml.bz2"
@@ -40,8 +40,7 @@ def write_chunk_files(texts: DataFrame, folder: str, level: int = 9) -> None:
             yield pa.record_batch({"chunk_no": pa.array([chunk_no], pa.int64())})
 
     ordered = texts.repartition(parallelism(spark), "chunk_no").sortWithinPartitions("chunk_no", "offset")
-    written = ordered.select("chunk_no", F.col("text").cast("binary")).mapInArrow(write, "chunk_no bigint")
-    written.write.format("noop").mode("append").save()
+    evaluate(ordered.select("chunk_no", F.col("text").cast("binary")).mapInArrow(write, "chunk_no bigint"))
 
 
 def restore_chunk_files(chunks: DataFrame, folder: str) -> str:

@@ -1,7 +1,5 @@
 """Title files, one title per line, and the ``||``-delimited CSV of labeled titles."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,6 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_CSV_OUTPUT_NAME = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 
 def write_titles(titles: DataFrame, folder: str) -> None:
@@ -50,9 +47,7 @@ def stream_titles(spark: SparkSession, folder: str, **options: str) -> DataFrame
 
 def write_labeled(labeled: DataFrame, folder: str) -> None:
     """Write ``title`` and ``category`` over an earlier result. A folder that holds anything else is refused."""
-    for name in storage.list_names(labeled.sparkSession, folder):
-        if not _CSV_OUTPUT_NAME.fullmatch(name):
-            raise FileExistsError(f"{folder} holds {name}, which is no part of a labeled CSV")
+    storage.require_replaceable(labeled.sparkSession, folder, r"part-.*\.csv", "a labeled CSV")
     labeled.select("title", "category").write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
 
 

@@ -56,6 +56,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def require_replaceable(spark: SparkSession, folder: str, own_names: str, what: str) -> None:
+    """Stop unless all in ``folder`` is an earlier result: Spark's markers, or names of the pattern ``own_names``."""
+    for name in list_names(spark, folder):
+        if not re.fullmatch(rf"\.?(?:{own_names}|_SUCCESS|_temporary|spark-staging-.*)(?:\.crc)?", name):
+            raise FileExistsError(f"{folder} holds {name}, which is no part of {what}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -139,6 +146,11 @@ def save_new(rows: DataFrame, path: str, partition_by: str | None = None, **opti
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
+def evaluate(rows: DataFrame) -> None:
+    """Compute ``rows`` only for what that does on the way, such as filling a cache or writing files."""
+    rows.write.format("noop").mode("append").save()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
