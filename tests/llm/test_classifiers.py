@@ -77,6 +77,24 @@ def test_blocks_of_unlabeled_texts_give_one_model_whatever_the_copies_and_partit
     assert_rows(toxicity.score_toxicity(docs, model).where("score >= 0.5").select("doc_id"), list(zip(range(120))))
 
 
+@pytest.mark.parametrize(("n_clean", "n_toxic"), [(1_800, 0), (0, 1_800), (900, 900)])
+def test_labeled_groups_of_copies_do_not_change_toxicity_scores(spark, tmp_path, n_clean, n_toxic):
+    rng = random.Random(4)
+    texts = [prose(rng, 30) + " grobnik" * (number < 120) for number in range(600)]
+
+    def scores(folder, own):
+        docs = frame(spark, "doc_id bigint, text string", list(enumerate(own)))
+        docs.write.parquet(f"{folder}/documents.parquet")
+        docs.selectExpr("doc_id", "int(text like '%grobnik') as toxic").write.parquet(f"{folder}/labels.parquet")
+        return queries.toxicity_scores(spark, str(folder)).where("doc_id < 600").orderBy("doc_id").toPandas()
+
+    plain = scores(tmp_path / "plain", texts)
+    toxic, *_, clean = (texts[doc_id] for doc_id in plain.doc_id[~plain.held_out])
+    flooded = scores(tmp_path / "flooded", texts + [clean] * n_clean + [toxic] * n_toxic)
+    assert flooded.predicted.tolist() == [1] * 120 + [0] * 480
+    assert flooded.score.tolist() == pytest.approx(plain.score.tolist())
+
+
 def test_an_example_without_telling_words_flags_nothing(spark):
     docs = documents(spark, [(1, None), (2, "plain words")])
     model = toxicity.fit_toxicity_model(docs, frame(spark, "doc_id bigint", [(1,)]), prior=0.1)

@@ -135,8 +135,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document. Labels outside the held-out fifth give the toxic examples and their share."""
     docs = read_table(spark, data_dir, "documents")
     labels = _training_labels(spark, data_dir, "toxic")
-    prior = labels.dropna().distinct().agg(F.avg("label")).first()[0] or 0.0
-    model = toxicity.fit_toxicity_model(docs, labels.where("label = 1"), prior)
+    model = toxicity.fit_toxicity_model(docs, labels.where("label = 1"), toxicity.toxic_share(docs, labels))
     return _predictions(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
 
 

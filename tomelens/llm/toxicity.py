@@ -172,6 +172,16 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of toxic texts among the distinct ones in ``labels`` (``doc_id``, ``label``: 0 or 1); 0 without any.
+
+    A text is toxic if any of its copies is confirmed. Null labels and ids without a document are ignored.
+    """
+    texts = docs.select("doc_id", F.xxhash64(text_bytes()).alias("draw")).distinct()
+    labeled = texts.join(labels.select("doc_id", "label").dropna().distinct(), "doc_id")
+    return labeled.groupBy("draw").agg(F.max("label").alias("label")).agg(F.avg("label")).first()[0] or 0.0
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -182,8 +192,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on a bounded sample of the ``confirmed`` toxic documents (``doc_id``) against all documents.
 
-    ``prior`` is the share of toxic documents in the corpus, and the model has at most ``max_words``.
-    Null and repeated ids are ignored, and copies of a text count once. The fit doesn't depend on
+    Copies of a text count once, so ``prior`` is the toxic share of the distinct texts (:func:`toxic_share`).
+    The model has at most ``max_words``. Null and repeated ids are ignored. The fit doesn't depend on
     partitioning. Without a confirmed document, the model scores everything with the prior.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
