@@ -18,6 +18,8 @@ from tomelens.llm import decontamination, frames, mixing, near_duplicates, quali
 from tomelens.llm.queries import rate_by_language, read_table
 from tomelens.session import build_session
 
+MIN_PASSAGE_WORDS = 51
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""
@@ -30,8 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long passage that occurs twice out of the texts. All rows stay, and untouched ones are unchanged."""
-    cleaned = repeats.remove_repeats(docs.select("text", F.struct("*").alias("row")))
+    """Cut out every passage of 400 bytes or over 50 words that occurs twice. All rows stay, the others unchanged."""
+    cleaned = repeats.remove_repeats(docs.select("text", F.struct("*").alias("row")), min_words=MIN_PASSAGE_WORDS)
     row = F.col("row")
     shortened = row.withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:

@@ -3,7 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from tests.llm.corpora import documents, edited, in_place_order, odd_rows, prose
 from tests.support import frame, rows_of
 from tomelens.llm import queries
 
@@ -36,6 +36,23 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert list(map(tuple, found)) == [(doc_id, text, len(text), 1) for doc_id, text in enumerate(expected)]
 
 
+def test_a_repeated_passage_goes_if_it_has_over_50_words_or_400_bytes(spark):
+    def passage(stem, n_words):
+        return " ".join(f"{stem}{number}" for number in range(n_words))
+
+    many, fifty, wide = passage("é", 51), passage("b", 50), passage("c" * 40, 10)
+    left, middle, right = passage("d", 10), passage("e", 35), passage("f", 10)
+    cut = {
+        f"one {many} two": "one  two",
+        many.replace(" ", "\n ") + " three": " three",
+        f"<{wide}>": "<>",
+        f"[{wide}]": "[]",
+    }
+    whole = [f"g {fifty} h", f"i {fifty} j", f"{left} {middle}", f"{middle} {right}", f"{left} {middle} {right}"]
+    found = corpus_pipeline.remove_repeated_passages(spark, documents(spark, list(enumerate([*cut, *whole]))), "")
+    assert [row.text for row in in_place_order(found)] == [*cut.values(), *whole]
+
+
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, apply):
     docs = documents(spark, odd_rows()).selectExpr("*", "string(null) as lang", "bigint(null) as n_chars")

@@ -9,8 +9,11 @@ Three steps keep the buckets small without losing a repeat. A piece of text whos
 once needs no index. Equal pieces are indexed once, with their number of copies. And the pieces of
 a crowded anchor, such as the edges of a passage that many texts quote, are cut again by longer
 anchors, until the anchor is the window itself.
+
+Repeated runs of words are found by the same search, in texts that have a hash in place of each word.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,7 +25,7 @@ from tomelens.llm import frames
 from tomelens.llm.anchors import Cutter
 from tomelens.llm.bwt import Merge, Transform
 from tomelens.llm.frames import KEY, let, stage, text_bytes, text_key
-from tomelens.llm.words import as_lists, bounds_of, raw_bytes, sliced
+from tomelens.llm.words import SPACED, Words, as_lists, bounds_of, per_text, raw_bytes, sliced
 from tomelens.operators.relational import lookup
 from tomelens.session import parallelism
 from tomelens.storage import save_and_measure
@@ -33,6 +36,7 @@ BUCKET_BYTES = 2**18
 # The length of the anchors at each level of cutting, as a share of the window.
 _ANCHOR_SHARES = (0.2, 0.9, 0.99, 1)
 _SHARDS_PER_BUCKET = 3
+_HASH_BYTES = 8
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -132,6 +136,39 @@ def _repeats(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_
     return stage(placed.groupBy(KEY).agg(spans).withColumn("spans", frames.merge_spans(F.col("spans"))))
 
 
+def _repeated_strings(docs: DataFrame, content: Column, window: int, bucket_bytes: int) -> DataFrame:
+    """Per text key, the ``spans`` of the bytes ``content`` that repeated windows cover."""
+    anchor_sizes = sorted({max(1, round(window * share)) for share in _ANCHOR_SHARES})
+    texts = docs.select(text_key(), content.alias("text"), F.lit(1).cast("bigint").alias("copies"))
+    return _repeats(texts, window, anchor_sizes, bucket_bytes)
+
+
+def _hash_words(texts: pa.Array) -> dict[str, pa.Array]:
+    words = Words.split(texts, SPACED)
+    buffers = [None, pa.py_buffer(words.bounds * _HASH_BYTES), pa.py_buffer(words.hashes())]
+    return {"hashes": pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)}
+
+
+def _locate_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``spans`` of hashes into spans of ``text``, from the first to the last word whose whole hash they hold."""
+    for batch in sliced(batches):
+        located = []
+        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            inside = np.frombuffer(b" " + text.translate(SPACED) + b" ", np.uint8) != ord(" ")
+            starts, ends = np.flatnonzero(inside[:-1] != inside[1:]).reshape(-1, 2).T
+            runs = ((math.ceil(span["start"] / _HASH_BYTES), span["end"] // _HASH_BYTES - 1) for span in spans)
+            located.append([{"start": starts[first], "end": ends[last]} for first, last in runs])
+        yield pa.record_batch({KEY: batch[KEY], "spans": pa.array(located, batch["spans"].type)})
+
+
+def _repeated_words(docs: DataFrame, n_words: int, bucket_bytes: int) -> DataFrame:
+    """Key and byte ``spans`` of each document with runs of ``n_words`` that also start elsewhere."""
+    hashes, window = per_text(_hash_words, "hashes binary")["hashes"], n_words * _HASH_BYTES
+    found = frames.stage_result(docs.sparkSession, lambda: _repeated_strings(docs, hashes, window, bucket_bytes))
+    affected = lookup(docs.select(text_key(), text_bytes().alias("text")), found, KEY, "inner")
+    return affected.mapInArrow(_locate_words, f"{KEY} binary, spans {_SPANS}")
+
+
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes of ``text`` between the ordered spans, joined."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text).cast("bigint"))
@@ -146,20 +183,27 @@ def _character_edge(text: Column, offset: Column, direction: int) -> Column:
     return F.coalesce(F.get(edges, 0), offset)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_bytes: int = BUCKET_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Find each byte covered by a string of ``min_bytes`` that also starts elsewhere, in any text or the same.
 
+    With ``min_words``, a repeated run of so many words counts too, however few its bytes. Words lie
+    between white space of any kind and amount, and are compared as 64-bit hashes.
+
     Adds ``removed_spans``, the maximal runs of such bytes; ``kept_bytes``, exactly the others; and
     ``kept_text``, which also lacks the rest of any character that a span cuts through. Every
     occurrence goes, the first too, so copies and repeated rows lose all their text unless it is
-    shorter than ``min_bytes``. Null and empty texts keep an empty text. Long texts are indexed in
+    too short to be a repeat. Null and empty texts keep an empty text. Long texts are indexed in
     pieces like all others. Results replace columns of the same name, and don't depend on ``bucket_bytes``.
     """
-    if min_bytes < 1 or bucket_bytes < 1:
-        raise ValueError("min_bytes and bucket_bytes must be positive")
-    anchor_sizes = sorted({max(1, round(min_bytes * share)) for share in _ANCHOR_SHARES})
-    texts = docs.select(text_key(), text_bytes().alias("text"), F.lit(1).cast("bigint").alias("copies"))
-    spans = _repeats(texts, min_bytes, anchor_sizes, bucket_bytes).withColumnRenamed("spans", "removed_spans")
+    if min_bytes < 1 or bucket_bytes < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_bytes, bucket_bytes and min_words must be positive")
+    by_words = None if min_words is None else _repeated_words(docs, min_words, bucket_bytes)
+    spans = _repeated_strings(docs, text_bytes(), min_bytes, bucket_bytes)
+    if by_words is not None:
+        merged = frames.merge_spans(F.flatten(F.collect_set("spans")))
+        spans = stage(spans.union(by_words).groupBy(KEY).agg(merged.alias("spans")))
     removed = F.col("removed_spans")
 
     def whole_characters(text: Column) -> Column:
@@ -173,5 +217,5 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_by
         "kept_bytes": let(text_bytes(), lambda text: _outside(text, removed)).cast("binary"),
         "kept_text": let(text_bytes(), whole_characters),
     }
-    marked = frames.attach(docs, spans)
+    marked = frames.attach(docs, spans.withColumnRenamed("spans", "removed_spans"))
     return marked.withColumn("removed_spans", F.coalesce(removed, F.array().cast(_SPANS))).withColumns(kept)
