@@ -5,6 +5,7 @@ import pytest
 from tests.llm.corpora import documents, in_place_order, odd_rows, prose
 from tests.support import frame
 from tomelens.llm import mixing, queries
+from tomelens.llm.training import SampleLimit
 
 SYLLABLES = {"north": "ka lo mi ne", "south": "zu wy xe qo", "east": "bri sta plo dre"}
 
@@ -48,6 +49,27 @@ def test_targets_out_of_reach_are_approached_within_the_bounds(corpus, caplog):
     assert sorted(row.copy for row in mixing.draw_mix(rated).where("doc_id = 449").collect()) == [1, 2, 3]
 
 
+def test_a_language_with_a_hundredth_of_the_tokens_reaches_its_target(spark):
+    rng = random.Random(2)
+    syllables = dict(zip(queries.LANGUAGE_TARGETS, [*SYLLABLES.values(), "fug hac juv gef"]))
+    languages = ["en", "de", "fr"] * 165 + ["es"] * 5
+    rows = [(doc_id, prose(rng, 60, syllables[lang]), lang) for doc_id, lang in enumerate(languages)]
+    found = queries.rate_by_language(frame(spark, "doc_id bigint, text string, lang string", rows)).toPandas()
+    shares = (found.rate * found.n_tokens).groupby(found.lang).sum() / found.n_tokens.sum()
+    assert shares.to_dict() == pytest.approx(queries.LANGUAGE_TARGETS, abs=0.01)
+
+
+def test_a_domain_with_one_text_is_in_a_small_sample(corpus):
+    docs, _ = corpus
+    labels = docs.where("doc_id <= 400").selectExpr("doc_id", "if(doc_id = 400, 'rare', 'common') as label")
+    assert mixing.fit_domain_model(docs, labels, SampleLimit(texts=10)).domains == ("common", "rare")
+
+
+def test_a_target_for_an_unknown_domain_is_reported(corpus, caplog):
+    mixing.mixing_rates(*corpus, {**dict.fromkeys(SYLLABLES, 1), "absent": 1, "unwanted": 0})
+    assert "the model lacks: absent\n" in caplog.text
+
+
 def test_the_drawn_mix_has_the_target_shares_by_true_language(spark, large_dir):
     docs = queries.read_table(spark, large_dir, "documents").select("doc_id", "lang")
     found = queries.domain_mix(spark, large_dir).join(docs, "doc_id").toPandas()

@@ -6,6 +6,7 @@ expected in the mix, such that the expected tokens of each domain meet the targe
 """
 
 import logging
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -55,9 +56,10 @@ class DomainModel:
 def fit_domain_model(docs: DataFrame, labels: DataFrame, limit: SampleLimit = TRAINING_LIMIT) -> DomainModel:
     """Fit on a bounded sample of the documents in ``labels`` (``doc_id``, ``label``: the domain's name).
 
-    Null labels are ignored. Without any label there is the one domain ``unknown``.
+    The sample is drawn per label, so rare domains are in it too. Null labels are ignored. Without any
+    label there is the one domain ``unknown``.
     """
-    texts, names = draw_examples(docs, labels.withColumn("label", F.col("label").cast("string")), limit)
+    texts, names = draw_examples(docs, labels.withColumn("label", F.col("label").cast("string")), limit, per_label=True)
     if not names:
         return DomainModel(("unknown",), np.zeros((2**_FEATURE_BITS + 1, 1)))
     domains, which = np.unique(np.array(names, object), return_inverse=True)
@@ -161,7 +163,7 @@ def mixing_rates(
     model: DomainModel,
     targets: Mapping[str, float],
     size: float = 1.0,
-    max_rate: float = 8.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 60,
     seed: int = 0,
@@ -170,7 +172,8 @@ def mixing_rates(
 
     The mix gets ``size`` times the corpus's tokens, which are words between white space. ``targets``
     are relative weights of the model's domains: one that isn't named gets none, and if none is named
-    all get the same. Targets that rates up to ``max_rate`` can't meet are approached, with a warning.
+    all get the same. A target for a domain that the model lacks is left out, with a warning. Rates have
+    no upper bound unless ``max_rate`` sets one. Targets out of reach are approached, with a warning.
 
     Rates are rounded up or down at random, by a hash of ``doc_id``, text and ``seed``, so repeated
     rows agree and reruns give the same mix. Null and empty texts get rate 0. Among equally likely
@@ -178,6 +181,8 @@ def mixing_rates(
     """
     if min(targets.values(), default=0) < 0 or size <= 0 or max_rate <= 0:
         raise ValueError("targets must not be negative; size and max_rate must be positive")
+    if lacking := sorted(domain for domain, weight in targets.items() if weight and domain not in model.domains):
+        _log.warning("the mix leaves out the targets of domains that the model lacks: %s", ", ".join(lacking))
     weights = np.array([targets.get(domain, 0.0) for domain in model.domains])
     shares = weights / weights.sum() if weights.any() else np.full(len(weights), 1 / len(weights))
     memberships = stage(_memberships(docs, model))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomelens.llm.frames import text_bytes
+from tomelens.operators.relational import top_per_key
+from tomelens.session import fallback_settings
 
 
 @dataclass(frozen=True)
@@ -24,18 +26,32 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, limit: SampleLimit) -> tuple[pa.Array, list]:
+def _draw_in_turns(candidates: DataFrame, count: int) -> pa.Table:
+    """The first candidate of every label, then the second of every label, and so on up to ``count``."""
+    # Above this threshold Spark would send all rows of a label to one task before it applies the limit.
+    with fallback_settings(candidates.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": count}):
+        ranked = top_per_key(candidates, ["label"], ["draw", "size"], count)
+        return ranked.orderBy("rank", "size", "label").limit(count).toArrow()
+
+
+def draw_examples(
+    docs: DataFrame, labels: DataFrame, limit: SampleLimit, per_label: bool = False
+) -> tuple[pa.Array, list]:
     """Texts and their labels, from ``labels`` (``doc_id``, ``label``).
 
     The draw follows a hash of the text, so it doesn't depend on partitioning, and copies with the
     same label count once. Null labels are ignored. Only the chosen texts leave their tasks.
+    With ``per_label`` the labels get equal parts of the sample, and what a rare one can't fill goes to the others.
     """
     texts = docs.withColumn("text", text_bytes())
     described = [F.xxhash64("text").alias("draw"), F.length("text").alias("size")]
     known = labels.select("doc_id", "label").dropna().distinct()
     candidates = texts.select("doc_id", *described).distinct().join(known, "doc_id").drop("doc_id")
     fitting = candidates.where(F.col("size") <= limit.total_bytes).distinct()
-    drawn = fitting.orderBy("draw", "size", "label").limit(limit.texts).toArrow()
+    if per_label:
+        drawn = _draw_in_turns(fitting, limit.texts)
+    else:
+        drawn = fitting.orderBy("draw", "size", "label").limit(limit.texts).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= limit.total_bytes)
 
     wanted = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["draw", "size"])))
