@@ -1,8 +1,11 @@
 """Fetching through a stand-in for the network. Addresses, agent string and answers are made up for the tests."""
 
+import json
 from collections import Counter
+from contextlib import nullcontext
 from datetime import date
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +15,11 @@ from tests.support import assert_rows, at, frame, rows_of
 from tomelens.functions.answers import CATEGORIES, PAGEVIEWS, REVISIONS, TOP
 from tomelens.functions.dates import DateRange
 from tomelens.jobs.fetch import fetch, read_landed
-from tomelens.jobs.histories import fetch_histories
+from tomelens.jobs.histories import CONTINUATION, fetch_histories
 from tomelens.jobs.refresh import refresh
 from tomelens.operators.responses import view_totals
 from tomelens.operators.service_requests import Scope, build_requests, top_list_responses
+from tomelens.sources.transports import HttpTransport
 
 
 def view_requests(spark, titles):
@@ -88,6 +92,43 @@ def test_a_stopped_history_resumes_from_its_last_continuation(spark, tmp_path):
         assert_rows(found, [(1, None, 2, 6), (2, "a|1", 2, 6), (3, "b", 2, 6)])
 
 
+def paging_transport(journal, following, busy=None, **options):
+    """Names the continuation ``following`` the one that was carried. The first try with ``busy`` is refused."""
+    journal.touch()
+
+    def get(url, headers, timeout):
+        carried = unquote(url.partition(CONTINUATION)[2]) or None
+        refused = busy and carried == busy and json.dumps(url) not in journal.read_text()
+        with journal.open("a") as file:
+            file.write(json.dumps([url]) + "\n")
+        body = {"query": {"pages": {"1": {"revisions": [{}]}}}}
+        if carried in following:
+            body["continue"] = {"rvcontinue": following[carried]}
+        return SimpleNamespace(status_code=503 if refused else 200, headers={}, text=json.dumps(body))
+
+    session = nullcontext(SimpleNamespace(get=get))
+    return HttpTransport("", "https://a.invalid/api", "tests/1.0", pause=0, open_session=lambda: session, **options)
+
+
+def test_a_long_history_takes_few_waves_and_no_request_is_sent_needlessly(spark, tmp_path, caplog):
+    carried = [None, *(f"{number}|é ~*+/_.-" for number in range(30))]
+    transport = paging_transport(tmp_path / "calls", dict(zip(carried, carried[1:])), busy=carried[20])
+    caplog.set_level("INFO", "tomelens.jobs.fetch")
+    for _ in range(2):
+        found = fetch_histories(frame(spark, "title string", [("A",)]), transport, str(tmp_path / "landing"))
+        assert_rows(found.select("answer_no", "continued_from", "edits"), [(*row, 31) for row in enumerate(carried, 1)])
+        assert len(calls(tmp_path / "calls")) == 32
+        assert caplog.messages.count("sending 1 request(s)") == 3
+
+
+def test_a_chain_is_landed_when_its_time_is_up_and_then_goes_on(spark, tmp_path, caplog):
+    transport = paging_transport(tmp_path / "calls", {None: "a", "a": "b"}, commit_seconds=0)
+    caplog.set_level("INFO", "tomelens.jobs.fetch")
+    found = fetch_histories(frame(spark, "title string", [("A",)]), transport, str(tmp_path / "landing"))
+    assert_rows(found.select("answer_no", "continued_from"), [(1, None), (2, "a"), (3, "b")])
+    assert caplog.messages.count("sending 1 request(s)") == 3
+
+
 def test_batches_grow_with_the_requests_that_may_be_under_way(tmp_path):
     sizes = [scripted_transport(tmp_path / "calls", {}, max_parallel=n, commit_seconds=60).batch_size for n in (1, 500)]
     assert sizes == [600, 300_000]

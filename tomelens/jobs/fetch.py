@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tomelens import storage
 from tomelens.functions.answers import is_transient
-from tomelens.sources.transports import ANSWER_SCHEMA, Transport
+from tomelens.sources.transports import ANSWER_SCHEMA, ChainingTransport, NextRequest, Transport
 
 log = logging.getLogger(__name__)
 
@@ -78,13 +79,15 @@ def fetch(
     max_tries: int = MAX_TRIES,
     since: int = 0,
     follow_up: Callable[[DataFrame], DataFrame] | None = None,
+    next_request: NextRequest | None = None,
 ) -> DataFrame:
     """Send ``requests``, append every answer and failure to the table at ``landing`` and return that table.
 
     What is still due is read from the table itself, so a stopped run resumes where it was and a
     finished one sends nothing. No answer, throttling and server errors are tried again. Tries up to
     the response id ``since`` don't count, which is how a refresh asks again. ``follow_up`` turns
-    landed answers into the further requests that they call for.
+    landed answers into the further requests that they call for. ``next_request`` does the same for
+    one answer: after the first wave, a transport that can follow chains then needs no wave per link.
     """
     spark, columns = requests.sparkSession, requests.columns
     last_id = last_response_id(spark, landing)
@@ -93,15 +96,20 @@ def fetch(
     if follow_up:
         requests = requests.union(follow_up(counted).select(columns)).distinct()
     due, count = storage.stage_and_count(_due(requests, counted, max_tries))
+    send = transport.send
     while count:
         log.info("sending %d request(s)", count)
         just_sent = F.col("response_id") > last_id
         for batch in _batches(due, count, transport.batch_size):
-            last_id = land(transport.send(batch), landing, last_id)
+            last_id = land(send(batch), landing, last_id)
         landed = read_landed(spark, landing)
         failed = landed.where(just_sent & is_transient(F.col("http_status")) & (F.col("try_no") < max_tries))
         due = failed.select(*columns, (F.col("try_no") + 1).alias("try_no"))
         if follow_up:
-            due = due.union(follow_up(landed.where(just_sent)).select(*columns, F.lit(1)))
+            sent = landed.where(just_sent)
+            unsent = follow_up(sent).select(columns).join(sent.select(_ADDRESS), _ADDRESS, "left_anti")
+            due = due.union(unsent.select(*columns, F.lit(1)))
+            if next_request and isinstance(transport, ChainingTransport):
+                send = partial(transport.send_chains, next_request=next_request)
         due, count = storage.stage_and_count(due)
     return landed

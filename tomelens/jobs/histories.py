@@ -1,5 +1,8 @@
 """Whole edit histories, by following the continuations of the service's revision lists to their end."""
 
+import json
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +28,24 @@ def _continuations(landed: DataFrame) -> DataFrame:
     return unfinished.where(following != F.col("request")).withColumn("request", following)
 
 
+def _next_request(request: str, body: str) -> str | None:
+    """The request that ``_continuations`` makes of a regular answer. Any other is left for that to judge."""
+    try:
+        named = quote(json.loads(body)["continue"]["rvcontinue"], safe="*").replace("~", "%7E")
+    except (ValueError, LookupError, TypeError, RecursionError):
+        return None
+    return request.partition(CONTINUATION)[0] + CONTINUATION + named
+
+
 def fetch_histories(pages: DataFrame, transport: Transport, landing: str, scope: Scope = Scope()) -> DataFrame:
     """Land every part of each title's history in a table of their own, and describe the readable answers.
 
-    All titles advance together, one answer per wave. A stopped run resumes from the continuations that
-    have landed, and a finished one sends nothing.
+    The first wave gets every title's first answer. After it, a ``ChainingTransport`` follows many
+    continuations of a title per wave, any other transport one. A stopped run resumes from the
+    continuations that have landed, and a finished one sends nothing.
     """
-    landed = fetch(build_requests(pages, scope, [REVISIONS]), transport, landing, follow_up=_continuations)
+    requests = build_requests(pages, scope, [REVISIONS])
+    landed = fetch(requests, transport, landing, follow_up=_continuations, next_request=_next_request)
     current = latest(of_endpoint(landed, REVISIONS), ["title", "request"], answers.history_part().alias("part"))
     parts = stage(current.select("title", "request", "response_id", "part.*")).dropna(subset="revisions")
     blocks = in_blocks(parts, ["title", "response_id"])

@@ -3,7 +3,9 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Any, Protocol
+from functools import partial
+from itertools import islice
+from typing import Any, Protocol, runtime_checkable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,6 +20,10 @@ from tomelens.storage import stage
 ANSWER_SCHEMA = "http_status int, body string, fetched_at timestamp"
 
 _USUAL_ANSWER_SECONDS = 0.1
+_ANSWERS_PER_FRAME = 200
+
+# From a request and the body of its answer to the request that continues it, if any.
+NextRequest = Callable[[str, str], str | None]
 
 
 class Transport(Protocol):
@@ -28,6 +34,32 @@ class Transport(Protocol):
         """Add the columns of ``ANSWER_SCHEMA`` to every request; status and body are null if nothing answered."""
 
 
+@runtime_checkable
+class ChainingTransport(Transport, Protocol):
+    def send_chains(self, requests: DataFrame, next_request: NextRequest) -> DataFrame:
+        """Like ``send``, but a task goes on with the requests that its answers call for, and gives them in order.
+
+        A chain may be left after any answer, so that what it has brought so far gets landed.
+        """
+
+
+def follow_chain(request: dict, ask: Callable[[dict], tuple], next_request: NextRequest) -> Iterator[dict]:
+    """The request and those that continue it, each with the status, body and time that ``ask`` gives for it."""
+    asked = set()
+    while request["request"] not in asked:
+        asked.add(request["request"])
+        status, body, fetched_at = ask(request)
+        yield {**request, "http_status": status, "body": body, "fetched_at": fetched_at}
+        following = next_request(request["request"], body) if status == 200 and body else None
+        if following is None:
+            return
+        request = {**request, "request": following, "try_no": 1}
+
+
+def with_answer_schema(requests: DataFrame) -> StructType:
+    return StructType([*requests.schema, *StructType.fromDDL(ANSWER_SCHEMA)])
+
+
 def _requests_session() -> Any:
     import requests
 
@@ -41,7 +73,8 @@ class HttpTransport:
     Paths are appended to ``metrics_url`` and queries to ``query_url``; both may hold ``{project}``.
     A task waits ``pause`` seconds before each first try, and twice as long before each further one.
     It also waits as long as an answer's ``Retry-After`` header asks. Answers are landed about every
-    ``commit_seconds``, which is as much work as a stopped run can lose.
+    ``commit_seconds``, which is as much work as a stopped run can lose. A task follows chains of
+    requests for at most that long on top.
     """
 
     metrics_url: str
@@ -58,8 +91,28 @@ class HttpTransport:
         return self.max_parallel * max(1, round(self.commit_seconds / (self.pause + _USUAL_ANSWER_SECONDS)))
 
     def send(self, requests: DataFrame) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(ANSWER_SCHEMA)])
-        return requests.repartition(self.max_parallel, "request").mapInPandas(self._send_batches, schema)
+        return self._in_tasks(requests, self._send_batches)
+
+    def send_chains(self, requests: DataFrame, next_request: NextRequest) -> DataFrame:
+        return self._in_tasks(requests, lambda batches: self._follow_batches(batches, next_request))
+
+    def _in_tasks(self, requests: DataFrame, work: Callable) -> DataFrame:
+        return requests.repartition(self.max_parallel, "request").mapInPandas(work, with_answer_schema(requests))
+
+    def _follow_batches(self, batches: Iterator[pd.DataFrame], next_request: NextRequest) -> Iterator[pd.DataFrame]:
+        deadline = time.monotonic() + self.commit_seconds
+
+        def next_in_time(request: str, body: str) -> str | None:
+            return next_request(request, body) if time.monotonic() < deadline else None
+
+        def ask(session: Any, row: dict) -> tuple:
+            return self._get(session, row["project"], row["request"], row["try_no"])
+
+        with self.open_session() as session:
+            rows = (row for batch in batches for row in batch.to_dict("records"))
+            answers = (answer for row in rows for answer in follow_chain(row, partial(ask, session), next_in_time))
+            while some := list(islice(answers, _ANSWERS_PER_FRAME)):
+                yield pd.DataFrame(some)
 
     def _send_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with self.open_session() as session:
