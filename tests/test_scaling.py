@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, frame, settings
+from tomelens.operators import views
 from tomelens.operators.relational import lookup
 from tomelens.operators.running import BLOCK, after_each_row, before_each_row, in_blocks
 from tomelens.plans.catalog import QUERIES, equivalent_sql
@@ -56,6 +57,24 @@ def test_results_do_not_depend_on_where_blocks_end(spark, odd_dir, many_blocks,
     assert_matches_sql(QUERIES[name](spark, odd_dir), equivalent_sql(name), odd_dir)
 
 
+@pytest.mark.parametrize("operator, rows_per_report", [(views.by_access_and_agent, 4), (views.monthly_totals, 1)])
+def test_the_totals_in_one_task_do_not_grow_with_the_log(spark, monkeypatch, operator, rows_per_report):
+    monkeypatch.setattr(views, "REPORTS_PER_TASK", 500, raising=False)
+    log = spark.range(6_000).selectExpr(
+        "id as log_id",
+        "'simple' as project",
+        "if(id % 3 = 0, 'Hot', string(id)) as article",
+        "'desktop' as access",
+        "'user' as agent",
+        "timestamp'2024-12-15' as viewed_at",
+        "1L as views",
+    )
+    tasks = operator(log.union(log.where("log_id < 100"))).groupBy(F.spark_partition_id())
+    _, sizes, sums = zip(*tasks.agg(F.count("*"), F.sum("views")).collect())
+    assert max(sizes) <= 500 * rows_per_report
+    assert sum(sums) == 6_000 * rows_per_report
+
+
 def test_filters_reach_the_scan_and_page_texts_are_not_read(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["stale_popular_pages"](spark, small_dir))
     pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plan))

@@ -1,7 +1,8 @@
 """Totals and rankings from the view log.
 
-Redelivered reports are dropped in a shuffle that includes the report id, which spreads even the
-most read article evenly. Sums are then pre-aggregated in each task, and only totals are joined.
+Redelivered reports are dropped in a shuffle by report id, which spreads even the most read
+article evenly. Sums are then pre-aggregated in each task, and only totals are joined. The number
+of tasks follows the number of reports, so that a task's memory doesn't grow with the log.
 """
 
 from datetime import date
@@ -17,6 +18,7 @@ from tomelens.operators.relational import lookup, or_zero, top_overall, top_per_
 
 ACCESS_METHODS = ("desktop", "mobile-web", "mobile-app")
 AGENTS = ("user", "spider", "automated")
+REPORTS_PER_TASK = 400_000
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -35,10 +37,20 @@ def of_project(view_log: DataFrame, project: str) -> DataFrame:
     return with_article(view_log).where(F.col("project") == project).withColumn("title", as_title("article"))
 
 
+def _subtotals(view_log: DataFrame, *keys: Column | str) -> tuple[DataFrame, int]:
+    """``views`` per value of ``keys`` within each slice of the reports, and the number of slices, a task each."""
+    slices = max(view_log.sparkSession.sparkContext.defaultParallelism, -(-view_log.count() // REPORTS_PER_TASK))
+    own_slice = F.pmod(F.hash("log_id"), F.lit(slices)).alias("_slice")
+    reports = view_log.select(*keys, "log_id", or_zero("views"), own_slice).repartitionById(slices, "_slice")
+    summed = reports.distinct().groupBy(*reports.columns[: len(keys)], "_slice").agg(F.sum("views").alias("views"))
+    return summed.drop("_slice"), slices
+
+
 def totals(view_log: DataFrame, *keys: Column | str) -> DataFrame:
     """``views`` per value of ``keys``. Each report counts once, and a missing count is 0."""
-    reports = view_log.select(*keys, "log_id", or_zero("views")).distinct()
-    return reports.groupBy(*reports.columns[: len(keys)]).agg(F.sum("views").alias("views"))
+    parts, slices = _subtotals(view_log, *keys)
+    names = parts.columns[: len(keys)]
+    return parts.repartition(slices, *names).groupBy(*names).agg(F.sum("views").alias("views"))
 
 
 def daily_totals(view_log: DataFrame) -> DataFrame:
@@ -89,14 +101,14 @@ def by_access_and_agent(view_log: DataFrame) -> DataFrame:
         return F.when(F.col(name).isin(*values), F.col(name)).otherwise("unknown").alias(name)
 
     keys = ["project", "article", "month"]
-    parts = totals(
+    parts, slices = _subtotals(
         with_article(view_log).withColumn("month", utc_month("viewed_at")),
         *keys,
         known("access", ACCESS_METHODS),
         known("agent", AGENTS),
     )
     return (
-        parts.repartition(*keys)
+        parts.repartition(slices, *keys)
         .withColumn("access", F.explode(F.array("access", F.lit(ALL_ACCESS))))
         .withColumn("agent", F.explode(F.array("agent", F.lit(ALL_AGENTS))))
         .groupBy(*keys, "access", "agent")
