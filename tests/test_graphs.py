@@ -69,6 +69,25 @@ def test_a_large_closure_merges_exactly_the_nodes_that_reach_each_other(spark, m
     assert_rows(pairs, {(name[source], name[target]) for source, target in truth})
 
 
+def test_a_settled_tangle_is_not_carried_through_the_steps_of_a_long_ring(spark, monkeypatch):
+    sizes, stage_and_count = [], closure.stage_and_count
+
+    def measured(*arguments):
+        staged, counted = stage_and_count(*arguments)
+        sizes.append(staged.count())
+        return staged, counted
+
+    monkeypatch.setattr(closure, "stage_and_count", measured)
+    monkeypatch.setattr(closure, "FEW_NEWS", 100, raising=False)
+    star = [edge for leaf in range(1, 500) for edge in ((0, leaf), (leaf, 0))]
+    ring = [(1_000 + node, 1_000 + (node + 1) % 16) for node in range(16)]
+    groups = {}
+    for node, component in closure.strong_components(frame(spark, EDGES, [*star, *ring, (-1, 7), (7, -2)])).collect():
+        groups.setdefault(component, {component}).add(node)
+    assert sorted(groups.values(), key=len) == [set(range(1_000, 1_016)), set(range(500))]
+    assert sum(size > 100 for size in sizes) <= 3
+
+
 def test_tree_totals_are_the_same_with_cycles_merged(spark, odd_dir, merging_cycles):
     assert_matches_sql(category_tree_views(spark, odd_dir), CATEGORY_TREE_VIEWS_SQL, odd_dir)
 

@@ -9,13 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tomelens.operators.relational import lookup
+from tomelens.operators.relational import lookup, or_zero
 from tomelens.storage import stage, stage_and_count
 
 # Cycles are searched for only if the pairs would exceed both of these.
 FEW_PAIRS = 500_000
 PAIRS_PER_EDGE = 30
 
+# So many changed values are broadcast, which spares a step the shuffle of all edges.
+FEW_NEWS = 50_000
+
 # A step may double the distance covered if it joins at most this many rows per known pair.
 _DOUBLING_COST = 4
 
@@ -94,26 +97,61 @@ def _reachable(edges: DataFrame, may_give_up: bool) -> DataFrame | None:
     return pairs.drop("distance")
 
 
-def _marks(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with a ``mark``: the least node that it reaches, and the least that reaches it.
+def _ranks(edges: DataFrame) -> DataFrame:
+    """A distinct ``rank`` from 0 for each ``node`` that edges both enter and leave, as any on a cycle must.
 
-    Nodes are ordered by a hash, and each also asks the least node it knows of. With both, a long
-    chain takes a few dozen steps instead of one per edge.
+    Well-connected nodes come first, so that a large tangle is settled in one go. Similar ones are
+    ordered by a hash, so that the ranks along a chain don't follow its direction.
     """
-    arcs = edges.selectExpr("stack(2, true, source, target, false, target, source) as (forward, node, next)")
-    ends = arcs.selectExpr("forward", "explode(array(node, next)) as node").distinct()
-    known, changed = stage_and_count(ends.withColumn("least", F.struct(F.xxhash64("node").alias("hash"), "node")))
-    while changed:
-        asked = arcs.union(known.select("forward", "node", "least.node"))
-        answers = lookup(asked, known.selectExpr("forward", "node as next", "least"), ["forward", "next"], "inner")
+    passable = (
+        edges.selectExpr("stack(2, source, true, target, false) as (node, leaves)")
+        .groupBy("node")
+        .agg(F.expr("least(count_if(leaves), count_if(not leaves)) as degree"))
+        .where("degree > 0")
+    )
+    ordered = passable.orderBy(F.floor(F.log2("degree")).desc(), F.xxhash64("node"))
+    return stage(ordered.select("node", F.monotonically_increasing_id().alias("rank")))
+
+
+def _least_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Along edges between ranks, the ``least`` that each ``rank`` reaches ``forward`` or backward; no row if it is 0.
+
+    A node tells its neighbors only when its value has fallen, and leaves the search once it has told
+    them 0. Each also asks the least node it knows of, so a long chain takes a few dozen steps
+    instead of one per edge.
+    """
+    key, least = ["forward", "rank"], F.col("least")
+    arcs = edges.selectExpr("stack(2, true, target, source, false, source, target) as (forward, rank, listener)")
+    start = ranks.selectExpr("explode(array(true, false)) as forward", "rank", "rank as least", "true as fallen")
+    known, fallen = stage_and_count(start)
+    while fallen:
+        news = known.where("fallen").select(*key, least)
+        searching = known.where(least > 0).select(*key, least)
+        told = arcs.join(F.broadcast(news) if fallen <= FEW_NEWS else news, key).select("forward", "listener", least)
+        asking = searching.where("least != rank").toDF("forward", "listener", "rank")
+        answered = asking.join(searching, key, "left").select("forward", "listener", or_zero("least"))
         updated = (
-            answers.unionByName(known.withColumn("before", F.col("least")), allowMissingColumns=True)
-            .groupBy("forward", "node")
-            .agg(F.min("least").alias("least"), F.min("before").alias("before"))
+            told.union(answered)
+            .withColumnRenamed("listener", "rank")
+            .unionByName(searching.withColumn("before", least), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(F.min(least).alias("least"), F.min("before").alias("before"))
+            .dropna(subset="before")
+            .select(*key, least, (least < F.col("before")).alias("fallen"))
         )
-        known, changed = stage_and_count(updated, F.col("least") != F.col("before"))
-    ahead, behind = (F.min(F.when(F.col("forward") == forward, F.col("least.node"))) for forward in (True, False))
-    return stage(known.groupBy("node").agg(F.struct(ahead.alias("ahead"), behind.alias("behind")).alias("mark")))
+        known, fallen = stage_and_count(updated, F.col("fallen"))
+    return known
+
+
+def _marks(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a ``rank``, with a ``mark``: the least rank that it reaches, and the least reaching it."""
+    ranks = _ranks(edges)
+    for end in ("source", "target"):
+        edges = lookup(edges, ranks.toDF(end, "rank"), end, "inner").drop(end).withColumnRenamed("rank", end)
+    ahead, behind = (F.min(F.when(F.col("forward") == forward, F.col("least"))) for forward in (True, False))
+    found = _least_ranks(stage(edges), ranks).groupBy("rank").agg(ahead.alias("ahead"), behind.alias("behind"))
+    mark = F.struct(or_zero("ahead"), or_zero("behind")).alias("mark")
+    return stage(ranks.join(found, "rank", "left").select("node", "rank", mark))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -127,8 +165,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     while remaining:
         marks = _marks(edges)
         is_settled = F.col("mark.ahead") == F.col("mark.behind")
-        found = found.union(marks.where(is_settled).select("node", "mark.ahead"))
-        unsettled = marks.where(~is_settled)
+        settled = marks.where(is_settled)
+        leaders = settled.where("rank = mark.ahead").select("mark", F.col("node").alias("component"))
+        found = found.union(lookup(settled, leaders, "mark", "inner").select("node", "component"))
+        unsettled = marks.where(~is_settled).drop("rank")
         leaving = lookup(edges, unsettled.withColumnRenamed("node", "source"), "source", "inner")
         within = lookup(leaving, unsettled.withColumnRenamed("node", "target"), ["target", "mark"], "left_semi")
         edges, remaining = stage_and_count(within.select("source", "target"))
