@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from tomelens import storage
 from tomelens.llm import decontamination, frames, mixing, near_duplicates, quality_rules, repeats
-from tomelens.llm.queries import rate_by_language, read_table
+from tomelens.llm.queries import MIN_PASSAGE_WORDS, rate_by_language, read_table
 from tomelens.session import build_session
 
-MIN_PASSAGE_WORDS = 51
-
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them."""

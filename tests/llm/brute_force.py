@@ -46,6 +46,13 @@ def repeated_spans(texts: Sequence[str | None], size: int) -> list[list[tuple[in
     return [runs(at for first, beyond in runs(own) for at in range(first, beyond + size - 1)) for own in starts]
 
 
+def repeated_word_spans(texts: Sequence[str | None], size: int) -> list[list[tuple[int, int]]]:
+    of_texts = [windows(spaced_words(text), size) for text in texts]
+    seen = Counter(window for own in of_texts for window in own)
+    starts = ((at for at, window in enumerate(own) if seen[window] > 1) for own in of_texts)
+    return [runs(at for first, beyond in runs(own) for at in range(first, beyond + size - 1)) for own in starts]
+
+
 def shingle_set(text: str | None, width: int = 5) -> frozenset:
     words = spaced_words((text or "").translate(_LOWER))
     return frozenset(windows(words, min(width, len(words))) if words else ())

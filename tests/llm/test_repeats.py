@@ -14,7 +14,8 @@ from tests.support import assert_rows
 from tomelens.llm import queries
 from tomelens.llm.anchors import Cutter
 from tomelens.llm.bwt import Merge, Transform
-from tomelens.llm.repeats import remove_repeats
+from tomelens.llm.frames import attach
+from tomelens.llm.repeats import remove_repeats, repeated_word_runs
 from tomelens.llm.words import raw_bytes
 
 strings = st.lists(st.sampled_from([0, 97, 255]), max_size=30).map(bytes)
@@ -82,6 +83,25 @@ def test_repeats_are_removed_as_defined(spark, bucket_bytes):
         assert (list(map(tuple, row.removed_spans)), row.kept_bytes, row.kept_text) == (spans, kept, kept.decode())
 
 
+@pytest.mark.parametrize("bucket_bytes", [2**18, 600])
+def test_repeated_runs_of_words_are_found_as_defined(spark, bucket_bytes):
+    rng = random.Random(4)
+    quoted, original = prose(rng, 30), prose(rng, 2_000)
+    texts = [
+        *(f"{prose(rng, 15)} {quoted} {prose(rng, 15)}" for _ in range(40)),
+        *(edited(rng, original, 60) for _ in range(3)),
+        quoted.replace(" ", "\t\n"),
+        "a b " * 500,
+        "z " * 12,
+        "y " * 13,
+    ]
+    rows = [*enumerate(texts), *odd_rows()]
+    docs = documents(spark, rows)
+    found = in_place_order(attach(docs, repeated_word_runs(docs, 12, bucket_bytes)))
+    expected = brute_force.repeated_word_spans([text for _, text in rows], 12)
+    assert [list(map(tuple, row.spans or [])) for row in found] == expected
+
+
 def test_a_character_that_a_repeat_cuts_through_leaves_the_text_whole(spark):
     rows = [(1, "one é-shared-一 left"), (2, "two ũ-shared-丁 right")]
     first, second = in_place_order(remove_repeats(documents(spark, rows), 8))
@@ -91,11 +111,32 @@ def test_a_character_that_a_repeat_cuts_through_leaves_the_text_whole(spark):
 
 def test_the_query_matches_brute_force(spark, small_dir):
     docs = queries.read_table(spark, small_dir, "documents").collect()
-    expected = []
-    for doc, spans in zip(docs, brute_force.repeated_spans([doc.text for doc in docs], 400)):
+    texts, expected = [doc.text for doc in docs], []
+    word_spans = brute_force.repeated_word_spans(texts, 51)
+    for doc, spans, passages in zip(docs, brute_force.repeated_spans(texts, 400), word_spans):
         kept = bytearray(doc.text.encode())
         size = len(kept)
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        by_bytes = (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        expected.append((doc.doc_id, *by_bytes, sum(end - start for start, end in passages), len(passages)))
     assert_rows(queries.repeated_passages(spark, small_dir), expected)
+
+
+def test_the_query_reports_passages_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    many, fifty = (" ".join(f"{stem}{number}" for number in range(size)) for stem, size in (("a", 51), ("b", 50)))
+    cases = [
+        (1, f"one {many} two", 51, 1),
+        (2, many.replace(" ", "\n ") + f" three {many}", 102, 2),
+        (3, f"four {fifty} five", 0, 0),
+        (4, f"six {fifty} seven", 0, 0),
+        *[(5, many.upper(), 51, 1)] * 2,
+        (6, "", 0, 0),
+        (None, None, 0, 0),
+    ]
+    documents(spark, [case[:2] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, text, *passages in cases:
+        whole = (text or "").encode()
+        expected.append((doc_id, len(whole), 0, 0, hashlib.sha256(whole).hexdigest(), *passages))
+    assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)

@@ -5,19 +5,29 @@ of several shards never change their order among themselves, so merging them mea
 interleave. That is refined pass by pass (Holt and McMillan, "Merging of multi-string BWTs with
 applications", 2014), and the pass that first tells two neighbors apart gives their common prefix
 (Egidi and Manzini, "Lightweight BWT and LCP merging via the Gap algorithm", 2017).
+
+Wider numbers, such as hashes of words, may stand in for the bytes. Lengths and depths then count those.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from tomelens.llm.words import bounds_of
 
-# Symbols are bytes plus one; this one closes every string.
+# This symbol closes every string; all others are positive.
 _END = 0
-_SYMBOL_BITS = 9
-_SYMBOLS_PER_KEY = 7
+_KEY_BITS = 63
+
+
+def _symbols(values: np.ndarray) -> np.ndarray:
+    """Small positive numbers that compare as the values do."""
+    if values.dtype == np.uint8:
+        return values + np.uint16(1)
+    distinct, ranks = np.unique(values, return_inverse=True)
+    return (ranks + 1).astype(np.min_scalar_type(len(distinct)))
 
 
 class _Blocks:
@@ -50,13 +60,14 @@ class _Blocks:
 
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array, by prefix doubling. The empty suffix takes part as the smallest, and is left out."""
-    size = len(symbols)
-    padded = np.append(symbols + np.int64(1), np.zeros(_SYMBOLS_PER_KEY, np.int64))
+    size, symbol_bits = len(symbols), (int(symbols.max()) + 1).bit_length()
+    depth = _KEY_BITS // symbol_bits
+    padded = np.append(symbols.astype(np.int64) + 1, np.zeros(depth, np.int64))
     keys = np.zeros(size + 1, np.int64)
-    for offset in range(_SYMBOLS_PER_KEY):
-        keys <<= _SYMBOL_BITS
+    for offset in range(depth):
+        keys <<= symbol_bits
         keys |= padded[offset : offset + size + 1]
-    blocks, by_key, depth = _Blocks(size + 1), np.argsort(keys), _SYMBOLS_PER_KEY
+    blocks, by_key = _Blocks(size + 1), np.argsort(keys)
     blocks.split(by_key, keys.take(by_key))
     while len(blocks.open):
         suffixes = blocks.order.take(blocks.open)
@@ -78,18 +89,13 @@ class Transform:
     @classmethod
     def of(cls, data: np.ndarray, bounds: np.ndarray) -> tuple["Transform", np.ndarray]:
         """The transform of the strings between ``bounds``, and the index of the string that each number stands for."""
-        symbols = np.insert(data + np.uint16(1), bounds[1:], _END)
+        symbols = np.insert(_symbols(data), bounds[1:], _END)
         suffixes = _sort_suffixes(symbols)
-        preceding = symbols.take(suffixes - 1)
+        preceding = np.insert(data, bounds[1:], 0).take(suffixes - 1)
         ends = bounds[1:] + np.arange(len(bounds) - 1)
-        transform = cls((preceding - 1).astype(np.uint8), np.flatnonzero(preceding == _END).astype(np.int32))
+        transform = cls(preceding, np.flatnonzero(symbols.take(suffixes - 1) == _END).astype(np.int32))
         return transform, np.searchsorted(ends, suffixes[: len(ends)])
 
-    def symbols(self) -> np.ndarray:
-        symbols = self.preceding + np.uint16(1)
-        symbols[self.whole] = _END
-        return symbols
-
 
 class Merge:
     """Shards merged as far as the first ``depth`` bytes of their suffixes go.
@@ -100,9 +106,10 @@ class Merge:
     """
 
     def __init__(self, shards: Sequence[Transform], depth: int):
-        columns = [shard.symbols() for shard in shards]
-        offsets = bounds_of([len(column) for column in columns])
-        self._depth, self._preceding = depth, np.concatenate(columns)
+        offsets = bounds_of([len(shard.preceding) for shard in shards])
+        self._depth, self._preceding = depth, _symbols(np.concatenate([shard.preceding for shard in shards]))
+        self._preceding[np.concatenate([offset + shard.whole for offset, shard in zip(offsets, shards)])] = _END
+        columns = np.split(self._preceding, offsets[1:-1])
         by_symbol = [offset + np.argsort(column, kind="stable") for offset, column in zip(offsets, columns)]
         self._shorter = np.concatenate(by_symbol).astype(np.int32)
         self._leading = self._preceding.take(self._shorter)
@@ -117,24 +124,47 @@ class Merge:
         depths = [self._depth]
         while depths[0] > 1:
             depths.insert(0, (depths[0] + 1) // 2)
-        size = len(self._leading)
-        blocks, common = _Blocks(size), np.full(size, self._depth, np.int32)
-        by_leading = np.argsort(self._leading, kind="stable")
-        keys = self._leading.take(by_leading).astype(np.int32)
-        keys[keys == _END] = np.arange(-np.count_nonzero(keys == _END), 0)
-        parted = [(blocks.split(by_leading, keys), 0)]
-
-        last_known = np.arange(size, dtype=np.int32)
-        for known, goal in zip(depths, depths[1:]):
+        bits = max(int(self._leading.max()).bit_length(), 1)
+        packed = [depth for depth in depths if depth * bits <= _KEY_BITS]
+        blocks, common, last_known = self._first_pass(packed, bits)
+
+        parted = []
+        for known, goal in pairwise(depths[len(packed) - 1 :]):
             if not len(blocks.open):
                 break
             ahead = self._shorter.take(last_known) if goal == 2 * known else last_known
             rows = blocks.order.take(blocks.open)
             parted.append((blocks.refine(rows, ahead.take(rows), "stable"), known))
-            last_known = last_known.take(ahead)
+            if goal < self._depth:
+                last_known = last_known.take(ahead)
+        deeper = np.full(len(common), self._depth, np.int32)
         for places, known in reversed(parted):
-            common[places] = known
-        return blocks.order, common
+            deeper[places] = known
+        return blocks.order, np.where(common < packed[-1], common, deeper)
+
+    def _first_pass(self, depths: Sequence[int], bits: int) -> tuple[_Blocks, np.ndarray, np.ndarray]:
+        """Go through the ``depths`` that fit in one key with a single sort, as nearly all rows take part in them.
+
+        Returns the blocks, the common prefixes so far, and the row that starts at the last symbol of each key.
+        """
+        keys, last_known = self._leading.astype(np.int64), np.arange(len(self._leading), dtype=np.int32)
+        shorter = np.where(self._leading == _END, last_known, self._shorter)
+        for known, goal in pairwise(depths):
+            ahead = shorter.take(last_known) if goal == 2 * known else last_known
+            keys, last_known = keys << bits * (goal - known) | keys.take(ahead), last_known.take(ahead)
+        by_key = np.argsort(keys, kind="stable")
+        keys = keys.take(by_key)
+
+        # The end of a string matches nothing, not even another end.
+        differences, common = keys[1:] ^ keys[:-1], np.zeros(len(keys), np.int32)
+        ended = np.flatnonzero(keys[1:] & (2**bits - 1) == _END)
+        for shift in range(0, depths[-1] * bits, bits):
+            differences[ended[keys[ended + 1] >> shift & (2**bits - 1) == _END]] |= 1 << shift
+        for depth in depths:
+            np.putmask(common[1:], differences < 1 << bits * (depths[-1] - depth), depth)
+        blocks = _Blocks(len(keys))
+        blocks.split(by_key, np.cumsum(common < depths[-1], dtype=np.int32))
+        return blocks, common, last_known
 
     def locate(self) -> tuple[np.ndarray, np.ndarray]:
         """The string and the length of each row's suffix, by walking all strings from their ends."""

@@ -18,12 +18,14 @@ from tomelens.llm import (
     token_counts,
     toxicity,
 )
-from tomelens.llm.frames import covered, text_bytes
+from tomelens.llm.frames import KEY, covered, text_bytes, text_key
 from tomelens.llm.license_templates import MENTIONS, NOTICES
 from tomelens.llm.training import held_out
+from tomelens.operators.relational import lookup
 
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 VOCABULARY_FILE = "piece_bpe_32k.model"
+MIN_PASSAGE_WORDS = 51
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 
@@ -71,14 +73,24 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
-    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    A repeated passage of over 50 words often has fewer bytes than that. ``n_passage_words`` and
+    ``n_passages`` count the words and the maximal runs of all such passages, removed or not.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    passages = repeats.repeated_word_runs(docs, MIN_PASSAGE_WORDS).select(
+        KEY, covered(F.col("spans")).alias("n_passage_words"), F.size("spans").cast("bigint").alias("n_passages")
+    )
+    removals = repeats.remove_repeats(docs).select(
+        text_key(),
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
         covered(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    return lookup(removals, passages, KEY).drop(KEY).fillna(0, ["n_passage_words", "n_passages"])
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

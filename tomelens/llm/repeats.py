@@ -11,10 +11,10 @@ a crowded anchor, such as the edges of a passage that many texts quote, are cut
 anchors, until the anchor is the window itself.
 
 Repeated runs of words are found by the same search, in texts that have a hash in place of each word.
+A symbol is thus a byte or a hash. Windows, anchors, pieces and spans count symbols of ``width`` bytes.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from tomelens.llm import frames
 from tomelens.llm.anchors import Cutter
 from tomelens.llm.bwt import Merge, Transform
 from tomelens.llm.frames import KEY, let, stage, text_bytes, text_key
-from tomelens.llm.words import SPACED, Words, as_lists, bounds_of, per_text, raw_bytes, sliced
+from tomelens.llm.words import SPACED, Words, as_lists, bounds_of, raw_bytes, sliced
 from tomelens.operators.relational import lookup
 from tomelens.session import parallelism
 from tomelens.storage import save_and_measure
@@ -39,14 +39,24 @@ _SHARDS_PER_BUCKET = 3
 _HASH_BYTES = 8
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
+# Turns texts into strings of symbols; None for texts that already are.
+_Encoder = Callable[[pa.Array], pa.Array] | None
 
-def _cuts(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+
+def _raw_symbols(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of the texts end to end, and the bounds of each text in them."""
+    data, bounds = raw_bytes(texts)
+    return data.view(f"u{width}"), bounds // width
+
+
+def _cuts(texts: DataFrame, encode: _Encoder, width: int, window: int, anchor_size: int) -> DataFrame:
     """The pieces of all texts without their bytes. A ``weight`` above 1 says that a piece may repeat itself."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = Cutter(window, anchor_bytes)
+        cutter = Cutter(window, anchor_size)
         for batch in sliced(batches):
-            text, start, size, anchor, periodic = cutter.cut(*raw_bytes(batch["text"]))
+            symbols = encode(batch["text"]) if encode else batch["text"]
+            text, start, size, anchor, periodic = cutter.cut(*_raw_symbols(symbols, width))
             weight = batch["copies"].to_numpy()[text] + periodic
             columns = {"start": start, "size": size, "anchor": anchor, "weight": weight}
             yield pa.record_batch({KEY: batch[KEY].take(text), **columns})
@@ -54,21 +64,31 @@ def _cuts(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     return texts.mapInArrow(cut, f"{KEY} binary, start bigint, size bigint, anchor bigint, weight bigint")
 
 
-def _shared_pieces(texts: DataFrame, cuts: DataFrame) -> DataFrame:
+def _shared_pieces(texts: DataFrame, encode: _Encoder, width: int, cuts: DataFrame) -> DataFrame:
     """Each place of a piece whose anchor occurs more than once, with its bytes as ``text`` and their key ``piece``."""
     shared = cuts.groupBy("anchor").agg(F.sum("weight").alias("total")).where("total > 1")
     wanted = lookup(cuts, shared, "anchor", "semi").groupBy(KEY)
     wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("cuts"))
 
     def cut_out(text: Column) -> Column:
-        return F.transform("cuts", lambda cut: cut.withField("text", F.substr(text, cut["start"] + 1, cut["size"])))
+        return F.transform(
+            "cuts", lambda cut: cut.withField("text", F.substr(text, cut["start"] * width + 1, cut["size"] * width))
+        )
 
-    places = lookup(texts, wanted, KEY, "inner").select(KEY, "copies", F.inline(let(F.col("text"), cut_out)))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            symbols = encode(batch["text"]).cast(batch["text"].type)
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", symbols)
+
+    affected = lookup(texts, wanted, KEY, "inner")
+    if encode:
+        affected = affected.mapInArrow(encoded, affected.schema)
+    places = affected.select(KEY, "copies", F.inline(let(F.col("text"), cut_out)))
     return places.withColumn("piece", frames.digest(F.col("text")))
 
 
-def _index_shard(pieces: pa.Table) -> pa.Table:
-    transform, order = Transform.of(*raw_bytes(pieces["text"].combine_chunks()))
+def _index_shard(pieces: pa.Table, width: int) -> pa.Table:
+    transform, order = Transform.of(*_raw_symbols(pieces["text"].combine_chunks(), width))
     described = pieces.select(["piece", "size", "copies"]).take(order).to_struct_array().combine_chunks()
     return pa.table(
         {
@@ -80,10 +100,10 @@ def _index_shard(pieces: pa.Table) -> pa.Table:
     )
 
 
-def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
+def _merge_bucket(shards: pa.Table, width: int, window: int) -> pa.Table:
     """The spans of the bucket's pieces that runs of repeated windows cover."""
     transforms = [
-        Transform(np.frombuffer(preceding.as_buffer(), np.uint8), whole.values.to_numpy())
+        Transform(np.frombuffer(preceding.as_buffer(), f"u{width}"), whole.values.to_numpy())
         for preceding, whole in zip(shards["preceding"], shards["whole"])
     ]
     keys, sizes, copies = shards["pieces"].combine_chunks().flatten().flatten()
@@ -98,7 +118,7 @@ def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
     return pa.table({"piece": keys.take(piece), "start": start, "end": end})
 
 
-def _indexed_repeats(pieces: DataFrame, window: int, n_buckets: int) -> DataFrame:
+def _indexed_repeats(pieces: DataFrame, width: int, window: int, n_buckets: int) -> DataFrame:
     shard_schema = (
         "bucket bigint, preceding binary, whole array<int>, "
         "pieces array<struct<piece:binary,size:bigint,copies:bigint>>"
@@ -107,17 +127,20 @@ def _indexed_repeats(pieces: DataFrame, window: int, n_buckets: int) -> DataFram
         pieces.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(n_buckets)))
         .withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(_SHARDS_PER_BUCKET)))
         .groupBy("bucket", "shard")
-        .applyInArrow(_index_shard, shard_schema)
+        .applyInArrow(lambda shard: _index_shard(shard, width), shard_schema)
         .groupBy("bucket")
-        .applyInArrow(lambda shards: _merge_bucket(shards, window), "piece binary, start bigint, end bigint")
+        .applyInArrow(lambda shards: _merge_bucket(shards, width, window), "piece binary, start bigint, end bigint")
     )
 
 
-def _repeats(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_bytes: int) -> DataFrame:
+def _repeats(
+    texts: DataFrame, encode: _Encoder, width: int, window: int, anchor_sizes: Sequence[int], bucket_bytes: int
+) -> DataFrame:
     """The ``spans`` that repeats cover, per key of the texts that have any. A text counts ``copies`` times."""
-    anchor_bytes, *longer_anchors = anchor_sizes
-    places = stage(_shared_pieces(texts, stage(_cuts(texts, window, anchor_bytes))))
-    loads = places.select("anchor", "piece", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("load"))
+    anchor_size, *longer_anchors = anchor_sizes
+    places = stage(_shared_pieces(texts, encode, width, stage(_cuts(texts, encode, width, window, anchor_size))))
+    load = (F.sum("size") * width).alias("load")
+    loads = places.select("anchor", "piece", "size").distinct().groupBy("anchor").agg(load)
     crowded, (total, heaviest) = save_and_measure(
         loads, lambda rows: stage(rows.where(F.col("load") > bucket_bytes)), F.array(F.sum("load"), F.max("load"))
     )
@@ -126,45 +149,56 @@ def _repeats(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_
     n_buckets = max((total or 0) // bucket_bytes, 4 * parallelism(texts.sparkSession))
     if longer_anchors and (heaviest or 0) > bucket_bytes:
         recut = stage(pieces.join(crowded, "anchor", "semi").select(F.col("piece").alias(KEY), "text", "copies"))
-        found = _repeats(recut, window, longer_anchors, bucket_bytes).select(KEY, F.inline("spans"))
-        found = stage(_indexed_repeats(pieces.join(crowded, "anchor", "anti"), window, n_buckets)).union(found)
+        found = _repeats(recut, None, width, window, longer_anchors, bucket_bytes).select(KEY, F.inline("spans"))
+        found = stage(_indexed_repeats(pieces.join(crowded, "anchor", "anti"), width, window, n_buckets)).union(found)
     else:
-        found = stage(_indexed_repeats(pieces, window, n_buckets))
+        found = stage(_indexed_repeats(pieces, width, window, n_buckets))
 
     placed = places.select(KEY, "piece", F.col("start").alias("offset")).distinct().join(found, "piece")
     spans = F.collect_set(F.expr("struct(offset + start as start, offset + end as end)")).alias("spans")
     return stage(placed.groupBy(KEY).agg(spans).withColumn("spans", frames.merge_spans(F.col("spans"))))
 
 
-def _repeated_strings(docs: DataFrame, content: Column, window: int, bucket_bytes: int) -> DataFrame:
-    """Per text key, the ``spans`` of the bytes ``content`` that repeated windows cover."""
+def _repeated_strings(docs: DataFrame, encode: _Encoder, width: int, window: int, bucket_bytes: int) -> DataFrame:
+    """Per text key, the ``spans`` of symbols that repeated windows cover."""
     anchor_sizes = sorted({max(1, round(window * share)) for share in _ANCHOR_SHARES})
-    texts = docs.select(text_key(), content.alias("text"), F.lit(1).cast("bigint").alias("copies"))
-    return _repeats(texts, window, anchor_sizes, bucket_bytes)
+    texts = docs.select(text_key(), text_bytes().alias("text"), F.lit(1).cast("bigint").alias("copies"))
+    return _repeats(texts, encode, width, window, anchor_sizes, bucket_bytes)
 
 
-def _hash_words(texts: pa.Array) -> dict[str, pa.Array]:
+def _hash_words(texts: pa.Array) -> pa.Array:
     words = Words.split(texts, SPACED)
     buffers = [None, pa.py_buffer(words.bounds * _HASH_BYTES), pa.py_buffer(words.hashes())]
-    return {"hashes": pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)}
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
 
 def _locate_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``spans`` of hashes into spans of ``text``, from the first to the last word whose whole hash they hold."""
+    """Turn ``spans`` of words into spans of the bytes of ``text``."""
     for batch in sliced(batches):
         located = []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
             inside = np.frombuffer(b" " + text.translate(SPACED) + b" ", np.uint8) != ord(" ")
             starts, ends = np.flatnonzero(inside[:-1] != inside[1:]).reshape(-1, 2).T
-            runs = ((math.ceil(span["start"] / _HASH_BYTES), span["end"] // _HASH_BYTES - 1) for span in spans)
-            located.append([{"start": starts[first], "end": ends[last]} for first, last in runs])
+            located.append([{"start": starts[span["start"]], "end": ends[span["end"] - 1]} for span in spans])
         yield pa.record_batch({KEY: batch[KEY], "spans": pa.array(located, batch["spans"].type)})
 
 
+def repeated_word_runs(docs: DataFrame, min_words: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Find each word covered by a run of ``min_words`` that also starts elsewhere, in any text or the same.
+
+    Returns one row per distinct text that has such words: its ``text_key``, and their maximal runs as
+    ``spans`` of words, counted from 0. Words are those of ``remove_repeats``.
+    """
+    if min_words < 1 or bucket_bytes < 1:
+        raise ValueError("min_words and bucket_bytes must be positive")
+    return frames.stage_result(
+        docs.sparkSession, lambda: _repeated_strings(docs, _hash_words, _HASH_BYTES, min_words, bucket_bytes)
+    )
+
+
 def _repeated_words(docs: DataFrame, n_words: int, bucket_bytes: int) -> DataFrame:
     """Key and byte ``spans`` of each document with runs of ``n_words`` that also start elsewhere."""
-    hashes, window = per_text(_hash_words, "hashes binary")["hashes"], n_words * _HASH_BYTES
-    found = frames.stage_result(docs.sparkSession, lambda: _repeated_strings(docs, hashes, window, bucket_bytes))
+    found = repeated_word_runs(docs, n_words, bucket_bytes)
     affected = lookup(docs.select(text_key(), text_bytes().alias("text")), found, KEY, "inner")
     return affected.mapInArrow(_locate_words, f"{KEY} binary, spans {_SPANS}")
 
@@ -200,7 +234,7 @@ def remove_repeats(
     if min_bytes < 1 or bucket_bytes < 1 or (min_words is not None and min_words < 1):
         raise ValueError("min_bytes, bucket_bytes and min_words must be positive")
     by_words = None if min_words is None else _repeated_words(docs, min_words, bucket_bytes)
-    spans = _repeated_strings(docs, text_bytes(), min_bytes, bucket_bytes)
+    spans = _repeated_strings(docs, None, 1, min_bytes, bucket_bytes)
     if by_words is not None:
         merged = frames.merge_spans(F.flatten(F.collect_set("spans")))
         spans = stage(spans.union(by_words).groupBy(KEY).agg(merged.alias("spans")))
