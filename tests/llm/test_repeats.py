@@ -7,15 +7,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, in_place_order, odd_rows, prose
-from tests.support import assert_rows
-from tomelens.llm import queries
+from tests.support import assert_rows, frame, stages_run
+from tests.support import settings as session_settings
+from tomelens.llm import queries, repeats
 from tomelens.llm.anchors import Cutter
 from tomelens.llm.bwt import Merge, Transform
 from tomelens.llm.frames import attach
-from tomelens.llm.repeats import remove_repeats, repeated_word_runs
+from tomelens.llm.repeats import remove_repeats, repeated_word_runs, screen
 from tomelens.llm.words import raw_bytes
 
 strings = st.lists(st.sampled_from([0, 97, 255]), max_size=30).map(bytes)
@@ -140,3 +142,55 @@ def test_the_query_reports_passages_of_over_50_words_that_are_too_short_to_remov
         whole = (text or "").encode()
         expected.append((doc_id, len(whole), 0, 0, hashlib.sha256(whole).hexdigest(), *passages))
     assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+
+
+def test_the_query_shuffles_texts_without_repeats_once_and_keeps_odd_rows(spark, tmp_path):
+    rng = random.Random(5)
+    long_word, short_words = rng.randbytes(200).hex(), " ".join(map(str, range(51)))
+    unique = [rng.randbytes(10_000).hex() for _ in range(100)]
+    cases = [
+        *((number, text, text, 0, 0) for number, text in enumerate(unique)),
+        (1, f"<{long_word}>", "<>", 1, 0),
+        (None, f"é{long_word}", "é", 1, 0),
+        *[(2, long_word.upper(), "", 1, 0)] * 2,
+        *[(3, short_words, short_words, 0, 1)] * 2,
+        *[(4, None, "", 0, 0), (5, "", "", 0, 0)] * 2,
+    ]
+    documents(spark, [case[:2] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, text, kept, n_spans, n_passages in cases:
+        size, kept = len((text or "").encode()), kept.encode()
+        by_bytes = (size, size - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
+        expected.append((doc_id, *by_bytes, 51 * n_passages, n_passages))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), stages_run(spark) as stages:
+        assert_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * sum(map(len, unique))
+
+
+def test_pieces_are_counted_indexed_and_merged_after_one_shuffle(spark, plan_of):
+    rows = [(7, text, len(text), text, 1) for text in (b"same", b"same", b"<part", b"part>", b"other")]
+    pieces = frame(spark, "anchor bigint, piece binary, size bigint, text binary, copies bigint", rows)
+    found = repeats._indexed_repeats(pieces, 1, 4, 5)
+    plan = plan_of(found)
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("HashAggregate")) == (1, 1, 0)
+    assert_rows(found, [(b"same", 0, 4), (b"<part", 1, 5), (b"part>", 0, 4)])
+
+
+def test_the_copies_of_a_frequent_piece_are_counted_before_any_shuffle(spark, monkeypatch):
+    indexed_repeats, sent = repeats._indexed_repeats, []
+
+    def watched(pieces, *arguments):
+        sent.extend(row.copies for row in pieces.collect())
+        return indexed_repeats(pieces, *arguments)
+
+    monkeypatch.setattr(repeats, "_indexed_repeats", watched)
+    found = remove_repeats(documents(spark, [(1, "0123456789")] * 500), 10, 600)
+    assert_rows(found.select("kept_text"), [("",)] * 500)
+    assert sent == [500]
+
+
+def test_documents_screened_for_another_length_are_refused(spark):
+    candidates = screen(documents(spark, []), 60, 12)
+    with pytest.raises(AnalysisException):
+        repeated_word_runs(candidates, 11, screened=True)

@@ -70,6 +70,17 @@ def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's counters for each stage that ran in it."""
+    context = spark.sparkContext._jsc.sc()
+    stages, first = [], context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    attempts = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    stages.extend(attempt for attempt in attempts if attempt.numCompleteTasks())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

op3_repeated_passages: shuffle the corpus and its pieces once

Symptom: Finding repeated passages shuffled about nine times the input.
Evidence: On 0.51 GB, 1,706 of 4,617 MB were three shuffles of every text, and 1,954 MB were pieces moved three times per search to be counted, indexed and merged.
Fix: Steps that need the same bytes share a shuffle: both searches take their texts from one join, and a bucket's task counts, indexes and merges its pieces; copies under frequent anchors are still counted first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 908 -> 720 s, shuffle 4.64 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.85 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 6233 -> 6170 s, shuffle 55.10 -> 29.74 GB, spill 0.00 -> 0.00 GB, read 40.80 -> 40.09 GB, longest task 31 -> 49 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 586 -> 716 s, shuffle 1.32 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.35 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -21,7 +21,7 @@ from tomelens.llm import (
 from tomelens.llm.frames import KEY, covered, text_bytes, text_key
 from tomelens.llm.license_templates import MENTIONS, NOTICES
 from tomelens.llm.training import held_out
-from tomelens.operators.relational import lookup
+from tomelens.operators.relational import lookup, or_zero
 
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -79,18 +79,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_passages`` count the words and the maximal runs of all such passages, removed or not.
     """
     docs = read_table(spark, data_dir, "documents")
-    passages = repeats.repeated_word_runs(docs, MIN_PASSAGE_WORDS).select(
+    candidates = repeats.screen(docs, repeats.MIN_REPEAT_BYTES, MIN_PASSAGE_WORDS)
+    passages = repeats.repeated_word_runs(candidates, MIN_PASSAGE_WORDS, screened=True).select(
         KEY, covered(F.col("spans")).alias("n_passage_words"), F.size("spans").cast("bigint").alias("n_passages")
     )
-    removals = repeats.remove_repeats(docs).select(
-        text_key(),
-        "doc_id",
-        F.length(text_bytes()).cast("bigint").alias("n_bytes"),
+    removals = repeats.remove_repeats(candidates, screened=True).select(
+        KEY,
         covered(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
-    return lookup(removals, passages, KEY).drop(KEY).fillna(0, ["n_passage_words", "n_passages"])
+    described = docs.select(
+        text_key(),
+        "doc_id",
+        F.length(text_bytes()).cast("bigint").alias("n_bytes"),
+        F.sha2(text_bytes(), 256).alias("whole_sha256"),
+    )
+    return lookup(described, lookup(removals.distinct(), passages, KEY), KEY).select(
+        "doc_id",
+        "n_bytes",
+        or_zero("n_removed"),
+        or_zero("n_spans"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
+        or_zero("n_passage_words"),
+        or_zero("n_passages"),
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

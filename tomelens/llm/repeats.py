@@ -2,8 +2,8 @@
 
 Merging whole shards of a corpus would take one shuffle of all suffixes per refinement pass. The
 suffixes are therefore first divided into buckets that share no repeat, by the anchors of their
-windows. Each shard of a bucket is indexed on its own as a Burrows-Wheeler transform, and one task
-per bucket merges those and reads the repeats off the common prefixes.
+windows. The task that gets a bucket indexes each of its shards on its own as a Burrows-Wheeler
+transform, merges those and reads the repeats off the common prefixes.
 
 Three steps keep the buckets small without losing a repeat. A piece of text whose anchor occurs
 once needs no index. Equal pieces are indexed once, with their number of copies. And the pieces of
@@ -12,6 +12,7 @@ anchors, until the anchor is the window itself.
 
 Repeated runs of words are found by the same search, in texts that have a hash in place of each word.
 A symbol is thus a byte or a hash. Windows, anchors, pieces and spans count symbols of ``width`` bytes.
+Where both searches run, ``screen`` finds the texts that either needs with one shuffle of the corpus.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,7 +26,7 @@ from tomelens.llm import frames
 from tomelens.llm.anchors import Cutter
 from tomelens.llm.bwt import Merge, Transform
 from tomelens.llm.frames import KEY, let, stage, text_bytes, text_key
-from tomelens.llm.words import SPACED, Words, as_lists, bounds_of, raw_bytes, sliced
+from tomelens.llm.words import SPACED, Words, bounds_of, raw_bytes, sliced
 from tomelens.operators.relational import lookup
 from tomelens.session import parallelism
 from tomelens.storage import save_and_measure
@@ -64,11 +65,21 @@ def _cuts(texts: DataFrame, encode: _Encoder, width: int, window: int, anchor_si
     return texts.mapInArrow(cut, f"{KEY} binary, start bigint, size bigint, anchor bigint, weight bigint")
 
 
-def _shared_pieces(texts: DataFrame, encode: _Encoder, width: int, cuts: DataFrame) -> DataFrame:
-    """Each place of a piece whose anchor occurs more than once, with its bytes as ``text`` and their key ``piece``."""
+def _shared_cuts(texts: DataFrame, encode: _Encoder, width: int, window: int, anchor_size: int) -> DataFrame:
+    """Per key of the texts that have any, the ``cuts`` of the pieces whose anchor occurs more than once."""
+    cuts = stage(_cuts(texts, encode, width, window, anchor_size))
     shared = cuts.groupBy("anchor").agg(F.sum("weight").alias("total")).where("total > 1")
     wanted = lookup(cuts, shared, "anchor", "semi").groupBy(KEY)
-    wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("cuts"))
+    return wanted.agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("cuts"))
+
+
+def _affected(texts: DataFrame, encode: _Encoder, width: int, window: int, anchor_size: int) -> DataFrame:
+    """The texts that have a shared anchor, with their ``cuts``."""
+    return lookup(texts, _shared_cuts(texts, encode, width, window, anchor_size), KEY, "inner")
+
+
+def _shared_pieces(affected: DataFrame, encode: _Encoder, width: int) -> DataFrame:
+    """Each place of a piece whose anchor occurs more than once, with its bytes as ``text`` and their key ``piece``."""
 
     def cut_out(text: Column) -> Column:
         return F.transform(
@@ -80,33 +91,23 @@ def _shared_pieces(texts: DataFrame, encode: _Encoder, width: int, cuts: DataFra
             symbols = encode(batch["text"]).cast(batch["text"].type)
             yield batch.set_column(batch.schema.get_field_index("text"), "text", symbols)
 
-    affected = lookup(texts, wanted, KEY, "inner")
     if encode:
         affected = affected.mapInArrow(encoded, affected.schema)
     places = affected.select(KEY, "copies", F.inline(let(F.col("text"), cut_out)))
     return places.withColumn("piece", frames.digest(F.col("text")))
 
 
-def _index_shard(pieces: pa.Table, width: int) -> pa.Table:
+def _index_shard(pieces: pa.Table, width: int) -> tuple[Transform, pa.Table]:
+    """The transform of the pieces, and their keys, sizes and copies in the order in which it numbers them."""
     transform, order = Transform.of(*_raw_symbols(pieces["text"].combine_chunks(), width))
-    described = pieces.select(["piece", "size", "copies"]).take(order).to_struct_array().combine_chunks()
-    return pa.table(
-        {
-            "bucket": pieces["bucket"][:1],
-            "preceding": [transform.preceding.tobytes()],
-            "whole": [transform.whole],
-            "pieces": as_lists(described, np.array([0, len(described)])),
-        }
-    )
+    return transform, pieces.select(["piece", "size", "copies"]).take(order)
 
 
-def _merge_bucket(shards: pa.Table, width: int, window: int) -> pa.Table:
+def _merge_bucket(pieces: pa.Table, width: int, window: int) -> pa.Table:
     """The spans of the bucket's pieces that runs of repeated windows cover."""
-    transforms = [
-        Transform(np.frombuffer(preceding.as_buffer(), f"u{width}"), whole.values.to_numpy())
-        for preceding, whole in zip(shards["preceding"], shards["whole"])
-    ]
-    keys, sizes, copies = shards["pieces"].combine_chunks().flatten().flatten()
+    shards = pieces["shard"].to_numpy()
+    transforms, described = zip(*(_index_shard(pieces.filter(shards == shard), width) for shard in np.unique(shards)))
+    keys, sizes, copies = pa.concat_tables(described).columns
     strings, lengths = Merge(transforms, window).repeated_suffixes(copies.to_numpy())
 
     bounds = bounds_of(sizes.to_numpy() + 1)
@@ -119,51 +120,82 @@ def _merge_bucket(shards: pa.Table, width: int, window: int) -> pa.Table:
 
 
 def _indexed_repeats(pieces: DataFrame, width: int, window: int, n_buckets: int) -> DataFrame:
-    shard_schema = (
-        "bucket bigint, preceding binary, whole array<int>, "
-        "pieces array<struct<piece:binary,size:bigint,copies:bigint>>"
-    )
+    """The repeated spans of each distinct piece. Counting, indexing and merging share one shuffle and one sort."""
     return (
         pieces.withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(n_buckets)))
+        .repartition("bucket")
+        .groupBy("bucket", "piece", "size")
+        .agg(F.first("text").alias("text"), F.sum("copies").alias("copies"))
         .withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(_SHARDS_PER_BUCKET)))
-        .groupBy("bucket", "shard")
-        .applyInArrow(lambda shard: _index_shard(shard, width), shard_schema)
         .groupBy("bucket")
-        .applyInArrow(lambda shards: _merge_bucket(shards, width, window), "piece binary, start bigint, end bigint")
+        .applyInArrow(lambda bucket: _merge_bucket(bucket, width, window), "piece binary, start bigint, end bigint")
     )
 
 
 def _repeats(
-    texts: DataFrame, encode: _Encoder, width: int, window: int, anchor_sizes: Sequence[int], bucket_bytes: int
+    affected: DataFrame, encode: _Encoder, width: int, window: int, longer_anchors: Sequence[int], bucket_bytes: int
 ) -> DataFrame:
-    """The ``spans`` that repeats cover, per key of the texts that have any. A text counts ``copies`` times."""
-    anchor_size, *longer_anchors = anchor_sizes
-    places = stage(_shared_pieces(texts, encode, width, stage(_cuts(texts, encode, width, window, anchor_size))))
-    load = (F.sum("size") * width).alias("load")
-    loads = places.select("anchor", "piece", "size").distinct().groupBy("anchor").agg(load)
-    crowded, (total, heaviest) = save_and_measure(
-        loads, lambda rows: stage(rows.where(F.col("load") > bucket_bytes)), F.array(F.sum("load"), F.max("load"))
+    """The ``spans`` that repeats cover, per key of the texts that have any. A text counts ``copies`` times.
+
+    An anchor's ``load`` is the bytes of its distinct pieces, and its ``volume`` those of all their places.
+    """
+    places = stage(_shared_pieces(affected, encode, width))
+    size = F.col("size") * width
+    load, volume = F.sum(size).alias("load"), F.sum(size * F.col("count")).alias("volume")
+    loads = places.groupBy("anchor", "piece", "size").count().groupBy("anchor").agg(load, volume)
+    frequent, (total, heaviest, largest_volume) = save_and_measure(
+        loads,
+        lambda rows: stage(rows.where(F.col("volume") > bucket_bytes).drop("volume")),
+        F.array(F.sum("load"), F.max("load"), F.max("volume")),
     )
 
-    pieces = places.groupBy("anchor", "piece", "size", "text").agg(F.sum("copies").alias("copies"))
-    n_buckets = max((total or 0) // bucket_bytes, 4 * parallelism(texts.sparkSession))
-    if longer_anchors and (heaviest or 0) > bucket_bytes:
-        recut = stage(pieces.join(crowded, "anchor", "semi").select(F.col("piece").alias(KEY), "text", "copies"))
-        found = _repeats(recut, None, width, window, longer_anchors, bucket_bytes).select(KEY, F.inline("spans"))
-        found = stage(_indexed_repeats(pieces.join(crowded, "anchor", "anti"), width, window, n_buckets)).union(found)
-    else:
-        found = stage(_indexed_repeats(pieces, width, window, n_buckets))
+    pieces, recut = places.select("anchor", "piece", "size", "text", "copies"), None
+    if (largest_volume or 0) > bucket_bytes:
+        # The copies under a frequent anchor are counted where they lie, so that they never meet in one task.
+        counted = pieces.join(frequent, "anchor").groupBy("anchor", "load", "piece", "size", "text")
+        counted = counted.agg(F.sum("copies").alias("copies"))
+        if longer_anchors and heaviest > bucket_bytes:
+            counted, crowded = stage(counted), F.col("load") > bucket_bytes
+            recut = counted.where(crowded).select(F.col("piece").alias(KEY), "text", "copies")
+            counted = counted.where(~crowded)
+        pieces = pieces.join(frequent, "anchor", "anti").unionByName(counted.drop("load"))
+
+    n_buckets = max((total or 0) // bucket_bytes, 4 * parallelism(affected.sparkSession))
+    found = stage(_indexed_repeats(pieces, width, window, n_buckets))
+    if recut is not None:
+        recut = _affected(recut, None, width, window, longer_anchors[0])
+        deeper = _repeats(recut, None, width, window, longer_anchors[1:], bucket_bytes)
+        found = found.union(deeper.select(KEY, F.inline("spans")))
 
     placed = places.select(KEY, "piece", F.col("start").alias("offset")).distinct().join(found, "piece")
     spans = F.collect_set(F.expr("struct(offset + start as start, offset + end as end)")).alias("spans")
     return stage(placed.groupBy(KEY).agg(spans).withColumn("spans", frames.merge_spans(F.col("spans"))))
 
 
-def _repeated_strings(docs: DataFrame, encode: _Encoder, width: int, window: int, bucket_bytes: int) -> DataFrame:
+def _anchor_sizes(window: int) -> list[int]:
+    return sorted({max(1, round(window * share)) for share in _ANCHOR_SHARES})
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(text_key(), text_bytes().alias("text"), F.lit(1).cast("bigint").alias("copies"))
+
+
+def _cuts_name(width: int, window: int) -> str:
+    """Cuts suit only the window that they were made for, so a search with another finds no such column."""
+    return f"cuts_{window}x{width}"
+
+
+def _repeated_strings(
+    docs: DataFrame, encode: _Encoder, width: int, window: int, bucket_bytes: int, screened: bool
+) -> DataFrame:
     """Per text key, the ``spans`` of symbols that repeated windows cover."""
-    anchor_sizes = sorted({max(1, round(window * share)) for share in _ANCHOR_SHARES})
-    texts = docs.select(text_key(), text_bytes().alias("text"), F.lit(1).cast("bigint").alias("copies"))
-    return _repeats(texts, encode, width, window, anchor_sizes, bucket_bytes)
+    anchor_size, *longer_anchors = _anchor_sizes(window)
+    if screened:
+        cuts = F.col(_cuts_name(width, window))
+        affected = docs.where(cuts.isNotNull()).select(KEY, "text", "copies", cuts.alias("cuts"))
+    else:
+        affected = _affected(_texts(docs), encode, width, window, anchor_size)
+    return _repeats(affected, encode, width, window, longer_anchors, bucket_bytes)
 
 
 def _hash_words(texts: pa.Array) -> pa.Array:
@@ -183,23 +215,46 @@ def _locate_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({KEY: batch[KEY], "spans": pa.array(located, batch["spans"].type)})
 
 
-def repeated_word_runs(docs: DataFrame, min_words: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def screen(docs: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
+    """One row, with ``text_key`` and ``text`` as bytes, per document that may hold a repeat of either length.
+
+    The other documents share no anchor with any text, so leaving them out changes no repeat.
+    ``remove_repeats`` and ``repeated_word_runs`` take these rows with ``screened`` and the same lengths.
+    """
+    if min_bytes < 1 or min_words < 1:
+        raise ValueError("min_bytes and min_words must be positive")
+    texts = _texts(docs)
+
+    def cuts_for(encode: _Encoder, width: int, window: int) -> DataFrame:
+        cuts = _shared_cuts(texts, encode, width, window, _anchor_sizes(window)[0])
+        return cuts.withColumnRenamed("cuts", _cuts_name(width, window))
+
+    def candidates() -> DataFrame:
+        wanted = cuts_for(None, 1, min_bytes).join(cuts_for(_hash_words, _HASH_BYTES, min_words), KEY, "full")
+        return lookup(texts, wanted, KEY, "inner")
+
+    return frames.stage_result(docs.sparkSession, candidates)
+
+
+def repeated_word_runs(
+    docs: DataFrame, min_words: int, bucket_bytes: int = BUCKET_BYTES, *, screened: bool = False
+) -> DataFrame:
     """Find each word covered by a run of ``min_words`` that also starts elsewhere, in any text or the same.
 
     Returns one row per distinct text that has such words: its ``text_key``, and their maximal runs as
-    ``spans`` of words, counted from 0. Words are those of ``remove_repeats``.
+    ``spans`` of words, counted from 0. Words and ``screened`` are as in ``remove_repeats``.
     """
     if min_words < 1 or bucket_bytes < 1:
         raise ValueError("min_words and bucket_bytes must be positive")
     return frames.stage_result(
-        docs.sparkSession, lambda: _repeated_strings(docs, _hash_words, _HASH_BYTES, min_words, bucket_bytes)
+        docs.sparkSession, lambda: _repeated_strings(docs, _hash_words, _HASH_BYTES, min_words, bucket_bytes, screened)
     )
 
 
-def _repeated_words(docs: DataFrame, n_words: int, bucket_bytes: int) -> DataFrame:
-    """Key and byte ``spans`` of each document with runs of ``n_words`` that also start elsewhere."""
-    found = repeated_word_runs(docs, n_words, bucket_bytes)
-    affected = lookup(docs.select(text_key(), text_bytes().alias("text")), found, KEY, "inner")
+def _repeated_words(candidates: DataFrame, n_words: int, bucket_bytes: int) -> DataFrame:
+    """Key and byte ``spans`` of each screened document with runs of ``n_words`` that also start elsewhere."""
+    found = repeated_word_runs(candidates, n_words, bucket_bytes, screened=True)
+    affected = lookup(candidates.select(KEY, "text"), found, KEY, "inner")
     return affected.mapInArrow(_locate_words, f"{KEY} binary, spans {_SPANS}")
 
 
@@ -218,12 +273,18 @@ def _character_edge(text: Column, offset: Column, direction: int) -> Column:
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, bucket_bytes: int = BUCKET_BYTES, min_words: int | None = None
+    docs: DataFrame,
+    min_bytes: int = MIN_REPEAT_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
+    min_words: int | None = None,
+    *,
+    screened: bool = False,
 ) -> DataFrame:
     """Find each byte covered by a string of ``min_bytes`` that also starts elsewhere, in any text or the same.
 
     With ``min_words``, a repeated run of so many words counts too, however few its bytes. Words lie
     between white space of any kind and amount, and are compared as 64-bit hashes.
+    ``screened`` says that ``docs`` are what ``screen`` returned for the same lengths.
 
     Adds ``removed_spans``, the maximal runs of such bytes; ``kept_bytes``, exactly the others; and
     ``kept_text``, which also lacks the rest of any character that a span cuts through. Every
@@ -233,9 +294,12 @@ def remove_repeats(
     """
     if min_bytes < 1 or bucket_bytes < 1 or (min_words is not None and min_words < 1):
         raise ValueError("min_bytes, bucket_bytes and min_words must be positive")
-    by_words = None if min_words is None else _repeated_words(docs, min_words, bucket_bytes)
-    spans = _repeated_strings(docs, None, 1, min_bytes, bucket_bytes)
-    if by_words is not None:
+    if min_words is None:
+        spans = _repeated_strings(docs, None, 1, min_bytes, bucket_bytes, screened)
+    else:
+        candidates = docs if screened else screen(docs, min_bytes, min_words)
+        by_words = _repeated_words(candidates, min_words, bucket_bytes)
+        spans = _repeated_strings(candidates, None, 1, min_bytes, bucket_bytes, screened=True)
         merged = frames.merge_spans(F.flatten(F.collect_set("spans")))
         spans = stage(spans.union(by_words).groupBy(KEY).agg(merged.alias("spans")))
     removed = F.col("removed_spans")
