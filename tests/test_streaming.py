@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, stages_run
 from tomelens import storage
 from tomelens.plans import streams
 from tomelens.plans.inputs import zero_shot_model
@@ -174,6 +174,29 @@ def test_a_report_from_a_much_older_file_counts_exactly_once(spark, tmp_path, pl
     assert all("202410" in file for file in state.inputFiles())
 
 
+def test_daily_views_reads_each_report_only_for_the_tables_that_take_it(spark, tmp_path):
+    day = at("2024-12-01")
+    reports = [(log_id, "en", "A" if log_id % 2 else None, None, None, day, 1, day) for log_id in range(1_000)]
+    job = DailyViews(spark, str(tmp_path))
+    with stages_run(spark) as stages:
+        (result,) = results_after_each(spark, job, "view_log", [reports])
+    assert_rows(result, [("en", "A", day.date(), 500, 500)])
+    # On arrival, for its id, and for either the totals or the side table.
+    assert sum(stage.inputRecords() for stage in stages) <= 3 * len(reports)
+
+
+def test_daily_views_takes_empty_batches_nulls_and_copies(spark, tmp_path):
+    def report(log_id, article, views, received="2024-12-01"):
+        return (log_id, "en", article, None, None, at("2024-12-01"), views, at(received))
+
+    unnamed, late, blank = report(1, None, 5), report(2, "", 5, "2024-12-09"), report(3, "", None)
+    batches = [[], [unnamed, unnamed, late], [blank, blank], [unnamed, late, blank]]
+    job = DailyViews(spark, str(tmp_path))
+    results = results_after_each(spark, job, "view_log", batches)
+    assert [rows_of(result.select("views", "reports")) for result in results] == [[], [], [(0, 1)], [(0, 1)]]
+    assert_rows(job.set_aside.read().select("log_id", "reason"), [(1, "no_article"), (2, "too_late")])
+
+
 def test_a_backfill_reads_its_source_twice_for_any_number_of_deliveries(spark):
     rows_read = spark.sparkContext.accumulator(0)
 

stream_daily_views: stop reading reports that a step doesn't use

Symptom: The daily views job went over every batch five times.
Evidence: 2,222,000 reports took 19,195,479 rows read; the side table scanned 2,200,000 staged reports to keep 12,134, and the first batch was scanned to pick stored ids that can't exist yet.
Fix: Reports are staged by the reason for setting them aside, so the totals and the side table each read only their own, and the first batch isn't scanned for its days.
Effect: at 1 GB of input CPU 640 -> 602 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.21 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3295 -> 3190 s, shuffle 12.87 -> 12.85 GB, spill 13.18 -> 12.72 GB, read 18.30 -> 12.71 GB, longest task 51 -> 52 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 623 -> 595 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.07 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 342 -> 342 MB.

@@ -157,15 +157,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read it back, in ``spark`` if given.
 
     Unlike a checkpoint, the copy lets later steps prune columns and tells the planner its true
-    size, so it is broadcast exactly when it is small.
+    size, so it is broadcast exactly when it is small. A filter on ``partition_by`` reads only its own rows.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return read_parquet(spark, rows.schema, folder)
 
 

@@ -7,6 +7,7 @@ from tomelens.defaults import LATE_HOURS
 from tomelens.functions.dates import utc_date
 from tomelens.operators.relational import or_zero
 from tomelens.operators.views import delay_hours
+from tomelens.session import fallback_settings
 from tomelens.sources.merge_table import LOAD, add_up
 from tomelens.sources.schemas import TABLE_SCHEMAS
 from tomelens.storage import stage
@@ -14,6 +15,8 @@ from tomelens.streaming.job import StreamJob, days_in
 
 _SCHEMA = "project string, article string, view_date date, views bigint, reports bigint"
 _sum_days = add_up("views", "reports")
+# With more writers than values of reason, a task splits its reports without sorting them.
+_SPLIT_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 4}
 
 
 class DailyViews(StreamJob):
@@ -36,13 +39,15 @@ class DailyViews(StreamJob):
         return stream.withColumns({"reason": reason, "received_on": utc_date("received_at")})
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        seen = self.seen.read(before=batch_no, days=days_in(batch, "received_on"))
-        reports = stage(batch.distinct().join(seen, "log_id", "left_anti"), self.spark)
+        # The days only pick stored ids, and before the first batch there are none.
+        seen = self.seen.read(before=batch_no, days=days_in(batch, "received_on") if batch_no else [])
+        with fallback_settings(batch.sparkSession, _SPLIT_UNSORTED):
+            reports = stage(batch.distinct().join(seen, "log_id", "left_anti"), self.spark, partition_by="reason")
         self.seen.add(reports, batch_no)
         counted = reports.where(F.col("reason").isNull()).select(
             "project", "article", utc_date("viewed_at").alias("view_date"), or_zero("views"), F.lit(1).alias("reports")
         )
-        self.set_aside.add(reports.dropna(subset="reason"), batch_no)
+        self.set_aside.add(reports.where(F.col("reason").isNotNull()), batch_no)
         self.totals.add(_sum_days(counted), batch_no)
 
     def result(self) -> DataFrame:
