@@ -197,6 +197,52 @@ def test_daily_views_takes_empty_batches_nulls_and_copies(spark, tmp_path):
     assert_rows(job.set_aside.read().select("log_id", "reason"), [(1, "no_article"), (2, "too_late")])
 
 
+def activity_after_each(spark, folder, pages, batches):
+    """A batch is views as (id, article, day of December, views) and edits as (id, page, day of December)."""
+    job = ViewsWithEdits(spark, f"{folder}/job", frame(spark, "id bigint, title string", pages))
+    received = {"received_at": at("2024-12-31")}
+
+    def time_of(day):
+        return day and at(f"2024-12-{day:02d}")
+
+    for views, edits in batches:
+        logs = {
+            "view_log": [
+                dict(received, log_id=log_id, project="simple", article=article, viewed_at=time_of(day), views=amount)
+                for log_id, article, day, amount in views
+            ],
+            "revision_log": [
+                dict(received, rev_id=rev_id, page_id=page_id, edited_at=time_of(day)) for rev_id, page_id, day in edits
+            ],
+        }
+        for name, rows in logs.items():
+            frame(spark, name, rows).write.parquet(f"{folder}/{name}", mode="append")
+        job.catch_up(combine_logs(*(stream_table(spark, f"{folder}/{name}", name) for name in logs), "simple"))
+        yield job.result().select("id", F.day("activity_date"), "edits", "views")
+
+
+def test_views_meet_edits_in_one_read_of_the_totals(spark, tmp_path):
+    pages = [(page_id, f"Page {page_id}") for page_id in range(500)]
+    views, edits = [(n, title, 1, 7) for n, title in pages], [(n, n, 1) for n, _ in pages]
+    with stages_run(spark) as stages:
+        (result,) = activity_after_each(spark, tmp_path, pages, [(views, edits)])
+    assert_rows(result, [(page_id, 1, 1, 7) for page_id, _ in pages])
+    # An event is read on arrival, twice as stored, and as a total of its own.
+    assert sum(stage.inputRecords() for stage in stages) <= 4 * len(views + edits) + len(pages)
+
+
+def test_views_meet_edits_across_batches_with_nulls_copies_and_shared_titles(spark, tmp_path):
+    pages = [(1, "A b"), (1, "A b"), (2, "A b"), (3, None), (4, "")]
+    views = [(1, "A_b", 1, None), (2, None, 1, 9), (3, "A b", None, 9)]
+    edits = [(1, 1, 1), (2, 3, 1), (3, 4, 2), (4, 1, None), (5, None, 1), (6, 99, 1)]
+    batches = [(views * 2, edits * 2), ([*views, (4, "", 2, 3), (5, "A b", 1, 5)], edits), ([], [(7, 2, 1)])]
+    assert [rows_of(result) for result in activity_after_each(spark, tmp_path, pages, batches)] == [
+        [(1, 1, 1, 0)],
+        [(1, 1, 1, 5), (4, 2, 1, 3)],
+        [(1, 1, 1, 5), (2, 1, 1, 5), (4, 2, 1, 3)],
+    ]
+
+
 def test_a_backfill_reads_its_source_twice_for_any_number_of_deliveries(spark):
     rows_read = spark.sparkContext.accumulator(0)
 

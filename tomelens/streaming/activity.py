@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tomelens.functions.dates import utc_date
@@ -62,7 +62,8 @@ class ViewsWithEdits(StreamJob):
         self.activity = self.table("activity", _RESULT_SCHEMA, newest_load_wins("id", "activity_date"))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        received, days = batch.agg(F.collect_set("received_on"), F.collect_set("day")).first()
+        # The days only pick stored rows, and before the first batch there are none.
+        received, days = batch.agg(F.collect_set("received_on"), F.collect_set("day")).first() if batch_no else ([], [])
         seen = self.events.read(before=batch_no, days=received)
         fresh = self.events.add(batch.distinct().join(seen, ["is_edit", "event_id"], "left_anti"), batch_no)
 
@@ -70,14 +71,16 @@ class ViewsWithEdits(StreamJob):
         amounts = fresh.where("not is_edit").unionByName(edits).select(*_DAY_KEY, "page_id", "amount")
         changed = self.totals.add(_sum_amounts(amounts), batch_no)
 
-        edited = stage(self._totals_for(changed, days).where("page_id is not null"))
-        viewed = self._totals_for(edited, days).where("page_id is null").selectExpr(*_DAY_KEY, "amount as views")
+        totals = _sum_amounts(changed.unionByName(self._totals_for(changed, days, batch_no)).drop(LOAD))
+        # A title and day have one row of views and one per edited page, however many events those sum up.
+        views = F.max(F.when(F.col("page_id").isNull(), F.col("amount"))).over(Window.partitionBy(*_DAY_KEY))
+        active = totals.withColumn("views", views).dropna(subset=[*_DAY_KEY, "page_id", "views"])
         names = {"page_id": "id", "day": "activity_date", "amount": "edits"}
-        self.activity.add(lookup(edited, viewed, _DAY_KEY, "inner").withColumnsRenamed(names), batch_no)
+        self.activity.add(active.withColumnsRenamed(names), batch_no)
 
     def result(self) -> DataFrame:
         return self.activity.read().drop(LOAD)
 
-    def _totals_for(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
-        """The totals with the title and day of one of ``rows``, which all lie on the given ``days``."""
-        return self.totals.read(only=rows.select(*_DAY_KEY).distinct(), days=days)
+    def _totals_for(self, rows: DataFrame, days: Sequence[date], before: int) -> DataFrame:
+        """The totals from ``before`` a batch with the title and day of one of ``rows``, which all lie on ``days``."""
+        return self.totals.read(only=rows.select(*_DAY_KEY).distinct(), before=before, days=days)
